@@ -10,7 +10,7 @@ from cartlake.functions.times import TimeRange, utc_date
 from cartlake.metrics.quality import lacks_id
 from cartlake.operators.envelope import decode_events, encode_events
 from cartlake.operators.events import with_event_time
-from cartlake.sources.batch_folders import append_batch, batch_name
+from cartlake.sources.batch_folders import append_batch, batch_starts_with
 from cartlake.sources.keyed_table import KeyedTable
 from cartlake.sources.lake import read_lake
 from cartlake.sources.split_tables import read_split, write_split
@@ -62,7 +62,7 @@ def rejected_records(spark: SparkSession, rejects_path: str) -> KeyedTable:
 
 def was_recovered() -> Column:
     """On the rows of `read_lake`: whether `merge_topic_into_lake` added the row."""
-    return batch_name().startswith(_RECOVERED)
+    return batch_starts_with(_RECOVERED)
 
 
 def publish_lake(spark: SparkSession, lake_path: str, topic: Topic) -> None:

@@ -75,7 +75,7 @@ def revenue_shares(events: DataFrame) -> DataFrame:
     orders = filter_stage(events, "buys").select(
         "event_time",
         F.filter("items", lambda line: line.quantity > 0).alias("lines"),
-        F.coalesce(to_cents(F.col("total")), F.lit(0)).cast("decimal(18,0)").alias("order_cents"),
+        F.coalesce(to_cents(F.col("total")), F.lit(0)).alias("order_cents"),
     )
 
     def units_of(lines: Column) -> Column:
@@ -85,7 +85,9 @@ def revenue_shares(events: DataFrame) -> DataFrame:
         return line.withField("running_units", units_of(F.slice("lines", 1, index + 1)))
 
     def cents_due(units: Column) -> Column:
-        return F.call_function("div", F.col("order_cents") * units, F.col("order_units"))
+        """Dividing decimals is slow, so they are used only where 64 bits overflow."""
+        products = F.try_multiply("order_cents", units), F.col("order_cents").cast("decimal(18,0)") * units
+        return F.coalesce(*(F.call_function("div", product, F.col("order_units")) for product in products))
 
     lines = orders.withColumn("order_units", units_of(F.col("lines"))).select(
         "event_time", "order_cents", "order_units", F.inline_outer(F.transform("lines", with_running_units))
@@ -95,5 +97,5 @@ def revenue_shares(events: DataFrame) -> DataFrame:
         "event_time",
         "product_id",
         F.coalesce("quantity", F.lit(0)).alias("units"),
-        F.coalesce(share.cast("decimal(18,0)"), "order_cents").alias("cents"),
+        F.coalesce(share, "order_cents").cast("decimal(18,0)").alias("cents"),
     )

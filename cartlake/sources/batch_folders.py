@@ -27,9 +27,9 @@ def read_batches_so_far(spark: SparkSession, path: str, schema: str) -> DataFram
     return read_batches(spark, path, schema) if files.exists(spark, path) else no_rows(spark, schema)
 
 
-def batch_name() -> Column:
-    """On the result of `read_batches`, the name of each row's batch; empty for a file outside any batch."""
-    return F.regexp_extract("_metadata.file_path", "/batch=([^/]+)/[^/]+$", 1)
+def batch_starts_with(prefix: str) -> Column:
+    """On the result of `read_batches`: whether the name of a row's batch starts with the prefix."""
+    return F.col("_metadata.file_path").contains(f"/batch={prefix}")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

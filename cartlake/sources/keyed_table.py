@@ -65,20 +65,22 @@ class KeyedTable:
         ``where`` is applied to the files and may use the partition columns. If it holds for a version of a row,
         it must hold for all newer versions, as any condition on the key does.
         """
-        return self._current(self.versions(where))
+        folders = _in_use(self._folders())
+        return self._current(self._scan(folders, where), folders)
 
     def fetch(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, in columns that never change. Cheap to read again."""
-        if not self.exists():
+        folders = _in_use(self._folders())
+        if not folders:
             return no_rows(self.spark, self.schema)
         # Stored first, so that the planner knows when it is small enough to spare the table a shuffle.
         wanted = materialize(wanted.distinct())
-        return materialize(self._current(salted_join(self.versions(where), wanted, wanted.columns, "left_semi")))
+        versions = salted_join(self._scan(folders, where), wanted, wanted.columns, "left_semi")
+        return materialize(self._current(versions, folders))
 
-    def versions(self, where: Column | None = None) -> DataFrame:
+    def versions(self) -> DataFrame:
         """Every stored version of every row, with its ``commit`` number and whether it is ``deleted``."""
-        stored = self._scan(_in_use(self._folders()))
-        return stored if where is None else stored.where(where)
+        return self._scan(_in_use(self._folders()))
 
     def has_batch(self, batch: str) -> bool:
         return any(folder.batch == batch for folder in self._folders())
@@ -136,25 +138,31 @@ class KeyedTable:
     def _next_commit(self) -> int:
         return max((folder.last + 1 for folder in self._folders()), default=0)
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder], where: Column | None = None) -> DataFrame:
         empty = no_rows(self.spark, f"{self.schema}, commit bigint, deleted boolean").withColumns({**self.partition_by})
         if not folders:
             return empty
-        return self.spark.read.schema(empty.schema).option("basePath", self.path).parquet(*map(self._path_of, folders))
+        reader = self.spark.read.schema(empty.schema).option("basePath", self.path)
+        versions = reader.parquet(*map(self._path_of, folders))
+        return versions if where is None else versions.where(where)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         versions = versions.select(*self._columns(), "commit", "deleted")
         return latest(versions, self.keys, [*self.newest_by, "commit"], self.counters)
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return self._newest(versions).where(~F.col("deleted")).select(*self._columns())
+    def _current(self, versions: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        """A single folder has one version per key already, and is read without a shuffle."""
+        newest = self._newest(versions) if len(folders) > 1 else versions
+        return newest.where(~F.col("deleted")).select(*self._columns())
 
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
         declared = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         rows = rows.select(*declared, F.lit(folder.last).cast("bigint").alias("commit"), deleted.alias("deleted"))
-        if self.partition_by:
-            rows = rows.withColumns({**self.partition_by}).hint("rebalance", *self.partition_by)
+        rows = rows.withColumns({**self.partition_by})
+        if self.partition_by and folder.first < folder.last:
+            # A merged folder spans many partitions; without this, every task would write a file to each.
+            rows = rows.hint("rebalance", *self.partition_by)
         # Either setting, if the cluster has it the other way, would leave out the marker that completes a commit.
         with_marker = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         writer = rows.write.mode("overwrite").options(**with_marker).partitionBy(*self.partition_by)

@@ -14,6 +14,10 @@ from cartlake.sources.keyed_table import KeyedTable
 
 
 def read_speed_log(spark: SparkSession, path: str) -> DataFrame:
+    """The writes of a log, or the points of a `SpeedStore` as one write each, whichever lies at the path."""
+    store = SpeedStore(spark, path)
+    if store.table.exists():
+        return store.points().select(F.lit(0).cast("bigint").alias("write_seq"), "*").drop("writes")
     return spark.read.schema(f"write_seq bigint, {schemas.SPEED_POINT}").parquet(path)
 
 

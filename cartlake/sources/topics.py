@@ -26,7 +26,7 @@ class Topic(Protocol):
         """Append the column ``value`` as records without a key."""
 
 
-def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+def open_topic(address: str, batch_limit: int | None = None, kafka_options: dict[str, str] | None = None) -> Topic:
     """``kafka://host:port[,host:port]/name``, or else the path of a folder.
 
     ``batch_limit`` is the most records (Kafka) or files (folder) that one micro-batch takes.
@@ -36,7 +36,7 @@ def open_topic(address: str, batch_limit: int | None = None) -> Topic:
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/name, got {address}.")
-    return KafkaTopic(servers, name, batch_limit)
+    return KafkaTopic(servers, name, batch_limit, kafka_options or {})
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Live counts and sums. Spark keeps the running totals, and the groups that a batch changed are upserted."""
+"""Live counts and sums. After each batch, the groups that it changed are upserted into a stored table."""
 
 from datetime import timedelta
 
@@ -84,30 +84,27 @@ class PartitionProgress(LiveView):
 
 
 class SlidingProductViews(LiveView):
-    """Each product's views and cart adds in overlapping windows. With ``max_delay``, old ones leave the state."""
+    """Each product's views and cart adds in overlapping windows.
+
+    Without a watermark, Spark would keep every window of every product in its state for good. So each batch is
+    counted on its own and the table adds the counts up.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        length: timedelta = HOUR,
-        slide: timedelta = 15 * MINUTE,
-        max_delay: timedelta | None = None,
+        self, spark: SparkSession, path: str, length: timedelta = HOUR, slide: timedelta = 15 * MINUTE
     ) -> None:
         schema = "window_start timestamp, product_id bigint, views bigint, adds bigint"
-        self.table = KeyedTable(spark, path, schema, ["window_start", "product_id"])
+        self.table = KeyedTable(spark, path, schema, ["window_start", "product_id"], counters=["views", "adds"])
         self.window = F.window("event_time", _interval(length), _interval(slide))
-        self.max_delay = max_delay
 
     def job(self, consumer: Consumer) -> StreamJob:
         events = having(consumer.valid_events(STAGES["views"] + STAGES["adds"]), "product_id")
-        windows = (
-            _with_deadline(events, self.max_delay)
-            .groupBy(self.window, "product_id")
-            .agg(*(F.count_if(is_stage(stage)).alias(stage) for stage in ("views", "adds")))
-            .withColumn("window_start", F.col("window.start"))
-        )
-        return _upserting(consumer, windows, self.table, LARGE_STATE)
+        return StreamJob(consumer, events.select("event_time", "event_type", "product_id"), self._count)
+
+    def _count(self, events: DataFrame, batch: str) -> None:
+        counts = [F.count_if(is_stage(stage)).alias(stage) for stage in self.table.counters]
+        windows = events.groupBy(self.window, "product_id").agg(*counts)
+        self.table.upsert(windows.withColumn("window_start", F.col("window.start")), batch)
 
 
 class TopLists(LiveView):

@@ -1,8 +1,10 @@
 """Streaming jobs that pass events on: to the lake, the console, the speed store, or a table without retries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ POSITIONED_EVENT = f"partition_id bigint, record_offset bigint, {schemas.EVENT},
 TRANSCRIPT = f"{POSITIONED_EVENT}, batch_records bigint"
 _POSITIONED_COLUMNS = (*schemas.RECORD_KEY, *schemas.EVENT_COLUMNS, "event_time")
 
-DEDUPLICATION_LANES = 64
-
 
 def ingest(consumer: Consumer, lake_path: str) -> StreamJob:
     """Append one row per record to the raw lake. Nothing is filtered, so the lake can be read again by new rules."""
@@ -79,11 +79,15 @@ def deduplicate(consumer: Consumer, path: str) -> StreamJob:
     """Append each event id once, however late its retries come. Events without an id are dropped.
 
     Streaming deduplication does not thin out rows before its shuffle, so a sender stuck on one id would flood one
-    task. A first pass over several lanes leaves at most one copy per lane for the second.
+    task. Each Arrow batch is therefore cut down to one copy per id first, which needs neither shuffle nor state.
     """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["id"]), batch["id"]))
+
     events = consumer.events().where(~lacks_id()).select(*_POSITIONED_COLUMNS)
-    lane = F.pmod(F.xxhash64(*schemas.RECORD_KEY), F.lit(DEDUPLICATION_LANES))
-    firsts = events.withColumn("lane", lane).dropDuplicates(["id", "lane"]).drop("lane").dropDuplicates(["id"])
+    firsts = events.mapInArrow(first_copies, events.schema).dropDuplicates(["id"])
     return StreamJob(consumer, firsts, _append_to(path), settings=LARGE_STATE)
 
 

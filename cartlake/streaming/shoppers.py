@@ -112,10 +112,10 @@ class BuyerRevenue(LiveView):
     """Hourly orders and revenue of ``new``, ``returning`` and ``anonymous`` buyers.
 
     A buyer is returning if ``history`` holds an earlier purchase of theirs. The first purchases are stored at the
-    first start, so the split does not shift while the lake grows, and no batch reads the lake.
+    first start, so the split does not shift while the lake grows, and later starts need no history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None) -> None:
         schema = f"hour string, buyer_kind string, num_orders bigint, revenue {MONEY_SUM}"
         keys, counters = ["hour", "buyer_kind"], ["num_orders", "revenue"]
         self.table = KeyedTable(spark, f"{path}/revenue", schema, keys, counters=counters)
@@ -124,6 +124,8 @@ class BuyerRevenue(LiveView):
 
     def job(self, consumer: Consumer) -> StreamJob:
         if not files.is_complete(consumer.spark, self.first_purchases_path):
+            if self.history is None:
+                raise ValueError("The first start needs the lake's events as history.")
             buyers = having(filter_stage(self.history, "buys"), "user_id").groupBy("user_id")
             first_purchases = buyers.agg(F.min("event_time").alias("first_purchase"))
             first_purchases.write.mode("overwrite").parquet(self.first_purchases_path)
