@@ -18,10 +18,11 @@ def user_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     is fitted on the distinct combinations, weighted by their users, which is the same problem with far fewer rows.
     """
     users = materialize(having(events, "user_id").groupBy("user_id").agg(*stage_counts()))
-    if users.isEmpty():
+    combinations = materialize(users.groupBy(*STAGES).agg(F.count("*").alias("users")).sortWithinPartitions(*STAGES))
+    segments = min(segments, combinations.count())
+    if segments < 2:
         return users.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*(F.log1p(stage) for stage in STAGES)))
-    combinations = users.groupBy(*STAGES).agg(F.count("*").alias("users")).sortWithinPartitions(*STAGES)
     learner = KMeans(k=segments, weightCol="users", maxIter=100, seed=seed)
     model = learner.fit(combinations.withColumn("features", point))
 

@@ -85,7 +85,9 @@ def records(values: Iterable[bytes | None], first_offset: int = 0) -> list[dict]
 def deliver(topic: Path, rows: Sequence[dict]) -> None:
     """Add one file of records to a topic folder."""
     topic.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), RECORDS), topic / f"{len(list(topic.iterdir())):04d}.parquet")
+    # Written under a name that Spark ignores, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), RECORDS), topic / "_incoming")
+    (topic / "_incoming").rename(topic / f"{len(list(topic.iterdir())):04d}.parquet")
 
 
 def write_folder(folder: Path, lake=(), topic=(), speed_log=(), batch_log=()) -> str:
