@@ -9,6 +9,7 @@ from functools import reduce
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake import files
 from cartlake.functions.times import TimeRange
@@ -16,7 +17,7 @@ from cartlake.jobs.views import view_path
 from cartlake.metrics.dashboard import BatchQueries, LiveQueries, all_panels
 from cartlake.metrics.views import INTEGER_FIELDS, VIEWS, View
 from cartlake.operators.envelope import decode_events
-from cartlake.operators.points import with_batch_lines
+from cartlake.operators.points import field_rows, with_batch_lines
 from cartlake.session import concurrently
 from cartlake.sources.line_endpoint import LineEndpoint
 from cartlake.sources.point_stores import BatchStore, read_batch_log
@@ -70,7 +71,7 @@ def publish_views(
     inspected = concurrently(spark, lambda view: _inspect(spark, views_root, view, published_at), VIEWS)
     sound = [points for _, points in inspected if points is not None]
     if sound:
-        publication = reduce(DataFrame.unionByName, sound)
+        publication = field_rows(reduce(DataFrame.unionByName, sound))
         BatchStore(spark, store_path).write(publication)
         if endpoint:
             endpoint.write(with_batch_lines(publication, INTEGER_FIELDS))
@@ -93,12 +94,13 @@ def _inspect(
         log.warning("Skipping the view %s: %s does not exist.", view.name, path)
         return Outcome(view.name, Status.MISSING), None
     try:
-        rows = spark.read.option("ignoreCorruptFiles", "false").parquet(path)
-        points = view.points(rows, published_at)
-        count = points.select("tag_value", "point_time").distinct().count()
-        if count == 0 and rows.isEmpty():
-            return Outcome(view.name, Status.EMPTY), None
+        points = view.points(spark.read.option("ignoreCorruptFiles", "false").parquet(path), published_at)
+        # Tags and times are counted too, so that every column is read and any damage shows here.
+        any_value = F.array_max(F.map_values("fields"))
+        rows, filled, *_ = points.agg(*map(F.count, ["*", any_value, "tag_value", "point_time"])).first()
     except (PySparkException, Py4JJavaError) as error:
         log.warning("Skipping the view %s, which cannot be read: %.300s", view.name, error)
         return Outcome(view.name, Status.UNREADABLE), None
-    return Outcome(view.name, Status.WRITTEN, count), points
+    if rows == 0:
+        return Outcome(view.name, Status.EMPTY), None
+    return Outcome(view.name, Status.WRITTEN, filled), points

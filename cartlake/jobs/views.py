@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import scratch
-from cartlake.metrics.tallies import Tallies
+from cartlake.metrics.tallies import RolledUpTallies
 from cartlake.metrics.views import VIEWS, View
 from cartlake.session import concurrently
 from cartlake.sources.lake import read_events
@@ -20,7 +20,7 @@ def write_views(events: DataFrame, views_root: str) -> None:
     """As `refresh_views`, for any events that have an event time, such as those of the curated lake."""
     spark = events.sparkSession
     with scratch.scope(spark):
-        tallies = Tallies.rolled_up(events)
+        tallies = RolledUpTallies(events)
 
         def write(view: View) -> None:
             view.build(tallies).write.mode("overwrite").parquet(view_path(views_root, view))

@@ -101,7 +101,7 @@ class LiveQueries:
         return best.select("product_id", from_cents(F.col("cents")).cast("double").alias("revenue"))
 
     def aov(self) -> DataFrame:
-        return views.aov(Tallies.of(self.in_period()))
+        return views.aov(Tallies(self.in_period()))
 
     def top_users(self, k: int = views.TOP) -> DataFrame:
         counts = self.in_period().groupBy("user_id").agg(F.count("*").alias("total_events"))

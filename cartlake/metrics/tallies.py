@@ -1,91 +1,100 @@
-"""Additive counts of the events at the four grains that the metric views need.
+"""Additive counts of the events at the grains that the metric views need.
 
-Every view is a sum over one of these grains, so it gives the same answer whether each row stands for one event
-or for millions. A single view reads per-event tallies and lets Spark prune the rest; a full refresh rolls all
-four grains up in one pass over the lake.
+Every view is a sum over one of these grains, so it gives the same answer whether a row stands for one event or
+for millions. A single view reads `Tallies` and lets Spark prune what it does not need. A full refresh reads
+`RolledUpTallies`, which cost one pass over the lake for all views together.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.event_types import is_purchase, is_stage
 from cartlake.functions.times import hour_start
-from cartlake.operators.events import filter_stage, purchased_lines
+from cartlake.operators.events import filter_stage, purchased_lines, with_lines_unnested
 from cartlake.scratch import materialize
 
 
-@dataclass(frozen=True)
 class Tallies:
-    """
-    Attributes:
-        activity: ``hour, event_type, events`` and, for purchases, their ``revenue`` and ``lines`` with the
-            numbers of ``priced`` and ``listed`` orders that these sums come from.
-        viewed: ``hour, product_id, events`` of product views.
-        users: ``user_id, events``.
-        bought: ``product_id, units`` of purchased lines.
-    """
-
-    activity: DataFrame
-    viewed: DataFrame
-    users: DataFrame
-    bought: DataFrame
-
-    @classmethod
-    def of(cls, events: DataFrame) -> "Tallies":
-        """One row per event or line. Nothing is computed yet."""
-        counted = events.withColumns({"hour": hour_start("event_time"), **_event_measures()})
-        return cls(
-            activity=counted.select("hour", "event_type", *_event_measures()),
-            viewed=filter_stage(counted, "views").select("hour", "product_id", "events"),
-            users=counted.select("user_id", "events"),
-            bought=purchased_lines(events).select("product_id", F.col("quantity").alias("units")),
-        )
+    """Tallies straight from the events. Nothing is computed until a view is."""
+
+    def __init__(self, events: DataFrame) -> None:
+        self._events = events.withColumn("hour", hour_start("event_time"))
+
+    def activity(self) -> DataFrame:
+        """``hour, event_type, events``, not unique.
+
+        For purchases also ``revenue`` and ``lines``, and the ``priced`` and ``listed`` orders that these come from.
+        """
+        return self._events.select("hour", "event_type", *(value.alias(name) for name, value in _measures().items()))
+
+    def viewed(self) -> DataFrame:
+        """``hour, product_id, views``, not unique."""
+        return filter_stage(self._events, "views").select("hour", "product_id", F.lit(1).alias("views"))
+
+    def views_per_hour(self) -> DataFrame:
+        """``hour, product_id, views``, one row per hour and product."""
+        return self.viewed().groupBy("hour", "product_id").agg(F.sum("views").alias("views"))
+
+    def events_per_user(self) -> DataFrame:
+        """``user_id, events``, one row per user."""
+        return self._events.groupBy("user_id").agg(F.count("*").alias("events"))
+
+    def units_per_product(self) -> DataFrame:
+        """``product_id, units``, one row per purchased product."""
+        return purchased_lines(self._events).groupBy("product_id").agg(F.sum("quantity").alias("units"))
+
 
-    @classmethod
-    def rolled_up(cls, events: DataFrame) -> "Tallies":
-        """All four grains, aggregated now by one scan and one shuffle of the events."""
-        rows = events.select("*", F.posexplode_outer(F.when(is_purchase(), F.col("items"))).alias("index", "line"))
-        # A purchase is now one row per line; only the first of them counts as the event.
-        is_event = F.coalesce("index", F.lit(0)) == 0
-        measures = {name: F.when(is_event, value) for name, value in _event_measures().items()}
-        measures["units"] = F.col("line.quantity")
-        keys = {
-            "hour": hour_start("event_time"),
-            "event_type": F.col("event_type"),
-            "is_view": is_stage("views"),
-            "viewed_product": F.when(is_stage("views"), F.col("product_id")),
-            "user_id": F.col("user_id"),
-            "is_line": F.col("index").isNotNull(),
-            "bought_product": F.col("line.product_id"),
-        }
-        # The last key of each grain occurs in no other, which tells the grains apart afterwards.
-        grains = {
-            "activity": ["hour", "event_type"],
-            "viewed": ["hour", "is_view", "viewed_product"],
-            "users": ["user_id"],
-            "bought": ["is_line", "bought_product"],
-        }
-        grain = F.coalesce(*(F.when(F.grouping(columns[-1]) == 0, name) for name, columns in grains.items()))
-        sums = materialize(
-            rows.withColumns(keys)
-            .groupingSets(list(grains.values()), *keys)
-            .agg(grain.alias("grain"), *(F.sum(value).alias(name) for name, value in measures.items())),
-            partition_by=["grain"],
+class RolledUpTallies(Tallies):
+    """The same tallies, all aggregated at once by one scan and one shuffle of the events."""
+
+    # The last key of each grain occurs in no other, which tells the grains apart afterwards.
+    _GRAINS = {
+        "activity": ["hour", "event_type"],
+        "viewed": ["hour", "is_view", "viewed_product"],
+        "users": ["user_id"],
+        "bought": ["is_line", "bought_product"],
+    }
+
+    def __init__(self, events: DataFrame) -> None:
+        super().__init__(events)
+        rows = with_lines_unnested(self._events).withColumns(
+            {
+                "is_view": is_stage("views"),
+                "viewed_product": F.when(is_stage("views"), F.col("product_id")),
+                "bought_product": F.col("line.product_id"),
+            }
         )
-        activity, viewed, users, bought = (sums.where(F.col("grain") == name) for name in grains)
-        return cls(
-            activity=activity.select("hour", "event_type", *_event_measures()),
-            viewed=viewed.where("is_view").select("hour", F.col("viewed_product").alias("product_id"), "events"),
-            users=users.select("user_id", "events"),
-            bought=bought.where("is_line").select(F.col("bought_product").alias("product_id"), "units"),
+        sums = [F.sum(F.when(F.col("is_event"), value)).alias(name) for name, value in _measures().items()]
+        grain = F.coalesce(*(F.when(F.grouping(keys[-1]) == 0, name) for name, keys in self._GRAINS.items()))
+        all_keys = dict.fromkeys(key for keys in self._GRAINS.values() for key in keys)
+        grouped = rows.groupingSets(list(self._GRAINS.values()), *all_keys)
+        self._sums = materialize(
+            grouped.agg(grain.alias("grain"), *sums, F.sum("line.quantity").alias("units")), partition_by=["grain"]
         )
 
+    def activity(self) -> DataFrame:
+        return self._grain("activity").select("hour", "event_type", "events", "revenue", "priced", "lines", "listed")
+
+    def viewed(self) -> DataFrame:
+        views = self._grain("viewed").where("is_view")
+        return views.select("hour", F.col("viewed_product").alias("product_id"), F.col("events").alias("views"))
+
+    def views_per_hour(self) -> DataFrame:
+        return self.viewed()
+
+    def events_per_user(self) -> DataFrame:
+        return self._grain("users").select("user_id", "events")
+
+    def units_per_product(self) -> DataFrame:
+        return self._grain("bought").where("is_line").select(F.col("bought_product").alias("product_id"), "units")
+
+    def _grain(self, name: str) -> DataFrame:
+        return self._sums.where(F.col("grain") == name)
+
 
-def _event_measures() -> dict[str, Column]:
-    revenue = F.when(is_purchase(), F.col("total"))
-    lines = F.when(is_purchase(), F.array_size("items"))
+def _measures() -> dict[str, Column]:
+    purchase = is_purchase()
+    revenue, lines = F.when(purchase, F.col("total")), F.when(purchase, F.array_size("items"))
     return {
         "events": F.lit(1),
         "revenue": revenue,

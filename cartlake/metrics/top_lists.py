@@ -3,21 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.event_types import is_purchase, is_stage
+from cartlake.functions.event_types import is_stage
 from cartlake.metrics.views import TOP
+from cartlake.operators.events import with_lines_unnested
 from cartlake.operators.ranking import best_first, top_k
 
 
 def member_scores(events: DataFrame) -> DataFrame:
     """``list_name, member_id, score`` of every user and product, on a table or a stream of events."""
-    rows = events.select("*", F.posexplode_outer(F.when(is_purchase(), F.col("items"))).alias("index", "line"))
     units = F.coalesce("line.quantity", F.lit(0))
     entries = F.array(
-        F.when(F.coalesce("index", F.lit(0)) == 0, _entry("top_users", "user_id", F.lit(1))),
+        F.when(F.col("is_event"), _entry("top_users", "user_id", F.lit(1))),
         F.when(is_stage("views"), _entry("top_viewed_products", "product_id", F.lit(1))),
-        F.when(F.col("index").isNotNull(), _entry("top_products_by_qty", "line.product_id", units)),
+        F.when(F.col("is_line"), _entry("top_products_by_qty", "line.product_id", units)),
     )
-    scored = rows.select(F.inline(entries)).where(F.col("list_name").isNotNull())
+    scored = with_lines_unnested(events).select(F.inline(entries)).where(F.col("list_name").isNotNull())
     return scored.groupBy("list_name", "member_id").agg(F.sum("score").alias("score"))
 
 

@@ -12,12 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake import schemas
 from cartlake.functions.amounts import conversion_ratios, mean_of
 from cartlake.functions.event_types import CONVERSIONS, STAGES, is_stage
 from cartlake.functions.times import day_label, day_start, hour_label, instant, parse_time
 from cartlake.metrics.tallies import Tallies
-from cartlake.operators.events import filter_stage, having
+from cartlake.operators.events import filter_stage
 from cartlake.operators.points import tag_text
 from cartlake.operators.ranking import sort_by_value
 
@@ -25,58 +24,57 @@ TOP = 20
 
 
 def events_by_type(tallies: Tallies) -> DataFrame:
-    return tallies.activity.groupBy("event_type").agg(F.sum("events").alias("total_eventos"))
+    return tallies.activity().groupBy("event_type").agg(F.sum("events").alias("total_eventos"))
 
 
 def events_per_day(tallies: Tallies) -> DataFrame:
-    return _per_day(tallies.activity, F.sum("events").alias("eventos_por_dia"))
+    return _per_day(tallies.activity(), F.sum("events").alias("eventos_por_dia"))
 
 
 def events_per_hour(tallies: Tallies) -> DataFrame:
-    return _per_hour(tallies.activity, F.sum("events").alias("eventos_por_hora"))
+    return _per_hour(tallies.activity(), F.sum("events").alias("eventos_por_hora"))
 
 
 def top_viewed_products(tallies: Tallies, k: int = TOP) -> DataFrame:
-    return _top(tallies.viewed, "product_id", "events", "views", k)
+    return _top(tallies.viewed().groupBy("product_id").agg(F.sum("views").alias("views")), k)
 
 
 def top_viewed_per_hour(tallies: Tallies) -> DataFrame:
     """The views of every product in every hour. Nothing is cut; readers rank what they need."""
-    views = tallies.viewed.groupBy("hour", "product_id").agg(F.sum("events").alias("views"))
-    return views.withColumn("hour", hour_label("hour"))
+    return tallies.views_per_hour().withColumn("hour", hour_label("hour"))
 
 
 def top_products_by_qty(tallies: Tallies, k: int = TOP) -> DataFrame:
-    return _top(tallies.bought, "product_id", "units", "total_qty", k)
+    return _top(tallies.units_per_product().withColumnRenamed("units", "total_qty"), k)
 
 
 def revenue_per_day(tallies: Tallies) -> DataFrame:
     """Revenue is null on a day whose orders all lack a total."""
-    return _per_day(filter_stage(tallies.activity, "buys"), *_sales("revenue_dia"))
+    return _per_day(filter_stage(tallies.activity(), "buys"), *_sales("revenue_dia"))
 
 
 def revenue_per_hour(tallies: Tallies) -> DataFrame:
-    return _per_hour(filter_stage(tallies.activity, "buys"), *_sales("revenue_hora"))
+    return _per_hour(filter_stage(tallies.activity(), "buys"), *_sales("revenue_hora"))
 
 
 def aov(tallies: Tallies) -> DataFrame:
     """Average order value over the orders that have a total; one null row if there is none."""
-    return filter_stage(tallies.activity, "buys").agg(_order_value())
+    return filter_stage(tallies.activity(), "buys").agg(_order_value())
 
 
 def avg_items_per_order(tallies: Tallies) -> DataFrame:
     """Lines, not units, per order that has a list."""
-    return filter_stage(tallies.activity, "buys").agg(_order_size())
+    return filter_stage(tallies.activity(), "buys").agg(_order_size())
 
 
 def top_users(tallies: Tallies, k: int = TOP) -> DataFrame:
-    return _top(tallies.users, "user_id", "events", "total_eventos", k)
+    return _top(tallies.events_per_user().withColumnRenamed("events", "total_eventos"), k)
 
 
 def kpis(tallies: Tallies) -> DataFrame:
     """One row with the funnel's counts and ratios, the average order value and the average order size."""
     counts = [F.coalesce(F.sum(F.when(is_stage(stage), F.col("events"))), F.lit(0)).alias(stage) for stage in STAGES]
-    totals = tallies.activity.agg(*counts, _order_value(), _order_size())
+    totals = tallies.activity().agg(*counts, _order_value(), _order_size())
     return totals.withColumns(conversion_ratios()).select(*STAGES, *CONVERSIONS, *totals.drop(*STAGES).columns)
 
 
@@ -96,8 +94,9 @@ def _per_hour(rows: DataFrame, *measures: Column) -> DataFrame:
     return rows.groupBy("hour").agg(*measures).withColumn("hour", hour_label("hour"))
 
 
-def _top(rows: DataFrame, member: str, measure: str, score: str, k: int) -> DataFrame:
-    return sort_by_value(rows.groupBy(member).agg(F.sum(measure).alias(score)), score, member).limit(k)
+def _top(scores: DataFrame, k: int) -> DataFrame:
+    member, score = scores.columns
+    return sort_by_value(scores, score, member).limit(k)
 
 
 def _sales(revenue: str) -> list[Column]:
@@ -144,27 +143,23 @@ class View:
         return labelled.unpivot(list(labels), list(self.fields), "measure", "value")
 
     def points(self, rows: DataFrame, published_at: datetime) -> DataFrame:
-        """The view's rows as batch points, one per measure that is not null.
+        """The view's rows as points: ``measurement, tag_key, tag_value, point_time`` and a map of ``fields``.
 
         A row with a bucket is stamped with the bucket's start, so the next publication replaces it. Other rows
         are stamped with the time of publication, so each publication adds a snapshot.
         """
-        identity = {
-            "measurement": F.lit(self.name),
-            "tag_key": F.lit(self.member).cast("string"),
-            "tag_value": tag_text(self.member) if self.member else F.lit(None).cast("string"),
-            "point_time": parse_time(self.bucket) if self.bucket else instant(published_at),
-        }
-        names = [field.name for field in self.fields.values()]
-        points = rows.select(
-            *(value.alias(name) for name, value in identity.items()),
-            *(F.col(column).cast("double").alias(field.name) for column, field in self.fields.items()),
-        )
+        tagged = rows.withColumn("tag_value", tag_text(self.member) if self.member else F.lit(None).cast("string"))
         if self.member == "event_type":
             # The tag of a missing type can also occur as a type; ids are numbers and cannot clash like that.
-            points = points.groupBy(*identity).agg(*(F.sum(name).alias(name) for name in names))
-        values = having(points.unpivot(list(identity), names, "field", "value"), "value")
-        return values.select(*schemas.BATCH_POINT_KEY, "value")
+            tagged = tagged.groupBy("tag_value").agg(*(F.sum(column).alias(column) for column in self.fields))
+        names = F.lit([field.name for field in self.fields.values()])
+        return tagged.select(
+            F.lit(self.name).alias("measurement"),
+            F.lit(self.member).cast("string").alias("tag_key"),
+            "tag_value",
+            (parse_time(self.bucket) if self.bucket else instant(published_at)).alias("point_time"),
+            F.map_from_arrays(names, F.array(*self.fields).cast("array<double>")).alias("fields"),
+        )
 
 
 VIEWS = (

@@ -1,6 +1,11 @@
-"""Daily demand per product: an exponentially weighted level times the shop's weekday pattern."""
+"""Daily demand per product, forecast from the top down.
+
+Most products sell too rarely to show a level or a weekly pattern of their own. So the shop's order lines are
+forecast, as last week's level times a weekday pattern, and each product gets its long-run units per line.
+"""
 
 from datetime import datetime
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +17,12 @@ from cartlake.scratch import materialize
 HALF_LIFE_DAYS = 14
 # In learning, a line counts for no more units than this share of all lines stay within.
 ORDINARY_LINES = 0.99
+# A weekday is taken to be average until it has been seen with many more lines than this.
+PATTERN_PRIOR_LINES = 500
 
 
 def demand_forecast(events: DataFrame, cutoff: datetime, days: int = 7) -> DataFrame:
-    """``forecast_units`` next to ``actual_units`` for the days from the cutoff's on, per product sold before them.
-
-    Most products sell too rarely to show a weekly pattern of their own, so the pattern is the whole shop's.
-    """
+    """``forecast_units`` next to ``actual_units`` for the days from the cutoff's on, per product sold before them."""
     first_day = F.lit(as_utc(cutoff).date())
     sales = materialize(
         having(purchased_lines(events), "product_id")
@@ -32,7 +36,7 @@ def demand_forecast(events: DataFrame, cutoff: datetime, days: int = 7) -> DataF
     weight = F.pow(F.lit(0.5), -F.col("ahead") / HALF_LIFE_DAYS)
     past = past.withColumn("units", F.least("quantity", ordinary.scalar()) * F.col("lines") * weight)
 
-    trading_days = past.groupBy("ahead").agg(F.sum("units").alias("units")).withColumn("weight", weight)
+    trading_days = past.groupBy("ahead").agg(F.sum("lines").alias("lines")).withColumn("weight", weight)
     scales = F.lit(_day_scales(trading_days, days))
     forecasts = past.groupBy("product_id").agg(F.sum("units").alias("units"))
     actual = (
@@ -54,12 +58,18 @@ def demand_forecast(events: DataFrame, cutoff: datetime, days: int = 7) -> DataF
 
 def _day_scales(trading_days: DataFrame, days: int) -> list[float]:
     """For each day ahead, the factor from a product's weighted past units to its forecast."""
-    per_weekday = trading_days.groupBy(F.pmod("ahead", F.lit(7))).agg(F.sum("units"), F.sum("weight")).collect()
-    all_units = sum(units for _, units, _ in per_weekday)
-    all_weight = sum(weight for _, _, weight in per_weekday)
-    if all_weight < 1e-9:
+    last_week = [day.lines for day in trading_days.orderBy(F.desc("ahead")).take(7)]
+    weekdays = (
+        trading_days.groupBy(F.pmod("ahead", F.lit(7)).alias("weekday"))
+        .agg(F.sum(F.col("lines") * F.col("weight")).alias("lines"), F.sum("weight").alias("weight"))
+        .collect()
+    )
+    all_lines = sum(day.lines for day in weekdays)
+    if all_lines < 1e-9:
         return [0.0] * days
-    average = all_units / all_weight
-    # Each weekday is given one average day more, which steadies a pattern learned from few weeks.
-    pattern = {weekday: (units / average + 1) / (weight + 1) for weekday, units, weight in per_weekday}
-    return [pattern.get(ahead % 7, 1.0) / all_weight for ahead in range(days)]
+    average = all_lines / sum(day.weight for day in weekdays)
+    pattern = {
+        day.weekday: (day.lines + PATTERN_PRIOR_LINES) / (average * day.weight + PATTERN_PRIOR_LINES)
+        for day in weekdays
+    }
+    return [fmean(last_week) * pattern.get(ahead % 7, 1.0) / all_lines for ahead in range(days)]

@@ -99,7 +99,7 @@ def _first_estimate(lines: DataFrame, products: DataFrame) -> DataFrame:
     vector = F.from_json(F.to_json(F.struct(stored_form.alias("v"))), StructType().add("v", VectorUDT()))["v"]
     # MLlib averages the squared errors and divides the penalty by the labels' deviation; this undoes both.
     learner = LinearRegression(
-        regParam=deviation / orders, fitIntercept=False, standardization=False, solver="l-bfgs", maxIter=200
+        regParam=deviation / orders, fitIntercept=False, standardization=False, solver="l-bfgs", tol=1e-4, maxIter=200
     )
     model = learner.fit(baskets.select(vector.alias("features"), F.col("surplus").alias("label")))
     return spark.createDataFrame(catalogue.append_column("offset", pa.array(model.coefficients.toArray())))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.amounts import to_cents
-from cartlake.functions.event_types import is_stage
+from cartlake.functions.event_types import is_purchase, is_stage
 from cartlake.functions.times import day_label, hour_label, parse_time
 
 
@@ -52,6 +52,16 @@ def purchased_lines(events: DataFrame) -> DataFrame:
     return filter_stage(events, "buys").drop("product_id", "quantity").select("*", F.inline("items")).drop("items")
 
 
+def with_lines_unnested(events: DataFrame) -> DataFrame:
+    """Every event, with a purchase repeated for each ``line``, so that one pass can count events and lines.
+
+    ``is_event`` is true on exactly one row of each event, and ``is_line`` on the rows that stand for a line.
+    """
+    rows = events.select("*", F.posexplode_outer(F.when(is_purchase(), F.col("items"))).alias("index", "line"))
+    flags = {"is_event": F.coalesce("index", F.lit(0)) == 0, "is_line": F.col("index").isNotNull()}
+    return rows.withColumns(flags).drop("index")
+
+
 def order_lines(events: DataFrame) -> DataFrame:
     """Purchased lines with their order's id, day, hour, buyer and total."""
     return purchased_lines(time_buckets(events)).select(

@@ -1,7 +1,5 @@
 """PageRank and connected components over tables of edges ``src, dst``. No vector or graph leaves the cluster."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +27,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     )
     # A loop that is never taken keeps each node in the table and hands it its previous value.
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("chance"))
-    # Laid out once by the join key, so that a step shuffles only the visits.
-    moves = hubs.spread(chances.unionByName(loops), ["src"]).repartition(shuffle_partitions(edges), *on).persist()
+    # Laid out once by the join key, so that a step shuffles and sorts only the visits.
+    moves = hubs.spread(chances.unionByName(loops), ["src"]).repartition(shuffle_partitions(edges), *on)
+    moves = moves.sortWithinPartitions(*on).persist()
 
     def step(state: DataFrame) -> DataFrame:
         leaving = hubs.replicate(state.select(F.col("node").alias("src"), "visits"), ["src"])
         return (
-            moves.join(leaving.hint("shuffle_hash"), on)
+            moves.join(leaving.hint("merge"), on)
             .groupBy(F.col("dst").alias("node"))
             .agg(
                 (1 + F.sum(F.col("chance") * F.col("visits"))).alias("visits"),
@@ -44,6 +43,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         )
 
     try:
+        # The planner trusts the layout of a cache only once it is filled.
+        moves.count()
         state = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
         while True:
             for _ in range(STEPS_PER_CHECK):
@@ -66,27 +67,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash, until no edge is left. Each pass removes a steady share of the nodes, so even a long chain needs only a
     logarithmic number of passes, and each pass has fewer edges than the one before.
     """
-    merges: list[DataFrame] = []
-    for seed in count():
+    passes: list[tuple[DataFrame, int]] = []
+    while True:
         edges = materialize(_both_ways(edges))
-        if merges and edges.isEmpty():
+        size = edges.count()
+        if passes and size == 0:
             break
-        candidates = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("into"))
-        least_hashed = F.min(F.struct(F.xxhash64("into", F.lit(seed)), "into"))["into"]
-        merges.append(materialize(candidates.groupBy("node").agg(least_hashed.alias("into"))))
-        hubs = HotKeys.find(edges, ["src"])
-        edges = edges.where(F.col("src") < F.col("dst"))
-        for end in ("src", "dst"):
-            edges = _renamed(edges, end, merges[-1], hubs)
-
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        roots = _renamed(earlier, "into", roots, HotKeys.find(earlier, ["into"]))
+        hubs = HotKeys.find(edges, ["src"], at_most=size)
+        merge = materialize(_random_merge(edges, hubs, seed=len(passes)))
+        passes.append((merge, size))
+        edges = _renamed(_renamed(edges.where(F.col("src") < F.col("dst")), "src", merge, hubs), "dst", merge, hubs)
+
+    roots, _ = passes.pop()
+    for merge, size in reversed(passes):
+        roots = _renamed(merge, "into", roots, HotKeys.find(merge, ["into"], at_most=size))
     roots = materialize(roots)
     components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return salted_join(roots, components, ["into"]).select("node", "component", "size")
 
 
+def _random_merge(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """``node, into``: two hops towards the least hash, which needs about half the passes that one hop does."""
+    candidates = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("into"))
+    least_hashed = F.min_by("into", F.xxhash64("into", F.lit(seed)))
+    hop = candidates.groupBy("node").agg(least_hashed.alias("into"))
+    return _renamed(hop, "into", hop, hubs)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     proper = edges.where(F.col("src") != F.col("dst"))

@@ -10,6 +10,7 @@ from cartlake import schemas
 from cartlake.functions import line_protocol
 from cartlake.functions.amounts import whole
 from cartlake.functions.times import instant
+from cartlake.operators.events import having
 
 SALES = "sales"
 
@@ -34,6 +35,12 @@ def sales_points(events: DataFrame, clock: datetime | None = None) -> DataFrame:
     )
 
 
+def field_rows(points: DataFrame) -> DataFrame:
+    """Points with a map of ``fields`` as the batch store keeps them: one row per field that is not null."""
+    rows = points.select("*", F.explode("fields").alias("field", "value"))
+    return having(rows, "value").select(*schemas.BATCH_POINT_KEY, "value")
+
+
 def with_speed_lines(points: DataFrame) -> DataFrame:
     """Add ``series``, ``time_ns`` and the whole ``line`` to points of the speed layer."""
     series = line_protocol.series_text(F.lit(SALES), [(F.lit(tag), F.col(tag)) for tag in schemas.SPEED_SERIES])

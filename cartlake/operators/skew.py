@@ -33,9 +33,11 @@ class HotKeys:
     lanes: DataFrame | None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Scan the key columns of ``rows`` once."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "HotKeys":
+        """Scan the key columns once, unless the rows are known to be ``at_most`` as many as fit in one lane."""
         rows_per_lane = int(setting("rowsPerLane", "100000"))
+        if at_most is not None and at_most <= rows_per_lane:
+            return cls(None)
         fraction = min(1.0, SAMPLED_ROWS_PER_LANE / rows_per_lane)
         hottest = (
             rows.select(*keys)

@@ -23,7 +23,7 @@ def merged_events_by_type(spark: SparkSession, data_dir: str, cutover: datetime
 
 def merged_kpis(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
     """The funnel, the average order value and the average order size in one row."""
-    return kpis(Tallies.of(_merged(spark, data_dir, cutover)))
+    return kpis(Tallies(_merged(spark, data_dir, cutover)))
 
 
 def merged_top_lists(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:

@@ -73,4 +73,4 @@ def funnel_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> Tallies:
-    return Tallies.of(DataFolder(spark, data_dir).events())
+    return Tallies(DataFolder(spark, data_dir).events())

@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps no statistics for Spark's default INT96, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line of every column takes most of the time of building a plan, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_JOBS = 8

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import files, schemas
@@ -100,10 +100,7 @@ class FolderTopic:
             # The file source takes folders and patterns only, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         records = reader.parquet(path)
-        if not from_latest:
-            return records
-        backlog_end = F.timestamp_micros(F.lit(self._backlog_end(spark, checkpoint)))
-        return records.where(F.col("_metadata.file_modification_time") > backlog_end)
+        return records.where(~self._in_backlog(spark, checkpoint)) if from_latest else records
 
     def publish(self, messages: DataFrame) -> None:
         """Each task appends to the partition of its own number, after the folder's greatest offset."""
@@ -121,11 +118,17 @@ class FolderTopic:
         )
         records.write.mode("append").parquet(self.path)
 
-    def _backlog_end(self, spark: SparkSession, checkpoint: str) -> int:
-        """When the newest file present at the first start was written. Files up to then are never opened."""
+    def _in_backlog(self, spark: SparkSession, checkpoint: str) -> Column:
+        """Whether a record's file was there at the first start. Spark decides that without opening the file.
+
+        The checkpoint notes the newest files of that moment, by name because a later one may share their time.
+        """
         note = f"{checkpoint}/backlog"
+        name, written = F.col("_metadata.file_name"), F.unix_micros("_metadata.file_modification_time")
         if not files.is_complete(spark, note):
-            present = spark.read.format("binaryFile").load(self.path)
-            newest = F.coalesce(F.unix_micros(F.max("modificationTime")), F.lit(0))
-            present.agg(newest.alias("written_until")).write.mode("overwrite").parquet(note)
-        return spark.read.schema("written_until bigint").parquet(note).first().written_until
+            present = spark.read.format("binaryFile").load(self.path).select(name, written.alias("written"))
+            newest = present.where(F.col("written") == present.agg(F.max("written")).scalar())
+            newest.write.mode("overwrite").parquet(note)
+        noted = spark.read.schema("file_name string, written bigint").parquet(note)
+        names, until = noted.agg(F.collect_list("file_name"), F.coalesce(F.max("written"), F.lit(0))).first()
+        return (written < until) | ((written == until) & name.isin(names))

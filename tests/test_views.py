@@ -7,7 +7,7 @@ import pytest
 from cartlake.functions.times import TimeRange
 from cartlake.metrics import layers, views
 from cartlake.metrics.dashboard import LiveQueries
-from cartlake.metrics.tallies import Tallies
+from cartlake.metrics.tallies import RolledUpTallies, Tallies
 from cartlake.operators.events import revenue_shares
 from tests.comparison import assert_same_rows, rows_of
 from tests.shop import ADD, CHANGE, PURCHASE, REMOVE, VIEW, event, events_frame
@@ -48,7 +48,7 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("tally", [Tallies.of, Tallies.rolled_up])
+@pytest.mark.parametrize("tally", [Tallies, RolledUpTallies])
 def test_every_view_from_single_and_from_rolled_up_tallies(spark, tally):
     tallies = tally(events_frame(spark, EVENTS))
     for view in views.VIEWS:
@@ -57,13 +57,13 @@ def test_every_view_from_single_and_from_rolled_up_tallies(spark, tally):
 
 def test_a_top_list_is_sorted_and_ties_go_to_the_smaller_id_with_null_last(spark):
     events = [event(VIEW, "2024-01-01", user) for user in (None, 10, 9, 30, 30)]
-    assert rows_of(views.top_users(Tallies.of(events_frame(spark, events)), k=3)) == [(30, 2), (9, 1), (10, 1)]
+    assert rows_of(views.top_users(Tallies(events_frame(spark, events)), k=3)) == [(30, 2), (9, 1), (10, 1)]
 
 
 def test_a_shop_can_name_its_own_event_types(spark, configure):
     configure("spark.cartlake.eventType.purchase", "order_placed")
     events = [event("order_placed", "2024-01-01", total="5"), event(PURCHASE, "2024-01-01", total="7")]
-    assert rows_of(views.revenue_per_day(Tallies.of(events_frame(spark, events)))) == [("2024-01-01", 5.0, 1)]
+    assert rows_of(views.revenue_per_day(Tallies(events_frame(spark, events)))) == [("2024-01-01", 5.0, 1)]
 
 
 def test_revenue_is_shared_by_units_and_the_rest_goes_to_none(spark):
@@ -85,7 +85,7 @@ def test_shares_are_exact_at_the_limits_of_the_types(spark, sign):
 def test_merged_layers_equal_a_full_recompute_at_any_cutover(spark, cutover):
     events = events_frame(spark, EVENTS)
     merged = layers.merged_events(events, events, cutover)
-    assert_same_rows(views.kpis(Tallies.of(merged)), views.kpis(Tallies.of(events)))
+    assert_same_rows(views.kpis(Tallies(merged)), views.kpis(Tallies(events)))
 
 
 def test_a_cutover_inside_an_hour_is_refused(spark):
