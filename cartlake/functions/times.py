@@ -30,7 +30,21 @@ def parse_time(name: str) -> Column:
     )
     # The optimizer folds this condition, so a UTC session does not pay for spelling out the zone.
     unambiguous = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(with_zone)
-    return F.when(text.rlike(ISO_8601), unambiguous.try_cast("timestamp"))
+    return F.when(_has_usual_layout(text) | text.rlike(ISO_8601), unambiguous.try_cast("timestamp"))
+
+
+def _has_usual_layout(text: Column) -> Column:
+    """A shortcut past the pattern, which costs more than the cast, for times like ``2024-01-05T14:22:46.669795``.
+
+    With these separators in place and six digits at the end, the cast accepts nothing that the pattern does not.
+    """
+    data = text.cast("binary")
+    # The digits added at both ends keep a sign or a space from passing as part of a number.
+    fraction = F.concat(F.lit("1"), F.substring(data, 21, 6).cast("string"), F.lit("0")).try_cast("int")
+    usual = F.length(data) == 26
+    for position, separator in ((5, b"-"), (8, b"-"), (11, b"T"), (20, b".")):
+        usual &= F.substring(data, position, 1) == F.lit(separator)
+    return usual & fraction.isNotNull() & ~text.startswith("0000")
 
 
 def as_utc(moment: datetime) -> datetime:

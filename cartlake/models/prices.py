@@ -101,7 +101,7 @@ def _first_estimate(lines: DataFrame, products: DataFrame) -> DataFrame:
     learner = LinearRegression(
         regParam=deviation / orders, fitIntercept=False, standardization=False, solver="l-bfgs", tol=1e-4, maxIter=200
     )
-    model = learner.fit(baskets.select(vector.alias("features"), F.col("surplus").alias("label")))
+    model = learner.fit(materialize(baskets.select(vector.alias("features"), F.col("surplus").alias("label"))))
     return spark.createDataFrame(catalogue.append_column("offset", pa.array(model.coefficients.toArray())))
 
 

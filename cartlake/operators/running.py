@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import micros, micros_between
 from cartlake.operators.events import having
-from cartlake.operators.skew import HotKeys
+from cartlake.operators.skew import HotKeys, shuffle_partitions
 from cartlake.scratch import materialize
 
 
@@ -105,7 +105,8 @@ def _in_slices(
     )
     earlier = _earlier_rows([*keys, "_slice"], order)
     return (
-        sliced.withColumns({name: run.aggregate(run.value).over(earlier) for name, run in columns.items()})
+        sliced.repartitionById(shuffle_partitions(rows), "_slice")
+        .withColumns({name: run.aggregate(run.value).over(earlier) for name, run in columns.items()})
         .join(F.broadcast(carried), place == F.col("_place"))
         .withColumns({name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in columns.items()})
         .select(*rows.columns, *columns)

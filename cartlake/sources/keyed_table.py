@@ -147,7 +147,8 @@ class KeyedTable:
         return versions if where is None else versions.where(where)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        versions = versions.select(*self._columns(), "commit", "deleted")
+        # A key has at most one row per folder, so aggregating before the shuffle would gain nothing.
+        versions = versions.select(*self._columns(), "commit", "deleted").repartition(*self.keys)
         return latest(versions, self.keys, [*self.newest_by, "commit"], self.counters)
 
     def _current(self, versions: DataFrame, folders: Sequence[_Folder]) -> DataFrame:

@@ -3,7 +3,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import TimeRange, day_label, hour_label, parse_time, week_start
+from cartlake.functions.times import ISO_8601, TimeRange, day_label, hour_label, parse_time, week_start
 from tests.comparison import rows_of
 
 SPELLINGS = {
@@ -45,6 +45,7 @@ NOT_TIMES = [
     "2024-01-05T14:22:46+05:60",
     "2024-01-05T14:22:46+0530",
     "2024-01-05T14:22:46 UTC",
+    "2024-01-05T14:22:46.669UTC",
     "2024-01-05\n",
     "\t2024-01-05",
     "２０２４-01-05",
@@ -58,6 +59,16 @@ def test_only_iso_spellings_give_a_time(spark, configure, zone):
     assert dict(rows_of(texts.select("text", parse_time("text")))) == SPELLINGS | dict.fromkeys(NOT_TIMES)
 
 
+def test_the_shortcut_for_usual_times_accepts_exactly_what_the_pattern_does(spark):
+    texts = spark.createDataFrame([("2004-01-05T14:22:46.669795",)], "text string")
+    for _ in range(2):
+        place, letter = F.explode(F.sequence(F.lit(1), F.lit(26))), F.explode(F.lit(list("09 \t+-:.TZe")))
+        texts = texts.withColumn("place", place).withColumn("letter", letter)
+        texts = texts.select(F.overlay("text", "letter", "place").alias("text"))
+    by_pattern = F.when(F.col("text").rlike(ISO_8601), F.col("text").try_cast("timestamp"))
+    assert rows_of(texts.where(~parse_time("text").eqNullSafe(by_pattern))) == []
+
+
 def test_labels_are_utc_and_hold_before_1970(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Kolkata")
     texts = spark.createDataFrame([("1969-12-31T23:59:59.5",), ("2024-01-07T23:59:59",), ("2024-01-08",)], "t string")
