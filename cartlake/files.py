@@ -25,7 +25,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly inside ``folder`` whose write has run to its end."""
-    file_system, markers = locate(spark, f"{folder}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+def create_marker(spark: SparkSession, folder: str, marker: str) -> None:
+    """Put an empty file of that name into the folder."""
+    file_system, location = locate(spark, f"{folder}/{marker}")
+    file_system.create(location, False).close()
+
+
+def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """Names of the folders directly inside ``folder`` that hold the marker."""
+    file_system, pattern = locate(spark, f"{folder}/*/{marker}")
+    return [found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or ()]

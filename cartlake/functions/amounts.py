@@ -48,4 +48,4 @@ def from_cents(cents: Column) -> Column:
 
 def whole(value: Column) -> Column:
     """A double without its fraction, as a 64-bit integer; values beyond that range stop at its ends."""
-    return F.greatest(F.least(value, F.lit(LARGEST_WHOLE)), F.lit(-LARGEST_WHOLE)).cast("bigint")
+    return F.when(F.abs(value) > LARGEST_WHOLE, F.signum(value) * LARGEST_WHOLE).otherwise(value).cast("bigint")

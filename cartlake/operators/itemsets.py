@@ -44,12 +44,12 @@ class Baskets:
             raise ValueError("Pairs must share at least two baskets.")
         members = self._long_memberships
         longest = members.groupBy("a").agg(F.max("basket").alias("longest"))
-        pairable = (
+        pairable = materialize(
             self._with_lookup(members, longest, "a")
             .where(F.col("basket") != F.col("longest_a"))
-            .select("basket.number", "basket.size", "a")
+            .select("basket.number", "a")
         )
-        in_long = tiled_join(pairable, pairable.withColumnRenamed("a", "b"), "number", "size", F.col("a") < F.col("b"))
+        in_long = tiled_join(pairable, pairable.withColumnRenamed("a", "b"), "number", F.col("a") < F.col("b"))
         seen = _counted(self._short_subsets("a", "b").unionByName(in_long.select("a", "b")), min_baskets - 1)
 
         # The hidden basket holds one of the products for certain; what remains is to ask for the other.

@@ -55,14 +55,14 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     prefixes = materialize(ranked.where((F.col("position") <= size - unseen_as["large"]) & (F.col("member_sets") > 1)))
     small, large = (
         prefixes.where(F.col("position") <= size - rest).select(
-            "member", "member_sets", F.struct("size", "set_id", rest.alias("unseen")).alias(role)
+            "member", F.struct("size", "set_id", rest.alias("unseen")).alias(role)
         )
         for role, rest in unseen_as.items()
     )
     in_order = F.struct("small.size", "small.set_id") < F.struct("large.size", "large.set_id")
     close_in_size = F.col("small.size") >= _ceil_share(F.col("large.size"), threshold)
     return (
-        tiled_join(small, large, "member", "member_sets", in_order & close_in_size)
+        tiled_join(small, large, "member", in_order & close_in_size)
         .groupBy(
             F.col("small.set_id").alias("small"),
             F.col("large.set_id").alias("large"),

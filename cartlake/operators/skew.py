@@ -8,10 +8,12 @@ same whichever keys it finds.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.scratch import materialize
 from cartlake.session import setting
 
 LANE = "_lane"
@@ -98,18 +100,31 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     return HotKeys.find(rows, keys).join(rows, partners, keys, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, key_rows: str, condition: Column) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
     """Inner join for keys that repeat on both sides, where a few input rows can mean very many output rows.
 
-    Both sides carry ``key_rows``, an upper bound on either side's rows for the key. The left rows of a large key
-    are cut into tiles that meet the right rows in different tasks.
+    Each side of a large key is cut into strips, and every left strip meets every right strip in a tile of its
+    own, so no task gets all of a key's pairs. Both sides should be cheap to read.
     """
-    tiles = F.ceil(F.col(key_rows) / TILE_ROWS)
-    on = [key, "_tile"]
-    left = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    right = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(key_rows)
-    # A fixed count keeps adaptive execution from merging partitions that are small only before the join.
-    return left.repartition(shuffle_partitions(left), *on).join(right, on).where(condition).drop("_tile")
+    sides = {"left": left, "right": right}
+    occurrences = reduce(DataFrame.union, (rows.select(key, F.lit(side).alias("side")) for side, rows in sides.items()))
+    strips = [F.ceil(F.count_if(F.col("side") == side) / TILE_ROWS).alias(f"_{side}_strips") for side in sides]
+    large_keys = materialize(occurrences.groupBy(key).agg(*strips).where("_left_strips > 1 OR _right_strips > 1"))
+    tile = [key, "_left_strip", "_right_strip"]
+
+    def tiled(side: str, other: str) -> DataFrame:
+        rows = sides[side]
+        own, others = (F.coalesce(f"_{name}_strips", F.lit(1)) for name in (side, other))
+        placed = rows.join(large_keys, key, "left").where(others > 0)
+        placed = placed.select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own).alias(f"_{side}_strip"),
+            F.explode(F.sequence(F.lit(0), others - 1)).alias(f"_{other}_strip"),
+        )
+        # A fixed count keeps adaptive execution from merging partitions that are small only before the join.
+        return placed.repartition(shuffle_partitions(rows), *tile)
+
+    return tiled("left", "right").join(tiled("right", "left"), tile).where(condition).drop(*tile[1:])
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

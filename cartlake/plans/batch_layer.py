@@ -1,6 +1,7 @@
 """The jobs of the batch layer, each returning what it stored."""
 
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from cartlake.jobs.batch_layer import BatchLayer
 from cartlake.jobs.hourly import IncrementalHours
 from cartlake.jobs.serving import publish_views
 from cartlake.jobs.views import read_views, refresh_views
+from cartlake.metrics.tallies import RolledUpTallies
+from cartlake.metrics.views import VIEWS
+from cartlake.operators.points import field_rows
 from cartlake.plans.data_folder import LAKE_END, NOW, DataFolder
 from cartlake.scratch import new_folder
 from cartlake.sources.point_stores import BatchStore
@@ -26,6 +30,12 @@ def refresh_batch_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_views(spark, root)
 
 
+def view_points(spark: SparkSession, data_dir: str, published_at: datetime = LAKE_PUBLICATION) -> DataFrame:
+    """The points that publishing the lake's 13 views would write, without touching a view folder or a store."""
+    tallies = RolledUpTallies(DataFolder(spark, data_dir).events())
+    return field_rows(reduce(DataFrame.unionByName, (view.points(view.build(tallies), published_at) for view in VIEWS)))
+
+
 def serving_sync(spark: SparkSession, data_dir: str, published_at: datetime = LAKE_PUBLICATION) -> DataFrame:
     """Publish the lake's views on top of the earlier publications; the whole batch store afterwards."""
     data, root = DataFolder(spark, data_dir), new_folder(spark, "serving")

@@ -3,15 +3,13 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartlake.functions.amounts import whole
 from cartlake.functions.times import TimeRange
 from cartlake.jobs.points import backfill_speed_store, export_lines
+from cartlake.metrics import publications
 from cartlake.metrics.quality import overwrite_loss
 from cartlake.metrics.views import TOP
 from cartlake.operators import timeseries
-from cartlake.operators.ranking import best_first, top_k
 from cartlake.plans.data_folder import LAST_WEEK, NOW, DataFolder
 from cartlake.schemas import SPEED_FIELDS, SPEED_POINT_KEY, SPEED_SERIES
 from cartlake.scratch import new_folder
@@ -42,6 +40,11 @@ def points_hourly_windows(spark: SparkSession, data_dir: str, period: TimeRange
     return timeseries.window_totals(points, SPEED_SERIES, ["total", "quantity"], period)
 
 
+def points_hourly_totals(spark: SparkSession, data_dir: str, period: TimeRange = LAST_WEEK) -> DataFrame:
+    """Hourly sums and counts over all live series, for charting beyond what the topic still holds."""
+    return timeseries.window_totals(_stored_points(spark, data_dir, period), [], ["total", "quantity"], period)
+
+
 def points_count_by_type(spark: SparkSession, data_dir: str, period: TimeRange = LAST_WEEK) -> DataFrame:
     """The number of live points of each event type."""
     return timeseries.group_totals(_stored_points(spark, data_dir, period), ["event_type"])
@@ -66,14 +69,17 @@ def points_series_last(spark: SparkSession, data_dir: str, period: TimeRange = L
 
 def points_top_viewed_each_hour(spark: SparkSession, data_dir: str, k: int = TOP) -> DataFrame:
     """The most viewed products of every hour, from the published points."""
-    writes = timeseries.select_field(DataFolder(spark, data_dir).batch_log(), "top_viewed_per_hour", "views")
-    views = timeseries.surviving_points(writes, ["tag_value", "point_time"]).select(
-        F.col("point_time").alias("bucket_time"),
-        F.col("tag_value").alias("product_id"),
-        whole(F.col("value")).alias("views"),
-    )
-    ranked = top_k(views, k, best_first("views", "product_id"), ["bucket_time"])
-    return ranked.select("bucket_time", "position", "product_id", "views")
+    return publications.top_viewed_each_hour(DataFolder(spark, data_dir).batch_log(), k)
+
+
+def published_series_last(spark: SparkSession, data_dir: str, period: TimeRange = LAST_WEEK) -> DataFrame:
+    """The last value of every published series, and whether newer points of its view have left it behind."""
+    return publications.series_last_values(timeseries.time_range(DataFolder(spark, data_dir).batch_log(), period))
+
+
+def publication_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each published bucket was changed by later publications."""
+    return publications.revisions(DataFolder(spark, data_dir).batch_log())
 
 
 def point_overwrite_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,4 @@
 SELECT measurement, tag_key, tag_value, field, point_time, value
-FROM (
-    SELECT * FROM batch_writes
-    UNION ALL BY NAME
-    SELECT *, coalesce(bucket_time, TIMESTAMP '2024-01-28 03:00:00') AS point_time FROM {{_view_points}}
-)
+FROM (SELECT * FROM batch_writes UNION ALL BY NAME SELECT * FROM {{view_points}})
 QUALIFY row_number() OVER (PARTITION BY measurement, tag_key, tag_value, field, point_time
                            ORDER BY write_seq DESC NULLS FIRST) = 1

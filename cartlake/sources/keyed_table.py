@@ -2,11 +2,13 @@
 
 Rewriting partitions in place would make one late event cost a whole day of data, and could lose that day in a
 crash. So each commit writes only its changed rows to a new folder, and a reader keeps the newest row of each
-key. A folder counts once Spark has marked it complete, so a commit is seen whole or not at all. Recent commits
-are merged from time to time to keep the folders few. A table has one writer at a time.
+key. A folder counts once it is marked as committed, so a commit is seen whole or not at all. Recent commits are
+merged from time to time to keep the folders few. A table has one writer at a time; a commit that finds itself
+overtaken by another writer fails.
 """
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -35,6 +37,7 @@ class _Folder(NamedTuple):
 
 
 _FOLDER_NAME = re.compile(r"commits=(\d+)-(\d+)-(.*)")
+_COMMITTED = "_COMMITTED"
 
 
 @dataclass
@@ -94,7 +97,7 @@ class KeyedTable:
             return
         self._merge_recent()
         number = self._next_commit()
-        self._write(rows, _Folder(number, number, batch))
+        self._write(rows, _Folder(number, number, batch or uuid.uuid4().hex))
 
     def update(self, before: DataFrame, after: DataFrame, batch: str = "") -> None:
         """Turn the stored rows ``before`` into ``after``, committing only what differs."""
@@ -114,7 +117,7 @@ class KeyedTable:
         if batch and self.has_batch(batch):
             return
         self._remove_own_superseded()
-        self._write(rows, _Folder(0, self._next_commit(), batch))
+        self._write(rows, _Folder(0, self._next_commit(), batch or uuid.uuid4().hex))
 
     def compact(self) -> None:
         """Merge all commits into one folder."""
@@ -132,7 +135,7 @@ class KeyedTable:
         return f"{self.path}/{folder.name}"
 
     def _folders(self) -> list[_Folder]:
-        matches = map(_FOLDER_NAME.fullmatch, files.complete_subfolders(self.spark, self.path))
+        matches = map(_FOLDER_NAME.fullmatch, files.marked_subfolders(self.spark, self.path, _COMMITTED))
         return [_Folder(int(match[1]), int(match[2]), match[3]) for match in matches if match]
 
     def _next_commit(self) -> int:
@@ -156,7 +159,7 @@ class KeyedTable:
         newest = self._newest(versions) if len(folders) > 1 else versions
         return newest.where(~F.col("deleted")).select(*self._columns())
 
-    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+    def _write(self, rows: DataFrame, folder: _Folder, replaces: Sequence[_Folder] = ()) -> None:
         declared = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         rows = rows.select(*declared, F.lit(folder.last).cast("bigint").alias("commit"), deleted.alias("deleted"))
@@ -164,10 +167,11 @@ class KeyedTable:
         if self.partition_by and folder.first < folder.last:
             # A merged folder spans many partitions; without this, every task would write a file to each.
             rows = rows.hint("rebalance", *self.partition_by)
-        # Either setting, if the cluster has it the other way, would leave out the marker that completes a commit.
-        with_marker = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer = rows.write.mode("overwrite").options(**with_marker).partitionBy(*self.partition_by)
-        writer.parquet(self._path_of(folder))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by).parquet(self._path_of(folder))
+        if any(other.last >= folder.last for other in set(self._folders()) - set(replaces)):
+            raise RuntimeError(f"Another job has written to {self.path} meanwhile; this commit was not applied.")
+        files.create_marker(self.spark, self._path_of(folder), _COMMITTED)
         self._written_here.add(folder)
 
     def _merge_recent(self) -> None:
@@ -186,7 +190,7 @@ class KeyedTable:
             merged = merged.where(~F.col("deleted"))
         if folders[-1].first == folders[-1].last:
             self._remove_own_superseded()
-        self._write(merged, folders[-1]._replace(first=folders[0].first))
+        self._write(merged, folders[-1]._replace(first=folders[0].first), replaces=self._folders())
 
     def _remove_own_superseded(self) -> None:
         """Called just before more folders are superseded, so readers have had the time in between to finish."""

@@ -69,12 +69,21 @@ def test_a_commit_that_did_not_finish_is_not_seen_and_can_be_repeated(open_table
     table = open_table()
     table.upsert(frame((1, 1)), "first")
     table.upsert(frame((1, 2)), "second")
-    next(tmp_path.glob("*second/_SUCCESS")).unlink()
+    next(tmp_path.glob("*second/_COMMITTED")).unlink()
     assert rows_of(table.read()) == [(1, 1)]
     table.upsert(frame((1, 3)), "second")
     assert rows_of(table.read()) == [(1, 3)]
 
 
+def test_a_commit_that_another_writer_overtook_fails(open_table, frame, monkeypatch):
+    slow = open_table()
+    monkeypatch.setattr(slow, "_next_commit", lambda: 0)
+    open_table().upsert(frame((1, 1)), "fast")
+    with pytest.raises(RuntimeError, match="Another job"):
+        slow.upsert(frame((1, 2)), "slow")
+    assert rows_of(open_table().read()) == [(1, 1)]
+
+
 def test_a_writer_leaves_the_folders_of_earlier_runs_alone(open_table, frame, tmp_path):
     open_table().upsert(frame((1, 1), (2, 2)))
     earlier = next(tmp_path.iterdir())

@@ -74,7 +74,7 @@ def test_every_similar_pair_is_found(spark, tiny_lanes, threshold):
 
 def test_members_of_every_set_do_not_pair_all_sets(spark):
     members = "explode(array(-1, -2, 4 * id, 4 * id + 1, 4 * id + 2)) AS member"
-    memberships = spark.range(60_000).selectExpr("id AS set_id", members)
+    memberships = spark.range(300_000).selectExpr("id AS set_id", members)
     assert rows_of(similar_sets(memberships, Fraction(2, 5))) == []
 
 

@@ -44,11 +44,16 @@ def test_nothing_is_salted_without_a_hot_key(rows):
     assert not HotKeys.find(rows, ["id"])
 
 
-def test_a_tiled_join_equals_a_plain_join(spark, monkeypatch):
+def test_a_tiled_join_equals_a_plain_join_and_spreads_a_large_key(spark, monkeypatch):
     monkeypatch.setattr(skew, "TILE_ROWS", 4)
-    left = spark.range(60).select((F.col("id") % 2).alias("key"), F.lit(30).alias("size"), F.col("id").alias("a"))
-    joined = tiled_join(left, left.withColumnRenamed("a", "b"), "key", "size", F.col("a") < F.col("b"))
-    assert_same_rows(joined.select("a", "b"), [(a, b) for b in range(60) for a in range(b % 2, b, 2)])
+    sizes = {"large": (30, 30), "lopsided": (2, 30), "unmatched": (30, 0), "small": (3, 3)}
+    left, right = (
+        spark.createDataFrame([(key, n) for key, rows in sizes.items() for n in range(rows[side])], ["key", name])
+        for side, name in enumerate("ab")
+    )
+    joined = tiled_join(left, right, "key", F.col("a") < F.col("b"))
+    assert_same_rows(joined, left.join(right, "key").where("a < b"))
+    assert len(set(rows_of(joined.where("key = 'large'").select(F.spark_partition_id())))) == 8
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
