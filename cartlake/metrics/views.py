@@ -24,7 +24,8 @@ TOP = 20
 
 
 def events_by_type(tallies: Tallies) -> DataFrame:
-    return tallies.activity().groupBy("event_type").agg(F.sum("events").alias("total_eventos"))
+    counts = tallies.activity().groupBy("event_type").agg(F.sum("events").alias("total_eventos"))
+    return sort_by_value(counts, "total_eventos", "event_type")
 
 
 def events_per_day(tallies: Tallies) -> DataFrame:
@@ -87,11 +88,12 @@ def funnel_ratios(tallies: Tallies) -> DataFrame:
 
 
 def _per_day(rows: DataFrame, *measures: Column) -> DataFrame:
-    return rows.groupBy(day_start("hour").alias("day")).agg(*measures).withColumn("day", day_label("day"))
+    days = rows.groupBy(day_start("hour").alias("day")).agg(*measures)
+    return days.withColumn("day", day_label("day")).sortWithinPartitions("day")
 
 
 def _per_hour(rows: DataFrame, *measures: Column) -> DataFrame:
-    return rows.groupBy("hour").agg(*measures).withColumn("hour", hour_label("hour"))
+    return rows.groupBy("hour").agg(*measures).withColumn("hour", hour_label("hour")).sortWithinPartitions("hour")
 
 
 def _top(scores: DataFrame, k: int) -> DataFrame:

@@ -5,7 +5,8 @@ estimate quickly, but broadcasts all unknowns, so it is used only for a catalogu
 gradients over joins, which hold for any catalogue, then run until the loss is proven close to its minimum.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.operators.events import filter_stage
-from cartlake.operators.skew import HotKeys
-from cartlake.scratch import materialize
+from cartlake.operators.skew import HotKeys, repeated_join
+from cartlake.scratch import LoopState, materialize
 
 # Orders that average outside this range per unit are taken for mistakes. Its middle is the prior price.
 PLAUSIBLE_PRICES = (10, 100)
 MAX_BROADCAST_PRODUCTS = 1_000_000
 MAX_ITERATIONS = 1000
 
+type _Multiply = Callable[[DataFrame, str], DataFrame]
+
 
 def unit_prices(
     events: DataFrame,
@@ -49,7 +52,9 @@ def unit_prices(
         start = products.join(_first_estimate(lines, products), "product_id")
     else:
         start = products.withColumn("offset", F.lit(0.0))
-    solved = _conjugate_gradients(lines, start, tolerance)
+    loss_at_prior = lines.where("opens_order").agg(F.sum(F.pow("surplus", 2))).first()[0] or 0.0
+    with _normal_matrix(lines) as with_image:
+        solved = _conjugate_gradients(with_image, start, loss_at_prior, tolerance)
     return solved.select("product_id", "units", (prior + F.col("offset")).alias("unit_price"))
 
 
@@ -105,18 +110,16 @@ def _first_estimate(lines: DataFrame, products: DataFrame) -> DataFrame:
     return spark.createDataFrame(catalogue.append_column("offset", pa.array(model.coefficients.toArray())))
 
 
-def _conjugate_gradients(lines: DataFrame, start: DataFrame, tolerance: float) -> DataFrame:
+def _conjugate_gradients(with_image: _Multiply, start: DataFrame, loss_at_prior: float, tolerance: float) -> DataFrame:
     """Solve the normal equations ``(X'X + I) offset = target``, keeping every vector as a column per product.
 
     The matrix is at least its ``least_curvature`` diagonal, which comes from the penalty and the one-line orders.
     So the loss can fall by no more than the sum of ``residual² / least_curvature``, and that decides when to stop.
     """
-    with_image = _normal_matrix(lines)
     offset, residual, direction, image = map(F.col, ("offset", "residual", "direction", "image"))
-    # Slightly less than the loss at offset 0, so that floating point cannot make a loss look larger than it is.
-    start_loss = (lines.where("opens_order").agg(F.sum(F.pow("surplus", 2))).first()[0] or 0.0) * (1 - 1e-9)
+    stored = LoopState()
     state = with_image(start, "offset").withColumns({"residual": F.col("target") - image, "direction": F.lit(0.0)})
-    state = materialize(state)
+    state = stored.advance(state)
     previous_fit = float("inf")
     for _ in range(MAX_ITERATIONS):
         gained, penalty, excess, fit = state.agg(
@@ -125,32 +128,31 @@ def _conjugate_gradients(lines: DataFrame, start: DataFrame, tolerance: float) -
             F.sum(residual * residual / F.col("least_curvature")),
             F.sum(residual * residual / F.col("diagonal")),
         ).first()
-        if not excess or excess <= tolerance * (max(start_loss - gained, penalty) - excess):
+        # The margin keeps floating point from making the loss look larger than it is.
+        loss = max(loss_at_prior * (1 - 1e-9) - (gained or 0), penalty or 0)
+        if not excess or excess <= tolerance * (loss - excess):
             return state
         turned = residual / F.col("diagonal") + (fit / previous_fit) * direction
-        state = materialize(with_image(state.withColumn("direction", turned), "direction"))
+        state = stored.advance(with_image(state.withColumn("direction", turned), "direction"))
         step = fit / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"offset": offset + step * direction, "residual": residual - step * image})
         previous_fit = fit
     raise ArithmeticError(f"The prices did not converge in {MAX_ITERATIONS} iterations.")
 
 
-def _normal_matrix(lines: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+@contextmanager
+def _normal_matrix(lines: DataFrame) -> Iterator[_Multiply]:
     """A function that multiplies one column of a per-product table by ``X'X + I``, into the column ``image``."""
     entries = lines.select("order", "product_id", "quantity")
-    bestsellers = HotKeys.find(entries, ["product_id"])
-
-    def with_image(state: DataFrame, name: str) -> DataFrame:
-        per_order = (
-            bestsellers.join(entries, state.select("product_id", name), ["product_id"])
-            .groupBy("order")
-            .agg(F.sum(F.col("quantity") * F.col(name)).alias("amount"))
-        )
-        per_product = (
-            entries.join(per_order, "order")
-            .groupBy("product_id")
-            .agg(F.sum(F.col("quantity") * F.col("amount")).alias("image"))
-        )
-        return state.drop("image").join(per_product, "product_id").withColumn("image", F.col("image") + F.col(name))
-
-    return with_image
+    with (
+        repeated_join(entries, "product_id", HotKeys.find(entries, ["product_id"])) as lines_of_products,
+        repeated_join(entries, "order", HotKeys()) as lines_of_orders,
+    ):
+
+        def with_image(state: DataFrame, name: str) -> DataFrame:
+            weighted_sum = F.sum(F.col("quantity") * F.col("image")).alias("image")
+            per_order = lines_of_products(state.select("product_id", F.col(name).alias("image"))).groupBy("order")
+            per_product = lines_of_orders(per_order.agg(weighted_sum)).groupBy("product_id").agg(weighted_sum)
+            return state.drop("image").join(per_product, "product_id").withColumn("image", F.col("image") + F.col(name))
+
+        yield with_image

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.skew import HotKeys, salted_join, shuffle_partitions
-from cartlake.scratch import materialize
+from cartlake.operators.skew import HotKeys, repeated_join, salted_join
+from cartlake.scratch import LoopState, materialize
 
 STEPS_PER_CHECK = 7
 
@@ -17,47 +17,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     times the solution at every node. So the loop runs until every single score is proven to be within
     ``tolerance`` of its limit, relatively. Both inputs should be cheap to read.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("The damping must be at least 0 and below 1.")
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("The damping must be at least 0 and below 1, and the tolerance above 0.")
     hubs = HotKeys.find(edges, ["src"])
-    on = hubs.join_columns(["src"])
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     chances = hubs.join(edges, outgoing, ["src"]).select(
         "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
     )
     # A loop that is never taken keeps each node in the table and hands it its previous value.
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("chance"))
-    # Laid out once by the join key, so that a step shuffles and sorts only the visits.
-    moves = hubs.spread(chances.unionByName(loops), ["src"]).repartition(shuffle_partitions(edges), *on)
-    moves = moves.sortWithinPartitions(*on).persist()
-
-    def step(state: DataFrame) -> DataFrame:
-        leaving = hubs.replicate(state.select(F.col("node").alias("src"), "visits"), ["src"])
-        return (
-            moves.join(leaving.hint("merge"), on)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(
-                (1 + F.sum(F.col("chance") * F.col("visits"))).alias("visits"),
-                F.max(F.when(F.col("src") == F.col("dst"), F.col("visits"))).alias("previous"),
-            )
-        )
-
-    try:
-        # The planner trusts the layout of a cache only once it is filled.
-        moves.count()
-        state = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
+    visits = (1 + F.sum(F.col("chance") * F.col("visits"))).alias("visits")
+    previous = F.max(F.when(F.col("src") == F.col("dst"), F.col("visits"))).alias("previous")
+    jumps = F.col("previous") - (F.col("visits") - 1)
+
+    state, stored = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits")), LoopState()
+    with repeated_join(chances.unionByName(loops), "src", hubs) as moves_from:
         while True:
             for _ in range(STEPS_PER_CHECK):
-                state = step(state)
-            state = materialize(state)
-            jumps = F.col("previous") - (F.col("visits") - 1)
+                moves = moves_from(state.select(F.col("node").alias("src"), "visits"))
+                state = moves.groupBy(F.col("dst").alias("node")).agg(visits, previous)
+            state = stored.advance(state)
             least, most, mean, total = state.agg(F.min(jumps), F.max(jumps), F.avg(jumps), F.sum("visits")).first()
             if total is None or max(most, 1) <= min(least, 1) * (1 + tolerance):
                 return state.select("node", (F.col("visits") / F.lit(total)).alias("score"))
             # Restores what dead ends have drained, which plain steps would do only slowly.
             state = state.withColumn("visits", F.col("visits") / mean)
-    finally:
-        moves.unpersist()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

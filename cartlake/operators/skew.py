@@ -6,7 +6,8 @@ several lanes, and their partners are copied to each lane. The sample only steer
 same whichever keys it finds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,14 +33,14 @@ class HotKeys:
     like any other.
     """
 
-    lanes: DataFrame | None
+    lanes: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "HotKeys":
         """Scan the key columns once, unless the rows are known to be ``at_most`` as many as fit in one lane."""
         rows_per_lane = int(setting("rowsPerLane", "100000"))
         if at_most is not None and at_most <= rows_per_lane:
-            return cls(None)
+            return cls()
         fraction = min(1.0, SAMPLED_ROWS_PER_LANE / rows_per_lane)
         hottest = (
             rows.select(*keys)
@@ -127,6 +128,22 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -
     return tiled("left", "right").join(tiled("right", "left"), tile).where(condition).drop(*tile[1:])
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, key: str, hot_keys: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that inner-joins the same ``rows`` with new partners, shuffling only the partners.
+
+    The rows are salted, partitioned and sorted once, and cached for the block. Spark rebuilds what it loses.
+    """
+    on = hot_keys.join_columns([key])
+    laid_out = hot_keys.spread(rows, [key]).repartition(shuffle_partitions(rows), *on).sortWithinPartitions(*on)
+    try:
+        # The planner trusts the layout of a cache only once it is filled.
+        laid_out.persist().count()
+        yield lambda partners: laid_out.join(hot_keys.replicate(partners, [key]).hint("merge"), on)
+    finally:
+        laid_out.unpersist()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

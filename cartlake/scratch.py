@@ -52,13 +52,34 @@ def scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = files.locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now, once, and return them as read from a scratch table."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
+    return _store(rows, new_folder(rows.sparkSession, "table"), partition_by)
+
+
+class LoopState:
+    """The state of an iterative job. Each version is materialized, and the one before it is then removed."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, new_folder(rows.sparkSession, "state")
+        stored = _store(rows, self._folder)
+        if previous:
+            _remove(rows.sparkSession, previous)
+        return stored
+
+
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Only ever given a result of `new_folder`."""
+    file_system, location = files.locate(spark, folder)
+    file_system.delete(location, True)

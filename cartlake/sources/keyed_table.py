@@ -85,19 +85,14 @@ class KeyedTable:
         """Every stored version of every row, with its ``commit`` number and whether it is ``deleted``."""
         return self._scan(_in_use(self._folders()))
 
-    def has_batch(self, batch: str) -> bool:
-        return any(folder.batch == batch for folder in self._folders())
-
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Commit ``rows``, one per key; a row whose optional column ``deleted`` is true removes its key.
 
         A named ``batch`` is committed only once, so a stream can repeat the batch it was stopped in.
         """
-        if batch and self.has_batch(batch):
-            return
-        self._merge_recent()
-        number = self._next_commit()
-        self._write(rows, _Folder(number, number, batch or uuid.uuid4().hex))
+        if not self._has_batch(batch):
+            self._merge_recent()
+            self._commit(rows, batch, replacing=False)
 
     def update(self, before: DataFrame, after: DataFrame, batch: str = "") -> None:
         """Turn the stored rows ``before`` into ``after``, committing only what differs."""
@@ -114,10 +109,9 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        if batch and self.has_batch(batch):
-            return
-        self._remove_own_superseded()
-        self._write(rows, _Folder(0, self._next_commit(), batch or uuid.uuid4().hex))
+        if not self._has_batch(batch):
+            self._remove_own_superseded()
+            self._commit(rows, batch, replacing=True)
 
     def compact(self) -> None:
         """Merge all commits into one folder."""
@@ -138,6 +132,9 @@ class KeyedTable:
         matches = map(_FOLDER_NAME.fullmatch, files.marked_subfolders(self.spark, self.path, _COMMITTED))
         return [_Folder(int(match[1]), int(match[2]), match[3]) for match in matches if match]
 
+    def _has_batch(self, batch: str) -> bool:
+        return any(folder.batch == batch for folder in self._folders())
+
     def _next_commit(self) -> int:
         return max((folder.last + 1 for folder in self._folders()), default=0)
 
@@ -159,7 +156,7 @@ class KeyedTable:
         newest = self._newest(versions) if len(folders) > 1 else versions
         return newest.where(~F.col("deleted")).select(*self._columns())
 
-    def _write(self, rows: DataFrame, folder: _Folder, replaces: Sequence[_Folder] = ()) -> None:
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
         declared = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         rows = rows.select(*declared, F.lit(folder.last).cast("bigint").alias("commit"), deleted.alias("deleted"))
@@ -169,10 +166,15 @@ class KeyedTable:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self._path_of(folder))
-        if any(other.last >= folder.last for other in set(self._folders()) - set(replaces)):
+        self._written_here.add(folder)
+
+    def _commit(self, rows: DataFrame, batch: str, replacing: bool) -> None:
+        number = self._next_commit()
+        folder = _Folder(0 if replacing else number, number, batch or uuid.uuid4().hex)
+        self._write(rows, folder)
+        if self._next_commit() != number:
             raise RuntimeError(f"Another job has written to {self.path} meanwhile; this commit was not applied.")
         files.create_marker(self.spark, self._path_of(folder), _COMMITTED)
-        self._written_here.add(folder)
 
     def _merge_recent(self) -> None:
         """Merge the newest folders while enough are of equal span, so a row is rewritten logarithmically often."""
@@ -190,7 +192,9 @@ class KeyedTable:
             merged = merged.where(~F.col("deleted"))
         if folders[-1].first == folders[-1].last:
             self._remove_own_superseded()
-        self._write(merged, folders[-1]._replace(first=folders[0].first), replaces=self._folders())
+        covering = folders[-1]._replace(first=folders[0].first)
+        self._write(merged, covering)
+        files.create_marker(self.spark, self._path_of(covering), _COMMITTED)
 
     def _remove_own_superseded(self) -> None:
         """Called just before more folders are superseded, so readers have had the time in between to finish."""

@@ -1,8 +1,9 @@
 """Reading the topic as a stream, and running streaming jobs."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from cartlake import scratch
 from cartlake.functions.event_types import Kind
 from cartlake.operators.envelope import decode_events
 from cartlake.operators.events import valid_events
+from cartlake.session import overridden
 from cartlake.sources.topics import Topic
 
 # For state with one row per hour: every partition costs checkpoint files in every batch, and two are plenty.
@@ -25,6 +27,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -79,7 +83,7 @@ class StreamJob:
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts.
-        with _overridden(self.consumer.spark, self.settings):
+        with _STARTING, overridden(self.consumer.spark, self.settings):
             return writer.start()
 
     def _write_batch(self, rows: DataFrame, number: int) -> None:
@@ -98,18 +102,3 @@ def run(*jobs: StreamJob) -> None:
             on_exit.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

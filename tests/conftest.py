@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 import cartlake
-from cartlake.session import session_builder
+from cartlake.session import overridden, session_builder
 from tests import shop
 
 
@@ -24,6 +25,9 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -33,18 +37,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting for the rest of the test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overridden(spark, {key: value}))
 
 
 @pytest.fixture

@@ -77,8 +77,12 @@ def test_a_commit_that_did_not_finish_is_not_seen_and_can_be_repeated(open_table
 
 def test_a_commit_that_another_writer_overtook_fails(open_table, frame, monkeypatch):
     slow = open_table()
-    monkeypatch.setattr(slow, "_next_commit", lambda: 0)
-    open_table().upsert(frame((1, 1)), "fast")
+
+    def write_while_another_commits(*args):
+        KeyedTable._write(slow, *args)
+        open_table().upsert(frame((1, 1)), "fast")
+
+    monkeypatch.setattr(slow, "_write", write_while_another_commits)
     with pytest.raises(RuntimeError, match="Another job"):
         slow.upsert(frame((1, 2)), "slow")
     assert rows_of(open_table().read()) == [(1, 1)]

@@ -1,29 +1,56 @@
-"""Every named query that has a SQL statement returns what the statement does."""
+"""Every named query returns what its SQL statement does, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cartlake.plans.catalog import QUERIES
 from cartlake.plans.statements import all_statements
+from cartlake.session import overridden
 from tests.comparison import assert_matches_sql, rows_of
 
 STATEMENTS = all_statements()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """Starts the comparisons of all selected tests of a class side by side, as each alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.cls.folder)
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        if name in STATEMENTS:
+            assert_matches_sql(result, data_dir, STATEMENTS[name])
+        else:
+            assert rows_of(result) == []
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with overridden(spark, request.cls.settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+
+
+class TestOnTheSample:
+    folder, settings = "sample_dir", {}
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnAwkwardRowsWithHotKeysInAnotherTimeZone:
+    folder = "awkward_dir"
+    settings = {"spark.cartlake.rowsPerLane": "8", "spark.sql.session.timeZone": "America/St_Johns"}
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys_in_another_time_zone(spark, awkward_dir, configure, tiny_lanes, name):
-    configure("spark.sql.session.timeZone", "America/St_Johns")
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+class TestOnEmptyTables:
+    """Queries without a statement must return no rows here."""
 
+    folder, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_dir, STATEMENTS[name])
-    else:
-        assert rows_of(result) == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()

@@ -15,6 +15,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert outer.count() == 3
 
 
+def test_a_loop_keeps_only_its_newest_state(spark):
+    loop = scratch.LoopState()
+    first = loop.advance(spark.range(3))
+    second = loop.advance(first.where("id > 0"))
+    assert not files.exists(spark, first.inputFiles()[0])
+    assert second.count() == 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)

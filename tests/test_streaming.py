@@ -71,8 +71,8 @@ def failing_after(write, call: int):
     """``write``, except that one of its calls fails just after doing its work."""
     calls = []
 
-    def write_and_fail(*args):
-        write(*args)
+    def write_and_fail(*args, **kwargs):
+        write(*args, **kwargs)
         calls.append(args)
         if len(calls) == call:
             raise OSError("failure staged by the test")
@@ -110,7 +110,7 @@ def test_a_live_view_survives_disorder_and_a_crash_after_a_commit(
 
     # The first commit of the second batch: a view with two tables is left with only one of them updated.
     tables = sum(isinstance(part, KeyedTable) for part in vars(open_view()).values())
-    monkeypatch.setattr(KeyedTable, "_write", failing_after(KeyedTable._write, call=tables + 1))
+    monkeypatch.setattr(KeyedTable, "_commit", failing_after(KeyedTable._commit, call=tables + 1))
     run_until_failure(open_view().job(consumer))
     run(open_view().job(consumer))
     assert_matches_sql(open_view().read(), awkward_dir, STATEMENTS[name])
