@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.amounts import revenue_sum
 from cartlake.functions.event_types import is_purchase, is_stage
-from cartlake.functions.times import DAY, WEEK, bucket_number, day_label, day_start, instant, utc_date, week_start
+from cartlake.functions.times import WEEK, bucket_number, day_label, day_start, instant, utc_date, week_start
 from cartlake.operators import carts, sessions
 from cartlake.operators.events import filter_stage, having, purchased_lines
 from cartlake.operators.ranking import best_first, with_quantile_scores

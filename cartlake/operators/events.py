@@ -88,21 +88,24 @@ def revenue_shares(events: DataFrame) -> DataFrame:
         F.coalesce(to_cents(F.col("total")), F.lit(0)).alias("order_cents"),
     )
 
-    def units_of(lines: Column) -> Column:
-        return F.aggregate(lines, F.lit(0).cast("bigint"), lambda units, line: units + line.quantity)
+    def extended(units: Column, line: Column) -> Column:
+        return F.array_append(units, F.element_at(units, -1) + line.quantity)
 
-    def with_running_units(line: Column, index: Column) -> Column:
-        return line.withField("running_units", units_of(F.slice("lines", 1, index + 1)))
+    def with_units_before(line: Column, index: Column) -> Column:
+        return line.withField("units_before", F.get("running_units", index))
 
     def cents_due(units: Column) -> Column:
         """Dividing decimals is slow, so they are used only where 64 bits overflow."""
         products = F.try_multiply("order_cents", units), F.col("order_cents").cast("decimal(18,0)") * units
         return F.coalesce(*(F.call_function("div", product, F.col("order_units")) for product in products))
 
-    lines = orders.withColumn("order_units", units_of(F.col("lines"))).select(
-        "event_time", "order_cents", "order_units", F.inline_outer(F.transform("lines", with_running_units))
+    lines = (
+        orders.withColumn("running_units", F.aggregate("lines", F.array(F.lit(0).cast("bigint")), extended))
+        .withColumn("order_units", F.element_at("running_units", -1))
+        .withColumn("lines", F.transform("lines", with_units_before))
+        .select("event_time", "order_cents", "order_units", F.inline_outer("lines"))
     )
-    share = cents_due(F.col("running_units")) - cents_due(F.col("running_units") - F.col("quantity"))
+    share = cents_due(F.col("units_before") + F.col("quantity")) - cents_due(F.col("units_before"))
     return lines.select(
         "event_time",
         "product_id",

@@ -1,13 +1,14 @@
 """Exact counts of the products, pairs and triples that baskets share.
 
-A short basket lists its few subsets inside its own row. A long one, such as a wholesale order, would have
-millions, so it is taken apart into memberships and counted through joins that skip what cannot be frequent.
+Equal baskets are handled once, with their number of copies. A short basket lists its few subsets inside its own
+row. A long one, such as a wholesale order, would have millions, so it is taken apart into memberships and counted
+through joins that skip what cannot be frequent.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.skew import HotKeys, tiled_join
+from cartlake.operators.skew import HotKeys, shuffle_partitions, tiled_join
 from cartlake.scratch import materialize
 
 # At most 28 pairs and 56 triples are listed from one row.
@@ -23,51 +24,39 @@ class Baskets:
     def __init__(self, baskets: DataFrame) -> None:
         # The name of a basket sorts by its size.
         name = F.struct(F.size("products").alias("size"), F.monotonically_increasing_id().alias("number"))
-        self._all = materialize(baskets.select("products", name.alias("basket")))
+        distinct = baskets.groupBy("products").agg(F.count("*").alias("copies"))
+        self._all = materialize(distinct.withColumn("basket", name))
         self._short = self._all.where(F.col("basket.size") <= SHORT_BASKET)
-        memberships = self._all.select("basket", F.explode("products").alias("a"))
+        memberships = self._all.select("basket", "copies", F.explode("products").alias("a"))
         self._long_memberships = memberships.where(F.col("basket.size") > SHORT_BASKET)
         self._bestsellers = HotKeys.find(memberships, ["a"])
-        self.singles = materialize(memberships.groupBy("a").agg(F.count("*").alias("baskets")))
+        self.singles = materialize(_counted(memberships.drop("basket")))
 
     def count(self) -> int:
-        return self._all.count()
+        return self._all.agg(F.sum("copies")).first()[0] or 0
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """``a, b, baskets``, and each product's own count as ``baskets_a`` and ``baskets_b``.
 
-        No product is paired inside the longest basket that holds it, so a lone giant basket lists no pair at
-        all. That hides at most one basket from any pair: the shorter of its two products' longest baskets. A
-        pair that is frequent is therefore still seen elsewhere, and that one basket is looked up afterwards.
+        A product is not paired inside its longest basket, among those with too few copies to be frequent alone, so
+        a lone giant basket lists no pair at all. That hides at most one basket from any pair: the shorter of its
+        two products' longest. A frequent pair is therefore still seen elsewhere, and that basket is added back.
         """
-        if min_baskets < 2:
-            raise ValueError("Pairs must share at least two baskets.")
         members = self._long_memberships
-        longest = members.groupBy("a").agg(F.max("basket").alias("longest"))
+        hideable = members.where(F.col("copies") < min_baskets)
+        longest = materialize(hideable.groupBy("a").agg(F.max("basket").alias("longest")))
+        frequent_products = self.singles.where(F.col("baskets") >= min_baskets)
         pairable = materialize(
-            self._with_lookup(members, longest, "a")
-            .where(F.col("basket") != F.col("longest_a"))
-            .select("basket.number", "a")
+            self._with_lookup(self._bestsellers.join(members, frequent_products, ["a"], "left_semi"), longest, "a")
+            .where(~F.col("basket").eqNullSafe(F.col("longest_a")))
+            .select("basket.number", "a", "copies")
         )
-        in_long = tiled_join(pairable, pairable.withColumnRenamed("a", "b"), "number", F.col("a") < F.col("b"))
-        seen = _counted(self._short_subsets("a", "b").unionByName(in_long.select("a", "b")), min_baskets - 1)
-
-        # The hidden basket holds one of the products for certain; what remains is to ask for the other.
-        longest_a, longest_b = F.col("longest_a"), F.col("longest_b")
-        question = F.when(longest_a <= longest_b, _membership(longest_a, "b")).when(
-            longest_a > longest_b, _membership(longest_b, "a")
-        )
-        # Pairs that hide no basket ask for one that cannot exist, which differs by pair to keep the join even.
-        no_question = F.struct((-1 - F.shiftrightunsigned("b", 1)).alias("number"), F.col("a").alias("product"))
-        answers = members.select(_membership(F.col("basket"), "a").alias("question"), F.lit(1).alias("hidden"))
-        frequent = (
-            self._with_lookup(seen, longest, "a", "b")
-            .select("a", "b", "baskets", F.coalesce(question, no_question).alias("question"))
-            .join(answers, "question", "left")
-            .select("a", "b", (F.col("baskets") + F.coalesce("hidden", F.lit(0))).alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        return self._with_lookup(frequent, self.singles, "a", "b")
+        partners = pairable.select("number", F.col("a").alias("b"))
+        in_long = tiled_join(pairable, partners, "number", F.col("a") < F.col("b")).drop("number")
+        most_hidden = hideable.agg(F.coalesce(F.max("copies"), F.lit(0))).scalar()
+        seen = _counted(self._short_subsets("a", "b").unionByName(in_long))
+        counts = self._with_hidden_added(seen.where(F.col("baskets") + most_hidden >= min_baskets), hideable, longest)
+        return self._with_lookup(counts.where(F.col("baskets") >= min_baskets), self.singles, "a", "b")
 
     def triples(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
         """``a, b, c, baskets``, given the stored result of `pairs` for the same minimum.
@@ -80,26 +69,46 @@ class Baskets:
             F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias("a"),
             F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")).alias("b"),
         )
-        members = self._long_memberships.select("basket.number", "a")
+        members = self._long_memberships.select("basket.number", "copies", "a")
         held = materialize(
             self._bestsellers.join(members, arrows, ["a"]).join(
                 members.withColumnRenamed("a", "b"), ["number", "b"], "left_semi"
             )
         )
-        ascending = F.array_sort(F.array("a", "b", "c"))
+        # Few pairs can make very many triples, so they are spread over all tasks whatever their size.
+        held = held.repartition(shuffle_partitions(held), "number", "a")
+        ascending = F.sort_array(F.array("a", "b", "c"))
         in_long = (
             self._bestsellers.join(held, arrows.toDF("b", "c"), ["b"])
             .join(held.withColumnRenamed("b", "c"), ["number", "a", "c"], "left_semi")
-            .select(*(ascending[index].alias(name) for index, name in enumerate("abc")))
+            .select("copies", *(ascending[index].alias(name) for index, name in enumerate("abc")))
         )
-        return _counted(self._short_subsets("a", "b", "c").unionByName(in_long), min_baskets)
+        counts = _counted(self._short_subsets("a", "b", "c").unionByName(in_long))
+        return counts.where(F.col("baskets") >= min_baskets)
 
     def _short_subsets(self, *names: str) -> DataFrame:
-        rows = self._short.select(F.col("products").alias("rest"))
+        rows = self._short.select("copies", F.col("products").alias("rest"))
         for name in names:
             rows = rows.select("*", F.posexplode("rest").alias("index", name))
             rows = rows.withColumn("rest", F.slice("rest", F.col("index") + 2, SHORT_BASKET)).drop("index")
-        return rows.select(*names)
+        return rows.drop("rest")
+
+    def _with_hidden_added(self, seen: DataFrame, hideable: DataFrame, longest: DataFrame) -> DataFrame:
+        """The basket that may hide a pair holds one of its products for certain; this looks up the other."""
+        longest_a, longest_b = F.col("longest_a"), F.col("longest_b")
+        question = F.coalesce(
+            F.when(longest_a <= longest_b, _membership(longest_a["number"], "b")),
+            F.when(longest_a > longest_b, _membership(longest_b["number"], "a")),
+            # Other pairs ask for a basket that cannot exist. A null would send them all to the same task.
+            _membership(-1 - F.shiftrightunsigned("b", 1), "a"),
+        )
+        answers = hideable.select(_membership(F.col("basket.number"), "a").alias("question"), "copies")
+        return (
+            self._with_lookup(seen, longest, "a", "b")
+            .select("a", "b", "baskets", question.alias("question"))
+            .join(answers, "question", "left")
+            .select("a", "b", (F.col("baskets") + F.coalesce("copies", F.lit(0))).alias("baskets"))
+        )
 
     def _with_lookup(self, rows: DataFrame, per_product: DataFrame, *names: str) -> DataFrame:
         """Look the products in columns ``names`` up in a table ``a, value``, adding ``<value>_<name>`` for each."""
@@ -109,10 +118,9 @@ class Baskets:
         return rows
 
 
-def _membership(basket: Column, product: str) -> Column:
-    return F.struct(basket["number"].alias("number"), F.col(product).alias("product"))
+def _membership(basket_number: Column, product: str) -> Column:
+    return F.struct(basket_number.alias("number"), F.col(product).alias("product"))
 
 
-def _counted(subsets: DataFrame, min_baskets: int) -> DataFrame:
-    counts = subsets.groupBy(*subsets.columns).agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_baskets)
+def _counted(subsets: DataFrame) -> DataFrame:
+    return subsets.groupBy(*subsets.drop("copies").columns).agg(F.sum("copies").alias("baskets"))

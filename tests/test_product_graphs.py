@@ -1,5 +1,6 @@
 """Item sets, set similarity, components and PageRank against brute force."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -55,6 +56,12 @@ def test_a_giant_basket_counts_without_its_subsets_being_listed(spark):
     assert rows_of(counted.triples(pairs, 3)) == [(1, 2, 3, 3)]
 
 
+def test_a_flood_of_copies_of_a_long_basket_is_expanded_once(spark):
+    counted = Baskets(spark.range(300_000).selectExpr("sequence(1L, 60L) AS products"))
+    triples = counted.triples(materialize(counted.pairs(3)), 3)
+    assert rows_of(triples.groupBy("baskets").count()) == [(300_000, math.comb(60, 3))]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(3, 4)])
 def test_every_similar_pair_is_found(spark, tiny_lanes, threshold):
     chance = random.Random(1)
