@@ -60,6 +60,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, with a batch this often, e.g. '30 seconds'; by default, catch up and end"},
     "--from-latest": {"action": "store_true", "help": "at the first start, skip what the topic already holds"},
     "--batch-limit": {"type": int, "help": "most records (Kafka) or files (folder) per batch"},
+    "--state-partitions": {"type": int, "help": "for state that grows with the data; fixed by the first start"},
     "--history": {"help": "raw lake with earlier purchases, for the first start of buyer-revenue"},
     "--at": {"type": _moment, "help": "time of publication; by default, now"},
     "--clock": {"type": _moment, "help": "time for events that have none; by default, now"},
@@ -73,7 +74,7 @@ _ARGUMENTS = {
     "--output": {"help": "new folder to write the result to as Parquet; by default, print its first rows"},
 }
 _TOPIC = ("topic", "--kafka-option")
-_STREAM = (*_TOPIC, "--checkpoint", "--every", "--from-latest", "--batch-limit")
+_STREAM = (*_TOPIC, "--checkpoint", "--every", "--from-latest", "--batch-limit", "--state-partitions")
 
 type _Command = Callable[[SparkSession, Namespace], int | None]
 _COMMANDS: dict[_Command, Sequence[str]] = {}
@@ -242,7 +243,7 @@ def _topic(args: Namespace) -> Topic:
 
 
 def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
-    return Consumer(spark, _topic(args), args.checkpoint, args.every, args.from_latest)
+    return Consumer(spark, _topic(args), args.checkpoint, args.every, args.from_latest, args.state_partitions)
 
 
 def _endpoint(args: Namespace) -> LineEndpoint | None:

@@ -144,10 +144,7 @@ def _conjugate_gradients(with_image: _Multiply, start: DataFrame, loss_at_prior:
 def _normal_matrix(lines: DataFrame) -> Iterator[_Multiply]:
     """A function that multiplies one column of a per-product table by ``X'X + I``, into the column ``image``."""
     entries = lines.select("order", "product_id", "quantity")
-    with (
-        repeated_join(entries, "product_id", HotKeys.find(entries, ["product_id"])) as lines_of_products,
-        repeated_join(entries, "order", HotKeys()) as lines_of_orders,
-    ):
+    with repeated_join(entries, "product_id") as lines_of_products, repeated_join(entries, "order") as lines_of_orders:
 
         def with_image(state: DataFrame, name: str) -> DataFrame:
             weighted_sum = F.sum(F.col("quantity") * F.col("image")).alias("image")

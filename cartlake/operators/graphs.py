@@ -19,9 +19,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be at least 0 and below 1, and the tolerance above 0.")
-    hubs = HotKeys.find(edges, ["src"])
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    chances = hubs.join(edges, outgoing, ["src"]).select(
+    chances = salted_join(edges, outgoing, ["src"]).select(
         "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
     )
     # A loop that is never taken keeps each node in the table and hands it its previous value.
@@ -31,7 +30,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     jumps = F.col("previous") - (F.col("visits") - 1)
 
     state, stored = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits")), LoopState()
-    with repeated_join(chances.unionByName(loops), "src", hubs) as moves_from:
+    with repeated_join(materialize(chances.unionByName(loops)), "src") as moves_from:
         while True:
             for _ in range(STEPS_PER_CHECK):
                 moves = moves_from(state.select(F.col("node").alias("src"), "visits"))

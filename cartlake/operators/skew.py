@@ -38,7 +38,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "HotKeys":
         """Scan the key columns once, unless the rows are known to be ``at_most`` as many as fit in one lane."""
-        rows_per_lane = int(setting("rowsPerLane", "100000"))
+        rows_per_lane = _rows_per_lane()
         if at_most is not None and at_most <= rows_per_lane:
             return cls()
         fraction = min(1.0, SAMPLED_ROWS_PER_LANE / rows_per_lane)
@@ -129,17 +129,25 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -
 
 
 @contextmanager
-def repeated_join(rows: DataFrame, key: str, hot_keys: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For loops: a function that inner-joins the same ``rows`` with new partners, shuffling only the partners.
 
-    The rows are salted, partitioned and sorted once, and cached for the block. Spark rebuilds what it loses.
+    The rows are salted, partitioned and sorted once, and cached for the block. They should be cheap to read, so
+    that a lost part of the cache is cheap to rebuild.
     """
+    row_count = rows.count()
+    hot_keys = HotKeys.find(rows, [key], at_most=row_count)
     on = hot_keys.join_columns([key])
-    laid_out = hot_keys.spread(rows, [key]).repartition(shuffle_partitions(rows), *on).sortWithinPartitions(*on)
+    partitions = partitions_for(rows, pieces=row_count // _rows_per_lane())
+    laid_out = hot_keys.spread(rows, [key]).repartition(partitions, *on).sortWithinPartitions(*on)
+
+    def join(partners: DataFrame) -> DataFrame:
+        return laid_out.join(hot_keys.replicate(partners, [key]).repartition(partitions, *on).hint("merge"), on)
+
     try:
         # The planner trusts the layout of a cache only once it is filled.
         laid_out.persist().count()
-        yield lambda partners: laid_out.join(hot_keys.replicate(partners, [key]).hint("merge"), on)
+        yield join
     finally:
         laid_out.unpersist()
 
@@ -148,6 +156,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, pieces: int) -> int:
+    """Where Spark cannot adapt the partition count: the session's, but no more than the cores or the work can use."""
+    return min(shuffle_partitions(rows), max(rows.sparkSession.sparkContext.defaultParallelism, pieces))
+
+
+def _rows_per_lane() -> int:
+    return int(setting("rowsPerLane", "100000"))
+
+
 def _most_lanes(rows: DataFrame) -> int:
     """Lanes are hashed to partitions; a few per partition even them out, and more would only copy partners."""
     return 4 * shuffle_partitions(rows)

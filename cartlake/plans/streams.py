@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.functions.amounts import MONEY_SUM
 from cartlake.operators.points import SALES
+from cartlake.operators.skew import partitions_for
 from cartlake.plans.data_folder import NOW, DataFolder
 from cartlake.scratch import new_folder
 from cartlake.sources.batch_folders import read_batches
@@ -111,7 +112,10 @@ def stream_new_and_returning_revenue(spark: SparkSession, data_dir: str) -> Data
 
 
 def _consumer(spark: SparkSession, data_dir: str) -> Consumer:
-    return Consumer(spark, DataFolder(spark, data_dir).topic, new_folder(spark, "checkpoint"))
+    topic = DataFolder(spark, data_dir).topic
+    records = topic.read(spark)
+    partitions = partitions_for(records, pieces=len(records.inputFiles()))
+    return Consumer(spark, topic, new_folder(spark, "checkpoint"), state_partitions=partitions)
 
 
 def _caught_up(spark: SparkSession, data_dir: str, open_view: Callable[[SparkSession, str], LiveView]) -> DataFrame:

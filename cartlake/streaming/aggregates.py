@@ -13,7 +13,7 @@ from cartlake.metrics.views import TOP
 from cartlake.operators.events import having
 from cartlake.scratch import materialize
 from cartlake.sources.keyed_table import KeyedTable
-from cartlake.streaming.consumer import LARGE_STATE, SMALL_STATE, Consumer, StreamJob
+from cartlake.streaming.consumer import SMALL_STATE, Consumer, StreamJob
 from cartlake.streaming.live_view import LiveView
 
 
@@ -32,7 +32,7 @@ class HourlyMetrics(LiveView):
             .agg(F.count("*").alias("event_count"), revenue_sum().alias("revenue"), order_count().alias("num_orders"))
             .withColumn("hour", hour_label("window.start"))
         )
-        return _upserting(consumer, hours, self.table, SMALL_STATE)
+        return _upserting(consumer, hours, self.table)
 
 
 class Lateness(LiveView):
@@ -57,7 +57,7 @@ class Lateness(LiveView):
             .agg(F.count("*").alias("event_count"), revenue_sum().alias("revenue"), F.max(delay).alias("max_delay_us"))
             .withColumn("hour", hour_label("hour"))
         )
-        return _upserting(consumer, groups, self.table, SMALL_STATE)
+        return _upserting(consumer, groups, self.table)
 
 
 class PartitionProgress(LiveView):
@@ -80,7 +80,7 @@ class PartitionProgress(LiveView):
                 revenue_sum().alias("revenue"),
             )
         )
-        return _upserting(consumer, partitions, self.table, SMALL_STATE)
+        return _upserting(consumer, partitions, self.table)
 
 
 class SlidingProductViews(LiveView):
@@ -118,7 +118,7 @@ class TopLists(LiveView):
         self.k = k
 
     def job(self, consumer: Consumer) -> StreamJob:
-        return StreamJob(consumer, member_scores(consumer.valid_events()), self._rank, "update", LARGE_STATE)
+        return StreamJob(consumer, member_scores(consumer.valid_events()), self._rank, "update", consumer.large_state())
 
     def _rank(self, changed: DataFrame, batch: str) -> None:
         """While listed scores only rise, nobody can enter a list without a change in this batch.
@@ -139,9 +139,12 @@ class TopLists(LiveView):
         self.table.replace(top_lists(contenders, self.k), batch)
 
 
-def _upserting(consumer: Consumer, totals: DataFrame, table: KeyedTable, settings: dict[str, str]) -> StreamJob:
-    """A repeated batch is written again rather than skipped: it gives the same totals, and Spark must run it anyway."""
-    return StreamJob(consumer, totals, lambda changed, batch: table.upsert(changed), "update", settings)
+def _upserting(consumer: Consumer, totals: DataFrame, table: KeyedTable) -> StreamJob:
+    """For an aggregate with few groups, whose running totals Spark keeps.
+
+    A repeated batch is written again rather than skipped: it gives the same totals, and Spark must run it anyway.
+    """
+    return StreamJob(consumer, totals, lambda changed, batch: table.upsert(changed), "update", SMALL_STATE)
 
 
 def _with_deadline(events: DataFrame, max_delay: timedelta | None) -> DataFrame:

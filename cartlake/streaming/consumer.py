@@ -18,8 +18,7 @@ from cartlake.sources.topics import Topic
 # For state with one row per hour: every partition costs checkpoint files in every batch, and two are plenty.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
-# For state that grows with the data: kept on disk rather than on the heap, and checkpointed as changes.
-LARGE_STATE = {
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,7 +34,8 @@ class Consumer:
     """One reader of the topic, with its progress kept in ``checkpoint``.
 
     With ``every``, such as ``"30 seconds"``, its job runs until stopped. Without, the job takes what the topic
-    holds and ends, and the next run goes on from there.
+    holds and ends, and the next run goes on from there. ``state_partitions`` is for jobs whose state grows with the
+    data; it defaults to the session's shuffle partitions and is fixed by the first start.
     """
 
     spark: SparkSession
@@ -43,6 +43,7 @@ class Consumer:
     checkpoint: str
     every: str | None = None
     from_latest: bool = False
+    state_partitions: int | None = None
 
     def records(self) -> DataFrame:
         return self.topic.stream(self.spark, self.checkpoint, self.from_latest)
@@ -55,6 +56,11 @@ class Consumer:
         """The events that have an event time, of all kinds or only the given ones."""
         return valid_events(decode_events(self.records(), kinds))
 
+    def large_state(self) -> dict[str, str]:
+        """Settings for state that grows with the data: on disk rather than on the heap, checkpointed as changes."""
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        return _ROCKSDB | partitions
+
     def branch(self, name: str) -> "Consumer":
         """A consumer of the same topic with progress of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")

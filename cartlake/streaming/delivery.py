@@ -17,7 +17,7 @@ from cartlake.scratch import materialize
 from cartlake.sources.batch_folders import append_batch
 from cartlake.sources.line_endpoint import LineEndpoint
 from cartlake.sources.point_stores import SpeedStore
-from cartlake.streaming.consumer import LARGE_STATE, Consumer, StreamJob
+from cartlake.streaming.consumer import Consumer, StreamJob
 
 POSITIONED_EVENT = f"partition_id bigint, record_offset bigint, {schemas.EVENT}, event_time timestamp"
 TRANSCRIPT = f"{POSITIONED_EVENT}, batch_records bigint"
@@ -88,7 +88,7 @@ def deduplicate(consumer: Consumer, path: str) -> StreamJob:
 
     events = consumer.events().where(~lacks_id()).select(*_POSITIONED_COLUMNS)
     firsts = events.mapInArrow(first_copies, events.schema).dropDuplicates(["id"])
-    return StreamJob(consumer, firsts, _append_to(path), settings=LARGE_STATE)
+    return StreamJob(consumer, firsts, _append_to(path), settings=consumer.large_state())
 
 
 def _append_to(path: str) -> Callable[[DataFrame, str], None]:
