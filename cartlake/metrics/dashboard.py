@@ -14,6 +14,7 @@ from cartlake.operators.events import filter_stage, revenue_shares
 from cartlake.operators.points import tag_text
 from cartlake.operators.ranking import best_first, sort_by_value, top_k, with_position
 from cartlake.operators.timeseries import newest_snapshot, select_field, series_last, surviving_points, time_range
+from cartlake.schemas import BULK_MEASUREMENT
 from cartlake.scratch import materialize
 
 
@@ -115,8 +116,7 @@ def all_panels(batch: BatchQueries, live: LiveQueries) -> DataFrame:
     """Every panel in one table ``panel, layer, bucket_time, member, value``, from one pass over each source."""
     needed = live.in_period().select("event_time", "event_type", "user_id", "product_id", "items", "total")
     live = replace(live, events=materialize(needed))
-    # The per-product series is nearly all of the batch store, and no panel shows it.
-    shown = time_range(batch.writes, batch.period).where(F.col("measurement") != "top_viewed_per_hour")
+    shown = time_range(batch.writes, batch.period).where(F.col("measurement") != BULK_MEASUREMENT)
     batch = replace(batch, writes=materialize(shown))
 
     panels = {

@@ -9,6 +9,7 @@ from cartlake.functions.amounts import from_cents, to_cents
 from cartlake.functions.event_types import is_purchase
 from cartlake.functions.times import day_label, day_start, hour_label, hour_start
 from cartlake.operators.events import filter_stage, having
+from cartlake.schemas import MONEY
 
 USER_SKETCHES = "hour timestamp, visitors binary, buyers binary"
 ALL_TIME = "all"
@@ -59,7 +60,7 @@ def order_value_quantiles(events: DataFrame) -> DataFrame:
         .agg(F.sum("orders").alias("num_orders"), F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
     )
     totals = {f"p{p}": from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100))) for p in PERCENTILES}
-    return periods.withColumns({name: total.cast("decimal(18,2)") for name, total in totals.items()}).drop("sketch")
+    return periods.withColumns({name: total.cast(MONEY) for name, total in totals.items()}).drop("sketch")
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.001) -> DataFrame:

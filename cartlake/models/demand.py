@@ -7,7 +7,7 @@ forecast, as last week's level times a weekday pattern, and each product gets it
 from datetime import datetime
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import as_utc, utc_date
@@ -15,8 +15,8 @@ from cartlake.operators.events import having, purchased_lines
 from cartlake.scratch import materialize
 
 HALF_LIFE_DAYS = 14
-# In learning, a line counts for no more units than this share of all lines stay within.
-ORDINARY_LINES = 0.99
+# A day with this many times the product's usual units is taken for a one-off, and counts as a usual day.
+SPIKE_FACTOR = 10
 # A weekday is taken to be average until it has been seen with many more lines than this.
 PATTERN_PRIOR_LINES = 500
 
@@ -27,35 +27,41 @@ def demand_forecast(events: DataFrame, cutoff: datetime, days: int = 7) -> DataF
     sales = materialize(
         having(purchased_lines(events), "product_id")
         .where(F.col("quantity") > 0)
-        .groupBy("product_id", F.datediff(utc_date("event_time"), first_day).alias("ahead"), "quantity")
-        .agg(F.count("*").alias("lines"))
+        .groupBy("product_id", F.datediff(utc_date("event_time"), first_day).alias("ahead"))
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
     )
-    past = sales.where(F.col("ahead") < 0)
-    # Taken over powers of two, so that the exact percentile has at most 32 values to hold.
-    ordinary = past.agg(F.pow(F.lit(2), F.percentile(F.ceil(F.log2("quantity")), ORDINARY_LINES, F.col("lines"))))
+    past = materialize(_without_spikes(sales.where(F.col("ahead") < 0)))
     weight = F.pow(F.lit(0.5), -F.col("ahead") / HALF_LIFE_DAYS)
-    past = past.withColumn("units", F.least("quantity", ordinary.scalar()) * F.col("lines") * weight)
-
     trading_days = past.groupBy("ahead").agg(F.sum("lines").alias("lines")).withColumn("weight", weight)
-    scales = F.lit(_day_scales(trading_days, days))
-    forecasts = past.groupBy("product_id").agg(F.sum("units").alias("units"))
-    actual = (
-        sales.where(F.col("ahead").between(0, days - 1))
-        .groupBy("product_id", "ahead")
-        .agg(F.sum(F.col("quantity") * F.col("lines")).alias("actual_units"))
-    )
     return (
-        forecasts.select("*", F.posexplode(scales).alias("ahead", "scale"))
-        .join(actual, ["product_id", "ahead"], "left")
+        past.groupBy("product_id")
+        .agg(F.sum(F.col("units") * weight).alias("past_units"))
+        .select("*", F.posexplode(F.lit(_day_scales(trading_days, days))).alias("ahead", "scale"))
+        .join(sales.where(F.col("ahead").between(0, days - 1)), ["product_id", "ahead"], "left")
         .select(
             "product_id",
             F.date_add(first_day, "ahead").cast("string").alias("day"),
-            F.coalesce("actual_units", F.lit(0)).alias("actual_units"),
-            (F.col("units") * F.col("scale")).alias("forecast_units"),
+            F.coalesce("units", F.lit(0)).alias("actual_units"),
+            (F.col("past_units") * F.col("scale")).alias("forecast_units"),
         )
     )
 
 
+def _without_spikes(sales: DataFrame) -> DataFrame:
+    """Replace a day that dwarfs both the product's other selling days and the median day of all products."""
+    # Taken over powers of two, so that the exact median has at most 64 values to hold.
+    median_units = sales.agg(F.pow(F.lit(2), F.median(F.ceil(F.log2("units"))))).scalar()
+    product = Window.partitionBy("product_id")
+
+    def usual(name: str, without_other_days: Column) -> Column:
+        others = F.try_divide(F.sum(name).over(product) - F.col(name), F.count("*").over(product) - 1)
+        return F.coalesce(others, without_other_days)
+
+    usual_day = {"units": usual("units", median_units), "lines": usual("lines", F.lit(1))}
+    is_spike = F.col("units") > SPIKE_FACTOR * F.greatest(usual_day["units"], median_units)
+    return sales.withColumns({name: F.when(is_spike, usual_day[name]).otherwise(F.col(name)) for name in usual_day})
+
+
 def _day_scales(trading_days: DataFrame, days: int) -> list[float]:
     """For each day ahead, the factor from a product's weighted past units to its forecast."""
     last_week = [day.lines for day in trading_days.orderBy(F.desc("ahead")).take(7)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.operators.events import filter_stage
-from cartlake.operators.skew import HotKeys, repeated_join
+from cartlake.operators.skew import repeated_join
 from cartlake.scratch import LoopState, materialize
 
 # Orders that average outside this range per unit are taken for mistakes. Its middle is the prior price.

@@ -23,13 +23,15 @@ def parse_events(records: DataFrame) -> DataFrame:
     parsed = F.from_json(text, f"{schemas.ENVELOPE}, {_SUSPECT} string", {"columnNameOfCorruptRecord": _SUSPECT})
     # Spark salvages fields both from mistyped and from broken JSON. Only these few messages are read again.
     suspect = F.col("envelope")[_SUSPECT]
-    is_object = suspect.isNull() | F.json_object_keys(suspect).isNotNull()
-    return with_costly_column(records, "envelope", parsed).withColumn("envelope", F.when(is_object, F.col("envelope")))
+    is_json = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
+    return with_costly_column(records, "envelope", parsed).withColumn("envelope", F.when(is_json, F.col("envelope")))
 
 
 def flatten_events(parsed: DataFrame) -> DataFrame:
     """Replace ``envelope`` by the eight columns of an event."""
-    return parsed.select("*", "envelope.id", "envelope.timestamp", "envelope.data.*").drop("envelope")
+    events = parsed.select("*", "envelope.id", "envelope.timestamp", "envelope.data.*").drop("envelope")
+    # By way of its JSON text, because a direct cast would also accept true and quoted numbers.
+    return events.withColumn("total", F.to_json("total").try_cast(schemas.MONEY))
 
 
 def decode_events(records: DataFrame, kinds: Sequence[Kind] = ()) -> DataFrame:

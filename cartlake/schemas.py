@@ -1,11 +1,15 @@
 """Declared schemas of the messages and tables, as DDL."""
 
 ITEMS = "array<struct<product_id: bigint, quantity: int>>"
-PAYLOAD = f"event_type string, user_id bigint, product_id bigint, quantity int, items {ITEMS}, total decimal(18,2)"
+_DETAILS = f"event_type string, user_id bigint, product_id bigint, quantity int, items {ITEMS}"
+MONEY = "decimal(18,2)"
 
-# One JSON message on the topic, and the flat row that the lake keeps for it.
-ENVELOPE = f"id string, timestamp string, data struct<{PAYLOAD}>"
-EVENT = f"id string, timestamp string, {PAYLOAD}"
+# One JSON message on the topic. Its total becomes money only after parsing, because Spark's parser would spend
+# minutes writing out a number such as 1e300000000 as a decimal.
+ENVELOPE = f"id string, timestamp string, data struct<{_DETAILS}, total variant>"
+
+# The flat row that the lake keeps for a message.
+EVENT = f"id string, timestamp string, {_DETAILS}, total {MONEY}"
 PAYLOAD_COLUMNS = ("event_type", "user_id", "product_id", "quantity", "items", "total")
 EVENT_COLUMNS = ("id", "timestamp", *PAYLOAD_COLUMNS)
 
@@ -23,3 +27,5 @@ SPEED_FIELDS = ("quantity", "total")
 # A point of the batch layer holds one number of one view row.
 BATCH_POINT = "measurement string, tag_key string, tag_value string, field string, point_time timestamp, value double"
 BATCH_POINT_KEY = ("measurement", "tag_key", "tag_value", "field", "point_time")
+# The only measurement that grows with the catalogue. It is nearly all of the batch store, and no panel shows it.
+BULK_MEASUREMENT = "top_viewed_per_hour"

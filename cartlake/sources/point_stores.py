@@ -66,8 +66,9 @@ class BatchStore:
     """One value per measurement, tag, field and time; the one published last wins."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        by_measurement = {"measurement": F.col("measurement")}
-        self.table = KeyedTable(spark, path, schemas.BATCH_POINT, schemas.BATCH_POINT_KEY, partition_by=by_measurement)
+        # Kept in files of its own, which readers of other measurements skip by their statistics.
+        by_size = {"is_bulk": F.col("measurement") == schemas.BULK_MEASUREMENT}
+        self.table = KeyedTable(spark, path, schemas.BATCH_POINT, schemas.BATCH_POINT_KEY, partition_by=by_size)
 
     def load(self, log: DataFrame) -> None:
         """Start the store from a log."""

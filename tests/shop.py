@@ -190,6 +190,7 @@ def _awkward_batch_write(chance: random.Random, number: int) -> dict:
             ("aov", None, "avg_order_value"),
             ("funnel_counts", "stage", "count"),
             ("funnel_ratios", "ratio", "value"),
+            (chance.choice(["", "AOV", "é/" * 200]), "a tag", "a=field"),
         ]
     )
     snapshots = [datetime(2024, 1, 31, tzinfo=UTC) - timedelta(microseconds=back) for back in (0, 1, 1, 2)]

@@ -43,6 +43,7 @@ def test_anything_but_a_json_object_gives_only_nulls(spark):
     broken = [whole[:length] for length in range(len(whole))]
     broken += [None, b"null", b"12", b'"text"', b"[" + whole + b"]", b"\x8f\xc0", whole.replace(b'"a"', b'"\xff"')]
     broken += [whole.replace(b'"mistyped"', b"bare"), whole.replace(b'"quantity": 3', b'"quantity" 3')]
+    broken += [whole.replace(b"mistyped", b"raw\nline break")]
     assert decoded(spark, broken) == [dict.fromkeys(schemas.EVENT_COLUMNS)] * len(broken)
 
 
@@ -69,6 +70,12 @@ def test_totals_go_half_up_to_cents_and_unknown_keys_are_ignored(spark):
     assert [str(event["total"]) for event in decoded(spark, sent)] == ["1.01", "-1.01", "1.00", "7.00", "1000.00"]
 
 
+def test_extreme_totals_neither_stall_the_parser_nor_lose_digits(spark):
+    numbers = [b"1e300000000", b"1e-300000000", b'"1e-300000000"', b"9999999999999999.99", b"null"]
+    events = decoded(spark, [order_message().replace(b"19.99", number) for number in numbers])
+    assert [event["total"] for event in events] == [None, 0, None, Decimal("9999999999999999.99"), None]
+
+
 def test_decoding_one_kind_finds_escaped_spellings_and_ignores_mentions(spark):
     spelled_in_escapes = "".join(f"\\u{ord(letter):04x}" for letter in shop.PURCHASE)
     escaped = order_message().replace(shop.PURCHASE.encode(), spelled_in_escapes.encode())

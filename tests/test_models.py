@@ -153,13 +153,16 @@ def test_the_forecast_beats_last_week_and_zero(spark, large_sample_dir):
     assert ((actual - predicted) ** 2).sum() < min(((actual - last_week) ** 2).sum(), (actual**2).sum())
 
 
-def test_the_forecast_ignores_later_events_and_shrugs_off_one_absurd_line(spark):
+def test_the_forecast_ignores_later_events_and_shrugs_off_one_off_spikes(spark):
     steady = [event(PURCHASE, f"2024-01-{day:02d}", items=[(1, 2)]) for day in range(1, 21)] * 10
     absurd = event(PURCHASE, "2024-01-20", items=[(1, 2**31 - 1)])
+    retried = [event(PURCHASE, "2024-01-19", items=[(3, 1)])] * 5000
     later = event(PURCHASE, "2024-01-21", items=[(1, 500), (2, 1)])
-    forecast = sorted(rows_of(demand.demand_forecast(events_frame(spark, [*steady, absurd, later]), TRAINING_END)))
+    events = events_frame(spark, [*steady, absurd, *retried, later])
+    forecast = sorted(rows_of(demand.demand_forecast(events, TRAINING_END)))
     assert forecast[0][:3] == (1, "2024-01-21", 500)
-    assert [row[3] for row in forecast] == pytest.approx([20] * 7, rel=0.05)
+    assert [row[3] for row in forecast[:7]] == pytest.approx([20] * 7, rel=0.05)
+    assert [row[0] for row in forecast[7:] if row[3] < 5] == [3] * 7
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
