@@ -46,6 +46,7 @@ def _moment(text: str) -> datetime:
 _ARGUMENTS = {
     "topic": {"help": "kafka://host:port/name, or a folder of Parquet records"},
     "lake": {"help": "folder of the raw lake"},
+    "source": {"help": "Parquet table with the columns of an event"},
     "views": {"help": "folder that holds one folder per view"},
     "batch_store": {"help": "folder of the batch layer's points"},
     "speed_store": {"help": "folder of the speed layer's points"},
@@ -161,6 +162,12 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     lake.publish_lake(spark, args.lake, _topic(args))
 
 
+@_command("source", "lake")
+def import_lake(spark: SparkSession, args: Namespace) -> None:
+    """Copy an existing Parquet table of events into the lake."""
+    lake.import_lake(spark, args.source, args.lake)
+
+
 @_command("lake", "root")
 def curate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake by day with typed times, and quarantine rows without one."""

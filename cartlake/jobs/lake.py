@@ -1,9 +1,10 @@
-"""Looking after the raw lake: curating it, repairing it from the topic, and replaying it to a topic."""
+"""Looking after the raw lake: importing and curating it, repairing it from the topic, and replaying it to a topic."""
 
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake import schemas, scratch
 from cartlake.functions.times import TimeRange, utc_date
@@ -19,6 +20,16 @@ from cartlake.sources.topics import Topic
 _RECOVERED = "recovered-"
 
 
+def import_lake(spark: SparkSession, source_path: str, lake_path: str) -> None:
+    """Copy any Parquet table of events into the lake, converting 32-bit ids and float totals to the lake's types.
+
+    The copy is named after its source, so importing the same source again replaces it.
+    """
+    declared = [F.col(column.name).try_cast(column.dataType) for column in StructType.fromDDL(schemas.EVENT)]
+    batch = f"imported-{uuid.uuid5(uuid.NAMESPACE_URL, source_path)}"
+    append_batch(spark.read.parquet(source_path).select(*declared), lake_path, batch)
+
+
 def curate_lake(spark: SparkSession, lake_path: str, root: str) -> None:
     """Replace the curated lake under ``root``: events with a typed time by day, and a quarantine for the rest."""
     rows = with_event_time(read_lake(spark, lake_path))

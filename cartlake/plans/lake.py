@@ -10,7 +10,6 @@ from cartlake.operators import events
 from cartlake.operators.envelope import decode_events
 from cartlake.plans.data_folder import DataFolder
 from cartlake.scratch import new_folder
-from cartlake.sources.batch_folders import append_batch
 from cartlake.sources.lake import read_lake
 from cartlake.sources.topics import FolderTopic
 
@@ -48,7 +47,7 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the topic's events that a copy of the lake lacks; every row of that lake with its origin."""
     data, root = DataFolder(spark, data_dir), new_folder(spark, "recovery")
-    append_batch(data.lake(), f"{root}/lake", "copy")
+    lake.import_lake(spark, data.lake_path, f"{root}/lake")
     lake.merge_topic_into_lake(spark, data.topic, f"{root}/lake", f"{root}/rejects")
     origin = F.when(lake.was_recovered(), "topic").otherwise("lake").alias("origin")
     return read_lake(spark, f"{root}/lake").select(origin, *_FLAT_COLUMNS, F.array_size("items").alias("line_count"))

@@ -23,6 +23,7 @@ from cartlake.plans.statements import all_statements
 from cartlake.sources.batch_folders import append_batch
 from cartlake.sources.lake import read_lake
 from cartlake.sources.point_stores import BatchStore, SpeedStore
+from tests import shop
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 STATEMENTS = all_statements()
@@ -97,6 +98,15 @@ def test_the_batch_layer_can_be_stopped_and_repeated_and_feeds_the_dashboard(spa
     assert batch and sorted(batch) == sorted(speed)
 
 
+def test_an_old_lake_with_narrow_types_is_imported_once(spark, tmp_path):
+    order = shop.event(shop.PURCHASE, "2024-01-01", id="a", items=[(5, 2)], total="19.99")
+    narrow = schemas.EVENT.replace("bigint", "int").replace(schemas.MONEY, "float")
+    spark.createDataFrame([order | {"total": 19.99}], narrow).write.parquet(str(tmp_path / "old"))
+    for _ in range(2):
+        lake.import_lake(spark, str(tmp_path / "old"), str(tmp_path / "lake"))
+    assert_same_rows(read_lake(spark, str(tmp_path / "lake")), [tuple(map(order.get, schemas.EVENT_COLUMNS))])
+
+
 def test_curation_replaces_both_tables_and_keeps_all_columns(spark, data, sample_dir, tmp_path):
     root = str(tmp_path)
     lake.curate_lake(spark, DataFolder(spark, sample_dir).lake_path, root)

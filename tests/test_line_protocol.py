@@ -24,13 +24,16 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 @dataclass
 class RecordingConnection:
-    """Stands in for the HTTP connection and its response, and keeps each request as a file."""
+    """Stands in for the HTTP connection and its response, and keeps each accepted request as a file."""
 
     folder: str
-    status: int
+    usual_status: int
 
     def request(self, method, target, body, headers):
-        Path(self.folder, f"{uuid.uuid4()}.request").write_text(json.dumps([method, target, headers, body.decode()]))
+        self.status = 400 if b"invalid" in body else self.usual_status
+        if self.status == 204:
+            request = json.dumps([method, target, headers, body.decode()])
+            Path(self.folder, f"{uuid.uuid4()}.request").write_text(request)
 
     def getresponse(self):
         return self
@@ -119,6 +122,14 @@ def test_a_refused_request_fails_the_write(spark, tmp_path):
         endpoint_in(tmp_path, status=401).write(spark.range(1, numPartitions=1).selectExpr("'m v=1' AS line"))
 
 
+def test_a_few_invalid_lines_are_left_out_but_not_a_request_full_of_them(spark, tmp_path, caplog):
+    endpoint, numbers = endpoint_in(tmp_path), spark.range(4, numPartitions=1)
+    assert endpoint.write(numbers.selectExpr("if(id = 1, 'invalid', concat('m v=', id)) AS line")) == 3
+    assert endpoint.lines() == ["m v=0", "m v=2", "m v=3"] and "1 of 4 lines invalid" in caplog.text
+    with pytest.raises(PythonException, match="status 400"):
+        endpoint.write(numbers.selectExpr("'invalid' AS line"))
+
+
 def test_both_layers_can_send_their_points_to_an_endpoint(spark, tmp_path):
     orders = [shop.message(shop.event(shop.PURCHASE, "1970-01-01", total=total)) for total in ("1", "2")]
     data, endpoint = DataFolder(spark, shop.write_folder(tmp_path, topic=shop.records(orders))), endpoint_in(tmp_path)

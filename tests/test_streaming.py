@@ -89,6 +89,10 @@ def crash_in_second_batch(job: StreamJob) -> StreamJob:
     return replace(job, write=failing_after(job.write, call=2))
 
 
+def tables_of(view) -> list[KeyedTable]:
+    return [part for part in vars(view).values() if isinstance(part, KeyedTable)]
+
+
 def all_decoded(spark, data_dir):
     return decode_events(DataFolder(spark, data_dir).records()).select(*schemas.EVENT_COLUMNS)
 
@@ -101,16 +105,18 @@ def assert_one_real_copy_per_id(passed: list[tuple], data_dir: str) -> None:
 
 
 @pytest.mark.parametrize("name", LIVE_VIEWS)
-def test_a_live_view_survives_disorder_and_a_crash_after_a_commit(
+def test_a_live_view_survives_disorder_a_crash_and_a_merge_of_its_commits(
     spark, tmp_path, awkward_dir, consumer, shuffled_topic, monkeypatch, name
 ):
     def open_view():
         history = [DataFolder(spark, awkward_dir).events()] if LIVE_VIEWS[name] is shoppers.BuyerRevenue else []
-        return LIVE_VIEWS[name](spark, str(tmp_path / "view"), *history)
+        view = LIVE_VIEWS[name](spark, str(tmp_path / "view"), *history)
+        for table in tables_of(view):
+            table.merge_every = 2
+        return view
 
     # The first commit of the second batch: a view with two tables is left with only one of them updated.
-    tables = sum(isinstance(part, KeyedTable) for part in vars(open_view()).values())
-    monkeypatch.setattr(KeyedTable, "_commit", failing_after(KeyedTable._commit, call=tables + 1))
+    monkeypatch.setattr(KeyedTable, "_commit", failing_after(KeyedTable._commit, call=len(tables_of(open_view())) + 1))
     run_until_failure(open_view().job(consumer))
     run(open_view().job(consumer))
     assert_matches_sql(open_view().read(), awkward_dir, STATEMENTS[name])
