@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import micros, micros_between
 from cartlake.operators.events import having
-from cartlake.operators.skew import HotKeys, shuffle_partitions
+from cartlake.operators.skew import HotKeys, lanes_for, partitions_for
 from cartlake.scratch import materialize
 
 
@@ -52,14 +52,15 @@ def with_running(
     Without keys the whole table is one sequence. ``rows`` is read more than once, so it should be cheap to read.
     """
     if not keys:
-        return _in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, columns).drop("_all")
+        one_key = rows.withColumn("_all", F.lit(0))
+        return _in_slices(one_key, ["_all"], order, columns, lanes_for(rows.count())).drop("_all")
     hot_keys = HotKeys.find(rows, keys)
     hot, ordinary = hot_keys.split(rows, keys)
     earlier = _earlier_rows(keys, order)
     result = ordinary.withColumns(
         {name: run.combine(F.lit(None), run.aggregate(run.value).over(earlier)) for name, run in columns.items()}
     )
-    return result.unionByName(_in_slices(hot, keys, order, columns)) if hot_keys else result
+    return result.unionByName(_in_slices(hot, keys, order, columns, hot_keys.total_lanes)) if hot_keys else result
 
 
 def with_nearest_time(
@@ -85,13 +86,15 @@ def with_nearest_time(
 
 
 def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running], lanes: int
 ) -> DataFrame:
+    # A fixed count, because adaptive execution goes by bytes and would merge slices of rows that compress well.
+    slices = partitions_for(rows, lanes)
     # The input partition breaks ties, so that even a flood of equal rows is cut into slices. Range bounds come
     # from a sample and differ between runs, so the slices are stored before two passes rely on them.
     sliced = materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_source")
+        .repartitionByRange(slices, *keys, *order, "_source")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     place = F.struct(*keys, "_slice")
@@ -105,7 +108,7 @@ def _in_slices(
     )
     earlier = _earlier_rows([*keys, "_slice"], order)
     return (
-        sliced.repartitionById(shuffle_partitions(rows), "_slice")
+        sliced.repartitionById(slices, "_slice")
         .withColumns({name: run.aggregate(run.value).over(earlier) for name, run in columns.items()})
         .join(F.broadcast(carried), place == F.col("_place"))
         .withColumns({name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in columns.items()})

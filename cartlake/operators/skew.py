@@ -6,6 +6,7 @@ several lanes, and their partners are copied to each lane. The sample only steer
 same whichever keys it finds.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ class HotKeys:
     """
 
     lanes: DataFrame | None = None
+    total_lanes: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "HotKeys":
@@ -53,7 +55,9 @@ class HotKeys:
             .withColumn("_lanes", F.least("_lanes", F.lit(_most_lanes(rows))))
             .toArrow()
         )
-        return cls(rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None)
+        if not hottest.num_rows:
+            return cls()
+        return cls(rows.sparkSession.createDataFrame(hottest), sum(hottest["_lanes"].to_pylist()))
 
     def __bool__(self) -> bool:
         return self.lanes is not None
@@ -138,7 +142,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     row_count = rows.count()
     hot_keys = HotKeys.find(rows, [key], at_most=row_count)
     on = hot_keys.join_columns([key])
-    partitions = partitions_for(rows, pieces=row_count // _rows_per_lane())
+    partitions = partitions_for(rows, lanes_for(row_count))
     laid_out = hot_keys.spread(rows, [key]).repartition(partitions, *on).sortWithinPartitions(*on)
 
     def join(partners: DataFrame) -> DataFrame:
@@ -161,6 +165,10 @@ def partitions_for(rows: DataFrame, pieces: int) -> int:
     return min(shuffle_partitions(rows), max(rows.sparkSession.sparkContext.defaultParallelism, pieces))
 
 
+def lanes_for(row_count: int) -> int:
+    return math.ceil(row_count / _rows_per_lane())
+
+
 def _rows_per_lane() -> int:
     return int(setting("rowsPerLane", "100000"))
 

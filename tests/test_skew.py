@@ -17,7 +17,6 @@ from tests.comparison import assert_same_rows, rows_of
 def rows(spark, configure):
     """A third of the rows on key 0, a third on the null key, and ten on each other key."""
     configure("spark.cartlake.rowsPerLane", "100")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 300)
     return spark.range(3000, numPartitions=4).withColumns({"key": key, "value": F.pmod(F.hash("id"), F.lit(50))})
