@@ -17,9 +17,10 @@ from cartlake.operators.envelope import decode_events
 from cartlake.operators.events import valid_events
 from cartlake.plans.catalog import QUERIES
 from cartlake.session import session_builder
+from cartlake.sources.keyed_table import tables_of
 from cartlake.sources.lake import read_events
 from cartlake.sources.line_endpoint import LineEndpoint
-from cartlake.sources.point_stores import SpeedStore, read_batch_log, read_speed_log
+from cartlake.sources.point_stores import BatchStore, SpeedStore, read_batch_log, read_speed_log
 from cartlake.sources.topics import Topic, open_topic
 from cartlake.streaming import aggregates, delivery, shoppers
 from cartlake.streaming.consumer import Consumer, run
@@ -37,6 +38,7 @@ LIVE_VIEWS = {
     "cart-conversion": shoppers.CartConversion,
     "buyer-revenue": shoppers.BuyerRevenue,
 }
+STORED = {"speed-store": SpeedStore, "batch-store": BatchStore, "hours": IncrementalHours, **LIVE_VIEWS}
 
 
 def _moment(text: str) -> datetime:
@@ -54,6 +56,7 @@ _ARGUMENTS = {
     "root": {"help": "folder under which the job puts its outputs"},
     "rejects": {"help": "folder for records without an id"},
     "view": {"choices": LIVE_VIEWS},
+    "kind": {"choices": STORED},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder with the four tables of a snapshot"},
     "--kafka-option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")},
@@ -212,6 +215,15 @@ def fold_hours(spark: SparkSession, args: Namespace) -> None:
     _deliver(hours.read(), args)
 
 
+@_command("kind", "table")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a stored table's commits, so that it is read without a shuffle, and list the folders this frees."""
+    for table in tables_of(STORED[args.kind](spark, args.table)):
+        table.compact()
+        for folder in table.superseded():
+            print(folder)
+
+
 @_command("name", "data_dir", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a snapshot."""

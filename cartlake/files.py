@@ -20,11 +20,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to this folder has run to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def create_marker(spark: SparkSession, folder: str, marker: str) -> None:
     """Put an empty file of that name into the folder."""
     file_system, location = locate(spark, f"{folder}/{marker}")

@@ -1,11 +1,12 @@
 """Publishing the stored views as points, and answering the dashboard."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from enum import StrEnum, auto
 from functools import reduce
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,7 @@ class SyncReport:
         return sum(outcome.status in (Status.MISSING, Status.UNREADABLE) for outcome in self.outcomes)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(outcome.view_name, outcome.status.value, outcome.points) for outcome in self.outcomes]
-        return spark.createDataFrame(rows, "view_name string, status string, points bigint")
+        return spark.createDataFrame(pa.Table.from_pylist([asdict(outcome) for outcome in self.outcomes]))
 
 
 def publish_views(

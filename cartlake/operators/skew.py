@@ -94,6 +94,8 @@ class HotKeys:
         """``rows.join(partners, keys, how)`` for the inner and left kinds of join, where ``rows`` is skewed."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would return the copies of the partners.")
+        if self and rows.select(*keys).dtypes != partners.select(*keys).dtypes:
+            raise TypeError(f"The keys {list(keys)} need the same types on both sides, or their hashes would differ.")
         return self.spread(rows, keys).join(self.replicate(partners, keys), self.join_columns(keys), how).drop(LANE)
 
     def _match(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

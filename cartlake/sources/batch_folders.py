@@ -5,6 +5,8 @@ promise but hides files that it did not write itself, and silently drops the fir
 Here a batch job and a restarted stream can both add to the table, and the folder can be moved.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,14 @@ def batch_starts_with(prefix: str) -> Column:
     return F.col("_metadata.file_path").contains(f"/batch={prefix}")
 
 
+def written_once(spark: SparkSession, path: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A table that the first complete run computes and stores, and that every later run only reads."""
+    if not files.exists(spark, f"{path}/_WRITTEN"):
+        compute().write.mode("overwrite").parquet(path)
+        files.create_marker(spark, path, "_WRITTEN")
+    return spark.read.schema(schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then drops joins and unions with it."""
     return spark.createDataFrame([], schema).limit(0)

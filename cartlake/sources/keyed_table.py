@@ -204,6 +204,11 @@ class KeyedTable:
             self._written_here.remove(folder)
 
 
+def tables_of(owner: object) -> list[KeyedTable]:
+    """The keyed tables that a store or a live view consists of."""
+    return [part for part in vars(owner).values() if isinstance(part, KeyedTable)]
+
+
 def _in_use(folders: Sequence[_Folder]) -> list[_Folder]:
     """The folders that no other folder covers, oldest first."""
     chosen: list[_Folder] = []

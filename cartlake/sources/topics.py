@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import files, schemas
+from cartlake.sources.batch_folders import written_once
 
 KAFKA_SCHEME = "kafka://"
 
@@ -123,12 +124,12 @@ class FolderTopic:
 
         The checkpoint notes the newest files of that moment, by name because a later one may share their time.
         """
-        note = f"{checkpoint}/backlog"
         name, written = F.col("_metadata.file_name"), F.unix_micros("_metadata.file_modification_time")
-        if not files.is_complete(spark, note):
+
+        def newest_files() -> DataFrame:
             present = spark.read.format("binaryFile").load(self.path).select(name, written.alias("written"))
-            newest = present.where(F.col("written") == present.agg(F.max("written")).scalar())
-            newest.write.mode("overwrite").parquet(note)
-        noted = spark.read.schema("file_name string, written bigint").parquet(note)
+            return present.where(F.col("written") == present.agg(F.max("written")).scalar())
+
+        noted = written_once(spark, f"{checkpoint}/backlog", "file_name string, written bigint", newest_files)
         names, until = noted.agg(F.collect_list("file_name"), F.coalesce(F.max("written"), F.lit(0))).first()
         return (written < until) | ((written == until) & name.isin(names))

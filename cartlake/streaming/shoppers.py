@@ -6,11 +6,12 @@ affect, runs the same skew-safe operators as the batch reports, and commits the
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake import files, schemas
+from cartlake import schemas
 from cartlake.functions.amounts import MONEY_SUM, revenue_sum
 from cartlake.functions.event_types import STAGES
 from cartlake.functions.times import DAY, HOUR, bucket_number, hour_label, hour_start, shifted, utc_date
@@ -19,6 +20,7 @@ from cartlake.operators.events import filter_stage, having, purchased_lines
 from cartlake.operators.running import with_nearest_time
 from cartlake.operators.skew import salted_join
 from cartlake.scratch import materialize
+from cartlake.sources.batch_folders import written_once
 from cartlake.sources.keyed_table import KeyedTable
 from cartlake.streaming.consumer import Consumer, StreamJob
 from cartlake.streaming.live_view import LiveView
@@ -123,19 +125,21 @@ class BuyerRevenue(LiveView):
         self.history = history
 
     def job(self, consumer: Consumer) -> StreamJob:
-        if not files.is_complete(consumer.spark, self.first_purchases_path):
-            if self.history is None:
-                raise ValueError("The first start needs the lake's events as history.")
-            buyers = having(filter_stage(self.history, "buys"), "user_id").groupBy("user_id")
-            first_purchases = buyers.agg(F.min("event_time").alias("first_purchase"))
-            first_purchases.write.mode("overwrite").parquet(self.first_purchases_path)
+        schema = "user_id bigint, first_purchase timestamp"
+        first_purchases = written_once(consumer.spark, self.first_purchases_path, schema, self._first_purchases)
         orders = consumer.valid_events(STAGES["buys"]).select("user_id", "event_time", "event_type", "total")
-        return StreamJob(consumer, orders, self._fold)
+        return StreamJob(consumer, orders, partial(self._fold, first_purchases))
 
-    def _fold(self, orders: DataFrame, batch: str) -> None:
+    def _first_purchases(self) -> DataFrame:
+        if self.history is None:
+            raise ValueError("The first start needs the lake's events as history.")
+        buyers = having(filter_stage(self.history, "buys"), "user_id").groupBy("user_id")
+        return buyers.agg(F.min("event_time").alias("first_purchase"))
+
+    def _fold(self, first_purchases: DataFrame, orders: DataFrame, batch: str) -> None:
         orders = materialize(orders)
-        reader = orders.sparkSession.read.schema("user_id bigint, first_purchase timestamp")
-        known = reader.parquet(self.first_purchases_path).join(orders.select("user_id").distinct(), "user_id", "semi")
+        # Narrowed first, so that a small batch is broadcast rather than the whole history shuffled.
+        known = first_purchases.join(orders.select("user_id").distinct(), "user_id", "left_semi")
         kind = (
             F.when(F.col("user_id").isNull(), "anonymous")
             .when(F.col("first_purchase") < F.col("event_time"), "returning")

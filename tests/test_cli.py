@@ -39,10 +39,12 @@ def test_a_live_view_can_be_kept_and_read(cartlake, capsys):
     assert "|2024-01-28 10:00:00|new" in capsys.readouterr().out
 
 
-def test_hours_can_be_rebuilt_and_folded(cartlake, tmp_path):
+def test_hours_can_be_rebuilt_folded_and_compacted(cartlake, tmp_path, capsys):
     cartlake("rebuild-hours @/lake_events.parquet @/hours")
     cartlake("fold-hours @/topic_records.parquet @/hours --start 2024-01-28T00:00:01 --output @/result")
     assert column(tmp_path / "result", "eventos_por_hora") == [3]
+    cartlake("compact hours @/hours")
+    assert capsys.readouterr().out.count("/hours/commits=") == 2
 
 
 @pytest.mark.parametrize(

@@ -33,6 +33,11 @@ def test_joins_that_keep_unmatched_partners_are_refused(rows):
         salted_join(rows, rows, ["key"], "full")
 
 
+def test_keys_of_different_types_are_refused(rows):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(rows, rows.select(F.col("key").cast("int")), ["key"])
+
+
 def test_only_hot_keys_are_spread_and_no_lane_is_large(rows):
     lanes = rows_of(HotKeys.find(rows, ["key"]).spread(rows, ["key"]).groupBy("key", LANE).count())
     assert {key for key, lane, _ in lanes if lane > 0} == {0, None}

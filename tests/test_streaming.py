@@ -14,7 +14,7 @@ from cartlake.plans.data_folder import NOW, DataFolder
 from cartlake.plans.statements import all_statements, with_definitions
 from cartlake.plans.streams import console_tail, stream_dedup_events
 from cartlake.sources.batch_folders import read_batches
-from cartlake.sources.keyed_table import KeyedTable
+from cartlake.sources.keyed_table import KeyedTable, tables_of
 from cartlake.sources.lake import read_lake
 from cartlake.sources.point_stores import SpeedStore
 from cartlake.sources.topics import FolderTopic
@@ -89,10 +89,6 @@ def crash_in_second_batch(job: StreamJob) -> StreamJob:
     return replace(job, write=failing_after(job.write, call=2))
 
 
-def tables_of(view) -> list[KeyedTable]:
-    return [part for part in vars(view).values() if isinstance(part, KeyedTable)]
-
-
 def all_decoded(spark, data_dir):
     return decode_events(DataFolder(spark, data_dir).records()).select(*schemas.EVENT_COLUMNS)
 
