@@ -16,6 +16,7 @@ from cartlake.operators.ranking import best_first, sort_by_value, top_k, with_po
 from cartlake.operators.timeseries import newest_snapshot, select_field, series_last, surviving_points, time_range
 from cartlake.schemas import BULK_MEASUREMENT
 from cartlake.scratch import materialize
+from cartlake.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -115,9 +116,9 @@ class LiveQueries:
 def all_panels(batch: BatchQueries, live: LiveQueries) -> DataFrame:
     """Every panel in one table ``panel, layer, bucket_time, member, value``, from one pass over each source."""
     needed = live.in_period().select("event_time", "event_type", "user_id", "product_id", "items", "total")
-    live = replace(live, events=materialize(needed))
     shown = time_range(batch.writes, batch.period).where(F.col("measurement") != BULK_MEASUREMENT)
-    batch = replace(batch, writes=materialize(shown))
+    events, writes = concurrently(needed.sparkSession, materialize, [needed, shown])
+    batch, live = replace(batch, writes=writes), replace(live, events=events)
 
     panels = {
         "panel_revenue_per_hour": {"batch": batch.revenue_hourly(), "speed": live.revenue_hourly()},

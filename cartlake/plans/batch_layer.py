@@ -1,7 +1,8 @@
 """The jobs of the batch layer, each returning what it stored."""
 
 from datetime import UTC, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from cartlake.metrics.views import VIEWS
 from cartlake.operators.points import field_rows
 from cartlake.plans.data_folder import LAKE_END, NOW, DataFolder
 from cartlake.scratch import new_folder
+from cartlake.session import concurrently
 from cartlake.sources.point_stores import BatchStore
 
 LAKE_PUBLICATION = datetime(2024, 1, 28, 3, tzinfo=UTC)
@@ -40,8 +42,9 @@ def serving_sync(spark: SparkSession, data_dir: str, published_at: datetime = LA
     """Publish the lake's views on top of the earlier publications; the whole batch store afterwards."""
     data, root = DataFolder(spark, data_dir), new_folder(spark, "serving")
     store = BatchStore(spark, f"{root}/points")
-    store.load(data.batch_log())
-    refresh_views(spark, data.lake_path, f"{root}/views")
+    load_store = partial(store.load, data.batch_log())
+    build_views = partial(refresh_views, spark, data.lake_path, f"{root}/views")
+    concurrently(spark, call, [load_store, build_views])
     publish_views(spark, f"{root}/views", f"{root}/points", published_at)
     return store.points()
 

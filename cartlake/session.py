@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,6 +51,6 @@ def concurrently[Item, Result](
 ) -> list[Result]:
     """Submit one Spark action per item at the same time, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        # Wrapped once per item: each thread needs its own copy of the caller's job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Wrapped once per item: each thread needs its own copy of the caller's job group, tags and scratch scope.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from cartlake import files, scratch
+from cartlake.session import concurrently
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
@@ -15,6 +16,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert outer.count() == 3
 
 
+def test_a_scope_reaches_into_concurrent_jobs(spark):
+    with scratch.scope(spark):
+        tables = concurrently(spark, scratch.materialize, [spark.range(1), spark.range(2)])
+        assert [table.count() for table in tables] == [1, 2]
+    assert not any(files.exists(spark, table.inputFiles()[0]) for table in tables)
+
+
 def test_a_loop_keeps_only_its_newest_state(spark):
     loop = scratch.LoopState()
     first = loop.advance(spark.range(3))
