@@ -106,7 +106,7 @@ def candidates(text: str, covered: bytearray) -> Iterator[Candidate]:
 def _emails(text: str) -> Iterator[re.Match]:
     """As ``finditer``, but in linear time: an address begins where the last one ended, or opens a run."""
     end = 0
-    while text.find("@", end) > 0 and (match := _EMAIL.match(text, end) or _EMAIL_OPENING_A_RUN.search(text, end)):
+    while text.find("@", end) >= 0 and (match := _EMAIL.match(text, end) or _EMAIL_OPENING_A_RUN.search(text, end)):
         yield match
         end = match.end()
 
