@@ -25,8 +25,8 @@ from cartlake.llm.storage import stored
 from cartlake.llm.tasks import annotate, each_chunk, map_chunks, whole_text
 
 LABELERS = ("pattern", "gazetteer", "context")
-# Before any data: how often a labeler votes against, abstains and votes for, on other spans and on personal ones.
-PRIOR_VOTES = np.array([[0.37, 0.6, 0.03], [0.03, 0.47, 0.5]])
+# Before any data: how often a vote is right, how many spans are personal, and how many spans that belief is worth.
+PRIOR_ACCURACY = 0.9
 PRIOR_SHARE = 0.3
 PRIOR_SPANS = 20
 EM_STEPS = 200
@@ -39,31 +39,28 @@ _ALL_VOTES = list(product((-1, 0, 1), repeat=len(LABELERS)))
 
 @dataclass(frozen=True)
 class Reliabilities:
-    """``votes[labeler, truth, vote + 1]`` is the chance of a vote, and ``share`` that of a personal span."""
+    """How often each labeler is right when it votes, and the ``share`` of personal spans among those with a vote."""
 
     share: float
-    votes: np.ndarray
+    accuracies: np.ndarray
 
     @classmethod
     def estimate(cls, counts: dict[Votes, int]) -> "Reliabilities":
-        """The most probable reliabilities for these counts of vote patterns."""
-        spans = np.array([counts.get(votes, 0) for votes in _ALL_VOTES])
-        cast = np.eye(3)[np.array(_ALL_VOTES) + 1]
-        estimate = cls(PRIOR_SHARE, np.tile(PRIOR_VOTES, (len(LABELERS), 1, 1)))
+        """The most probable reliabilities for these counts of vote patterns. No labeler is worse than chance."""
+        votes = np.array(_ALL_VOTES)
+        spans = np.array([counts.get(pattern, 0) for pattern in _ALL_VOTES]) * votes.any(axis=1)
+        estimate = cls(PRIOR_SHARE, np.full(len(LABELERS), PRIOR_ACCURACY))
         for _ in range(EM_STEPS):
             personal = spans * estimate.chances(_ALL_VOTES)
-            expected = np.einsum("tp,plv->ltv", [spans - personal, personal], cast) + PRIOR_SPANS * PRIOR_VOTES
+            right = personal @ (votes > 0) + (spans - personal) @ (votes < 0) + PRIOR_SPANS * PRIOR_ACCURACY
             share = (personal.sum() + PRIOR_SPANS * PRIOR_SHARE) / (spans.sum() + PRIOR_SPANS)
-            estimate = cls(share, expected / expected.sum(axis=2, keepdims=True))
+            estimate = cls(share, np.maximum(right / (spans @ (votes != 0) + PRIOR_SPANS), 0.5))
         return estimate
 
     def chances(self, patterns: list[Votes]) -> np.ndarray:
-        """How likely a span with each pattern is personal.
-
-        Without any vote in favour it is not. That pins down which of the two classes is the personal one.
-        """
-        votes = np.array(patterns).reshape(-1, len(LABELERS))
-        evidence = np.log(self.votes[:, 1] / self.votes[:, 0])[np.arange(len(LABELERS)), votes + 1].sum(axis=1)
+        """How likely a span with each pattern is personal. Without any vote in favour, it is not."""
+        votes = np.array(patterns)
+        evidence = votes @ np.log(self.accuracies / (1 - self.accuracies))
         return logistic.sigmoid(evidence + np.log(self.share / (1 - self.share))) * (votes > 0).any(axis=1)
 
 
