@@ -76,7 +76,8 @@ class LoopState:
 
 def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
