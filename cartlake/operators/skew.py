@@ -20,8 +20,8 @@ from cartlake.session import setting
 
 LANE = "_lane"
 
-# Bounds what is collected and broadcast. A key beyond this many hotter ones holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
+# This many hot keys, at 16 bytes each, are broadcast. More than that stay in a stored table and are joined.
+MAX_BROADCAST_KEYS = 1_000_000
 SAMPLED_ROWS_PER_LANE = 100
 TILE_ROWS = 512
 
@@ -44,20 +44,21 @@ class HotKeys:
         if at_most is not None and at_most <= rows_per_lane:
             return cls()
         fraction = min(1.0, SAMPLED_ROWS_PER_LANE / rows_per_lane)
-        hottest = (
+        hot = (
             rows.select(*keys)
             .sample(fraction, seed=0)
             .groupBy(F.xxhash64(*keys).alias("_key_hash"))
             .agg(F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("_lanes"))
             .where(F.col("_lanes") > 1)
-            .orderBy(F.desc("_lanes"))
-            .limit(MAX_HOT_KEYS)
             .withColumn("_lanes", F.least("_lanes", F.lit(_most_lanes(rows))))
-            .toArrow()
         )
-        if not hottest.num_rows:
+        fetched = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+        if fetched.num_rows > MAX_BROADCAST_KEYS:
+            hot = materialize(hot)
+            return cls(hot, hot.agg(F.sum("_lanes")).first()[0])
+        if not fetched.num_rows:
             return cls()
-        return cls(rows.sparkSession.createDataFrame(hottest), sum(hottest["_lanes"].to_pylist()))
+        return cls(F.broadcast(rows.sparkSession.createDataFrame(fetched)), sum(fetched["_lanes"].to_pylist()))
 
     def __bool__(self) -> bool:
         return self.lanes is not None
@@ -90,16 +91,23 @@ class HotKeys:
         lanes = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
         return self._match(partners, keys, "left").select(*partners.columns, F.explode(lanes).alias(LANE))
 
-    def join(self, rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(partners, keys, how)`` for the inner and left kinds of join, where ``rows`` is skewed."""
+    def join(
+        self, rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner or left kind of join on ``keys``, in which ``rows`` is skewed, and on the columns ``also_on``."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would return the copies of the partners.")
-        if self and rows.select(*keys).dtypes != partners.select(*keys).dtypes:
+        on = [*self.join_columns(keys), *also_on]
+        if not self:
+            return rows.join(partners, on, how)
+        if rows.select(*keys).dtypes != partners.select(*keys).dtypes:
             raise TypeError(f"The keys {list(keys)} need the same types on both sides, or their hashes would differ.")
-        return self.spread(rows, keys).join(self.replicate(partners, keys), self.join_columns(keys), how).drop(LANE)
+        # A fixed count keeps adaptive execution from merging the lanes of rows that compress well.
+        in_lanes = self.spread(rows, keys).repartition(shuffle_partitions(rows), *on)
+        return in_lanes.join(self.replicate(partners, keys), on, how).drop(LANE)
 
     def _match(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.lanes), F.xxhash64(*keys) == F.col("_key_hash"), how)
+        return rows.join(self.lanes, F.xxhash64(*keys) == F.col("_key_hash"), how)
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

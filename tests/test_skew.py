@@ -44,6 +44,17 @@ def test_only_hot_keys_are_spread_and_no_lane_is_large(rows):
     assert max(count for _, _, count in lanes) < 150
 
 
+def test_hot_keys_that_are_too_many_to_broadcast_are_all_spread(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    lanes = rows_of(HotKeys.find(rows, ["key"]).spread(rows, ["key"]).groupBy("key", LANE).count())
+    assert {key for key, lane, _ in lanes if lane > 0} == {0, None}
+
+
+def test_the_lanes_of_equal_rows_are_not_merged_into_one_task(spark, rows):
+    joined = salted_join(rows.select("key").repartition(30), spark.range(5).toDF("key"), ["key"])
+    assert len({task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 0}) >= 4
+
+
 def test_nothing_is_salted_without_a_hot_key(rows):
     assert not HotKeys.find(rows, ["id"])
 
