@@ -15,14 +15,16 @@ from cartlake.operators.events import having, purchased_lines
 from cartlake.scratch import materialize
 
 HALF_LIFE_DAYS = 14
-# A day with this many times the product's usual units is taken for a one-off, and counts as a usual day.
-SPIKE_FACTOR = 10
 # A weekday is taken to be average until it has been seen with many more lines than this.
 PATTERN_PRIOR_LINES = 500
 
 
-def demand_forecast(events: DataFrame, cutoff: datetime, days: int = 7) -> DataFrame:
-    """``forecast_units`` next to ``actual_units`` for the days from the cutoff's on, per product sold before them."""
+def demand_forecast(events: DataFrame, cutoff: datetime, days: int = 7, spike_factor: float | None = 10) -> DataFrame:
+    """``forecast_units`` next to ``actual_units`` for the days from the cutoff's on, per product sold before them.
+
+    In training, a day with over ``spike_factor`` times the product's usual units is taken for a one-off and counts
+    as a usual day. With None, every day counts as it was.
+    """
     first_day = F.lit(as_utc(cutoff).date())
     sales = materialize(
         having(purchased_lines(events), "product_id")
@@ -30,7 +32,9 @@ def demand_forecast(events: DataFrame, cutoff: datetime, days: int = 7) -> DataF
         .groupBy("product_id", F.datediff(utc_date("event_time"), first_day).alias("ahead"))
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
     )
-    past = materialize(_without_spikes(sales.where(F.col("ahead") < 0)))
+    past = sales.where(F.col("ahead") < 0)
+    if spike_factor is not None:
+        past = materialize(_without_spikes(past, spike_factor))
     weight = F.pow(F.lit(0.5), -F.col("ahead") / HALF_LIFE_DAYS)
     trading_days = past.groupBy("ahead").agg(F.sum("lines").alias("lines")).withColumn("weight", weight)
     return (
@@ -47,7 +51,7 @@ def demand_forecast(events: DataFrame, cutoff: datetime, days: int = 7) -> DataF
     )
 
 
-def _without_spikes(sales: DataFrame) -> DataFrame:
+def _without_spikes(sales: DataFrame, spike_factor: float) -> DataFrame:
     """Replace a day that dwarfs both the product's other selling days and the median day of all products."""
     # Taken over powers of two, so that the exact median has at most 64 values to hold.
     median_units = sales.agg(F.pow(F.lit(2), F.median(F.ceil(F.log2("units"))))).scalar()
@@ -58,7 +62,7 @@ def _without_spikes(sales: DataFrame) -> DataFrame:
         return F.coalesce(others, without_other_days)
 
     usual_day = {"units": usual("units", median_units), "lines": usual("lines", F.lit(1))}
-    is_spike = F.col("units") > SPIKE_FACTOR * F.greatest(usual_day["units"], median_units)
+    is_spike = F.col("units") > spike_factor * F.greatest(usual_day["units"], median_units)
     return sales.withColumns({name: F.when(is_spike, usual_day[name]).otherwise(F.col(name)) for name in usual_day})
 
 

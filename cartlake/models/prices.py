@@ -1,19 +1,14 @@
 """Unit prices recovered from order totals, since order lines carry none.
 
-This is ridge regression with one unknown per product: its offset from a prior price. MLlib gives a close first
-estimate quickly, but broadcasts all unknowns, so it is used only for a catalogue of checked size. Conjugate
-gradients over joins, which hold for any catalogue, then run until the loss is proven close to its minimum.
+This is ridge regression with one unknown per product: its offset from a prior price. Conjugate gradients over joins,
+which hold for a catalogue of any size, run until the loss is proven close to its minimum.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.operators.events import filter_stage
 from cartlake.operators.skew import repeated_join
@@ -21,37 +16,28 @@ from cartlake.scratch import LoopState, materialize
 
 # Orders that average outside this range per unit are taken for mistakes. Its middle is the prior price.
 PLAUSIBLE_PRICES = (10, 100)
-MAX_BROADCAST_PRODUCTS = 1_000_000
 MAX_ITERATIONS = 1000
 
 type _Multiply = Callable[[DataFrame, str], DataFrame]
 
 
-def unit_prices(
-    events: DataFrame,
-    plausible: tuple[int, int] = PLAUSIBLE_PRICES,
-    tolerance: float = 0.05,
-    max_broadcast_products: int = MAX_BROADCAST_PRODUCTS,
-) -> DataFrame:
+def unit_prices(events: DataFrame, plausible: tuple[int, int] = PLAUSIBLE_PRICES, tolerance: float = 0.05) -> DataFrame:
     """``product_id, units, unit_price``, with a loss at most ``tolerance`` above the least possible.
 
-    The loss is the squared error of the orders' totals plus each price's squared distance from the prior.
+    The loss is the squared error of the orders' totals plus each price's squared distance from the prior. The search
+    starts from the mean price per unit of each product's orders.
     """
-    prior = sum(plausible) / 2
+    prior, quantity = sum(plausible) / 2, F.col("quantity").cast("double")
     lines = materialize(_training_lines(events, plausible, prior))
-    squared_quantity = F.pow("quantity", 2)
-    products = materialize(
+    start = materialize(
         lines.groupBy("product_id").agg(
             F.sum("quantity").alias("units"),
-            F.sum(F.col("quantity") * F.col("surplus")).alias("target"),
-            (1 + F.sum(squared_quantity)).alias("diagonal"),
-            (1 + F.sum(F.when(F.col("order_lines") == 1, squared_quantity).otherwise(0))).alias("least_curvature"),
+            F.sum(quantity * F.col("surplus")).alias("target"),
+            (1 + F.sum(quantity**2)).alias("diagonal"),
+            (1 + F.sum(F.when(F.col("order_lines") == 1, quantity**2).otherwise(0))).alias("least_curvature"),
+            (F.sum(quantity * F.col("surplus") / F.col("order_units")) / (1 + F.sum(quantity))).alias("offset"),
         )
     )
-    if 0 < products.count() <= max_broadcast_products:
-        start = products.join(_first_estimate(lines, products), "product_id")
-    else:
-        start = products.withColumn("offset", F.lit(0.0))
     loss_at_prior = lines.where("opens_order").agg(F.sum(F.pow("surplus", 2))).first()[0] or 0.0
     with _normal_matrix(lines) as with_image:
         solved = _conjugate_gradients(with_image, start, loss_at_prior, tolerance)
@@ -69,74 +55,44 @@ def _training_lines(events: DataFrame, plausible: tuple[int, int], prior: float)
         .select(
             F.monotonically_increasing_id().alias("order"),
             F.array_size("items").alias("order_lines"),
+            units.alias("order_units"),
             (F.col("total") - prior * units).alias("surplus"),
             "items",
         )
         .select("*", F.posexplode("items").alias("index", "line"))
-        .select("order", "order_lines", "surplus", (F.col("index") == 0).alias("opens_order"), "line.*")
+        .select("order", "order_lines", "order_units", "surplus", (F.col("index") == 0).alias("opens_order"), "line.*")
     )
 
 
-def _first_estimate(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """``product_id, offset`` by MLlib, for a catalogue that is known to be small enough to broadcast."""
-    spark = lines.sparkSession
-    catalogue = products.select("product_id").toArrow().sort_by("product_id")
-    orders, deviation = lines.where("opens_order").agg(F.count("*"), F.stddev("surplus")).first()
-    if not deviation:
-        return products.select("product_id", F.lit(0.0).alias("offset"))
-
-    slots = spark.createDataFrame(catalogue.append_column("slot", pa.array(range(len(catalogue)), pa.int32())))
-    baskets = (
-        lines.join(F.broadcast(slots), "product_id")
-        .repartition("order")
-        .groupBy("order", "surplus", "slot")
-        .agg(F.sum("quantity").cast("double").alias("units"))
-        .groupBy("order", "surplus")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "units"))).alias("entries"))
-    )
-    # Spark has no function that builds a sparse vector, but it can read one from its stored form.
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(len(catalogue)).alias("size"),
-        F.col("entries.slot").alias("indices"),
-        F.col("entries.units").alias("values"),
-    )
-    vector = F.from_json(F.to_json(F.struct(stored_form.alias("v"))), StructType().add("v", VectorUDT()))["v"]
-    # MLlib averages the squared errors and divides the penalty by the labels' deviation; this undoes both.
-    learner = LinearRegression(
-        regParam=deviation / orders, fitIntercept=False, standardization=False, solver="l-bfgs", tol=1e-4, maxIter=200
-    )
-    model = learner.fit(materialize(baskets.select(vector.alias("features"), F.col("surplus").alias("label"))))
-    return spark.createDataFrame(catalogue.append_column("offset", pa.array(model.coefficients.toArray())))
-
-
 def _conjugate_gradients(with_image: _Multiply, start: DataFrame, loss_at_prior: float, tolerance: float) -> DataFrame:
     """Solve the normal equations ``(X'X + I) offset = target``, keeping every vector as a column per product.
 
     The matrix is at least its ``least_curvature`` diagonal, which comes from the penalty and the one-line orders.
     So the loss can fall by no more than the sum of ``residual² / least_curvature``, and that decides when to stop.
+    In the arrangement of Chronopoulos and Gear (1989), one aggregate gives all the scalars of a step.
     """
-    offset, residual, direction, image = map(F.col, ("offset", "residual", "direction", "image"))
-    stored = LoopState()
-    state = with_image(start, "offset").withColumns({"residual": F.col("target") - image, "direction": F.lit(0.0)})
-    state = stored.advance(state)
-    previous_fit = float("inf")
+    offset, residual, scaled, image = map(F.col, ("offset", "residual", "scaled", "image"))
+    at_rest = dict.fromkeys(["direction", "direction_image"], F.lit(0.0))
+    state = with_image(start, "offset").withColumns({"residual": F.col("target") - image} | at_rest)
+    stored, previous_fit, step = LoopState(), float("inf"), 1.0
     for _ in range(MAX_ITERATIONS):
-        gained, penalty, excess, fit = state.agg(
+        state = stored.advance(with_image(state.withColumn("scaled", residual / F.col("diagonal")), "scaled"))
+        gained, penalty, excess, fit, curvature = state.agg(
             F.sum(offset * (F.col("target") + residual)),
             F.sum(offset * offset),
             F.sum(residual * residual / F.col("least_curvature")),
-            F.sum(residual * residual / F.col("diagonal")),
+            F.sum(residual * scaled),
+            F.sum(image * scaled),
         ).first()
         # The margin keeps floating point from making the loss look larger than it is.
         loss = max(loss_at_prior * (1 - 1e-9) - (gained or 0), penalty or 0)
         if not excess or excess <= tolerance * (loss - excess):
             return state
-        turned = residual / F.col("diagonal") + (fit / previous_fit) * direction
-        state = stored.advance(with_image(state.withColumn("direction", turned), "direction"))
-        step = fit / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns({"offset": offset + step * direction, "residual": residual - step * image})
-        previous_fit = fit
+        turn = fit / previous_fit
+        step, previous_fit = fit / (curvature - turn * fit / step), fit
+        direction, direction_image = scaled + turn * F.col("direction"), image + turn * F.col("direction_image")
+        moved = {"offset": offset + step * direction, "residual": residual - step * direction_image}
+        state = state.withColumns({"direction": direction, "direction_image": direction_image} | moved)
     raise ArithmeticError(f"The prices did not converge in {MAX_ITERATIONS} iterations.")
 
 

@@ -2,6 +2,14 @@
 
 Products are related if shoppers go straight from one to the other. That is one observation per touch, where
 co-occurrence would pair everything a user ever touched, and it needs no user-by-product score matrix.
+
+A bestseller is weakly related to the whole catalogue, so following all its edges for every user is out of reach.
+Each user follows only the edges that are strong enough to matter to them, in three passes (Cao and Wang, 2004):
+
+1. The strongest edges give a lower bound for the score of the user's last listed product.
+2. That bound tells how weak an edge may be left out, so that all those left out together cannot lift a product that
+   no other edge reaches into the list.
+3. The few products that could still make the list are scored in full.
 """
 
 from pyspark.sql import DataFrame
@@ -14,38 +22,72 @@ from cartlake.operators.ranking import best_first, top_k, with_position
 from cartlake.operators.skew import HotKeys, salted_join
 from cartlake.scratch import materialize
 
-# A move that makes up less of a product's moves than this is put down to popularity, which is scored on its own.
-MIN_AFFINITY = 0.02
+# Scores are integers of this many to the unit. They add up to the same in any order, so lists never vary.
+_SCALE = 1 << 34
+# An edge of level n has an affinity of at most 4 ** -n. The first pass follows those above a sixteenth.
+_FIRST_LEVELS, _ALL_LEVELS = 2, 18
 _POSITIONS_PER_ROW = 1000
+_PAIR = ["user_id", "product_id"]
 
 
 def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     """``user_id, position, product_id, score``: each user's ``k`` best products among those they have not touched.
 
     A product's score is its share of all touches plus its affinity to each product that the user has touched.
-    Every product has a score for every user, and the ``k`` best are found exactly.
+    Every product has a score for every user, every edge counts, and the ``k`` best are found exactly.
     """
     touches = materialize(_touches(events))
-    known = materialize(touches.select("user_id", "product_id").distinct())
-    bestsellers = HotKeys.find(known, ["product_id"])
-    all_touches = known.agg(F.count("*")).scalar()
-    audiences = known.groupBy("product_id").count()
-    popularity = materialize(audiences.select("product_id", (F.col("count") / all_touches).alias("popularity")))
-
-    related = bestsellers.join(_affinities(touches, bestsellers), popularity, ["product_id"])
-    by_affinity = bestsellers.join(known.withColumnRenamed("product_id", "src"), related, ["src"]).drop("src")
-    scores = (
-        by_affinity.unionByName(_by_popularity(known, popularity, k), allowMissingColumns=True)
-        .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(
-            (F.coalesce(F.sum("affinity"), F.lit(0)) + F.max("popularity")).alias("score"),
-            F.bool_or("is_known").alias("is_known"),
+    known = materialize(touches.select(*_PAIR).distinct())
+    bestsellers, regulars = HotKeys.find(known, ["product_id"]), HotKeys.find(known, ["user_id"])
+    share = F.floor(F.col("count") / known.agg(F.count("*")).scalar() * _SCALE)
+    popularity = materialize(known.groupBy("product_id").count().select("product_id", share.alias("popularity")))
+    edges = materialize(bestsellers.join(_affinities(touches, bestsellers), popularity, ["product_id"]))
+    popular = materialize(_by_popularity(known, popularity, k))
+    sources, order = known.withColumnRenamed("product_id", "src"), best_first("score", "product_id")
+
+    def least_scores(reach: DataFrame) -> DataFrame:
+        """Of the popular products, and of those that the edges within ``user_id, src, levels`` lead to."""
+        wanted = reach.select("user_id", "src", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)).alias("level"))
+        followed = bestsellers.join(wanted, edges, ["src"], also_on=["level"]).drop("src", "level")
+        return (
+            followed.unionByName(popular, allowMissingColumns=True)
+            .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*_PAIR)
+            .agg(F.sum("affinity").alias("affinity"), *(F.max(name).alias(name) for name in ("popularity", "is_known")))
+            .where(F.col("is_known").isNull())
+            .select(*_PAIR, "popularity", (F.col("popularity") + F.coalesce("affinity", F.lit(0))).alias("score"))
         )
-        .where(F.col("is_known").isNull())
+
+    def bars(scores: DataFrame) -> DataFrame:
+        return top_k(scores, k, order, ["user_id"]).groupBy("user_id").agg(F.min("score").alias("bar"))
+
+    depths = materialize(_depths(bars(least_scores(sources.withColumn("levels", F.lit(_FIRST_LEVELS)))), popular))
+    scores = materialize(least_scores(regulars.join(sources, depths, ["user_id"])))
+    limits = bars(scores).join(depths, "user_id")
+    contenders = regulars.join(scores, limits, ["user_id"]).where(F.col("score") + F.col("left_out") >= F.col("bar"))
+    settled, unsettled = contenders.where(F.col("left_out") == 0), contenders.where(F.col("left_out") > 0)
+    rescored = (
+        regulars.join(sources, unsettled.select(*_PAIR, "popularity"), ["user_id"])
+        .join(edges.select("src", "product_id", "affinity"), ["src", "product_id"], "left")
+        .groupBy(*_PAIR)
+        .agg((F.max("popularity") + F.coalesce(F.sum("affinity"), F.lit(0))).alias("score"))
     )
-    best = top_k(scores, k, best_first("score", "product_id"), ["user_id"])
-    return best.select("user_id", "position", "product_id", "score")
+    best = top_k(rescored.union(settled.select(*_PAIR, "score")), k, order, ["user_id"])
+    return best.select("user_id", "position", "product_id", (F.col("score") / _SCALE).alias("score"))
+
+
+def _depths(bars: DataFrame, popular: DataFrame) -> DataFrame:
+    """``user_id, levels, left_out``: how deep to follow edges, and the most that all deeper ones can add to a score.
+
+    A product outside the user's popular ones needs a ``margin`` of affinity to reach the bar. Half of it at most is
+    left out, which also keeps the contenders few.
+    """
+    users = popular.groupBy("user_id", "touched").agg(F.min("popularity").alias("least_popular"))
+    margin = F.col("bar") - F.col("least_popular")
+    levels = F.greatest(F.ceil(F.log(4.0, F.try_divide(2.0 * _SCALE * F.col("touched"), margin))), F.lit(1))
+    levels = F.when(margin > 0, F.least(levels, F.lit(_ALL_LEVELS))).otherwise(_ALL_LEVELS).cast("int")
+    left_out = F.when(levels < _ALL_LEVELS, F.col("touched") * _SCALE / F.pow(F.lit(4), levels)).otherwise(0)
+    return bars.join(users, "user_id").select("user_id", levels.alias("levels"), left_out.alias("left_out"))
 
 
 def _touches(events: DataFrame) -> DataFrame:
@@ -55,23 +97,24 @@ def _touches(events: DataFrame) -> DataFrame:
 
 
 def _affinities(touches: DataFrame, bestsellers: HotKeys) -> DataFrame:
-    """``src, product_id, affinity``: the share of the moves to or from ``src`` that involve the product."""
+    """``src, product_id, affinity, level``: the share of the moves to or from ``src`` that involve the product."""
     ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("product_id")) for a, b in (("src", "dst"), ("dst", "src"))]
     moves = product_moves(touches).select(F.inline(F.array(*ways)), "weight")
     moves = materialize(moves.groupBy("src", "product_id").agg(F.sum("weight").alias("weight")))
     totals = moves.groupBy("src").agg(F.sum("weight").alias("total"))
-    # A decimal adds up to the same in any order, so ties and with them the lists do not vary between runs.
-    affinity = (F.col("weight") / F.col("total")).cast("decimal(7,6)")
-    shares = bestsellers.join(moves, totals, ["src"]).select("src", "product_id", affinity.alias("affinity"))
-    return shares.where(F.col("affinity") >= MIN_AFFINITY)
+    affinity = F.ceil(F.col("weight") / F.col("total") * _SCALE)
+    # From the number of binary digits, because a logarithm could round across the border of a level.
+    level = F.greatest((_SCALE.bit_length() - 1 - F.length(F.bin(affinity))) / 2, F.lit(0)).cast("int")
+    shares = bestsellers.join(moves, totals, ["src"])
+    return shares.select("src", "product_id", affinity.alias("affinity"), level.alias("level"))
 
 
 def _by_popularity(known: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """For a user who knows n products, the n + k most popular; no other product can win on popularity alone."""
-    needed = known.groupBy("user_id").agg((F.count("*") + k).alias("needed"))
+    """For a user who has ``touched`` n products, the n + k most popular; no other can win on popularity alone."""
+    users, needed = known.groupBy("user_id").agg(F.count("*").alias("touched")), F.col("touched") + k
     # In two steps, so that an account that knows the whole catalogue does not make one array of that size.
-    runs = needed.withColumn("first", F.explode(F.sequence(F.lit(1), "needed", F.lit(_POSITIONS_PER_ROW))))
-    run = F.sequence("first", F.least(F.col("first") + (_POSITIONS_PER_ROW - 1), "needed"))
-    wanted = runs.select("user_id", F.explode(run).alias("position"))
+    runs = users.withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_POSITIONS_PER_ROW))))
+    run = F.sequence("first", F.least(F.col("first") + (_POSITIONS_PER_ROW - 1), needed))
+    wanted = runs.select("user_id", "touched", F.explode(run).alias("position"))
     ranked = with_position(popularity, best_first("popularity", "product_id"))
     return salted_join(wanted, ranked, ["position"]).drop("position")

@@ -1,8 +1,10 @@
 """The models beat simple baselines on held-out data, or come close to the exact optimum."""
 
 import math
+import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -94,6 +96,35 @@ def test_recommendations_are_complete_for_users_who_know_nearly_everything(spark
     assert min(map(len, lists.values())) < 10
 
 
+def test_recommendations_equal_an_uncut_ranking_when_products_have_hundreds_of_neighbours(spark):
+    chance, start = random.Random(0), datetime(2024, 1, 1)
+    weights = [1 / (1 + product) ** 0.7 for product in range(300)]
+    paths = [chance.choices(range(300), weights, k=chance.choice([1, 2, 3, 12, 40])) for _ in range(400)]
+    moves = defaultdict(Counter)
+    for a, b in (move for path in paths for move in pairwise(path) if move[0] != move[1]):
+        moves[a][b] += 1
+        moves[b][a] += 1
+    audience = Counter(product for path in paths for product in set(path))
+    assert len(moves[0]) > 150
+
+    views = [
+        event(VIEW, (start + timedelta(seconds=step)).isoformat(), user, product_id=product)
+        for user, path in enumerate(paths)
+        for step, product in enumerate(path)
+    ]
+    lists = defaultdict(dict)
+    for user, _, product, score in sorted(rows_of(recommendations.recommend(events_frame(spark, views), k=3))):
+        lists[user][product] = score
+    for user, known in enumerate(map(set, paths)):
+        scores = {product: users / audience.total() for product, users in audience.items() if product not in known}
+        for source in known:
+            total = moves[source].total()
+            for product in moves[source].keys() - known:
+                scores[product] += moves[source][product] / total
+        assert list(lists[user].values()) == pytest.approx(sorted(scores.values())[:-4:-1], abs=1e-8)
+        assert lists[user] == pytest.approx({product: scores[product] for product in lists[user]}, abs=1e-8)
+
+
 def test_propensity_ranks_better_than_activity_and_is_calibrated(spark, large_sample_dir):
     users = models.purchase_propensity(spark, large_sample_dir).toArrow().to_pandas()
     assert area_under_curve(users.probability, users.bought) > area_under_curve(users.earlier_events, users.bought)
@@ -172,10 +203,10 @@ def test_prices_come_close_to_the_least_loss(spark, request, folder):
     assert_nearly_best_prices(rows_of(models.unit_price_estimates(spark, data_dir)), orders)
 
 
-def test_prices_of_a_catalogue_too_large_to_broadcast(spark, awkward_dir, tiny_lanes):
-    estimates = prices.unit_prices(DataFolder(spark, awkward_dir).events(), max_broadcast_products=0)
-    orders = exact(awkward_dir, "SELECT items, total FROM timed WHERE event_type = 'compra'")
-    assert_nearly_best_prices(rows_of(estimates), orders)
+def test_prices_with_a_bestseller_in_every_order(spark, tiny_lanes):
+    orders = [event(PURCHASE, "2024-01-01", items=[(1, 1), (2 + n % 3, 2)], total=str(90 + n)) for n in range(40)]
+    estimates = rows_of(prices.unit_prices(events_frame(spark, orders)))
+    assert_nearly_best_prices(estimates, [(order["items"], order["total"]) for order in orders])
 
 
 def test_the_price_from_a_single_order_lies_between_it_and_the_prior(spark):
