@@ -73,8 +73,7 @@ def product_families(events: DataFrame, min_baskets: int = 2, min_share: Fractio
     Two products are linked if they share ``min_baskets``, and these are ``min_share`` of the baskets of each.
     """
     baskets = _baskets(events)
-    strong = F.col("baskets") * min_share.denominator >= F.greatest("baskets_a", "baskets_b") * min_share.numerator
-    links = baskets.pairs(min_baskets).where(strong).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    links = baskets.links(min_baskets, min_share).toDF("src", "dst")
     return baskets.singles.join(connected_components(links), F.col("a") == F.col("node"), "left").select(
         F.col("a").alias("product_id"),
         F.coalesce("component", "a").alias("family_id"),

@@ -5,10 +5,13 @@ row. A long one, such as a wholesale order, would have millions, so it is taken
 through joins that skip what cannot be frequent.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.skew import HotKeys, shuffle_partitions, tiled_join
+from cartlake.operators.running import sum_before, with_running
+from cartlake.operators.skew import HotKeys, salted_join, shuffle_partitions, tiled_join
 from cartlake.scratch import materialize
 
 # At most 28 pairs and 56 triples are listed from one row.
@@ -58,6 +61,49 @@ class Baskets:
         counts = self._with_hidden_added(seen.where(F.col("baskets") + most_hidden >= min_baskets), hideable, longest)
         return self._with_lookup(counts.where(F.col("baskets") >= min_baskets), self.singles, "a", "b")
 
+    def links(self, min_baskets: int, min_share: Fraction) -> DataFrame:
+        """Enough of the links ``a, b`` to connect the same products as all of them do.
+
+        Two products are linked if they share ``min_baskets``, and these are ``min_share`` of the baskets of each. So
+        each product has a number of ``needed`` baskets. Those for which the copies of one long basket are enough
+        are all linked, and a star stands in for their pairs. Any other link is proposed by the shortest basket that
+        its products share, which leaves out a product's longest baskets as far as they add up to too few.
+        """
+        share = F.col("baskets") * min_share.numerator + (min_share.denominator - 1)
+        needed = F.greatest(F.call_function("div", share, F.lit(min_share.denominator)), F.lit(min_baskets))
+        in_long = self._long_memberships.groupBy("a").agg(F.sum("copies").alias("in_long"))
+        product = F.struct("baskets", needed.alias("needed"), F.coalesce("in_long", F.lit(0)).alias("in_long"))
+        products = materialize(self.singles.join(in_long, "a", "left").select("a", product.alias("product")))
+        longer = {"longer": sum_before(F.col("copies"))}
+        members = with_running(self._long_memberships, ["a"], [F.desc("basket")], longer)
+        proposing = materialize(
+            self._with_lookup(members, products, "a")
+            .where(F.col("longer") + F.col("copies") >= F.col("product_a.needed"))
+            .select("basket.number", "a", "product_a", (F.col("copies") >= F.col("product_a.needed")).alias("is_sure"))
+        )
+        sure = proposing.where("is_sure").select("number", "a")
+        stars = salted_join(sure, sure.groupBy("number").agg(F.min("a").alias("b")), ["number"]).drop("number")
+
+        needed = F.greatest("product_a.needed", "product_b.needed")
+        comparable = (F.col("a") != F.col("b")) & (F.least("product_a.baskets", "product_b.baskets") >= needed)
+        partners = proposing.select("number", F.col("a").alias("b"), F.col("product_a").alias("product_b"))
+        proposed = tiled_join(proposing.where(~F.col("is_sure")), partners, "number", comparable).select(
+            F.lit(0).alias("copies"), F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        )
+        candidates = materialize(
+            self._with_lookup(_counted(self._short_subsets("a", "b").unionByName(proposed)), products, "a", "b")
+            .where(F.col("baskets") + F.least("product_a.in_long", "product_b.in_long") >= needed)
+            .select("a", "b", (needed - F.col("baskets")).alias("lacking"))
+        )
+        held = self._long_memberships.select("basket.number", "copies", "a")
+        completed = (
+            self._bestsellers.join(held, candidates.where(F.col("lacking") > 0), ["a"])
+            .join(held.withColumnRenamed("a", "b"), ["number", "b"], "left_semi")
+            .groupBy("a", "b")
+            .agg((F.max("lacking") - F.sum("copies")).alias("lacking"))
+        )
+        return candidates.union(completed).where(F.col("lacking") <= 0).select("a", "b").union(stars)
+
     def triples(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
         """``a, b, c, baskets``, given the stored result of `pairs` for the same minimum.
 

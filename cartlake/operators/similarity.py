@@ -1,4 +1,4 @@
-"""An exact Jaccard similarity join by prefix filtering (Xiao et al., 2008; Wang, Li and Feng, 2012).
+"""An exact Jaccard similarity join by prefix filtering (Xiao et al., 2008).
 
 Order every set's members from the rarest to the most common. Two sets with a large overlap must already meet
 among their first members, so only those propose candidates. A member found in nearly every set comes last and
@@ -14,9 +14,6 @@ from cartlake.operators.ranking import with_position
 from cartlake.operators.skew import HotKeys, tiled_join
 from cartlake.scratch import materialize
 
-# Looking this much further into each set than is needed lets the number of matches rule out chance encounters.
-EXTRA_PREFIX = Fraction(1, 6)
-
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """``a, b, similarity`` with ``a < b`` for all sets that reach the threshold, given rows ``set_id, member``."""
@@ -46,18 +43,14 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
 def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """``small, large, both_sizes`` for every pair of sets that can still reach the threshold."""
     size = F.col("size")
-
-    def unseen(least_overlap: Column) -> Column:
-        return F.greatest(least_overlap - 1 - _floor_share(size, EXTRA_PREFIX), F.lit(0))
-
     # As the smaller of a pair, a set needs a larger overlap and so may leave more of its members unseen.
-    unseen_as = {"small": unseen(_needed_overlap(2 * size, threshold)), "large": unseen(_ceil_share(size, threshold))}
+    unseen_as = {"small": _needed_overlap(2 * size, threshold) - 1, "large": _ceil_share(size, threshold) - 1}
     prefixes = materialize(ranked.where((F.col("position") <= size - unseen_as["large"]) & (F.col("member_sets") > 1)))
     small, large = (
-        prefixes.where(F.col("position") <= size - rest).select(
-            "member", F.struct("size", "set_id", rest.alias("unseen")).alias(role)
+        prefixes.where(F.col("position") <= size - unseen).select(
+            "member", F.struct("size", "set_id", (size - F.col("position")).alias("later")).alias(role)
         )
-        for role, rest in unseen_as.items()
+        for role, unseen in unseen_as.items()
     )
     in_order = F.struct("small.size", "small.set_id") < F.struct("large.size", "large.set_id")
     close_in_size = F.col("small.size") >= _ceil_share(F.col("large.size"), threshold)
@@ -67,10 +60,10 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
             F.col("small.set_id").alias("small"),
             F.col("large.set_id").alias("large"),
             (F.col("small.size") + F.col("large.size")).alias("both_sizes"),
-            F.greatest("small.unseen", "large.unseen").alias("unseen"),
         )
-        .agg(F.count("*").alias("matches"))
-        .where(F.col("matches") + F.col("unseen") >= _needed_overlap(F.col("both_sizes"), threshold))
+        # Beyond their last match, two sets share no more than the one with fewer members left.
+        .agg(F.count("*").alias("matches"), F.min(F.least("small.later", "large.later")).alias("later"))
+        .where(F.col("matches") + F.col("later") >= _needed_overlap(F.col("both_sizes"), threshold))
         .select("small", "large", "both_sizes")
     )
 
@@ -79,10 +72,6 @@ def _needed_overlap(both_sizes: Column, threshold: Fraction) -> Column:
     return _ceil_share(both_sizes, threshold / (1 + threshold))
 
 
-def _floor_share(count: Column, share: Fraction) -> Column:
-    return F.call_function("div", count * share.numerator, F.lit(share.denominator))
-
-
 def _ceil_share(count: Column, share: Fraction) -> Column:
     """In integers, because a pair exactly on the threshold must not depend on floating point."""
     return F.call_function("div", count * share.numerator + (share.denominator - 1), F.lit(share.denominator))

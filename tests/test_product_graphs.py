@@ -62,6 +62,31 @@ def test_a_flood_of_copies_of_a_long_basket_is_expanded_once(spark):
     assert rows_of(triples.groupBy("baskets").count()) == [(300_000, math.comb(60, 3))]
 
 
+def families(links) -> set[frozenset]:
+    groups = {}
+    for a, b in links:
+        joined = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+        groups |= dict.fromkeys(joined, joined)
+    return {group for group in groups.values() if len(group) > 1}
+
+
+def test_links_connect_the_same_families_as_all_strong_pairs(spark, tiny_lanes):
+    chance, baskets = random.Random(0), []
+    for first in range(0, 2000, 50):
+        for size in chance.choices([2, 3, 9, 12], k=8):
+            baskets += [{-1, *chance.sample(range(first, first + 30), size)}] * chance.choice([1, 1, 1, 2, 3])
+    own = Counter(product for basket in baskets for product in basket)
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    strong = [(a, b) for (a, b), both in pairs.items() if both >= 2 and 3 * both >= 2 * max(own[a], own[b])]
+    assert families(rows_of(baskets_of(spark, baskets).links(2, Fraction(2, 3)))) == families(strong)
+
+
+def test_a_giant_order_sent_twice_is_linked_by_a_star(spark):
+    popular = [[product] for product in range(2000)] * 19
+    links = rows_of(baskets_of(spark, [range(50_000)] * 2 + popular).links(2, Fraction(1, 10)))
+    assert sorted(links) == [(product, 2000) for product in range(2000, 50_000)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(3, 4)])
 def test_every_similar_pair_is_found(spark, tiny_lanes, threshold):
     chance = random.Random(1)
@@ -79,8 +104,9 @@ def test_every_similar_pair_is_found(spark, tiny_lanes, threshold):
     assert_same_rows(similar_sets(memberships, threshold, min_size=5), expected)
 
 
-def test_members_of_every_set_do_not_pair_all_sets(spark):
-    members = "explode(array(-1, -2, 4 * id, 4 * id + 1, 4 * id + 2)) AS member"
+@pytest.mark.parametrize("crawlers", ["-1, -2", "-1, -2, -3"])
+def test_members_of_every_set_do_not_pair_all_sets(spark, crawlers):
+    members = f"explode(array({crawlers}, 4 * id, 4 * id + 1, 4 * id + 2)) AS member"
     memberships = spark.range(300_000).selectExpr("id AS set_id", members)
     assert rows_of(similar_sets(memberships, Fraction(2, 5))) == []
 
