@@ -88,23 +88,20 @@ def revenue_shares(events: DataFrame) -> DataFrame:
         F.coalesce(to_cents(F.col("total")), F.lit(0)).alias("order_cents"),
     )
 
-    def extended(units: Column, line: Column) -> Column:
-        return F.array_append(units, F.element_at(units, -1) + line.quantity)
-
-    def with_units_before(line: Column, index: Column) -> Column:
-        return line.withField("units_before", F.get("running_units", index))
+    def with_units_before(line: Column, units: Column) -> Column:
+        return line.withField("units_before", units - line.quantity)
 
     def cents_due(units: Column) -> Column:
         """Dividing decimals is slow, so they are used only where 64 bits overflow."""
         products = F.try_multiply("order_cents", units), F.col("order_cents").cast("decimal(18,0)") * units
         return F.coalesce(*(F.call_function("div", product, F.col("order_units")) for product in products))
 
-    lines = (
-        orders.withColumn("running_units", F.aggregate("lines", F.array(F.lit(0).cast("bigint")), extended))
-        .withColumn("order_units", F.element_at("running_units", -1))
-        .withColumn("lines", F.transform("lines", with_units_before))
-        .select("event_time", "order_cents", "order_units", F.inline_outer("lines"))
-    )
+    lines = orders.select(
+        "event_time",
+        "order_cents",
+        F.aggregate("lines.quantity", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("order_units"),
+        F.zip_with("lines", _running_sums(F.col("lines.quantity")), with_units_before).alias("lines"),
+    ).select("event_time", "order_cents", "order_units", F.inline_outer("lines"))
     share = cents_due(F.col("units_before") + F.col("quantity")) - cents_due(F.col("units_before"))
     return lines.select(
         "event_time",
@@ -112,3 +109,14 @@ def revenue_shares(events: DataFrame) -> DataFrame:
         F.coalesce("quantity", F.lit(0)).alias("units"),
         F.coalesce(share, "order_cents").cast("decimal(18,0)").alias("cents"),
     )
+
+
+def _running_sums(numbers: Column) -> Column:
+    """By doubling: each pass adds what lies twice as far back as the last did, so 20 passes sum a million numbers."""
+
+    def doubled(sums: Column, step: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, index: own + F.coalesce(F.get(sums, index - distance), F.lit(0)))
+
+    passes = F.length(F.bin(F.greatest(F.array_size(numbers) - 1, F.lit(0))))
+    return F.aggregate(F.sequence(F.lit(0), passes - 1), numbers.cast("array<bigint>"), doubled)
