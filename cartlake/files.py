@@ -1,9 +1,17 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from contextlib import closing
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,10 +28,34 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def create_marker(spark: SparkSession, folder: str, marker: str) -> None:
-    """Put an empty file of that name into the folder."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that a glob pattern matches."""
+    file_system, location = locate(spark, pattern)
+    return [found.getPath().getName() for found in file_system.globStatus(location) or ()]
+
+
+def data_size(spark: SparkSession, path: str) -> Size:
+    """How many Parquet files lie at or under the path, and how large they are together."""
+    file_system, location = locate(spark, path)
+    sizes = [
+        data_size(spark, entry.getPath().toString()) if entry.isDirectory() else Size(1, entry.getLen())
+        for entry in file_system.listStatus(location)
+        if not entry.getPath().getName().startswith(("_", "."))
+    ]
+    return Size(sum(size.files for size in sizes), sum(size.bytes for size in sizes))
+
+
+def create_marker(spark: SparkSession, folder: str, marker: str, text: str = "") -> None:
+    """Put a small file of that name into the folder."""
+    file_system, location = locate(spark, f"{folder}/{marker}")
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_marker(spark: SparkSession, folder: str, marker: str) -> str:
     file_system, location = locate(spark, f"{folder}/{marker}")
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:

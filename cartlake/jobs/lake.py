@@ -1,4 +1,4 @@
-"""Looking after the raw lake: importing and curating it, repairing it from the topic, and replaying it to a topic."""
+"""Looking after the raw lake: importing, compacting and curating it, repairing it from the topic, replaying it."""
 
 import uuid
 
@@ -11,7 +11,7 @@ from cartlake.functions.times import TimeRange, utc_date
 from cartlake.metrics.quality import lacks_id
 from cartlake.operators.envelope import decode_events, encode_events
 from cartlake.operators.events import with_event_time
-from cartlake.sources.batch_folders import append_batch, batch_starts_with
+from cartlake.sources.batch_folders import TARGET_FILE_BYTES, append_batch, batch_starts_with, compact_batches
 from cartlake.sources.keyed_table import KeyedTable
 from cartlake.sources.lake import read_lake
 from cartlake.sources.split_tables import read_split, write_split
@@ -30,6 +30,11 @@ def import_lake(spark: SparkSession, source_path: str, lake_path: str) -> None:
     append_batch(spark.read.parquet(source_path).select(*declared), lake_path, batch)
 
 
+def compact_lake(spark: SparkSession, lake_path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files that streaming leaves behind. No row changes, and the ingest goes on as before."""
+    compact_batches(spark, lake_path, schemas.EVENT, target_bytes)
+
+
 def curate_lake(spark: SparkSession, lake_path: str, root: str) -> None:
     """Replace the curated lake under ``root``: events with a typed time by day, and a quarantine for the rest."""
     rows = with_event_time(read_lake(spark, lake_path))

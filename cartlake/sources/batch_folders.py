@@ -3,30 +3,77 @@
 Writing a batch again replaces its own folder, so a retry never repeats rows. Spark's file sink gives the same
 promise but hides files that it did not write itself, and silently drops the first batches of a new checkpoint.
 Here a batch job and a restarted stream can both add to the table, and the folder can be moved.
+
+Compaction writes the rows of many small batches to one more folder, with a list of the batches that it replaces.
+Readers switch over the moment that folder is marked as committed.
 """
 
-from collections.abc import Callable
+import math
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import files
 
+TARGET_FILE_BYTES = 256 << 20
+
+_COMPACTED = "batch=compacted-"
+_REPLACES, _COMMITTED = "_REPLACES", "_COMMITTED"
+
 
-def append_batch(rows: DataFrame, path: str, batch: str) -> None:
+def append_batch(rows: DataFrame, path: str, batch: str, partition_by: Sequence[str] = ()) -> None:
     if files.exists(rows.sparkSession, f"{path}/_spark_metadata"):
         raise ValueError(f"{path} belongs to Spark's file sink, whose readers would not see rows added here.")
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(f"{path}/batch={batch}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """All rows of the table, or of any other Parquet file or folder with this schema."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    if not files.matching(spark, f"{path}/{_COMPACTED}*"):
+        return _read(spark, path, [path], schema, partition_by)
+    return _read(spark, path, [f"{path}/{name}" for name in _in_use(spark, path)], schema, partition_by)
 
 
-def read_batches_so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches_so_far(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """As `read_batches`, but a table that no batch has reached yet is empty rather than an error."""
-    return read_batches(spark, path, schema) if files.exists(spark, path) else no_rows(spark, schema)
+    return read_batches(spark, path, schema, partition_by) if files.exists(spark, path) else no_rows(spark, schema)
+
+
+def compact_batches(
+    spark: SparkSession, path: str, schema: str, target_bytes: int = TARGET_FILE_BYTES, partition_by: Sequence[str] = ()
+) -> None:
+    """Merge the finished batches whose files average under half of ``target_bytes`` into files of about that size.
+
+    It may be stopped and repeated at any point, and a stream may go on appending meanwhile. One compaction runs at
+    a time. Nothing is deleted, since a reader may still be at work; `superseded_batches` lists what can go.
+    """
+    finished = {*files.marked_subfolders(spark, path, "_SUCCESS"), *files.matching(spark, f"{path}/*.parquet")}
+    sizes = {name: files.data_size(spark, f"{path}/{name}") for name in _in_use(spark, path) if name in finished}
+    small = {name: size for name, size in sizes.items() if 2 * size.bytes <= size.files * target_bytes}
+    file_count = max(1, math.ceil(sum(size.bytes for size in small.values()) / target_bytes))
+    already_merged = len(small) == 1 and next(iter(small)).startswith(_COMPACTED)
+    if already_merged or sum(size.files for size in small.values()) <= file_count:
+        return
+    rows = _read(spark, path, [f"{path}/{name}" for name in small], schema, partition_by)
+    if partition_by:
+        rows = rows.repartitionByRange(file_count, *partition_by, F.xxhash64(*rows.columns))
+    else:
+        # Neighbouring files are packed together, which needs no shuffle.
+        rows = rows.coalesce(file_count)
+    folder = f"{path}/{_COMPACTED}{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    files.create_marker(spark, folder, _REPLACES, "\n".join([*small, *_replaced(spark, path)]))
+    if not small.keys() <= set(_in_use(spark, path)):
+        raise RuntimeError(f"Another job has compacted {path} meanwhile; this compaction was not applied.")
+    files.create_marker(spark, folder, _COMMITTED)
+
+
+def superseded_batches(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders that compaction has replaced. They are no longer read, and may be removed."""
+    return [f"{path}/{name}" for name in sorted(_replaced(spark, path))]
 
 
 def batch_starts_with(prefix: str) -> Column:
@@ -34,10 +81,12 @@ def batch_starts_with(prefix: str) -> Column:
     return F.col("_metadata.file_path").contains(f"/batch={prefix}")
 
 
-def written_once(spark: SparkSession, path: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
+def written_once(
+    spark: SparkSession, path: str, schema: str, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+) -> DataFrame:
     """A table that the first complete run computes and stores, and that every later run only reads."""
     if not files.exists(spark, f"{path}/_WRITTEN"):
-        compute().write.mode("overwrite").parquet(path)
+        compute().write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         files.create_marker(spark, path, "_WRITTEN")
     return spark.read.schema(schema).parquet(path)
 
@@ -45,3 +94,26 @@ def written_once(spark: SparkSession, path: str, schema: str, compute: Callable[
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then drops joins and unions with it."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _read(spark: SparkSession, path: str, parts: list[str], schema: str, partition_by: Sequence[str]) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if partition_by:
+        return reader.option("basePath", path).parquet(*parts).drop("batch")
+    return reader.option("recursiveFileLookup", "true").parquet(*parts)
+
+
+def _compactions(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The committed compactions, each with the names that it replaces."""
+    committed = files.marked_subfolders(spark, path, _COMMITTED)
+    return {name: files.read_marker(spark, f"{path}/{name}", _REPLACES).split("\n") for name in committed}
+
+
+def _replaced(spark: SparkSession, path: str) -> set[str]:
+    return set().union(*_compactions(spark, path).values()).intersection(files.matching(spark, f"{path}/*"))
+
+
+def _in_use(spark: SparkSession, path: str) -> list[str]:
+    compactions = _compactions(spark, path)
+    appended = [name for name in files.matching(spark, f"{path}/*") if not name.startswith(("_", ".", _COMPACTED))]
+    return sorted({*appended, *compactions}.difference(*compactions.values()))
