@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from cartlake import files
 from cartlake.operators.ranking import latest
-from cartlake.operators.skew import salted_join
 from cartlake.scratch import materialize
 from cartlake.sources.batch_folders import no_rows
 
@@ -46,7 +45,7 @@ class KeyedTable:
 
     The version of a row that is greatest in ``newest_by`` wins, and among equals the one committed last.
     ``counters`` are instead summed over all versions, so they can be raised without reading the table.
-    ``partition_by`` derives the subfolders by which readers can skip rows.
+    ``partition_by`` derives the subfolders by which readers can skip rows, and ``sort_by`` orders the files in them.
     """
 
     spark: SparkSession
@@ -56,6 +55,7 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     counters: Sequence[str] = ()
     partition_by: Mapping[str, Column] = field(default_factory=dict)
+    sort_by: Sequence[str] = ()
     merge_every: int = 16
     _written_here: set[_Folder] = field(default_factory=set, init=False, repr=False)
 
@@ -76,9 +76,9 @@ class KeyedTable:
         folders = _in_use(self._folders())
         if not folders:
             return no_rows(self.spark, self.schema)
-        # Stored first, so that the planner knows when it is small enough to spare the table a shuffle.
+        # Stored first: a small batch is then broadcast, and with a large one Spark can split a hot key by itself.
         wanted = materialize(wanted.distinct())
-        versions = salted_join(self._scan(folders, where), wanted, wanted.columns, "left_semi")
+        versions = self._scan(folders, where).join(wanted, wanted.columns, "left_semi")
         return materialize(self._current(versions, folders))
 
     def versions(self) -> DataFrame:
@@ -161,9 +161,8 @@ class KeyedTable:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         rows = rows.select(*declared, F.lit(folder.last).cast("bigint").alias("commit"), deleted.alias("deleted"))
         rows = rows.withColumns({**self.partition_by})
-        if self.partition_by and folder.first < folder.last:
-            # A merged folder spans many partitions; without this, every task would write a file to each.
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by and (self.sort_by or folder.first < folder.last):
+            rows = laid_out(rows, list(self.partition_by), self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self._path_of(folder))
         self._written_here.add(folder)
@@ -204,6 +203,11 @@ class KeyedTable:
             self._written_here.remove(folder)
 
 
+def laid_out(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    """For rows that span many partitions; without this, every task would write a file to each."""
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+
+
 def tables_of(owner: object) -> list[KeyedTable]:
     """The keyed tables that a store or a live view consists of."""
     return [part for part in vars(owner).values() if isinstance(part, KeyedTable)]

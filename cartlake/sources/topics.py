@@ -3,13 +3,15 @@
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import files, schemas
 from cartlake.sources.batch_folders import written_once
 
 KAFKA_SCHEME = "kafka://"
+# By default Spark ignores a new file that is dated a week before the newest, as a restored archive would be.
+_ANY_FILE_AGE = "1000000d"
 
 
 class Topic(Protocol):
@@ -93,7 +95,7 @@ class FolderTopic:
         return spark.read.schema(schemas.RECORD).parquet(self.path)
 
     def stream(self, spark: SparkSession, checkpoint: str, from_latest: bool = False) -> DataFrame:
-        reader = spark.readStream.schema(schemas.RECORD)
+        reader = spark.readStream.schema(schemas.RECORD).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         path = self.path
@@ -101,7 +103,7 @@ class FolderTopic:
             # The file source takes folders and patterns only, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         records = reader.parquet(path)
-        return records.where(~self._in_backlog(spark, checkpoint)) if from_latest else records
+        return self._without_backlog(records, checkpoint) if from_latest else records
 
     def publish(self, messages: DataFrame) -> None:
         """Each task appends to the partition of its own number, after the folder's greatest offset."""
@@ -109,27 +111,29 @@ class FolderTopic:
         first_offset = 0
         if files.exists(spark, self.path):
             first_offset = self.read(spark).agg(F.max("record_offset") + 1).first()[0] or 0
-        # The lower 33 bits of this id number the rows of a task.
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-        records = messages.select(
-            F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (row_in_task + first_offset).alias("record_offset"),
-            F.current_timestamp().alias("record_time"),
-            "value",
-        )
-        records.write.mode("append").parquet(self.path)
+        _as_records(messages, first_offset).write.mode("append").parquet(self.path)
 
-    def _in_backlog(self, spark: SparkSession, checkpoint: str) -> Column:
-        """Whether a record's file was there at the first start. Spark decides that without opening the file.
+    def start_with(self, messages: DataFrame) -> None:
+        """Create the topic with these messages. Once that has succeeded, doing it again sends nothing."""
+        written_once(messages.sparkSession, self.path, schemas.RECORD, lambda: _as_records(messages, 0))
 
-        The checkpoint notes the newest files of that moment, by name because a later one may share their time.
-        """
-        name, written = F.col("_metadata.file_name"), F.unix_micros("_metadata.file_modification_time")
+    def _without_backlog(self, records: DataFrame, checkpoint: str) -> DataFrame:
+        """Leave out the files that the checkpoint lists from its first start. A file's date says nothing about that."""
+        spark, file = records.sparkSession, F.col("_metadata.file_path").alias("file")
+
+        def present() -> DataFrame:
+            return spark.read.format("binaryFile").load(self.path).select(file)
+
+        backlog = written_once(spark, f"{checkpoint}/backlog-files", "file string", present)
+        return records.select("*", file).join(backlog, "file", "left_anti").drop("file")
 
-        def newest_files() -> DataFrame:
-            present = spark.read.format("binaryFile").load(self.path).select(name, written.alias("written"))
-            return present.where(F.col("written") == present.agg(F.max("written")).scalar())
 
-        noted = written_once(spark, f"{checkpoint}/backlog", "file_name string, written bigint", newest_files)
-        names, until = noted.agg(F.collect_list("file_name"), F.coalesce(F.max("written"), F.lit(0))).first()
-        return (written < until) | ((written == until) & name.isin(names))
+def _as_records(messages: DataFrame, first_offset: int) -> DataFrame:
+    # The lower 33 bits of this id number the rows of a task.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return messages.select(
+        F.spark_partition_id().cast("bigint").alias("partition_id"),
+        (row_in_task + first_offset).alias("record_offset"),
+        F.current_timestamp().alias("record_time"),
+        "value",
+    )

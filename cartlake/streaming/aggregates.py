@@ -18,7 +18,7 @@ from cartlake.streaming.live_view import LiveView
 
 
 class HourlyMetrics(LiveView):
-    """Events, revenue and orders per hour. A late event corrects its own hour, unless ``max_delay`` is set."""
+    """Events, revenue and orders per hour. A late event corrects its own hour, unless it exceeds ``max_delay``."""
 
     def __init__(self, spark: SparkSession, path: str, max_delay: timedelta | None = None) -> None:
         schema = f"hour string, event_count bigint, revenue {MONEY_SUM}, num_orders bigint"
@@ -148,11 +148,13 @@ def _upserting(consumer: Consumer, totals: DataFrame, table: KeyedTable) -> Stre
 
 
 def _with_deadline(events: DataFrame, max_delay: timedelta | None) -> DataFrame:
-    """Apply an optional watermark. One clock that runs days ahead would move it past everybody, so that is dropped."""
+    """Leave out the events that were sent more than ``max_delay`` after their own time, if that is set.
+
+    Unlike a watermark this does not depend on the batches, and a clock that runs ahead costs nobody an event.
+    """
     if max_delay is None:
         return events
-    believable = micros_between("record_time", "event_time") <= micros(Lateness.CLOCK_SLACK)
-    return events.where(believable).withWatermark("event_time", _interval(max_delay))
+    return events.where(micros_between("event_time", "record_time") <= micros(max_delay))
 
 
 def _interval(span: timedelta) -> str:

@@ -21,10 +21,15 @@ from cartlake.operators.running import with_nearest_time
 from cartlake.operators.skew import salted_join
 from cartlake.scratch import materialize
 from cartlake.sources.batch_folders import written_once
-from cartlake.sources.keyed_table import KeyedTable
+from cartlake.sources.keyed_table import KeyedTable, laid_out
 from cartlake.streaming.consumer import Consumer, StreamJob
 from cartlake.streaming.live_view import LiveView
 
+# State that is looked up by user lies in this many folders, sorted by user within them. Stored tables depend on it.
+USER_BUCKETS = 32
+# A batch names its days by their place in a cycle of this length, so that wrong clocks cannot make the list long.
+_DAY_CYCLE = 512
+
 
 class Sessions(LiveView):
     """Every user's sessions, open ones included. A late event that bridges a gap joins two sessions into one."""
@@ -50,14 +55,15 @@ class OpenCarts(LiveView):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, f"{path}/lines", carts.LINE, carts.LINE_KEY)
-        self.steps = KeyedTable(spark, f"{path}/steps", carts.STEP, carts.STEP_KEY)
+        by_user = {"partition_by": {"bucket": _user_bucket()}, "sort_by": ["user_id"]}
+        self.steps = KeyedTable(spark, f"{path}/steps", carts.STEP, carts.STEP_KEY, **by_user)
 
     def job(self, consumer: Consumer) -> StreamJob:
         return StreamJob(consumer, carts.cart_steps(consumer.valid_events(carts.CART_KINDS)), self._fold)
 
     def _fold(self, steps: DataFrame, batch: str) -> None:
         steps = materialize(steps)
-        stored = self.steps.fetch(steps.select("user_id"))
+        stored = self.steps.fetch(steps.select("user_id"), near_users(steps))
         deciding = materialize(carts.distinct_steps(carts.deciding_steps(steps.unionByName(stored))))
         # The steps go last: until they are committed, a repeated batch starts from the same state.
         self.table.update(carts.cart_lines(stored), carts.cart_lines(deciding), batch)
@@ -125,8 +131,8 @@ class BuyerRevenue(LiveView):
         self.history = history
 
     def job(self, consumer: Consumer) -> StreamJob:
-        schema = "user_id bigint, first_purchase timestamp"
-        first_purchases = written_once(consumer.spark, self.first_purchases_path, schema, self._first_purchases)
+        path, schema = self.first_purchases_path, "user_id bigint, first_purchase timestamp, bucket int"
+        first_purchases = written_once(consumer.spark, path, schema, self._first_purchases, ["bucket"])
         orders = consumer.valid_events(STAGES["buys"]).select("user_id", "event_time", "event_type", "total")
         return StreamJob(consumer, orders, partial(self._fold, first_purchases))
 
@@ -134,12 +140,14 @@ class BuyerRevenue(LiveView):
         if self.history is None:
             raise ValueError("The first start needs the lake's events as history.")
         buyers = having(filter_stage(self.history, "buys"), "user_id").groupBy("user_id")
-        return buyers.agg(F.min("event_time").alias("first_purchase"))
+        firsts = buyers.agg(F.min("event_time").alias("first_purchase"))
+        return laid_out(firsts.withColumn("bucket", _user_bucket()), ["bucket"], ["user_id"])
 
     def _fold(self, first_purchases: DataFrame, orders: DataFrame, batch: str) -> None:
         orders = materialize(orders)
         # Narrowed first, so that a small batch is broadcast rather than the whole history shuffled.
-        known = first_purchases.join(orders.select("user_id").distinct(), "user_id", "left_semi")
+        buyers = materialize(orders.select("user_id").distinct())
+        known = first_purchases.where(near_users(buyers)).join(buyers, "user_id", "left_semi")
         kind = (
             F.when(F.col("user_id").isNull(), "anonymous")
             .when(F.col("first_purchase") < F.col("event_time"), "returning")
@@ -153,13 +161,23 @@ class BuyerRevenue(LiveView):
         self.table.upsert(increments.withColumn("hour", hour_label("hour")), batch)
 
 
+def near_users(rows: DataFrame) -> Column:
+    """A condition by which a batch opens only its users' folders, and in them skips what lies outside their ids."""
+    buckets, first, last = rows.agg(F.collect_set(_user_bucket()), F.min("user_id"), F.max("user_id")).first()
+    return F.col("bucket").isin(buckets) & F.col("user_id").between(F.lit(first), F.lit(last))
+
+
+def _user_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+
+
 def _days_between(rows: DataFrame, first: Column, last: Column) -> list[int]:
-    """The days, counted from 1970, that the rows' spans touch. The calendar bounds how many are collected."""
-    days = rows.select(F.explode(F.sequence(bucket_number(first, DAY), bucket_number(last, DAY)))).distinct()
-    return [day for (day,) in days.collect()]
+    """The days that the rows' spans touch, counted from 1970 and within the cycle."""
+    days = rows.select(F.explode(F.sequence(bucket_number(first, DAY), bucket_number(last, DAY))).alias("day"))
+    return days.agg(F.collect_set(F.pmod("day", F.lit(_DAY_CYCLE)))).first()[0]
 
 
 def _on_any(days: list[int], first_day: str, last_day: str) -> Column:
-    """A condition on two partition columns, so that a batch opens only the folders of days that it can affect."""
-    listed = F.lit(days).cast("array<int>")
-    return F.exists(listed, lambda day: day.between(F.unix_date(first_day), F.unix_date(last_day)))
+    """A condition on two partition columns, so that a batch opens hardly any folder of a day that it cannot affect."""
+    listed, length = F.lit(days).cast("array<int>"), F.datediff(last_day, first_day)
+    return F.exists(listed, lambda day: F.pmod(day - F.unix_date(first_day), F.lit(_DAY_CYCLE)) <= length)

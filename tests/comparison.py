@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("lake_events", "topic_records", "speed_points", "batch_points")
+TABLES = ("lake_events", "topic_records", "speed_points", "batch_points", "publication_writes")
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

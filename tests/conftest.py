@@ -47,14 +47,25 @@ def tiny_lanes(configure) -> None:
     configure("spark.cartlake.rowsPerLane", "8")
 
 
+def _sample(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    return _sample("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Shop data that is made up for the tests, the broken messages included. It is written without Spark."""
 
 import json
+import os
 import random
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -53,6 +54,7 @@ BATCH_LOG = pa.schema(
         "point_time": _TIME,
     }
 )
+PUBLICATION_LOG = BATCH_LOG.append(pa.field("published_at", _TIME))
 
 
 def event(event_type: str | None, timestamp: str | None, user_id: int | None = 1, **fields) -> dict:
@@ -82,20 +84,22 @@ def records(values: Iterable[bytes | None], first_offset: int = 0) -> list[dict]
     ]
 
 
-def deliver(topic: Path, rows: Sequence[dict]) -> None:
-    """Add one file of records to a topic folder."""
+def deliver(topic: Path, rows: Sequence[dict], age: timedelta = timedelta(0)) -> None:
+    """Add one file of records to a topic folder, dated ``age`` ago."""
     topic.mkdir(parents=True, exist_ok=True)
     # Written under a name that Spark ignores, so that a running stream never sees half a file.
     pq.write_table(pa.Table.from_pylist(list(rows), RECORDS), topic / "_incoming")
+    os.utime(topic / "_incoming", ((datetime.now(UTC) - age).timestamp(),) * 2)
     (topic / "_incoming").rename(topic / f"{len(list(topic.iterdir())):04d}.parquet")
 
 
-def write_folder(folder: Path, lake=(), topic=(), speed_log=(), batch_log=()) -> str:
+def write_folder(folder: Path, lake=(), topic=(), speed_log=(), batch_log=(), publication_log=()) -> str:
     tables = {
         "lake_events": (lake, LAKE),
         "topic_records": (topic, RECORDS),
         "speed_points": (speed_log, SPEED_LOG),
         "batch_points": (batch_log, BATCH_LOG),
+        "publication_writes": (publication_log, PUBLICATION_LOG),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
@@ -125,7 +129,9 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> str:
     ]
     speed_log = [_awkward_speed_write(chance, number) for number in chance.sample(range(5000), 500)]
     batch_log = [_awkward_batch_write(chance, number) for number in chance.sample(range(5000), 2000)]
-    return write_folder(folder, lake, topic, speed_log, batch_log)
+    publications = [datetime(2024, 1, day, tzinfo=UTC) for day in (15, 16, 17)]
+    publication_log = [write | {"published_at": chance.choice(publications)} for write in batch_log]
+    return write_folder(folder, lake, topic, speed_log, batch_log, publication_log)
 
 
 def _awkward_time(chance: random.Random) -> datetime:

@@ -5,6 +5,7 @@ import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -209,6 +210,30 @@ def test_starting_from_the_latest_skips_only_the_first_backlog(spark, tmp_path,
     assert rows_of(progress.read()) == [(0, 2, 100, 200, 2, 320.0)]
 
 
+@pytest.mark.parametrize(("from_latest", "records"), [(False, 3), (True, 2)])
+def test_files_that_arrive_with_an_old_date_are_consumed_once(spark, tmp_path, topic, consumer, from_latest, records):
+    lake = str(tmp_path / "lake")
+    for offset, age in enumerate([timedelta(0), timedelta(minutes=2), timedelta(days=9)]):
+        shop.deliver(topic, shop.records([b"{}"], offset), age)
+        run(delivery.ingest(replace(consumer, from_latest=from_latest), lake))
+    assert read_lake(spark, lake).count() == records
+
+
+def test_a_batch_of_one_user_opens_only_that_users_state(spark, tmp_path, consumer, send):
+    history = shop.events_frame(spark, [event(PURCHASE, "2023-01-01", user) for user in range(200)])
+    carts, buyers = shoppers.OpenCarts(spark, str(tmp_path)), shoppers.BuyerRevenue(spark, str(tmp_path), history)
+    send(*(event(ADD, "2024-01-01", user, product_id=9, quantity=1) for user in range(200)))
+    run(carts.job(consumer.branch("carts")), buyers.job(consumer.branch("buyers")))
+    others = [file for file in tmp_path.glob("**/bucket=*/*.parquet") if 7 not in pq.read_table(file)[0].to_pylist()]
+    assert len(others) >= 2 * (shoppers.USER_BUCKETS - 2)
+    for file in others:
+        file.write_bytes(b"damaged by the test, so that opening it fails")
+    send(event(PURCHASE, "2024-01-02", 7, total="5"))
+    run(carts.job(consumer.branch("carts")), buyers.job(consumer.branch("buyers")))
+    assert carts.read().count() == 199
+    assert rows_of(buyers.read()) == [("2024-01-02 00:00:00", "returning", 1, 5.0)]
+
+
 def test_a_late_event_bridges_two_sessions(spark, tmp_path, consumer, send):
     view = shoppers.Sessions(spark, str(tmp_path / "sessions"))
     send(event(VIEW, "2024-01-01T23:30:00"), event(PURCHASE, "2024-01-02T00:30:00", total="5"))
@@ -240,12 +265,13 @@ def test_an_unchanged_product_enters_the_list_when_a_listed_one_falls(spark, tmp
     assert_same_rows(view.read(), [("top_products_by_qty", 1, 2, 5), ("top_users", 1, 1, 2)])
 
 
-def test_a_deadline_drops_late_events_but_is_not_moved_by_a_fast_clock(spark, tmp_path, consumer, send):
+def test_a_deadline_drops_late_events_but_a_fast_clock_costs_none(spark, tmp_path, consumer, send):
     view = aggregates.HourlyMetrics(spark, str(tmp_path / "hours"), max_delay=timedelta(hours=2))
     for times in (["2024-01-27T23:10:00", "2024-03-01"], ["2024-01-27T22:10:00", "2024-01-20"]):
         send(*(event(VIEW, text) for text in times))
         run(view.job(consumer))
-    assert_same_rows(view.read().select("hour"), [("2024-01-27 22:00:00",), ("2024-01-27 23:00:00",)])
+    hours = "2024-01-27 22:00:00", "2024-01-27 23:00:00", "2024-03-01 00:00:00"
+    assert_same_rows(view.read().select("hour"), [(hour,) for hour in hours])
 
 
 def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, consumer, send):
