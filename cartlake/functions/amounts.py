@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cartlake.functions.event_types import CONVERSIONS, STAGES, is_purchase, is_stage
 
 MONEY_SUM = "decimal(28,2)"
-LARGEST_WHOLE = float(2**63 - 1024)
 
 
 def order_count() -> Column:
@@ -47,5 +46,6 @@ def from_cents(cents: Column) -> Column:
 
 
 def whole(value: Column) -> Column:
-    """A double without its fraction, as a 64-bit integer; values beyond that range stop at its ends."""
-    return F.when(F.abs(value) > LARGEST_WHOLE, F.signum(value) * LARGEST_WHOLE).otherwise(value).cast("bigint")
+    """A double without its fraction, as a 64-bit integer. A value beyond that range fails the job."""
+    too_large = F.raise_error(F.concat(value.cast("string"), F.lit(" does not fit a 64-bit integer.")))
+    return F.when((value >= 2.0**63) | (value < -(2.0**63)), too_large).otherwise(value.cast("bigint"))

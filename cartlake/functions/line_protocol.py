@@ -39,6 +39,8 @@ def _pair(name: Column, text: Column) -> Column:
 
 
 def _escaped(text: Column, escapes: dict[str, str]) -> Column:
+    """A final backslash gets a space to escape, or it would escape the separator that follows."""
+    guard = F.when(text.endswith("\\"), " ").otherwise("")
     for character, spelling in escapes.items():
         text = F.replace(text, F.lit(character), F.lit(spelling))
-    return text
+    return F.concat(text, guard)
