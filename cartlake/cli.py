@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.functions.times import TimeRange, as_utc
 from cartlake.jobs import lake, points, serving, validation, views
 from cartlake.jobs.batch_layer import BatchLayer
+from cartlake.jobs.both_layers import BothLayers
+from cartlake.jobs.dashboard import catch_up, read_dashboard, refresh_dashboard, refresh_live_panels
 from cartlake.jobs.hourly import IncrementalHours
-from cartlake.operators.envelope import decode_events
-from cartlake.operators.events import valid_events
 from cartlake.plans.catalog import QUERIES
 from cartlake.session import session_builder
+from cartlake.sources.batch_folders import TARGET_FILE_BYTES, superseded_batches
 from cartlake.sources.keyed_table import tables_of
-from cartlake.sources.lake import read_events
+from cartlake.sources.lake import read_events, read_lake
 from cartlake.sources.line_endpoint import LineEndpoint
-from cartlake.sources.point_stores import BatchStore, SpeedStore, read_batch_log, read_speed_log
+from cartlake.sources.live_store import LiveStore
+from cartlake.sources.point_stores import BatchStore, PublicationLog, SpeedStore, read_batch_log, read_speed_log
 from cartlake.sources.topics import Topic, open_topic
 from cartlake.streaming import aggregates, delivery, shoppers
 from cartlake.streaming.consumer import Consumer, run
@@ -52,13 +54,14 @@ _ARGUMENTS = {
     "views": {"help": "folder that holds one folder per view"},
     "batch_store": {"help": "folder of the batch layer's points"},
     "speed_store": {"help": "folder of the speed layer's points"},
+    "live_store": {"help": "folder of the speed layer's decoded events"},
     "table": {"help": "folder of the table that the job keeps"},
     "root": {"help": "folder under which the job puts its outputs"},
     "rejects": {"help": "folder for records without an id"},
     "view": {"choices": LIVE_VIEWS},
     "kind": {"choices": STORED},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
-    "data_dir": {"help": "folder with the four tables of a snapshot"},
+    "data_dir": {"help": "folder with the five tables of a snapshot"},
     "--kafka-option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--every": {"help": "keep running, with a batch this often, e.g. '30 seconds'; by default, catch up and end"},
@@ -75,10 +78,14 @@ _ARGUMENTS = {
         "metavar": ("URL", "ORG", "BUCKET"),
         "help": f"also send the points to this time-series database, with the token in ${TOKEN_VARIABLE}",
     },
+    "--sent-since": {"type": _moment, "help": "skip earlier records, which the table was started with"},
+    "--log": {"help": "folder that keeps every write of every publication"},
+    "--file-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "size of the files to write"},
     "--output": {"help": "new folder to write the result to as Parquet; by default, print its first rows"},
 }
 _TOPIC = ("topic", "--kafka-option")
 _STREAM = (*_TOPIC, "--checkpoint", "--every", "--from-latest", "--batch-limit", "--state-partitions")
+_PANELS = ("--start", "--stop", "--output")
 
 type _Command = Callable[[SparkSession, Namespace], int | None]
 _COMMANDS: dict[_Command, Sequence[str]] = {}
@@ -141,10 +148,12 @@ def refresh_views(spark: SparkSession, args: Namespace) -> None:
     views.refresh_views(spark, args.lake, args.views)
 
 
-@_command("views", "batch_store", "--at", "--send-to")
+@_command("views", "batch_store", "--at", "--send-to", "--log")
 def publish_views(spark: SparkSession, args: Namespace) -> int:
-    """Publish the stored views as points. Exits with 1 if a view is missing or unreadable."""
-    return _exit_code(serving.publish_views(spark, args.views, args.batch_store, args.at or _now(), _endpoint(args)))
+    """Publish the stored views as points. Exits with 1 if a view is missing, unreadable or refused."""
+    published_at, history = args.at or _now(), PublicationLog(spark, args.log) if args.log else None
+    report = serving.publish_views(spark, args.views, args.batch_store, published_at, _endpoint(args), history)
+    return _exit_code(report)
 
 
 @_command(*_TOPIC, "root", "--at", "--send-to")
@@ -153,10 +162,37 @@ def batch_layer(spark: SparkSession, args: Namespace) -> int:
     return _exit_code(BatchLayer.under(args.root).run(spark, _topic(args), args.at or _now(), _endpoint(args)))
 
 
-@_command("batch_store", *_TOPIC, "--start", "--stop", "--output")
+@_command("lake", "root", "--at", *_PANELS)
+def both_layers(spark: SparkSession, args: Namespace) -> None:
+    """Send a lake's events to a new topic and through both paths, and compute all panels."""
+    published_at = args.at or _now()
+    _deliver(BothLayers(spark, args.root).run(read_lake(spark, args.lake), published_at, _period(args)), args)
+
+
+@_command(*_STREAM, "live_store", "--sent-since")
+def live_events(spark: SparkSession, args: Namespace) -> None:
+    """Stream the topic's events into the live store."""
+    catch_up(_consumer(spark, args), LiveStore(spark, args.live_store), args.sent_since)
+
+
+@_command("batch_store", *_TOPIC, "live_store", "--checkpoint", *_PANELS)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Compute all panels for a period."""
-    _deliver(serving.refresh_dashboard(spark, args.batch_store, _topic(args), _period(args)), args)
+    """Bring the live store up to date, and compute all panels for a period."""
+    consumer, store = Consumer(spark, _topic(args), args.checkpoint), LiveStore(spark, args.live_store)
+    _deliver(refresh_dashboard(args.batch_store, consumer, store, _period(args)), args)
+
+
+@_command(*_TOPIC, "live_store", "--checkpoint", "--sent-since", *_PANELS)
+def live_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Bring the live store up to date, and compute the six live queries for a period."""
+    consumer, store = Consumer(spark, _topic(args), args.checkpoint), LiveStore(spark, args.live_store)
+    _deliver(refresh_live_panels(consumer, store, _period(args), args.sent_since), args)
+
+
+@_command("batch_store", "live_store", *_PANELS)
+def read_panels(spark: SparkSession, args: Namespace) -> None:
+    """Compute all panels from the two stores as they are, while other jobs keep them current."""
+    _deliver(read_dashboard(args.batch_store, LiveStore(spark, args.live_store), _period(args)), args)
 
 
 @_command("lake", *_TOPIC)
@@ -207,14 +243,28 @@ def rebuild_hours(spark: SparkSession, args: Namespace) -> None:
     IncrementalHours(spark, args.table).rebuild(read_events(spark, args.lake))
 
 
-@_command(*_TOPIC, "table", "--start", "--stop", "--output")
+@_command(*_TOPIC, "table", "--sent-since", "--output")
 def fold_hours(spark: SparkSession, args: Namespace) -> None:
-    """Fold the records sent in a period into the hourly metrics, and read these."""
-    hours = IncrementalHours(spark, args.table)
-    hours.fold(valid_events(decode_events(_topic(args).read(spark).where(_period(args).contains("record_time")))))
+    """Fold the records that the hourly metrics have not had yet into them, and read these."""
+    hours, records = IncrementalHours(spark, args.table), _topic(args).read(spark)
+    hours.fold(records.where(records.record_time >= args.sent_since) if args.sent_since else records)
     _deliver(hours.read(), args)
 
 
+@_command("lake", "--file-mb")
+def compact_lake(spark: SparkSession, args: Namespace) -> None:
+    """Merge the lake's small files, and list the folders this frees."""
+    lake.compact_lake(spark, args.lake, args.file_mb << 20)
+    print(*superseded_batches(spark, args.lake), sep="\n")
+
+
+@_command("live_store", "--file-mb")
+def compact_live_store(spark: SparkSession, args: Namespace) -> None:
+    """Merge the live store's small files, and list the folders this frees."""
+    LiveStore(spark, args.live_store).compact(args.file_mb << 20)
+    print(*superseded_batches(spark, args.live_store), sep="\n")
+
+
 @_command("kind", "table")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a stored table's commits, so that it is read without a shuffle, and list the folders this frees."""

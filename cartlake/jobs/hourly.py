@@ -3,50 +3,61 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake import schemas
+from cartlake import scratch
 from cartlake.functions.amounts import MONEY_SUM, order_count
 from cartlake.functions.event_types import is_purchase
 from cartlake.functions.times import hour_label, hour_start
 from cartlake.metrics.estimates import USER_SKETCHES, hourly_user_sketches
+from cartlake.operators.envelope import decode_events
+from cartlake.operators.events import valid_events
 from cartlake.sources.keyed_table import KeyedTable
 
-_COUNTS = ("eventos_por_hora", "num_orders", "new_events")
+_MEASURES = {"eventos_por_hora": "bigint", "num_orders": "bigint", "revenue_hora": MONEY_SUM, "new_events": "bigint"}
+_OFFSET_RANGE = ["partition_id", "offset_range"]
 
 
 class IncrementalHours:
     """Events, orders and revenue per hour, kept current without reading the lake again.
 
-    Each hour remembers a fingerprint of the records that every delivery brought to it, in the same commit as its
-    numbers, so a repeated delivery changes nothing. Deliveries that differ must not share records.
+    Beside the hours, the table holds one bit for every record that has been folded in, 64 offsets to a row. Both
+    change in the same commit, so a record counts once however deliveries repeat or overlap.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        measures = f"eventos_por_hora bigint, num_orders bigint, revenue_hora {MONEY_SUM}, new_events bigint"
-        self.table = KeyedTable(spark, path, f"hour string, {measures}, deliveries array<bigint>", ["hour"])
+        measures = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
+        self.table = KeyedTable(
+            spark,
+            path,
+            f"hour string, {measures}, partition_id bigint, offset_range bigint, folded bigint",
+            ["hour", *_OFFSET_RANGE],
+            # No bit is ever set twice, so adding masks joins them.
+            counters=[*_MEASURES, "folded"],
+        )
 
     def rebuild(self, events: DataFrame) -> None:
-        """Replace the table with the metrics of these events."""
-        fresh = {"new_events": F.lit(0), "deliveries": F.array()}
+        """Replace the table with the metrics of these events, and forget which records were folded in."""
+        fresh = {"new_events": F.lit(0)} | dict.fromkeys([*_OFFSET_RANGE, "folded"], F.lit(None))
         self.table.replace(_per_hour(events).withColumns(fresh))
 
-    def fold(self, arrivals: DataFrame) -> None:
-        """Add decoded records that have an event time, each to its own hour however old."""
-        fingerprint = F.bit_xor(F.xxhash64(*schemas.RECORD_KEY)).alias("delivery")
-        stored = self.table.read().select("hour", F.struct("*").alias("stored"))
-        revenue, stored_revenue = F.col("revenue_hora"), F.col("stored.revenue_hora")
-        deliveries = F.coalesce("stored.deliveries", F.array())
-        self.table.upsert(
-            _per_hour(arrivals, F.count("*").alias("new_events"), fingerprint)
-            .join(stored, "hour", "left")
-            .where(~F.array_contains(deliveries, F.col("delivery")))
-            .withColumns({name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in _COUNTS})
-            .withColumn("revenue_hora", F.coalesce(revenue + stored_revenue, revenue, stored_revenue))
-            .withColumn("deliveries", F.array_append(deliveries, F.col("delivery")))
-        )
+    def fold(self, records: DataFrame) -> None:
+        """Add the records that are new to the table, each to its own hour however old. Only those are decoded."""
+        records = records.withColumn("offset_range", F.shiftright("record_offset", 6))
+        bit = F.expr("shiftleft(1L, CAST(record_offset & 63 AS int))")
+        with scratch.scope(records.sparkSession):
+            lowest = records.agg(F.min("offset_range")).first()[0]
+            folded = self.table.read(F.col("offset_range") >= F.lit(lowest)).select(*_OFFSET_RANGE, "folded")
+            is_new = F.coalesce("folded", F.lit(0)).bitwiseAND(bit) == 0
+            new = records.join(folded, _OFFSET_RANGE, "left").where(is_new)
+            new = new if "event_time" in new.columns else decode_events(new)
+            new = scratch.materialize(new.select(*_OFFSET_RANGE, bit.alias("bit"), "event_time", "event_type", "total"))
+            hours = _per_hour(valid_events(new), F.count("*").alias("new_events"))
+            masks = new.groupBy(*_OFFSET_RANGE).agg(F.bit_or("bit").alias("folded"))
+            self.table.upsert(hours.unionByName(masks, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The hours, with ``new_events`` counting what was folded in since the last rebuild."""
-        return self.table.read().drop("deliveries").withColumn("revenue_hora", F.col("revenue_hora").cast("double"))
+        hours = self.table.read(F.col("hour").isNotNull()).select("hour", *_MEASURES)
+        return hours.withColumn("revenue_hora", F.col("revenue_hora").cast("double"))
 
 
 def store_user_sketches(events: DataFrame, root: str) -> None:

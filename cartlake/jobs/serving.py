@@ -1,6 +1,7 @@
-"""Publishing the stored views as points, and answering the dashboard."""
+"""Publishing the stored views as points."""
 
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from enum import StrEnum, auto
@@ -8,30 +9,30 @@ from functools import reduce
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import files
-from cartlake.functions.times import TimeRange
 from cartlake.jobs.views import view_path
-from cartlake.metrics.dashboard import BatchQueries, LiveQueries, all_panels
 from cartlake.metrics.views import INTEGER_FIELDS, VIEWS, View
-from cartlake.operators.envelope import decode_events
 from cartlake.operators.points import field_rows, with_batch_lines
 from cartlake.session import concurrently
 from cartlake.sources.line_endpoint import LineEndpoint
-from cartlake.sources.point_stores import BatchStore, read_batch_log
-from cartlake.sources.topics import Topic
+from cartlake.sources.point_stores import BatchStore, PublicationLog
 
 log = logging.getLogger(__name__)
 
+# The error conditions by which Spark blames a file or its values, rather than the cluster.
+_DAMAGE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "CAST_INVALID_INPUT")
+
 
 class Status(StrEnum):
     WRITTEN = auto()
     MISSING = auto()
     UNREADABLE = auto()
     EMPTY = auto()
+    REFUSED = auto()
 
 
 @dataclass(frozen=True)
@@ -54,38 +55,58 @@ class SyncReport:
     @property
     def errors(self) -> int:
         """An empty view is no error: a shop without purchases has empty revenue views."""
-        return sum(outcome.status in (Status.MISSING, Status.UNREADABLE) for outcome in self.outcomes)
+        return sum(outcome.status not in (Status.WRITTEN, Status.EMPTY) for outcome in self.outcomes)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(pa.Table.from_pylist([asdict(outcome) for outcome in self.outcomes]))
 
 
 def publish_views(
-    spark: SparkSession, views_root: str, store_path: str, published_at: datetime, endpoint: LineEndpoint | None = None
+    spark: SparkSession,
+    views_root: str,
+    store: BatchStore | str,
+    published_at: datetime,
+    endpoint: LineEndpoint | None = None,
+    history: PublicationLog | None = None,
 ) -> SyncReport:
-    """Upsert the points of every sound view into the batch store, and send them to the endpoint if there is one.
+    """Upsert the points of every sound view into the batch store, then log them and send them on if asked to.
 
-    Each view is read through on its own first, so a faulty one is reported and cannot stop the others. The sound
-    ones then go in as one commit, so a reader never sees half a publication.
+    A view that cannot be read, or that the store or the endpoint refuses, is reported and does not stop the others.
+    Publishing again repairs it. The store gets all views in one commit, so that a reader never sees half a
+    publication; only if that fails is each view written on its own.
     """
+    store = BatchStore(spark, store) if isinstance(store, str) else store
     inspected = concurrently(spark, lambda view: _inspect(spark, views_root, view, published_at), VIEWS)
-    sound = [points for _, points in inspected if points is not None]
-    if sound:
-        publication = field_rows(reduce(DataFrame.unionByName, sound))
-        BatchStore(spark, store_path).write(publication)
-        if endpoint:
-            endpoint.write(with_batch_lines(publication, INTEGER_FIELDS))
-    report = SyncReport([outcome for outcome, _ in inspected])
-    log.info("Published %d points from %d views, with %d errors.", report.points, len(sound), report.errors)
+    sound = {outcome.view_name: points for outcome, points in inspected if outcome.points}
+
+    def rows_of(names: Iterable[str]) -> DataFrame:
+        return field_rows(reduce(DataFrame.unionByName, map(sound.get, names)))
+
+    def accepts(write: Callable[[DataFrame], object], *names: str) -> bool:
+        try:
+            write(rows_of(names))
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            log.warning("The write of %s failed: %.300s", ", ".join(names), error)
+            return False
+        return True
+
+    def sent(name: str) -> bool:
+        return accepts(lambda rows: endpoint.write(with_batch_lines(rows, INTEGER_FIELDS)), name)
+
+    written = list(sound)
+    if written and not accepts(store.write, *written):
+        written = [name for name in written if accepts(store.write, name)]
+    if written and history:
+        history.append(rows_of(written), published_at)
+    if endpoint:
+        written = [name for name, is_sent in zip(written, concurrently(spark, sent, written)) if is_sent]
+    refused = {name: Outcome(name, Status.REFUSED) for name in sound if name not in written}
+    report = SyncReport([refused.get(outcome.view_name, outcome) for outcome, _ in inspected])
+    views = sum(outcome.status == Status.WRITTEN for outcome in report.outcomes)
+    log.info("Published %d points from %d views, with %d errors.", report.points, views, report.errors)
     return report
 
 
-def refresh_dashboard(spark: SparkSession, batch_points_path: str, topic: Topic, period: TimeRange) -> DataFrame:
-    """All panels for the period, from a batch store or log and from the records of the topic."""
-    batch = BatchQueries(read_batch_log(spark, batch_points_path), period)
-    return all_panels(batch, LiveQueries(decode_events(topic.read(spark)), period))
-
-
 def _inspect(
     spark: SparkSession, views_root: str, view: View, published_at: datetime
 ) -> tuple[Outcome, DataFrame | None]:
@@ -99,6 +120,8 @@ def _inspect(
         any_value = F.array_max(F.map_values("fields"))
         rows, filled, *_ = points.agg(*map(F.count, ["*", any_value, "tag_value", "point_time"])).first()
     except (PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, AnalysisException) and not any(condition in str(error) for condition in _DAMAGE):
+            raise
         log.warning("Skipping the view %s, which cannot be read: %.300s", view.name, error)
         return Outcome(view.name, Status.UNREADABLE), None
     if rows == 0:

@@ -1,18 +1,19 @@
 """The dashboard: 15 queries in 11 panels, over the published batch points and the live events."""
 
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from operator import call
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.amounts import from_cents, revenue_sum, whole
-from cartlake.functions.times import TimeRange, hour_start
+from cartlake.functions.amounts import from_cents, whole
+from cartlake.functions.times import TimeRange
 from cartlake.metrics import views
-from cartlake.metrics.tallies import Tallies
+from cartlake.metrics.tallies import RolledUpTallies, Tallies
 from cartlake.operators.events import filter_stage, revenue_shares
 from cartlake.operators.points import tag_text
-from cartlake.operators.ranking import best_first, sort_by_value, top_k, with_position
+from cartlake.operators.ranking import best_first, sort_by_value, top_k
 from cartlake.operators.timeseries import newest_snapshot, select_field, series_last, surviving_points, time_range
 from cartlake.schemas import BULK_MEASUREMENT
 from cartlake.scratch import materialize
@@ -55,8 +56,8 @@ class BatchQueries:
     def top_users(self) -> DataFrame:
         """Ids are tags here, so ties are broken by the id as text."""
         listed = self._newest_list("top_users", "total_events", "user_id", "point_time")
-        ranked = with_position(listed, best_first("total_events", "user_id"), ["point_time"])
-        return ranked.select("user_id", "total_events", F.col("position").cast("int"))
+        position = F.row_number().over(Window.partitionBy("point_time").orderBy(*best_first("total_events", "user_id")))
+        return listed.select("user_id", "total_events", position.alias("position"))
 
     def _field(self, measurement: str, field: str) -> DataFrame:
         selected = time_range(select_field(self.writes, measurement, field), self.period)
@@ -86,15 +87,18 @@ class LiveQueries:
 
     events: DataFrame
     period: TimeRange
+    rolled_up: Tallies | None = None
 
     def revenue_hourly(self) -> DataFrame:
-        return _hourly(filter_stage(self.in_period(), "buys"), revenue_sum().cast("double").alias("revenue"))
+        revenue = F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0))
+        return _hourly(filter_stage(self._tallies().activity(), "buys"), revenue.alias("revenue"))
 
     def events_hourly(self) -> DataFrame:
-        return _hourly(self.in_period(), F.count("*").alias("event_count"))
+        return _hourly(self._tallies().activity(), F.sum("events").alias("event_count"))
 
     def events_by_type(self) -> DataFrame:
-        return self.in_period().groupBy(tag_text("event_type").alias("event_type")).agg(F.count("*").alias("total"))
+        per_type = self._tallies().activity().groupBy(tag_text("event_type").alias("event_type"))
+        return per_type.agg(F.sum("events").alias("total"))
 
     def top_products_by_revenue(self, k: int = 10) -> DataFrame:
         """Each order's total is shared among its lines by units; what no product can claim goes to ``none``."""
@@ -103,38 +107,55 @@ class LiveQueries:
         return best.select("product_id", from_cents(F.col("cents")).cast("double").alias("revenue"))
 
     def aov(self) -> DataFrame:
-        return views.aov(Tallies(self.in_period()))
+        return views.aov(self._tallies())
 
     def top_users(self, k: int = views.TOP) -> DataFrame:
-        counts = self.in_period().groupBy("user_id").agg(F.count("*").alias("total_events"))
+        counts = self._tallies().events_per_user().withColumnRenamed("events", "total_events")
         return top_k(counts, k, best_first("total_events", "user_id"))
 
     def in_period(self) -> DataFrame:
         return time_range(self.events, self.period, "event_time")
 
+    def _tallies(self) -> Tallies:
+        return self.rolled_up or Tallies(self.in_period())
+
 
 def all_panels(batch: BatchQueries, live: LiveQueries) -> DataFrame:
-    """Every panel in one table ``panel, layer, bucket_time, member, value``, from one pass over each source."""
-    needed = live.in_period().select("event_time", "event_type", "user_id", "product_id", "items", "total")
+    """Every panel in one table ``panel, layer, bucket_time, member, value``."""
+    layers = concurrently(live.events.sparkSession, call, [partial(batch_panels, batch), partial(live_panels, live)])
+    return reduce(DataFrame.unionByName, layers)
+
+
+def batch_panels(batch: BatchQueries) -> DataFrame:
+    """The rows of the nine batch queries, from one pass over the points."""
     shown = time_range(batch.writes, batch.period).where(F.col("measurement") != BULK_MEASUREMENT)
-    events, writes = concurrently(needed.sparkSession, materialize, [needed, shown])
-    batch, live = replace(batch, writes=writes), replace(live, events=events)
+    batch = replace(batch, writes=materialize(shown))
+    panels = {
+        "panel_revenue_per_hour": batch.revenue_hourly(),
+        "panel_revenue_per_day": batch.revenue_daily(),
+        "panel_events_per_hour": batch.events_hourly(),
+        "panel_events_by_type": batch.events_by_type(),
+        "panel_top_products_by_qty": batch.top_products_by_qty(),
+        "panel_funnel_counts": batch.funnel_counts(),
+        "panel_funnel_ratios": batch.funnel_ratios(),
+        "panel_aov": batch.aov(),
+        "panel_top_users_batch": batch.top_users(),
+    }
+    return reduce(DataFrame.unionByName, (_panel_rows(panel, "batch", rows) for panel, rows in panels.items()))
+
 
+def live_panels(live: LiveQueries) -> DataFrame:
+    """The rows of the six live queries: five from one grouped pass over the events, and one from the orders' lines."""
+    live = replace(live, rolled_up=RolledUpTallies(live.in_period(), ["activity", "users"]))
     panels = {
-        "panel_revenue_per_hour": {"batch": batch.revenue_hourly(), "speed": live.revenue_hourly()},
-        "panel_revenue_per_day": {"batch": batch.revenue_daily()},
-        "panel_events_per_hour": {"batch": batch.events_hourly(), "speed": live.events_hourly()},
-        "panel_events_by_type": {"batch": batch.events_by_type(), "speed": live.events_by_type()},
-        "panel_top_products_by_revenue": {"speed": live.top_products_by_revenue()},
-        "panel_top_products_by_qty": {"batch": batch.top_products_by_qty()},
-        "panel_funnel_counts": {"batch": batch.funnel_counts()},
-        "panel_funnel_ratios": {"batch": batch.funnel_ratios()},
-        "panel_aov": {"batch": batch.aov(), "speed": live.aov()},
-        "panel_top_users_batch": {"batch": batch.top_users()},
-        "panel_top_users_live": {"speed": live.top_users()},
+        "panel_revenue_per_hour": live.revenue_hourly(),
+        "panel_events_per_hour": live.events_hourly(),
+        "panel_events_by_type": live.events_by_type(),
+        "panel_top_products_by_revenue": live.top_products_by_revenue(),
+        "panel_aov": live.aov(),
+        "panel_top_users_live": live.top_users(),
     }
-    parts = [_panel_rows(panel, layer, rows) for panel, layers in panels.items() for layer, rows in layers.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, (_panel_rows(panel, "speed", rows) for panel, rows in panels.items()))
 
 
 def _panel_rows(panel: str, layer: str, rows: DataFrame) -> DataFrame:
@@ -154,6 +175,6 @@ def _value_as(field: str) -> Column:
     return (whole(F.col("value")) if field in views.INTEGER_FIELDS else F.col("value")).alias(field)
 
 
-def _hourly(events: DataFrame, measure: Column) -> DataFrame:
+def _hourly(activity: DataFrame, measure: Column) -> DataFrame:
     """Labelled by the hour's start, as the batch layer's hours are, so that the two line up."""
-    return events.groupBy(hour_start("event_time").alias("bucket_time")).agg(measure)
+    return activity.groupBy(F.col("hour").alias("bucket_time")).agg(measure)

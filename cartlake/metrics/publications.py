@@ -7,7 +7,6 @@ from cartlake import schemas
 from cartlake.functions.amounts import whole
 from cartlake.metrics.views import TOP
 from cartlake.operators.ranking import best_first, top_k
-from cartlake.operators.skew import salted_join
 from cartlake.operators.timeseries import select_field, series_last, surviving_points
 from cartlake.scratch import materialize
 
@@ -27,22 +26,34 @@ def top_viewed_each_hour(writes: DataFrame, k: int = TOP) -> DataFrame:
 def series_last_values(writes: DataFrame) -> DataFrame:
     """Each series' last point. It ``is_stale`` if its field has a later one, as when a product has left a top list."""
     last = materialize(series_last(writes, ["measurement", "tag_key", "tag_value", "field"]))
-    newest = last.groupBy("measurement", "field").agg(F.max("point_time").alias("newest"))
+    newest = materialize(last.groupBy("measurement", "field").agg(F.max("point_time").alias("newest")))
     is_stale = (F.col("point_time") < F.col("newest")).alias("is_stale")
-    return salted_join(last, newest, ["measurement", "field"]).select(*last.columns, is_stale)
+    return last.join(newest, ["measurement", "field"]).select(*last.columns, is_stale)
 
 
 def revisions(writes: DataFrame) -> DataFrame:
-    """Per field and time: its points, how many differ from their first publication, and their sums then and now.
+    """How each field of each bucket has changed since the bucket's first publication, from a `PublicationLog`.
 
-    Buckets that are still being revised have not had all their late events, so the cutover should stay before them.
+    ``added_points`` were not in that publication, and ``revised_points`` were but have another value now. Buckets
+    that still change have not had all their late events, so the cutover should stay before them.
     """
+    bucket = ["measurement", "field", "point_time"]
     points = writes.groupBy(*schemas.BATCH_POINT_KEY).agg(
-        F.min_by("value", "write_seq").alias("first"), F.max_by("value", "write_seq").alias("current")
+        F.min("published_at").alias("since"),
+        F.min_by("value", F.struct("published_at", F.bitwise_not("write_seq"))).alias("first"),
+        F.max_by("value", F.struct("published_at", "write_seq")).alias("current"),
     )
-    return points.groupBy("measurement", "field", "point_time").agg(
+    cohorts = points.groupBy(*bucket, "since").agg(
         F.count("*").alias("points"),
-        F.count_if(F.col("first") != F.col("current")).alias("revised_points"),
-        F.sum("first").alias("first_sum"),
+        F.count_if(F.col("first") != F.col("current")).alias("revised"),
+        F.sum("first").alias("first"),
+        F.sum("current").alias("current"),
+    )
+    return cohorts.groupBy(*bucket).agg(
+        F.min("since").alias("first_published"),
+        F.sum("points").alias("points"),
+        (F.sum("points") - F.min_by("points", "since")).alias("added_points"),
+        F.min_by("revised", "since").alias("revised_points"),
+        F.min_by("first", "since").alias("first_sum"),
         F.sum("current").alias("current_sum"),
     )

@@ -5,6 +5,8 @@ for millions. A single view reads `Tallies` and lets Spark prune what it does no
 `RolledUpTallies`, which cost one pass over the lake for all views together.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ class Tallies:
 
 
 class RolledUpTallies(Tallies):
-    """The same tallies, all aggregated at once by one scan and one shuffle of the events."""
+    """The same tallies, or those of some ``grains``, aggregated at once by one scan and one shuffle of the events."""
 
     # The last key of each grain occurs in no other, which tells the grains apart afterwards.
     _GRAINS = {
@@ -55,8 +57,9 @@ class RolledUpTallies(Tallies):
         "bought": ["is_line", "bought_product"],
     }
 
-    def __init__(self, events: DataFrame) -> None:
+    def __init__(self, events: DataFrame, grains: Collection[str] = tuple(_GRAINS)) -> None:
         super().__init__(events)
+        wanted = {name: self._GRAINS[name] for name in grains}
         rows = with_lines_unnested(self._events).withColumns(
             {
                 "is_view": is_stage("views"),
@@ -65,9 +68,9 @@ class RolledUpTallies(Tallies):
             }
         )
         sums = [F.sum(F.when(F.col("is_event"), value)).alias(name) for name, value in _measures().items()]
-        grain = F.coalesce(*(F.when(F.grouping(keys[-1]) == 0, name) for name, keys in self._GRAINS.items()))
-        all_keys = dict.fromkeys(key for keys in self._GRAINS.values() for key in keys)
-        grouped = rows.groupingSets(list(self._GRAINS.values()), *all_keys)
+        grain = F.coalesce(*(F.when(F.grouping(keys[-1]) == 0, name) for name, keys in wanted.items()))
+        all_keys = dict.fromkeys(key for keys in wanted.values() for key in keys)
+        grouped = rows.groupingSets(list(wanted.values()), *all_keys)
         self._sums = materialize(
             grouped.agg(grain.alias("grain"), *sums, F.sum("line.quantity").alias("units")), partition_by=["grain"]
         )

@@ -1,19 +1,44 @@
 """The dashboard's panels, together and one at a time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.event_types import Kind
 from cartlake.functions.times import TimeRange
-from cartlake.jobs.serving import refresh_dashboard
+from cartlake.jobs.both_layers import BothLayers
+from cartlake.jobs.dashboard import refresh_dashboard, refresh_live_panels
 from cartlake.metrics.dashboard import BatchQueries, LiveQueries
 from cartlake.operators.timeseries import overlay_layers
-from cartlake.plans.data_folder import LAST_WEEK, DataFolder
+from cartlake.plans.batch_layer import LAKE_PUBLICATION
+from cartlake.plans.data_folder import LAKE_END, LAST_WEEK, DataFolder
+from cartlake.scratch import new_folder
+from cartlake.sources.live_store import LiveStore
+from cartlake.streaming.consumer import Consumer
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, period: TimeRange = LAST_WEEK) -> DataFrame:
-    """The rows of all 11 panels in one table."""
+    """Stream the topic into a new live store; the rows of all 11 panels in one table."""
+    data = DataFolder(spark, data_dir)
+    return refresh_dashboard(data.batch_log_path, *_new_speed_path(data), period)
+
+
+def live_dashboard_from_store(
+    spark: SparkSession, data_dir: str, period: TimeRange = LAST_WEEK, since: datetime = LAKE_END
+) -> DataFrame:
+    """Start a live store from the lake and stream the records sent since into it; the six live queries' rows."""
     data = DataFolder(spark, data_dir)
-    return refresh_dashboard(spark, data.batch_log_path, data.topic, period)
+    consumer, store = _new_speed_path(data)
+    store.append(data.events(), "history")
+    return refresh_live_panels(consumer, store, period, since)
+
+
+def both_layers_end_to_end(
+    spark: SparkSession, data_dir: str, period: TimeRange = LAST_WEEK, published_at: datetime = LAKE_PUBLICATION
+) -> DataFrame:
+    """Send the lake's events to a new topic and through both paths; all panels, from the two stores."""
+    system = BothLayers(spark, new_folder(spark, "both-layers"))
+    return system.run(DataFolder(spark, data_dir).lake(), published_at, period)
 
 
 def panel_revenue_per_hour(spark: SparkSession, data_dir: str, period: TimeRange = LAST_WEEK) -> DataFrame:
@@ -75,6 +100,11 @@ def panel_top_users_live(spark: SparkSession, data_dir: str, period: TimeRange =
     return _live(spark, data_dir, period).top_users()
 
 
+def _new_speed_path(data: DataFolder) -> tuple[Consumer, LiveStore]:
+    root = new_folder(data.spark, "speed-path")
+    return Consumer(data.spark, data.topic, f"{root}/checkpoint"), LiveStore(data.spark, f"{root}/events")
+
+
 def _batch(spark: SparkSession, data_dir: str, period: TimeRange) -> BatchQueries:
     return BatchQueries(DataFolder(spark, data_dir).batch_log(), period)
 

@@ -10,7 +10,7 @@ from cartlake.functions.times import TimeRange
 from cartlake.operators.envelope import decode_events
 from cartlake.operators.events import valid_events
 from cartlake.sources.lake import read_events, read_lake
-from cartlake.sources.point_stores import read_batch_log, read_speed_log
+from cartlake.sources.point_stores import PublicationLog, read_batch_log, read_speed_log
 from cartlake.sources.topics import FolderTopic
 
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
@@ -24,7 +24,7 @@ TRAINING_END = datetime(2024, 1, 21, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Four Parquet tables, each a file or a folder: the raw lake, the topic's records and both point logs."""
+    """Five Parquet tables, each a file or a folder: the raw lake, the topic's records and three logs of points."""
 
     spark: SparkSession
     path: str
@@ -60,3 +60,6 @@ class DataFolder:
 
     def batch_log(self) -> DataFrame:
         return read_batch_log(self.spark, self.batch_log_path)
+
+    def publication_log(self) -> DataFrame:
+        return PublicationLog(self.spark, f"{self.path}/publication_writes.parquet").read()

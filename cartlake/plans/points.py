@@ -78,8 +78,8 @@ def published_series_last(spark: SparkSession, data_dir: str, period: TimeRange
 
 
 def publication_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each published bucket was changed by later publications."""
-    return publications.revisions(DataFolder(spark, data_dir).batch_log())
+    """What later publications added to each published bucket, and what they changed in it."""
+    return publications.revisions(DataFolder(spark, data_dir).publication_log())
 
 
 def point_overwrite_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Sends line protocol to a time-series database with the InfluxDB 2 write API, straight from the executors."""
 
-import logging
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
-from http import HTTPStatus
 from http.client import HTTPConnection, HTTPSConnection
 from urllib.parse import urlencode, urlsplit
 
@@ -12,10 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-_INVALID_DATA = (HTTPStatus.BAD_REQUEST, HTTPStatus.UNPROCESSABLE_ENTITY)
-
 
 @dataclass(frozen=True)
 class LineEndpoint:
@@ -26,21 +20,15 @@ class LineEndpoint:
     bucket: str
     token: str = field(repr=False)
     lines_per_request: int = 5000
-    invalid_lines_per_request: int = 3
     timeout_seconds: float = 60
 
     def write(self, lines: DataFrame) -> int:
-        """Send the column ``line`` over one connection per task, and return the number of lines accepted.
+        """Send the column ``line`` over one connection per task, and return the number of lines.
 
-        A failed request fails the task. Spark runs it again, which is safe because a point that is sent twice
-        overwrites itself. But no retry cures a line that the database calls invalid, such as one from the year
-        2300, so a few of those are left out rather than allowed to stop a stream for good.
+        Any request that is not accepted whole fails the write, so no line is ever lost in silence. Sending again is
+        safe, because a point that is sent twice overwrites itself.
         """
-        outcomes = lines.select("line").mapInArrow(self._send, "lines bigint, invalid bigint")
-        total, invalid = (count or 0 for count in outcomes.agg(F.sum("lines"), F.sum("invalid")).first())
-        if invalid:
-            log.warning("%s called %d of %d lines invalid; they were left out.", self.url, invalid, total)
-        return total - invalid
+        return lines.select("line").mapInArrow(self._send, "lines bigint").agg(F.sum("lines")).first()[0] or 0
 
     def connect(self) -> HTTPConnection:
         address = urlsplit(self.url)
@@ -51,22 +39,15 @@ class LineEndpoint:
         with closing(self.connect()) as connection:
             for batch in batches:
                 for start in range(0, batch.num_rows, self.lines_per_request):
-                    lines = batch["line"].slice(start, self.lines_per_request).to_pylist()
-                    yield pa.record_batch({"lines": [len(lines)], "invalid": [self._post(connection, lines)]})
+                    self._post(connection, batch["line"].slice(start, self.lines_per_request).to_pylist())
+                yield pa.record_batch({"lines": [batch.num_rows]})
 
-    def _post(self, connection: HTTPConnection, lines: list[str]) -> int:
-        """Returns the number of invalid lines, which are found by halving a request that holds any."""
+    def _post(self, connection: HTTPConnection, lines: list[str]) -> None:
         query = urlencode({"org": self.org, "bucket": self.bucket, "precision": "ns"})
         target = f"{urlsplit(self.url).path.rstrip('/')}/api/v2/write?{query}"
         headers = {"Authorization": f"Token {self.token}", "Content-Type": "text/plain; charset=utf-8"}
         connection.request("POST", target, "\n".join(lines).encode(), headers)
         response = connection.getresponse()
         answer = response.read().decode(errors="replace")
-        if 200 <= response.status < 300:
-            return 0
-        if response.status in _INVALID_DATA:
-            middle = len(lines) // 2
-            invalid = self._post(connection, lines[:middle]) + self._post(connection, lines[middle:]) if middle else 1
-            if invalid <= self.invalid_lines_per_request:
-                return invalid
-        raise ConnectionError(f"{self.url} refused {len(lines)} lines with status {response.status}: {answer}")
+        if not 200 <= response.status < 300:
+            raise ConnectionError(f"{self.url} refused {len(lines)} lines with status {response.status}: {answer}")

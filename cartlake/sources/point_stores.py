@@ -3,13 +3,18 @@
 In a log, the greatest ``write_seq`` of a point is the stored one. A log is how an existing store is brought in.
 """
 
+import time
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import schemas
-from cartlake.functions.times import TimeRange, utc_date
+from cartlake.functions.times import TimeRange, instant, utc_date
 from cartlake.operators.ranking import latest
 from cartlake.operators.timeseries import surviving_points
+from cartlake.sources.batch_folders import append_batch, read_batches
 from cartlake.sources.keyed_table import KeyedTable
 
 
@@ -79,3 +84,20 @@ class BatchStore:
 
     def points(self) -> DataFrame:
         return self.table.read()
+
+
+@dataclass(frozen=True)
+class PublicationLog:
+    """Every write of every publication. Unlike a store, it never forgets a value that was overwritten."""
+
+    spark: SparkSession
+    path: str
+
+    def append(self, points: DataFrame, published_at: datetime) -> None:
+        """The clock orders the writes of a publication that is repeated."""
+        number = time.time_ns()
+        stamps = {"write_seq": F.lit(number), "published_at": instant(published_at)}
+        append_batch(points.withColumns(stamps), self.path, str(number))
+
+    def read(self) -> DataFrame:
+        return read_batches(self.spark, self.path, f"write_seq bigint, published_at timestamp, {schemas.BATCH_POINT}")

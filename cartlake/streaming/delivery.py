@@ -1,4 +1,4 @@
-"""Streaming jobs that pass events on: to the lake, the console, the speed store, or a table without retries."""
+"""Streaming jobs that pass events on: to the lake, the console, the speed path's stores, or a table without retries."""
 
 from collections.abc import Callable, Iterator
 from datetime import datetime
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import schemas
+from cartlake.functions.times import instant
 from cartlake.metrics.quality import lacks_id
 from cartlake.operators.envelope import decode_events
 from cartlake.operators.points import sales_points, with_speed_lines
@@ -16,6 +17,7 @@ from cartlake.operators.ranking import latest
 from cartlake.scratch import materialize
 from cartlake.sources.batch_folders import append_batch
 from cartlake.sources.line_endpoint import LineEndpoint
+from cartlake.sources.live_store import LIVE_COLUMNS, LiveStore
 from cartlake.sources.point_stores import SpeedStore
 from cartlake.streaming.consumer import Consumer, StreamJob
 
@@ -29,6 +31,14 @@ def ingest(consumer: Consumer, lake_path: str) -> StreamJob:
     return StreamJob(consumer, consumer.events().select(*schemas.EVENT_COLUMNS), _append_to(lake_path))
 
 
+def store_live_events(consumer: Consumer, store: LiveStore, sent_since: datetime | None = None) -> StreamJob:
+    """Append the events that have an event time. ``sent_since`` skips records that the store was started with."""
+    events = consumer.valid_events()
+    if sent_since is not None:
+        events = events.where(F.col("record_time") >= instant(sent_since))
+    return StreamJob(consumer, events.select(*LIVE_COLUMNS), store.append)
+
+
 def console_tail(consumer: Consumer, rows: int = 20, transcript_path: str | None = None) -> StreamJob:
     """Print the first events of each batch in full, and keep a copy of them if a transcript is asked for.
 

@@ -27,7 +27,9 @@ def test_from_a_replayed_topic_to_the_dashboard(cartlake, tmp_path):
     assert cartlake("publish-views @/views @/batch --at 2024-01-29") == 0
     assert cartlake("speed-layer @/topic @/speed --checkpoint @/live") == 0
     assert cartlake("export-lines @/speed @/batch @/lines") == 0
-    assert cartlake("dashboard @/batch @/topic --stop 2024-01-30 --output @/panels") == 0
+    assert cartlake("live-events @/topic @/events --checkpoint @/seen") == 0
+    assert cartlake("compact-live-store @/events") == cartlake("compact-lake @/lake") == 0
+    assert cartlake("dashboard @/batch @/topic @/events --checkpoint @/seen --stop 2024-01-30 --output @/panels") == 0
     panels = pq.read_table(tmp_path / "panels").to_pylist()
     assert [row["value"] for row in panels if row["panel"] == "panel_aov"] == [30.0, 30.0]
     assert sum(file.read_text().count("sales,") for file in tmp_path.glob("lines/speed/part-*")) == 2
@@ -41,12 +43,19 @@ def test_a_live_view_can_be_kept_and_read(cartlake, capsys):
 
 def test_hours_can_be_rebuilt_folded_and_compacted(cartlake, tmp_path, capsys):
     cartlake("rebuild-hours @/lake_events.parquet @/hours")
-    cartlake("fold-hours @/topic_records.parquet @/hours --start 2024-01-28T00:00:01 --output @/result")
+    cartlake("fold-hours @/topic_records.parquet @/hours --sent-since 2024-01-28T00:00:01 --output @/result")
     assert column(tmp_path / "result", "eventos_por_hora") == [3]
     cartlake("compact hours @/hours")
     assert capsys.readouterr().out.count("/hours/commits=") == 2
 
 
+def test_folding_a_growing_topic_twice_equals_a_full_recompute(cartlake, tmp_path):
+    for run in ("first", "second"):
+        cartlake("replay @/lake_events.parquet @/topic")
+        cartlake(f"fold-hours @/topic @/hours --output @/{run}")
+    assert column(tmp_path / "first", "revenue_hora") + column(tmp_path / "second", "revenue_hora") == [30.0, 60.0]
+
+
 @pytest.mark.parametrize(
     ("line", "output", "name"),
     [

@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.functions.times import TimeRange, instant
 from cartlake.jobs import batch_layer, lake, validation
+from cartlake.jobs.dashboard import refresh_dashboard
 from cartlake.jobs.hourly import IncrementalHours
 from cartlake.jobs.points import backfill_speed_store
-from cartlake.jobs.serving import Outcome, Status, publish_views, refresh_dashboard
+from cartlake.jobs.serving import Outcome, Status, publish_views
 from cartlake.jobs.views import read_views, refresh_views
-from cartlake.metrics.views import VIEWS
+from cartlake.metrics.publications import revisions
+from cartlake.metrics.views import VIEWS, View
 from cartlake.operators.envelope import decode_events
 from cartlake.plans.batch_layer import TOPIC_PUBLICATION
 from cartlake.plans.data_folder import LAKE_END, LAST_WEEK, NOW, DataFolder
 from cartlake.plans.statements import all_statements
 from cartlake.sources.batch_folders import append_batch
 from cartlake.sources.lake import read_lake
-from cartlake.sources.point_stores import BatchStore, SpeedStore
+from cartlake.sources.live_store import LiveStore
+from cartlake.sources.point_stores import BatchStore, PublicationLog, SpeedStore
+from cartlake.streaming.consumer import Consumer
 from tests import shop
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
@@ -91,7 +95,8 @@ def test_the_batch_layer_can_be_stopped_and_repeated_and_feeds_the_dashboard(spa
         assert layer.run(spark, data.topic, TOPIC_PUBLICATION).errors == 0
     assert_matches_sql(BatchStore(spark, layer.points).points(), data.path, STATEMENTS["batch_layer_end_to_end"])
 
-    panels = rows_of(refresh_dashboard(spark, layer.points, data.topic, LAST_WEEK))
+    consumer, live = Consumer(spark, data.topic, str(tmp_path / "progress")), LiveStore(spark, str(tmp_path / "live"))
+    panels = rows_of(refresh_dashboard(layer.points, consumer, live, LAST_WEEK))
     batch, speed = (
         [row[2:] for row in panels if row[:2] == ("panel_events_per_hour", name)] for name in ("batch", "speed")
     )
@@ -168,3 +173,36 @@ def test_deliveries_can_be_folded_in_again_in_any_order(spark, data, tmp_path):
     for delivered in (first, second, first):
         hours.fold(delivered)
     assert_matches_sql(hours.read(), data.path, STATEMENTS["incremental_view_refresh"])
+
+
+def test_overlapping_deliveries_count_each_record_once(spark, tmp_path):
+    order = shop.message(shop.event(shop.PURCHASE, "2024-01-01", total="10"))
+    records = spark.createDataFrame(pa.Table.from_pylist(shop.records([order] * 11, first_offset=58), shop.RECORDS))
+    hours = IncrementalHours(spark, str(tmp_path))
+    for delivered in (records.where("record_offset <> 61"), records, records.where("record_offset > 60")):
+        hours.fold(delivered)
+    assert rows_of(hours.read()) == [("2024-01-01 00:00:00", 11, 11, 110.0, 11)]
+
+
+def test_a_failure_of_the_cluster_is_not_blamed_on_a_view(spark, tmp_path, monkeypatch):
+    def failing(*args):
+        return points(*args).withColumn("tag_value", F.raise_error(F.lit("executor lost, as staged by the test")))
+
+    points = View.points
+    monkeypatch.setattr(View, "points", failing)
+    spark.sql("SELECT 5.0 AS avg_order_value").write.parquet(str(tmp_path / "aov"))
+    with pytest.raises(Exception, match="executor lost"):
+        publish_views(spark, str(tmp_path), str(tmp_path / "store"), NOW)
+
+
+def test_revisions_show_a_product_that_came_late_even_after_the_store_has_merged_its_commits(spark, tmp_path):
+    store, history = BatchStore(spark, str(tmp_path / "store")), PublicationLog(spark, str(tmp_path / "log"))
+    store.table.merge_every = 2
+    (tmp_path / "top_viewed_per_hour").mkdir()
+    for day, views in enumerate([{1: 5}, {1: 5, 2: 3}, {1: 8, 2: 4}], start=2):
+        view = {"hour": ["2024-01-01 10:00:00"] * len(views), "product_id": list(views), "views": list(views.values())}
+        pq.write_table(pa.table(view), tmp_path / "top_viewed_per_hour" / "part-0.parquet")
+        publish_views(spark, str(tmp_path), store, datetime(2024, 1, day), history=history)
+    store.table.compact()
+    bucket = "top_viewed_per_hour", "views", datetime(2024, 1, 1, 10)
+    assert rows_of(revisions(history.read())) == [(*bucket, datetime(2024, 1, 2), 2, 1, 1, 5.0, 12.0)]

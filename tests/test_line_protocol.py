@@ -1,15 +1,16 @@
 import json
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from cartlake.jobs.points import export_lines
-from cartlake.jobs.serving import publish_views
+from cartlake.jobs.serving import Outcome, Status, publish_views
+from cartlake.jobs.views import write_views
 from cartlake.plans.data_folder import NOW, DataFolder
 from cartlake.plans.points import export_point_lines
 from cartlake.sources.line_endpoint import LineEndpoint
@@ -103,7 +104,7 @@ def test_each_layer_gets_a_folder_of_escaped_text(spark, tmp_path):
     written = {file.parent.name: file.read_text(encoding="utf-8") for file in tmp_path.glob("*/part-*")}
     assert written == {
         "speed": r"sales,event_type=é\r\n quantity=2.0,total=0.1 0" + "\n",
-        "batch": r"a=b\,\ c,k\==v\,\ \=\ views=-2i 10413792000000000000" + "\n",
+        "batch": r"a=b\,\ c,k\==v\,\ \=\  views=-2i 10413792000000000000" + "\n",
     }
 
 
@@ -122,12 +123,36 @@ def test_a_refused_request_fails_the_write(spark, tmp_path):
         endpoint_in(tmp_path, status=401).write(spark.range(1, numPartitions=1).selectExpr("'m v=1' AS line"))
 
 
-def test_a_few_invalid_lines_are_left_out_but_not_a_request_full_of_them(spark, tmp_path, caplog):
-    endpoint, numbers = endpoint_in(tmp_path), spark.range(4, numPartitions=1)
-    assert endpoint.write(numbers.selectExpr("if(id = 1, 'invalid', concat('m v=', id)) AS line")) == 3
-    assert endpoint.lines() == ["m v=0", "m v=2", "m v=3"] and "1 of 4 lines invalid" in caplog.text
+@pytest.mark.parametrize("refused", [1, 3, 4, 100])
+def test_any_number_of_invalid_lines_fails_the_write(spark, tmp_path, refused):
+    lines = spark.range(100, numPartitions=1).selectExpr(f"if(id < {refused}, 'invalid', 'm v=1') AS line")
     with pytest.raises(PythonException, match="status 400"):
-        endpoint.write(numbers.selectExpr("'invalid' AS line"))
+        replace(endpoint_in(tmp_path), lines_per_request=100).write(lines)
+
+
+def test_a_refused_point_fails_its_batch_which_is_then_repeated(spark, tmp_path):
+    data_dir = shop.write_folder(tmp_path, topic=shop.records([shop.message(shop.event(shop.VIEW, "1970-01-01"))]))
+    consumer = Consumer(spark, DataFolder(spark, data_dir).topic, str(tmp_path / "checkpoint"))
+    store = SpeedStore(spark, str(tmp_path / "speed"))
+    with pytest.raises(StreamingQueryException, match="status 400"):
+        run(speed_layer(consumer, store, endpoint=endpoint_in(tmp_path, status=400))[0])
+    run(speed_layer(consumer, store, endpoint=endpoint_in(tmp_path))[0])
+    assert len(endpoint_in(tmp_path).lines()) == store.points().count() == 1
+
+
+def test_a_view_that_the_endpoint_refuses_is_reported_and_stops_no_other(spark, tmp_path):
+    events = [shop.event("invalid", "2024-01-01"), shop.event(shop.VIEW, "2024-01-01", product_id=1)]
+    events.append(shop.event(shop.PURCHASE, "2024-01-01", items=[(1, 1)], total="5"))
+    write_views(shop.events_frame(spark, events), str(tmp_path / "views"))
+    report = publish_views(spark, str(tmp_path / "views"), str(tmp_path / "batch"), NOW, endpoint_in(tmp_path))
+    assert report.errors == 1 and Outcome("events_by_type", Status.REFUSED) in report.outcomes
+    assert len({parsed(line)[0] for line in endpoint_in(tmp_path).lines()}) == 12
+
+
+def test_an_integer_beyond_64_bits_fails_the_export(spark, tmp_path):
+    write = dict(zip(shop.BATCH_LOG.names, [1, "m", None, None, "views", 2.0**63, EPOCH]))
+    with pytest.raises(Exception, match="does not fit a 64-bit integer"):
+        export_point_lines(spark, shop.write_folder(tmp_path, batch_log=[write]))
 
 
 def test_both_layers_can_send_their_points_to_an_endpoint(spark, tmp_path):
