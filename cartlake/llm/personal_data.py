@@ -58,10 +58,9 @@ class Reliabilities:
         return estimate
 
     def chances(self, patterns: list[Votes]) -> np.ndarray:
-        """How likely a span with each pattern is personal. Without any vote in favour, it is not."""
-        votes = np.array(patterns)
-        evidence = votes @ np.log(self.accuracies / (1 - self.accuracies))
-        return logistic.sigmoid(evidence + np.log(self.share / (1 - self.share))) * (votes > 0).any(axis=1)
+        """How likely a span with each pattern is personal."""
+        evidence = np.array(patterns) @ np.log(self.accuracies / (1 - self.accuracies))
+        return logistic.sigmoid(evidence + np.log(self.share / (1 - self.share)))
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,10 @@ class SpanClassifier:
 
     @classmethod
     def train(cls, reliabilities: Reliabilities, examples: list[tuple[Votes, list[str]]]) -> "SpanClassifier":
-        """Every pattern of votes is an example too, so that one that the corpus lacks gets the labelers' verdict."""
+        """Fit to the soft labels. A span without any vote in favour counts as not personal.
+
+        Every pattern of votes is an example too, so that one that the corpus lacks gets the labelers' verdict.
+        """
         examples = [*examples, *((votes, []) for votes in _ALL_VOTES)]
         described = [_describe(*example) for example in examples]
         frequency = Counter(feature for features in described for feature in features)
@@ -82,7 +84,7 @@ class SpanClassifier:
         table = np.zeros((len(examples), len(columns)))
         for row, features in enumerate(described):
             table[row, [columns[feature] for feature in features if feature in columns]] = 1
-        targets = reliabilities.chances([votes for votes, _ in examples])
+        targets = reliabilities.chances([votes for votes, _ in examples]) * [1 in votes for votes, _ in examples]
         fitted = logistic.fit(table, targets, np.ones(len(examples)), np.zeros(len(columns)), pull=0.2)
         return cls(reliabilities, dict(zip(columns, fitted.tolist())))
 
