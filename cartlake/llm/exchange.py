@@ -5,10 +5,14 @@ down to fingerprints, sorts them and sends each owner its range, Golomb-coded. O
 fingerprint that says whether they got it more than once. The answers wait in the shared folder, where the partition
 picks them up on its next scan, so no text has to travel to meet them.
 
+With very many owners, each message would hold next to nothing. Mail then goes by way of relays, which merge what
+many senders have for one wide range and send it on in narrower ones.
+
 An answer is only ever used as proof that a fingerprint is unique. If the next scan deals the rows to other
 partitions, fewer hashes are proven unique, and nothing else changes.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -17,19 +21,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartlake.llm import golomb
 from cartlake.llm.arrays import among
-from cartlake.llm.storage import pieces_for, read_folder, write_table
+from cartlake.llm.storage import pieces_for, read_folder, stored, write_table
 from cartlake.llm.tasks import map_chunks, whole_text
 
 # A partition sorts and sends this many fingerprints at a time, as one mailing; an owner receives about as many.
 FINGERPRINTS_AT_ONCE = 1 << 21
 # One in two to this power of the unique hashes shares its fingerprint by chance, and stays unproven.
 SPARE_BITS = 8
+MOST_MESSAGES_PER_MAILING = 4096
 
-_MESSAGES = "sender int, mailing int, owner int, count int, code binary"
-_ANSWERS = "sender int, mailing int, owner int, duplicates binary"
+_MESSAGES = "sender long, mailing long, owner long, count long, code binary"
+_ANSWERS = "sender long, mailing long, owner long, count long, duplicates binary"
 
 
 @dataclass(frozen=True)
@@ -68,10 +74,13 @@ class Inbox:
     """The answers to the running task's partition. Ask about its chunks in their order."""
 
     def __init__(self, exchange: Exchange) -> None:
-        own = f"sender={TaskContext.get().partitionId()}"
+        messages, answers = (
+            read_folder(f"{folder}/sender={TaskContext.get().partitionId()}", missing_ok=True)
+            for folder in (exchange.messages, exchange.answers)
+        )
         self._ranges = exchange.ranges
-        self._messages = sorted(read_folder(f"{exchange.messages}/{own}"), key=lambda message: message["owner"])
-        self._answers = {(a["mailing"], a["owner"]): a["duplicates"] for a in read_folder(f"{exchange.answers}/{own}")}
+        self._messages = sorted(messages, key=lambda message: message["owner"])
+        self._answers = {(answer["mailing"], answer["owner"]): answer for answer in answers}
         self._mailing_of = _MailingCounter(exchange.mailing_size)
         self._mailing, self._unique = None, None
 
@@ -89,8 +98,8 @@ class Inbox:
 
     def _unique_in(self, message: dict) -> np.ndarray:
         sent = golomb.decode(message["code"], message["count"], self._ranges.span)
-        bitmap = np.frombuffer(self._answers[message["mailing"], message["owner"]], np.uint8)
-        return sent[np.unpackbits(bitmap, count=len(sent)) == 0] + message["owner"] * self._ranges.span
+        repeated = _bitmap(self._answers[message["mailing"], message["owner"]])
+        return sent[~repeated] + message["owner"] * self._ranges.span
 
 
 def exchange_fingerprints(
@@ -100,41 +109,78 @@ def exchange_fingerprints(
     at_once: int = FINGERPRINTS_AT_ONCE,
 ) -> Exchange:
     """Exchange the 64-bit hashes that ``hashes_of`` finds in each chunk of texts, about ``expected`` in all."""
-    owners = pieces_for(docs, expected, at_once)
-    ranges = _Ranges(owners, span=(expected // owners + 1) << SPARE_BITS)
+    pieces = pieces_for(docs, expected, at_once)
+    hops = max(1, math.ceil(math.log(pieces, MOST_MESSAGES_PER_MAILING)))
+    owners = math.ceil(pieces ** (1 / hops))
+    relays = owners ** (hops - 1)
+    ranges = _Ranges(owners, span=relays * (expected // (owners * relays) + 1) << SPARE_BITS)
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for mailing, hashes in groupby(map(hashes_of, chunks), _MailingCounter(at_once)):
-            yield _messages(np.concatenate([ranges.fingerprints(some) for some in hashes]), mailing, ranges)
+            fingerprints = _merged([ranges.fingerprints(some) for some in hashes])
+            yield _messages(fingerprints, ranges, TaskContext.get().partitionId(), mailing).columns
 
     messages = write_table(map_chunks(docs.select(whole_text()), send, _MESSAGES), ["sender"])
-    answers = (
-        docs.sparkSession.read.schema(_MESSAGES)
-        .parquet(messages)
-        .groupBy("owner")
-        .applyInArrow(lambda received: _answers(received, ranges.span), _ANSWERS)
-    )
+    answers = _answered(docs.sparkSession.read.schema(_MESSAGES).parquet(messages), ranges, relays)
     return Exchange(ranges, at_once, messages, write_table(answers.repartition("sender"), ["sender"]))
 
 
-def _messages(fingerprints: np.ndarray, mailing: int, ranges: _Ranges) -> list:
-    fingerprints.sort()
-    # Two copies tell an owner all it needs to know, so even the most frequent fingerprint cannot flood it.
-    fingerprints = np.delete(fingerprints, np.flatnonzero(fingerprints[2:] == fingerprints[:-2]))
-    bounds = np.searchsorted(fingerprints, np.arange(ranges.owners + 1) * ranges.span)
+def _answered(messages: DataFrame, ranges: _Ranges, relays: int) -> DataFrame:
+    """The answers to ``messages``, of which those for one range fill ``relays`` tasks."""
+    narrower = _Ranges(ranges.owners, ranges.span // ranges.owners)
+
+    def answer(mail: pa.Table) -> pa.Table:
+        received = _decoded(mail, ranges)
+        merged = _merged(received)
+        return _answers(mail, received, repeated=merged[1:][merged[1:] == merged[:-1]])
+
+    def send_on(mail: pa.Table) -> pa.Table:
+        wide, relay = mail["owner"][0].as_py(), mail["relay"][0].as_py()
+        return pa.table(_messages(_merged(_decoded(mail, ranges)), narrower, wide, relay, wide * ranges.owners))
+
+    def hand_back(mail: pa.Table, answers: pa.Table) -> pa.Table:
+        received = _decoded(mail, ranges)
+        is_repeated = np.concatenate([_bitmap(one) for one in answers.sort_by("owner").to_pylist()])
+        return _answers(mail, received, repeated=_merged(received)[is_repeated])
+
+    if relays == 1:
+        return messages.groupBy("owner").applyInArrow(answer, _ANSWERS)
+    relayed = messages.withColumn("relay", F.pmod(F.xxhash64("sender", "mailing"), F.lit(relays)))
+    at_relays = relayed.groupBy("owner", "relay")
+    returned = _answered(stored(at_relays.applyInArrow(send_on, _MESSAGES)), narrower, relays // ranges.owners)
+    return at_relays.cogroup(returned.groupBy("sender", "mailing")).applyInArrow(hand_back, _ANSWERS)
+
+
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    """In ascending order. Two copies tell an owner all it needs, so the most frequent fingerprint cannot flood it."""
+    fingerprints = np.sort(np.concatenate(parts))
+    return np.delete(fingerprints, np.flatnonzero(fingerprints[2:] == fingerprints[:-2]))
+
+
+def _messages(ordered: np.ndarray, ranges: _Ranges, sender: int, mailing: int, first_owner: int = 0) -> pa.RecordBatch:
+    bounds, span = np.searchsorted(ordered, np.arange(ranges.owners + 1) * ranges.span), ranges.span
     owners = np.flatnonzero(np.diff(bounds))
-    codes = [
-        golomb.encode(fingerprints[bounds[owner] : bounds[owner + 1]] - owner * ranges.span, ranges.span)
-        for owner in owners
-    ]
-    sender = TaskContext.get().partitionId()
-    return [[sender] * len(owners), [mailing] * len(owners), owners, np.diff(bounds)[owners], codes]
-
-
-def _answers(messages: pa.Table, span: int) -> pa.Table:
-    codes = zip(messages["code"].to_pylist(), messages["count"].to_pylist())
-    received = [golomb.decode(code, count, span) for code, count in codes]
-    everything = np.sort(np.concatenate(received))
-    repeated = everything[1:][everything[1:] == everything[:-1]]
-    bitmaps = [np.packbits(among(fingerprints, repeated)).tobytes() for fingerprints in received]
-    return messages.select(["sender", "mailing", "owner"]).append_column("duplicates", pa.array(bitmaps, pa.binary()))
+    codes = [golomb.encode(ordered[bounds[owner] : bounds[owner + 1]] - owner * span, span) for owner in owners]
+    return pa.record_batch(
+        {
+            "sender": np.full(len(owners), sender),
+            "mailing": np.full(len(owners), mailing),
+            "owner": first_owner + owners,
+            "count": np.diff(bounds)[owners],
+            "code": pa.array(codes, pa.binary()),
+        }
+    )
+
+
+def _decoded(mail: pa.Table, ranges: _Ranges) -> list[np.ndarray]:
+    codes = zip(mail["code"].to_pylist(), mail["count"].to_pylist())
+    return [golomb.decode(code, count, ranges.span) for code, count in codes]
+
+
+def _answers(mail: pa.Table, received: list[np.ndarray], repeated: np.ndarray) -> pa.Table:
+    bitmaps = pa.array([np.packbits(among(fingerprints, repeated)).tobytes() for fingerprints in received])
+    return mail.select(["sender", "mailing", "owner", "count"]).append_column("duplicates", bitmaps)
+
+
+def _bitmap(answer: dict) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(answer["duplicates"], np.uint8), count=answer["count"]).view(bool)

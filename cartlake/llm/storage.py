@@ -51,11 +51,11 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + path.removeprefix(scheme))
 
 
-def read_folder(path: str) -> list[dict]:
-    """The rows of a small Parquet folder, read without Spark; none if there is no such folder."""
+def read_folder(path: str, missing_ok: bool = False) -> list[dict]:
+    """The rows of a small Parquet folder, read without Spark."""
     system, folder = file_system(path)
     rows = []
-    for file in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+    for file in system.get_file_info(fs.FileSelector(folder, allow_not_found=missing_ok)):
         if file.extension == "parquet":
             with system.open_input_file(file.path) as source:
                 rows += pq.ParquetFile(source).read(use_threads=False).to_pylist()

@@ -57,7 +57,10 @@ def test_no_rows_give_no_rows(spark):
     assert rows_of(find_copies(documents(spark, []))) == []
 
 
-def test_the_exchange_proves_nearly_all_unique_hashes_in_few_bytes_and_never_a_repeated_one(spark):
+@pytest.mark.parametrize("fan_out", [exchange.MOST_MESSAGES_PER_MAILING, 3], ids=["directly", "by two relays"])
+def test_nearly_all_unique_hashes_are_proven_in_few_bytes_and_never_a_repeated_one(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "MOST_MESSAGES_PER_MAILING", fan_out)
+
     def hashes_of(chunk):
         return mix(chunk["text"].cast("uint64").to_numpy())
 
@@ -70,8 +73,8 @@ def test_the_exchange_proves_nearly_all_unique_hashes_in_few_bytes_and_never_a_r
         return dict(rows_of(annotate(docs, look_up, "proven boolean").groupBy(repeated).agg(F.count_if("proven"))))
 
     number = F.when(F.col("id") < 20_000, 0).when(F.col("id") < 30_000, F.col("id") % 5000).otherwise(F.col("id"))
-    docs = spark.range(90_000, numPartitions=3).select(number.cast("string").alias("text"))
-    done = exchange.exchange_fingerprints(docs, hashes_of, expected=90_000, at_once=10_000)
+    docs = spark.range(90_000, numPartitions=3).select(F.lpad(number.cast("string"), 60, "0").alias("text"))
+    done = exchange.exchange_fingerprints(docs, hashes_of, expected=90_000, at_once=5000)
     sent = np.array(rows_of(spark.read.parquet(done.messages).select("count", F.length("code")))).sum(axis=0)
     assert sent[0] < 70_010 and sent[1] < 2 * sent[0]
 
