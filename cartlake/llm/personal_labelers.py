@@ -133,7 +133,7 @@ def _words(string: str) -> list[str]:
 
 
 def _shape(string: str) -> str:
-    return re.sub("[0-9]", "9", _WORD.sub("a", string))
+    return re.sub("[0-9]", "9", _WORD.sub("a", string))[:CONTEXT_CHARACTERS]
 
 
 def _strictly(pattern: str, otherwise: int = -1) -> Callable[[str], int]:
