@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cartlake.llm import queries, statements
+from cartlake.llm import cli, queries, statements
 from cartlake.llm.vocabularies import tokenizer_path
 from cartlake.scratch import new_folder
 from tests.comparison import assert_same_rows, rows_of
@@ -104,6 +104,11 @@ def test_texts_pass_through_python_once_and_are_not_shuffled(spark, planted_dir,
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "n_chars" not in plan
 
 
+def test_a_query_runs_from_the_command_line(spark, planted_dir, tmp_path):
+    cli.main(["decontamination", planted_dir, "--output", str(tmp_path / "result")])
+    assert [row["doc_id"] for row in pq.read_table(tmp_path / "result").to_pylist() if row["contaminated"]] == [203]
+
+
 def test_held_out_labels_change_no_score(spark, planted_dir, tmp_path):
     labels = [(n, int((n in TOXIC) != (zlib.crc32(str(n).encode()) % 5 == 0))) for n in CLEAN | TOXIC]
     flipped = write_folder(tmp_path, (CLEAN | TOXIC | PLANTED).items(), labels)
