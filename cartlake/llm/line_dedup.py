@@ -35,7 +35,7 @@ _RESULT = "text string, n_lines long, n_dropped long"
 
 
 def dedup_lines(
-    docs: DataFrame, min_length: int = 10, min_documents: int = 2, max_loaded_bytes: int = 128 << 20
+    docs: DataFrame, min_length: int = 10, min_documents: int = 2, max_loaded_bytes: int = 64 << 20
 ) -> DataFrame:
     """``docs`` without the repeated lines in ``text``, and with ``n_lines`` (before) and ``n_dropped``.
 
