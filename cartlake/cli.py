@@ -79,6 +79,7 @@ _ARGUMENTS = {
         "help": f"also send the points to this time-series database, with the token in ${TOKEN_VARIABLE}",
     },
     "--sent-since": {"type": _moment, "help": "skip earlier records, which the table was started with"},
+    "--curated": {"action": "store_true", "help": "the lake is the output of curate, so no time is parsed"},
     "--log": {"help": "folder that keeps every write of every publication"},
     "--file-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "size of the files to write"},
     "--output": {"help": "new folder to write the result to as Parquet; by default, print its first rows"},
@@ -142,10 +143,11 @@ def read_live(spark: SparkSession, args: Namespace) -> None:
     _deliver(LIVE_VIEWS[args.view](spark, args.table).read(), args)
 
 
-@_command("lake", "views")
+@_command("lake", "views", "--curated")
 def refresh_views(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the 13 metric views from the lake."""
-    views.refresh_views(spark, args.lake, args.views)
+    read = lake.read_curated if args.curated else read_events
+    views.write_views(read(spark, args.lake), args.views)
 
 
 @_command("views", "batch_store", "--at", "--send-to", "--log")

@@ -18,6 +18,7 @@ from cartlake.sources.split_tables import read_split, write_split
 from cartlake.sources.topics import Topic
 
 _RECOVERED = "recovered-"
+_FILTER_WORDS = 1 << 21
 
 
 def import_lake(spark: SparkSession, source_path: str, lake_path: str) -> None:
@@ -67,7 +68,7 @@ def merge_topic_into_lake(spark: SparkSession, topic: Topic, lake_path: str, rej
         rejected_records(spark, rejects_path).upsert(records.where(lacks_id()))
 
         first = F.min_by(F.struct("timestamp", *schemas.PAYLOAD_COLUMNS), F.struct(*schemas.RECORD_ORDER))
-        known_ids = read_lake(spark, lake_path).select("id").distinct()
+        known_ids = _probably_among(read_lake(spark, lake_path).select("id"), records).distinct()
         missing = records.where(~lacks_id()).groupBy("id").agg(first.alias("event")).join(known_ids, "id", "left_anti")
         append_batch(missing.select("id", "event.*"), lake_path, f"{_RECOVERED}{uuid.uuid4()}")
 
@@ -84,3 +85,15 @@ def was_recovered() -> Column:
 def publish_lake(spark: SparkSession, lake_path: str, topic: Topic) -> None:
     """Send every row of the lake, valid or not, to the topic as one message."""
     topic.publish(encode_events(read_lake(spark, lake_path)))
+
+
+def _probably_among(ids: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most ``id`` rows that ``wanted`` lacks, and none that it has, before they are shuffled.
+
+    This is a Bloom filter of a fixed number of 64-bit words, so it can be broadcast whatever it holds.
+    """
+    word = F.pmod(F.xxhash64("id"), F.lit(_FILTER_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(id, {seed}) & 63)" for seed in range(3)))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    looked_up = ids.select("id", word).join(F.broadcast(words), "word")
+    return looked_up.where(bits.bitwiseAND(F.col("bits")) == bits).select("id")

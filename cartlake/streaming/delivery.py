@@ -47,7 +47,8 @@ def console_tail(consumer: Consumer, rows: int = 20, transcript_path: str | None
 
     def show(records: DataFrame, batch: str) -> None:
         total = records.count()
-        first = decode_events(records.orderBy(*schemas.RECORD_ORDER).limit(rows)).select(*_POSITIONED_COLUMNS)
+        fetched = records.orderBy(*schemas.RECORD_ORDER).limit(rows).toArrow()
+        first = decode_events(records.sparkSession.createDataFrame(fetched)).select(*_POSITIONED_COLUMNS)
         print(f"Batch {batch}: {total} records", flush=True)
         first.show(rows, truncate=False)
         if transcript_path:

@@ -23,7 +23,8 @@ def column(path, name) -> list:
 def test_from_a_replayed_topic_to_the_dashboard(cartlake, tmp_path):
     assert cartlake("replay @/lake_events.parquet @/topic") == 0
     assert cartlake("ingest @/topic @/lake --checkpoint @/ingest") == 0
-    assert cartlake("refresh-views @/lake @/views") == 0
+    assert cartlake("refresh-views @/lake @/raw-views") == 0
+    assert cartlake("curate @/lake @/curated") == cartlake("refresh-views @/curated @/views --curated") == 0
     assert cartlake("publish-views @/views @/batch --at 2024-01-29") == 0
     assert cartlake("speed-layer @/topic @/speed --checkpoint @/live") == 0
     assert cartlake("export-lines @/speed @/batch @/lines") == 0
