@@ -1,11 +1,16 @@
 """Answering the dashboard from the stores of both layers."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.times import TimeRange
-from cartlake.metrics.dashboard import BatchQueries, LiveQueries, all_panels, live_panels
+from cartlake.metrics.dashboard import BatchQueries, LiveQueries, batch_panels, live_panels
+from cartlake.scratch import materialize
+from cartlake.session import concurrently
 from cartlake.sources.live_store import LiveStore
 from cartlake.sources.point_stores import read_batch_log
 from cartlake.streaming.consumer import Consumer, run
@@ -18,15 +23,18 @@ def catch_up(consumer: Consumer, live: LiveStore, sent_since: datetime | None =
 
 
 def read_dashboard(batch_points_path: str, live: LiveStore, period: TimeRange) -> DataFrame:
-    """All panels for the period, from a batch store or log and the live store as they are."""
-    batch = BatchQueries(read_batch_log(live.spark, batch_points_path), period)
-    return all_panels(batch, LiveQueries(live.events(period), period))
+    """Every panel as ``panel, layer, bucket_time, member, value``, from a batch store or log and the live store."""
+    return _beside_batch(live.spark, batch_points_path, period, partial(_live_side, live, period))
 
 
 def refresh_dashboard(batch_points_path: str, consumer: Consumer, live: LiveStore, period: TimeRange) -> DataFrame:
-    """Bring the live store up to date, and answer all panels."""
-    catch_up(consumer, live)
-    return read_dashboard(batch_points_path, live, period)
+    """As `read_dashboard`, after bringing the live store up to date."""
+
+    def refreshed() -> DataFrame:
+        catch_up(consumer, live)
+        return _live_side(live, period)
+
+    return _beside_batch(live.spark, batch_points_path, period, refreshed)
 
 
 def refresh_live_panels(
@@ -34,4 +42,18 @@ def refresh_live_panels(
 ) -> DataFrame:
     """Bring the live store up to date, and answer the six live queries from it alone."""
     catch_up(consumer, live, sent_since)
-    return live_panels(LiveQueries(live.events(period), period)).drop("layer")
+    return _live_side(live, period).drop("layer")
+
+
+def _live_side(live: LiveStore, period: TimeRange) -> DataFrame:
+    return live_panels(LiveQueries(live.events(period), period))
+
+
+def _beside_batch(spark: SparkSession, path: str, period: TimeRange, live_side: Callable[[], DataFrame]) -> DataFrame:
+    """The batch queries are small, and are answered while the live side is at work."""
+
+    def batch_side() -> DataFrame:
+        return materialize(batch_panels(BatchQueries(read_batch_log(spark, path), period)))
+
+    batch, live = concurrently(spark, call, [batch_side, live_side])
+    return batch.unionByName(live)

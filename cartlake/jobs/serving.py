@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from enum import StrEnum, auto
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 # The error conditions by which Spark blames a file or its values, rather than the cluster.
 _DAMAGE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "CAST_INVALID_INPUT")
 
+type _Points = dict[str, DataFrame]
+
 
 class Status(StrEnum):
     WRITTEN = auto()
@@ -76,8 +78,8 @@ def publish_views(
     publication; only if that fails is each view written on its own.
     """
     store = BatchStore(spark, store) if isinstance(store, str) else store
-    inspected = concurrently(spark, lambda view: _inspect(spark, views_root, view, published_at), VIEWS)
-    sound = {outcome.view_name: points for outcome, points in inspected if outcome.points}
+    outcomes, opened = _inspect(spark, views_root, published_at)
+    sound = {outcome.view_name: opened[outcome.view_name] for outcome in outcomes if outcome.points}
 
     def rows_of(names: Iterable[str]) -> DataFrame:
         return field_rows(reduce(DataFrame.unionByName, map(sound.get, names)))
@@ -101,29 +103,49 @@ def publish_views(
     if endpoint:
         written = [name for name, is_sent in zip(written, concurrently(spark, sent, written)) if is_sent]
     refused = {name: Outcome(name, Status.REFUSED) for name in sound if name not in written}
-    report = SyncReport([refused.get(outcome.view_name, outcome) for outcome, _ in inspected])
+    report = SyncReport([refused.get(outcome.view_name, outcome) for outcome in outcomes])
     views = sum(outcome.status == Status.WRITTEN for outcome in report.outcomes)
     log.info("Published %d points from %d views, with %d errors.", report.points, views, report.errors)
     return report
 
 
-def _inspect(
-    spark: SparkSession, views_root: str, view: View, published_at: datetime
-) -> tuple[Outcome, DataFrame | None]:
-    path = view_path(views_root, view)
-    if not files.exists(spark, path):
-        log.warning("Skipping the view %s: %s does not exist.", view.name, path)
-        return Outcome(view.name, Status.MISSING), None
-    try:
-        points = view.points(spark.read.option("ignoreCorruptFiles", "false").parquet(path), published_at)
+def _inspect(spark: SparkSession, views_root: str, published_at: datetime) -> tuple[list[Outcome], _Points]:
+    """What reading each view finds, and the points of those that open.
+
+    All are read through in one job. Only if that meets damage is each read on its own, to see which has it.
+    """
+    outcomes = {view.name: Outcome(view.name, Status.UNREADABLE) for view in VIEWS}
+    opened: _Points = {}
+
+    def open_view(view: View) -> None:
+        path = view_path(views_root, view)
+        if files.exists(spark, path):
+            rows = spark.read.option("ignoreCorruptFiles", "false").parquet(path)
+            opened[view.name] = view.points(rows, published_at)
+        else:
+            log.warning("Skipping the view %s: %s does not exist.", view.name, path)
+            outcomes[view.name] = Outcome(view.name, Status.MISSING)
+
+    def read_through(*names: str) -> None:
         # Tags and times are counted too, so that every column is read and any damage shows here.
-        any_value = F.array_max(F.map_values("fields"))
-        rows, filled, *_ = points.agg(*map(F.count, ["*", any_value, "tag_value", "point_time"])).first()
+        counts = map(F.count, [F.array_max(F.map_values("fields")), "tag_value", "point_time"])
+        filled = reduce(DataFrame.unionByName, map(opened.get, names)).groupBy("measurement").agg(*counts).collect()
+        outcomes.update({name: Outcome(name, Status.EMPTY) for name in names})
+        outcomes.update({name: Outcome(name, Status.WRITTEN, points) for name, points, *_ in filled})
+
+    concurrently(spark, partial(_is_undamaged, open_view), VIEWS)
+    if opened and not _is_undamaged(read_through, *opened):
+        concurrently(spark, partial(_is_undamaged, read_through), opened)
+    return list(outcomes.values()), opened
+
+
+def _is_undamaged(read: Callable[..., None], *arguments: object) -> bool:
+    """Whether reading succeeds. A failure that is not the files' fault is raised."""
+    try:
+        read(*arguments)
     except (PySparkException, Py4JJavaError) as error:
         if not isinstance(error, AnalysisException) and not any(condition in str(error) for condition in _DAMAGE):
             raise
-        log.warning("Skipping the view %s, which cannot be read: %.300s", view.name, error)
-        return Outcome(view.name, Status.UNREADABLE), None
-    if rows == 0:
-        return Outcome(view.name, Status.EMPTY), None
-    return Outcome(view.name, Status.WRITTEN, filled), points
+        log.warning("A view cannot be read: %.300s", error)
+        return False
+    return True
