@@ -7,7 +7,7 @@ fresh random name and is removed by the application that made it.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,10 +67,15 @@ class LoopState:
         self._folder: str | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        previous, self._folder = self._folder, new_folder(rows.sparkSession, "state")
-        stored = _store(rows, self._folder)
+        return self.advance_by(rows.sparkSession, lambda: rows)
+
+    def advance_by(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """For a step with scratch tables of its own, which are removed once its result is stored."""
+        previous, self._folder = self._folder, new_folder(spark, "state")
+        with scope(spark):
+            stored = _store(step(), self._folder)
         if previous:
-            _remove(rows.sparkSession, previous)
+            _remove(spark, previous)
         return stored
 
 
