@@ -10,6 +10,7 @@ whole.
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from cartlake.llm.piece_codec import encode_pieces
 from cartlake.llm.queries import PIECE_MODEL, read_table, toxicity_model
 from cartlake.llm.toxicity import score_toxicity
 from cartlake.llm.vocabularies import tokenizer_path
-from cartlake.scratch import new_folder, scope
+from cartlake.scratch import LoopState
 from cartlake.session import session_builder
 
 
@@ -67,14 +68,10 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.mode("append").parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+    """Apply all stages to the folder's documents. Each is written to the shared folder as Parquet and read again."""
+    docs, written = read_table(spark, sf_dir, "documents"), LoopState()
+    for _, stage in STAGES:
+        docs = written.advance_by(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
