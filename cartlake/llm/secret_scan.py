@@ -56,7 +56,7 @@ class Novelty:
     """When a string counts as incompressible. ``reach`` and ``context`` are in characters."""
 
     min_length: int = 12
-    min_bytes_per_character: float = 0.75
+    min_bytes_per_character: float = 0.7
     reach: int = 48
     context: int = 512
 
@@ -132,7 +132,7 @@ def _novel(text: str, known: list[Span], compressor: zstandard.ZstdCompressor, n
 
 
 def _candidates(text: str, novelty: Novelty) -> Iterator[re.Match]:
-    """Long strings, other than plain words and numbers, that begin within reach after a sensitive word."""
+    """Long strings, other than plain words, names and numbers, that begin within reach after a sensitive word."""
     stretches = _near_sensitive_words(text, 0, novelty.reach)
     within_reach = coverage(text, [Span("reach", start + 1, min(end, len(text))) for start, end in stretches])
     for match in _STRING.finditer(text):
@@ -141,7 +141,9 @@ def _candidates(text: str, novelty: Novelty) -> Iterator[re.Match]:
 
 
 def _is_mixed(string: str) -> bool:
-    return bool(re.search("[a-z][A-Z]", string) or re.search("[0-9]", string) and re.search("[A-Za-z]", string))
+    """Letters with digits, or both cases with more capitals than the words of a name begin with."""
+    digits, small, capitals = (sum(map(test, string)) for test in (str.isdigit, str.islower, str.isupper))
+    return small + capitals > 0 if digits else small > 0 and 4 * capitals > len(string)
 
 
 def _near_sensitive_words(text: str, before: int, after: int) -> list[tuple[int, int]]:

@@ -29,7 +29,7 @@ NAMES = [
     "getAccessTokenFromRequestHeader",
     "DefaultCredentialsProvider2",
     "warehouse.shipmentRegion",
-    "invoiceWarehouseShipment",
+    "invoiceWarehouseShipment2",
     "YOUR_PRIVATE_TOKEN_HERE_1",
     "/config/production/certificate1",
     "xxxxxxxxxxxxxxxxxxxxxxx1",
