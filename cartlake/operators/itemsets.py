@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.running import sum_before, with_running
-from cartlake.operators.skew import HotKeys, salted_join, shuffle_partitions, tiled_join
+from cartlake.operators.skew import HotKeys, shuffle_partitions, tiled_join
 from cartlake.scratch import materialize
 
 # At most 28 pairs and 56 triples are listed from one row.
@@ -65,29 +65,31 @@ class Baskets:
         """Enough of the links ``a, b`` to connect the same products as all of them do.
 
         Two products are linked if they share ``min_baskets``, and these are ``min_share`` of the baskets of each. So
-        each product has a number of ``needed`` baskets. Those for which the copies of one long basket are enough
-        are all linked, and a star stands in for their pairs. Any other link is proposed by the shortest basket that
-        its products share, which leaves out a product's longest baskets as far as they add up to too few.
+        each product has a number of ``needed`` baskets. A link is proposed by the shortest basket that its products
+        share, which leaves out a product's longest baskets as far as they add up to too few. In a long basket, the
+        products for which its copies are enough are a clique, and so are those that lie in the same longer baskets.
+        A star stands in for the pairs of a clique.
         """
         share = F.col("baskets") * min_share.numerator + (min_share.denominator - 1)
         needed = F.greatest(F.call_function("div", share, F.lit(min_share.denominator)), F.lit(min_baskets))
         in_long = self._long_memberships.groupBy("a").agg(F.sum("copies").alias("in_long"))
         product = F.struct("baskets", needed.alias("needed"), F.coalesce("in_long", F.lit(0)).alias("in_long"))
         products = materialize(self.singles.join(in_long, "a", "left").select("a", product.alias("product")))
-        longer = {"longer": sum_before(F.col("copies"))}
+        mark = F.xxhash64("basket.number").cast("decimal(20,0)")
+        longer = {"longer": sum_before(F.col("copies")), "marks_of_longer": sum_before(mark)}
         members = with_running(self._long_memberships, ["a"], [F.desc("basket")], longer)
+        clique = F.when(F.col("copies") >= F.col("product_a.needed"), 0).otherwise(F.col("marks_of_longer"))
         proposing = materialize(
             self._with_lookup(members, products, "a")
             .where(F.col("longer") + F.col("copies") >= F.col("product_a.needed"))
-            .select("basket.number", "a", "product_a", (F.col("copies") >= F.col("product_a.needed")).alias("is_sure"))
+            .select("basket.number", "a", "product_a", clique.alias("clique"))
         )
-        sure = proposing.where("is_sure").select("number", "a")
-        stars = salted_join(sure, sure.groupBy("number").agg(F.min("a").alias("b")), ["number"]).drop("number")
+        stars, outsiders = _stars_and_outsiders(proposing)
 
         needed = F.greatest("product_a.needed", "product_b.needed")
         comparable = (F.col("a") != F.col("b")) & (F.least("product_a.baskets", "product_b.baskets") >= needed)
         partners = proposing.select("number", F.col("a").alias("b"), F.col("product_a").alias("product_b"))
-        proposed = tiled_join(proposing.where(~F.col("is_sure")), partners, "number", comparable).select(
+        proposed = tiled_join(outsiders, partners, "number", comparable).select(
             F.lit(0).alias("copies"), F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
         candidates = materialize(
@@ -164,6 +166,16 @@ class Baskets:
         return rows
 
 
+def _stars_and_outsiders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A star ``a, b`` over each clique of each basket, and the members outside their basket's largest clique."""
+    key = ["number", "clique"]
+    giants = HotKeys.find(members, key)
+    cliques = members.groupBy(*key).agg(F.min("a").alias("b"), F.count("*").alias("size"))
+    largest = cliques.groupBy("number").agg(F.max_by("clique", F.struct("size", "clique")).alias("clique"))
+    outsiders = materialize(giants.join(members, largest, key, "left_anti").drop("clique"))
+    return giants.join(members, cliques, key).select("a", "b"), outsiders
+
+
 def _membership(basket_number: Column, product: str) -> Column:
     return F.struct(basket_number.alias("number"), F.col(product).alias("product"))
 

@@ -87,6 +87,11 @@ def test_a_giant_order_sent_twice_is_linked_by_a_star(spark):
     assert sorted(links) == [(product, 2000) for product in range(2000, 50_000)]
 
 
+def test_a_giant_order_sent_again_with_another_line_is_linked_by_a_star(spark):
+    links = rows_of(baskets_of(spark, [range(50_000), range(1, 50_001)]).links(2, Fraction(1, 10)))
+    assert sorted(links) == [(product, 1) for product in range(1, 50_000)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(3, 4)])
 def test_every_similar_pair_is_found(spark, tiny_lanes, threshold):
     chance = random.Random(1)
