@@ -53,5 +53,5 @@ def replace_spans(docs: DataFrame, spans: str, replacement: str = "") -> DataFra
         rows = zip(chunk["text"].to_pylist(), chunk["spans"].to_pylist())
         return [[replaced(text, own) if text and own else text for text, own in rows]]
 
-    inputs = [F.col("text").cast("string").alias("text"), F.col(spans).alias("spans")]
+    inputs = [F.make_valid_utf8(F.col("text").cast("string")).alias("text"), F.col(spans).alias("spans")]
     return annotate(docs, each_chunk(replace), "text string", inputs)

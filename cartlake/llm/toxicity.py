@@ -109,7 +109,7 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    labelled = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", _valid_text()).join(F.broadcast(chosen), "doc_id")
     examples = stored(
         annotate(labelled, each_chunk(_families), "family long")
         .groupBy("family", "toxic")
@@ -127,10 +127,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0
     rows.
     """
     task = each_chunk(partial(_score, docs.sparkSession.sparkContext.broadcast(model), max_p_value))
-    scored = annotate(docs, task, f"score double, toxic_passages {_PASSAGES}")
+    scored = annotate(docs, task, f"score double, toxic_passages {_PASSAGES}", [_valid_text()])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def _words(chunk: pa.RecordBatch) -> Words:
     """Lower-cased in any script. Typographic marks become spaces, one for one, so that code points keep their place."""
     plain = pc.replace_substring_regex(pc.utf8_lower(chunk["text"]), _TYPOGRAPHIC_MARKS, " ")

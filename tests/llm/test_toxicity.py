@@ -59,6 +59,12 @@ def test_odd_rows_get_a_low_score_and_a_score_depends_on_the_text_alone(spark, m
     assert scores(spark, model, []) == []
 
 
+def test_bytes_that_are_no_utf8_do_not_stop_the_scan(spark, model):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT concat(CAST(X'FFC3' AS string), ' zorble zorble') AS text")
+    assert rows_of(score_toxicity(docs, model).select("predicted")) == [(1,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (5, 1)]])
 def test_without_examples_of_both_classes_nothing_is_toxic(spark, labels):
     rows = [(number, example(number)) for number, _ in labels]
