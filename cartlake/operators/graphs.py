@@ -7,6 +7,7 @@ from cartlake.operators.skew import HotKeys, repeated_join, salted_join
 from cartlake.scratch import LoopState, materialize
 
 STEPS_PER_CHECK = 7
+PASSES_BY_ID = 3
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -48,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the least
     hash, until no edge is left. Each pass removes a steady share of the nodes, so even a long chain needs only a
-    logarithmic number of passes, and each pass has fewer edges than the one before.
+    logarithmic number of passes, and each pass has fewer edges than the one before. The first passes go by the id
+    instead of a hash, which ends a star around its smallest node at once.
     """
     passes: list[tuple[DataFrame, int]] = []
     while True:
@@ -72,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _random_merge(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """``node, into``: two hops towards the least hash, which needs about half the passes that one hop does."""
     candidates = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("into"))
-    least_hashed = F.min_by("into", F.xxhash64("into", F.lit(seed)))
+    least_hashed = F.min("into") if seed < PASSES_BY_ID else F.min_by("into", F.xxhash64("into", F.lit(seed)))
     hop = candidates.groupBy("node").agg(least_hashed.alias("into"))
     return _renamed(hop, "into", hop, hubs)
 
