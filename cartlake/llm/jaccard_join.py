@@ -3,22 +3,26 @@
 1. Texts with too many shingles of their own to be similar to anything are screened out, and equal sets are merged,
    so a group of copies takes part once.
 2. The remaining sets are ordered rare-first and sent to the buckets of their prefix shingles. A crowded bucket is
-   cut into strips, and every two strips meet in a cell of their own.
+   cut into strips, and two strips meet in a cell of their own.
 3. Each cell joins its sets on their prefix shingles, applies the length, positional and suffix filters, and
    verifies what is left. It hands on one row per set, not its pairs.
 4. Connected components join what the cells found.
 
+A large family of near copies needs far fewer links than it has to be connected. So at first each strip meets only
+itself and a few scouting strips. After that, only sets of different components still have to meet, which leaves the
+work for such a family in proportion to its size.
+
 Shingles are compared by 56-bit hashes. Two texts of a thousand words confuse two of theirs with a chance of 1e-11.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import ranges, unpack
@@ -30,8 +34,11 @@ from cartlake.operators.graphs import connected_components
 from cartlake.operators.skew import salted_join, shuffle_partitions
 
 BYTES_PER_STRIP = 4 << 20
+SCOUTING_STRIPS = 2
+
+_EDGES = "src long, dst long"
 
-type _Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
+type _Report = Callable[[pa.Table, Cell, np.ndarray, list[np.ndarray]], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -74,26 +81,37 @@ class JaccardJoin:
             .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"), F.first("shared").alias("shared"))
             .withColumn("node", F.col("first.row"))
         )
-        self._ordered = stored(order_rare_first(self._sets, similarity.fraction))
+        ordered = stored(order_rare_first(self._sets, similarity.fraction))
+        members = ordered.withColumn("bucket", F.explode(F.array_distinct("prefix_buckets")))
+        loads = members.groupBy("bucket").agg(self._strips_for(F.lit(True)).alias("strips"))
+        self._crowded = stored(loads.where(F.col("strips") > 1))
+        members = members.join(self._crowded, "bucket", "left").withColumn("strips", F.coalesce("strips", F.lit(1)))
+        self._members = members.withColumn("strip", _strip_among(F.col("strips")))
 
     def components(self) -> DataFrame:
-        """One row per input row: ``doc_id, n_shingles, component_id, n_links, set_id``.
+        """One row per input row: ``doc_id, n_shingles, component_id, set_id``.
 
-        ``component_id`` is the smallest id reachable by links, ``n_links`` the number of other rows that link with
-        this one, and ``set_id`` the smallest id with the very same shingles.
+        ``component_id`` is the smallest id reachable by links, and ``set_id`` the smallest with the same shingles.
         """
-        return self._verdicts().select("identity.doc_id", "n_shingles", "component_id", "n_links", "set_id")
+        return self._verdicts().select("identity.doc_id", "n_shingles", "component_id", "set_id")
 
     def without_near_copies(self) -> DataFrame:
         """The documents with all their columns, but of each component only one row, the one of the smallest id."""
         return keep_rows(self._docs, self._verdicts())
 
-    def pairs(self) -> DataFrame:
-        """``set_id, other_set_id, jaccard`` for every link between different sets, once.
+    def link_counts(self) -> DataFrame:
+        """One row per input row: ``doc_id, n_links``, the number of other rows that it links with.
 
-        This lists all pairs within a family of near copies, so use it for inspection and not for deduplication.
+        Every link between different sets is verified for this, so the work grows with the square of a family.
         """
-        links = stored(self._join(_pairs, "node long, other long, jaccard double"))
+        counts = self._join(self._all_cells(), _link_counts, "node long, links long").groupBy("node").sum("links")
+        n_links = (F.col("copies") - 1 + F.coalesce("sum(links)", F.lit(0))).alias("n_links")
+        rows = self._per_row(stored(self._sets.join(counts, "node", "left").select("set_digest", n_links)))
+        return rows.select("identity.doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+    def pairs(self) -> DataFrame:
+        """``set_id, other_set_id, jaccard`` for every link between different sets, once. As costly as `link_counts`."""
+        links = stored(self._join(self._all_cells(), _pairs, "node long, other long, jaccard double"))
         for node, name in (("node", "one"), ("other", "another")):
             ids = self._sets.select(F.col("node").alias(node), F.col("first.doc_id").alias(name))
             links = links.join(ids, node)
@@ -101,77 +119,107 @@ class JaccardJoin:
         return links.select(ends[0].alias("set_id"), ends[1].alias("other_set_id"), "jaccard")
 
     def _verdicts(self) -> DataFrame:
-        forests = stored(self._join(_forest, "src long, dst long, links long"))
-        links = forests.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-        sets = stored(
-            self._sets.drop("shared")
-            .join(links, "node", "left")
-            .join(connected_components(forests.select("src", "dst")), "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
+        sets = self._sets.join(self._connected(), "node", "left")
+        sets = stored(sets.select("set_digest", "first", F.coalesce("component", "node").alias("component")))
         leaders = sets.groupBy("component").agg(F.min("first").alias("leader"))
-        outcomes = salted_join(sets, leaders, ["component"]).select("set_digest", "first", "leader", "copies", "links")
-        rows, alone = self._rows.drop("shared"), F.col("set_digest").isNull()
-        joined = salted_join(rows.where(~alone), outcomes, ["set_digest"]).select(
+        return self._per_row(salted_join(sets, leaders, ["component"])).select(
             "identity",
             "n_shingles",
-            F.col("leader.doc_id").alias("component_id"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.col("first.doc_id").alias("set_id"),
-            (F.col("row") == F.col("leader.row")).alias("kept"),
+            F.coalesce("leader.doc_id", "identity.doc_id").alias("component_id"),
+            F.coalesce("first.doc_id", "identity.doc_id").alias("set_id"),
+            (F.coalesce("leader.row", "row") == F.col("row")).alias("kept"),
         )
-        own_id = F.col("identity.doc_id")
-        return joined.union(rows.where(alone).select("identity", "n_shingles", own_id, F.lit(0), own_id, F.lit(True)))
-
-    def _join(self, report: Callable[[pa.Table, _Links], pa.Table], schema: str) -> DataFrame:
-        """What ``report`` makes of the members and links of every cell."""
-        members = self._ordered.withColumn("bucket", F.explode(F.array_distinct("prefix_buckets")))
-        load = F.greatest(F.count("*") / self._similarity.sets_per_strip, 8 * F.sum("n_shingles") / BYTES_PER_STRIP)
-        crowded = stored(members.groupBy("bucket").agg(F.ceil(load).alias("strips")).where(F.col("strips") > 1))
-        strips, threshold = F.coalesce("strips", F.lit(1)), self._similarity.fraction
-
-        def join_cell(cell: pa.Table) -> pa.Table:
-            cell = cell.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-            return report(cell, _links(cell, threshold))
-
-        return (
-            members.join(crowded, "bucket", "left")
-            .withColumn("strip", F.pmod(F.xxhash64("node", "bucket"), strips))
-            .withColumn("facing", F.explode(F.sequence(F.lit(0), strips - 1)))
-            .withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
-            # A fixed count, because the work of a cell is not in proportion to its bytes.
-            .repartition(shuffle_partitions(members), "bucket", "low", "high")
-            .groupBy("bucket", "low", "high")
-            .applyInArrow(join_cell, schema)
-        )
-
 
-def _links(cell: pa.Table, threshold: Fraction) -> _Links:
-    keys, offsets = unpack(cell["keys"], np.uint64)
-    prefixes = ranges(offsets[:-1], pc.list_value_length(cell["prefix_buckets"]).to_numpy())
-    probes = prefixes[pc.list_flatten(cell["prefix_buckets"]).to_numpy() == cell["bucket"][0].as_py()]
-    sides = None if cell["low"][0] == cell["high"][0] else cell["strip"].to_numpy()
-    return Cell(keys, offsets, cell["n_shingles"].to_numpy(), threshold).links(probes, sides)
+    def _per_row(self, per_set: DataFrame) -> DataFrame:
+        """Every input row with the columns of its set, which are null if it was screened out."""
+        rows, alone = self._rows.drop("shared"), F.col("set_digest").isNull()
+        joined = salted_join(rows.where(~alone), per_set, ["set_digest"])
+        return joined.unionByName(rows.where(alone), allowMissingColumns=True)
+
+    def _connected(self) -> DataFrame:
+        """``node, component`` of the sets that link with another."""
+        strip, last = F.col("strip"), F.col("strips") - 1
+        scouts_and_own = F.array_append(F.sequence(F.lit(0), F.least(last, F.lit(SCOUTING_STRIPS - 1))), strip)
+        facing = F.when(strip < SCOUTING_STRIPS, F.sequence(F.lit(0), last)).otherwise(scouts_and_own)
+        scouted = connected_components(self._join(_in_cells(self._members, strip, facing), _forest, _EDGES))
+        is_unfinished = F.col("strips") > SCOUTING_STRIPS + 1
+        if self._crowded.where(is_unfinished).isEmpty():
+            return scouted
+        scouted = stored(scouted.select("node", "component"))
+        rest = self._members.where(is_unfinished & (strip >= SCOUTING_STRIPS)).join(scouted, "node", "left")
+        # Sets that only probe this bucket's index, such as pages of one template, cannot link in it either.
+        is_indexed = F.array_position("prefix_buckets", F.col("bucket")) <= F.col("indexed_length")
+        component = F.coalesce("component", F.when(is_indexed, F.col("node")).otherwise(-1))
+        cells = self._across_components(stored(rest.withColumn("component", component)))
+        bridges = stored(self._join(cells, _forest, _EDGES, differing=["strip", "component"]))
+        return scouted if bridges.isEmpty() else connected_components(bridges.union(scouted))
+
+    def _all_cells(self) -> DataFrame:
+        return _in_cells(self._members, F.col("strip"), F.sequence(F.lit(0), F.col("strips") - 1))
+
+    def _across_components(self, members: DataFrame) -> DataFrame:
+        """New strips, of which those that hold a bucket's largest component do not meet each other."""
+        sizes = members.groupBy("bucket", "component").count()
+        largest = stored(sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest")))
+        members, inside = members.join(largest, "bucket"), F.col("component") == F.col("largest")
+        strips = self._strips_for(~inside).alias("outer"), self._strips_for(inside).alias("inner")
+        outer, inner = F.col("outer"), F.col("inner")
+        members = members.join(stored(members.groupBy("bucket").agg(*strips).where(outer > 0)), "bucket")
+        own = F.when(inside, outer + _strip_among(inner)).otherwise(_strip_among(outer))
+        return _in_cells(members, own, F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
+
+    def _strips_for(self, counts: Column) -> Column:
+        """Aggregate: how many strips the sets need for which a condition holds."""
+        size = 8 * F.sum(F.when(counts, F.col("n_shingles")))
+        return F.ceil(F.greatest(F.count_if(counts) / self._similarity.sets_per_strip, size / BYTES_PER_STRIP))
+
+    def _join(self, cells: DataFrame, report: _Report, schema: str, differing: Sequence[str] = ()) -> DataFrame:
+        """What ``report`` makes of every cell, in which only sets that differ in these columns are paired."""
+        threshold = self._similarity.fraction
+
+        def join_cell(sets: pa.Table) -> pa.Table:
+            sets = sets.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
+            keys, offsets = unpack(sets["keys"], np.uint64)
+            prefixes = ranges(offsets[:-1], pc.list_value_length(sets["prefix_buckets"]).to_numpy())
+            probes = prefixes[pc.list_flatten(sets["prefix_buckets"]).to_numpy() == sets["bucket"][0].as_py()]
+            sides = differing if sets["low"][0] == sets["high"][0] else ["side", *differing]
+            cell = Cell(keys, offsets, sets["n_shingles"].to_numpy(), threshold)
+            return report(sets, cell, probes, [sets[name].to_numpy() for name in sides])
+
+        # A fixed count, because the work of a cell is not in proportion to its bytes.
+        dealt = cells.repartition(shuffle_partitions(cells), "bucket", "low", "high")
+        return dealt.groupBy("bucket", "low", "high").applyInArrow(join_cell, schema)
+
+
+def _strip_among(strips: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "bucket"), strips)
+
+
+def _in_cells(members: DataFrame, own: Column, facing: Column) -> DataFrame:
+    """Copy each set, of the strip ``own``, to the cell that this shares with each strip in the array ``facing``."""
+    placed = members.withColumn("side", own).withColumn("facing", F.explode(facing))
+    return placed.withColumns({"low": F.least("side", "facing"), "high": F.greatest("side", "facing")})
+
+
+def _forest(sets: pa.Table, cell: Cell, probes: np.ndarray, sides: list[np.ndarray]) -> pa.Table:
+    """An edge from each linked set to the least node that it reaches within the cell."""
+    nodes, trees = sets["node"].to_numpy(), cell.trees(probes, sides)
+    least = np.full(len(nodes), nodes.max())
+    np.minimum.at(least, trees, nodes)
+    return pa.table({"src": nodes, "dst": least[trees]}).filter(nodes != least[trees])
 
 
-def _forest(cell: pa.Table, links: _Links) -> pa.Table:
-    """For each linked set, the least node that it reaches within the cell, and how many documents it links with."""
-    nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
-    trees, counts = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for member, partners, _ in links:
+def _link_counts(sets: pa.Table, cell: Cell, probes: np.ndarray, sides: list[np.ndarray]) -> pa.Table:
+    copies, counts = sets["copies"].to_numpy(), np.zeros(len(sets), np.int64)
+    for member, partners, _ in cell.links(probes, sides):
         counts[member] += copies[partners].sum()
         counts[partners] += copies[member]
-        joined = np.zeros(len(nodes), bool)
-        joined[trees[partners]] = True
-        trees[joined[trees]] = trees[member]
-    least = np.full(len(nodes), nodes.max())
-    np.minimum.at(least, trees, nodes)
-    return pa.table({"src": nodes, "dst": least[trees], "links": counts}).filter(counts > 0)
+    return pa.table({"node": sets["node"], "links": counts}).filter(counts > 0)
 
 
-def _pairs(cell: pa.Table, links: _Links) -> pa.Table:
-    nodes, sizes = cell["node"].to_numpy(), cell["n_shingles"].to_numpy()
-    found = [np.broadcast_arrays(member, partners, overlaps) for member, partners, overlaps in links]
+def _pairs(sets: pa.Table, cell: Cell, probes: np.ndarray, sides: list[np.ndarray]) -> pa.Table:
+    nodes, sizes = sets["node"].to_numpy(), sets["n_shingles"].to_numpy()
+    found = [np.broadcast_arrays(*link) for link in cell.links(probes, sides)]
     members, partners, overlaps = np.hstack([np.zeros((3, 0), np.int64), *found])
     jaccard = overlaps / (sizes[members] + sizes[partners] - overlaps)
     return pa.table({"node": nodes[members], "other": nodes[partners], "jaccard": jaccard})

@@ -1,6 +1,6 @@
 """The join of one cell of sets on their prefixes, with the filters of PPJoin+ (Xiao, Wang, Lin and Yu, 2008)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -9,12 +9,19 @@ from cartlake.llm.arrays import offsets_of, ranges, run_numbers, run_sums
 
 SUFFIX_PARTS = 4
 
+type Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
+
 
 def share_of(sizes: np.ndarray | int, share: Fraction) -> np.ndarray | int:
     """``sizes * share``, rounded up exactly."""
     return -(-sizes * share.numerator // share.denominator)
 
 
+def overlap_with_larger(threshold: Fraction) -> Fraction:
+    """The share of a set that a similar one of its size or more must hold. Only these look it up in the index."""
+    return 2 * threshold / (1 + threshold)
+
+
 class Cell:
     """Sets in ascending order of ``sizes``.
 
@@ -30,13 +37,35 @@ class Cell:
         self._holders = run_numbers(offsets)
         self._marked = np.zeros(len(distinct), bool)
 
-    def links(self, probes: np.ndarray, sides: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def links(self, probes: np.ndarray, sides: Sequence[np.ndarray] = ()) -> Links:
         """Each set that is similar to earlier ones, with these and the sizes of the intersections.
 
         ``probes`` are the ascending places in ``keys`` of the prefix elements that this cell is in charge of. A
-        pair is verified only in the cell of the very first element it shares, and so only once. Given ``sides``,
-        only sets of different sides are paired.
+        pair is verified only in the cell of the very first element it shares, and so only once. Two sets are paired
+        only if they differ in every one of the labellings in ``sides``.
+        """
+        for member, theirs in self._candidates(probes, sides):
+            partners, overlaps = self._verify(member, theirs)
+            if len(partners):
+                yield member, partners, overlaps
+
+    def trees(self, probes: np.ndarray, sides: Sequence[np.ndarray] = ()) -> np.ndarray:
+        """A label for each set, shared by exactly those that `links` connects.
+
+        One link into a tree is enough, so one candidate of each tree is tried before all the others.
         """
+        trees = np.arange(len(self._sizes))
+        for member, theirs in self._candidates(probes, sides):
+            _, first = np.unique(trees[self._holders[theirs]], return_index=True)
+            for some in (theirs[first], np.delete(theirs, first)):
+                if len(apart := some[trees[self._holders[some]] != member]):
+                    reached = np.zeros(len(trees), bool)
+                    reached[trees[self._verify(member, apart)[0]]] = True
+                    trees[reached[trees]] = member
+        return trees
+
+    def _candidates(self, probes: np.ndarray, sides: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the earlier ones that pass all filters, as the places of their first matches."""
         index, first, counts = self._postings(probes)
         probes, first, counts = (values[counts > 0] for values in (probes, first, counts))
         bounds = np.searchsorted(probes, self._offsets)
@@ -46,22 +75,20 @@ class Cell:
             earliest = np.full(member, len(matched))
             np.minimum.at(earliest, self._holders[matched], np.arange(len(matched)))
             met = earliest < len(matched)
-            if sides is not None:
-                met &= sides[:member] != sides[member]
+            for side in sides:
+                met &= side[:member] != side[member]
             mine, theirs = np.repeat(probes[own], counts[own])[earliest[met]], matched[earliest[met]]
             for overlap_bound in (self._positional_bound, self._suffix_bound):
                 possible = overlap_bound(member, mine, theirs) >= self._needed_overlap(member, theirs)
                 mine, theirs = mine[possible], theirs[possible]
-            partners, overlaps = self._verify(member, theirs)
-            if len(partners):
-                yield member, partners, overlaps
+            if len(theirs):
+                yield member, theirs
 
     def _postings(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inverted index, and for each probe its run in it: the earlier sets that pass the length filter."""
         holders, members = self._holders[probes], len(self._sizes)
         sizes, lists = self._sizes[holders], self._ranks[probes] * members
-        # A set is looked up only by larger ones, which need more overlap, so a shorter prefix of it is indexed.
-        indexed = self._ends(probes) - probes >= share_of(sizes, 2 * self._threshold / (1 + self._threshold))
+        indexed = self._ends(probes) - probes >= share_of(sizes, overlap_with_larger(self._threshold))
         entries = (lists + holders)[indexed]
         order = np.argsort(entries)
         large_enough = np.searchsorted(self._sizes, share_of(sizes, self._threshold))

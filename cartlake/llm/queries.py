@@ -49,7 +49,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies, at 85% of the four-word shingles, and its number of links."""
+    """Each document's group of near copies, at 85% of the four-word shingles, and of equal shingle sets."""
     similarity = Similarity(shingle_words=4, threshold=0.85)
     return JaccardJoin(read_table(spark, folder, "documents"), similarity).components()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import offsets_of, pack, run_sums, unpack
 from cartlake.llm.exchange import Inbox, exchange_fingerprints
-from cartlake.llm.prefix_filter import share_of
+from cartlake.llm.prefix_filter import overlap_with_larger, share_of
 from cartlake.llm.storage import pieces_for
 from cartlake.llm.tasks import IDENTITY, map_chunks, row_identity, utf8, whole_text
 from cartlake.llm.words import BY_WHITE_SPACE, Words
@@ -23,10 +23,12 @@ STEPS_PER_DOUBLING = 7
 BYTES_PER_WORD = 6
 SHINGLES_PER_BLOCK = 1 << 19
 SHINGLES_PER_BUCKET = 1 << 15
+# A set with fewer shingles than this costs as much to handle.
+LEAST_LOAD = 256
 
 _SCREENED = f"{IDENTITY}, n_shingles long, set_digest binary, shared binary"
 _MAIL = "block int, owner int, content binary"
-_ORDERED = "node long, copies long, n_shingles long, keys binary, prefix_buckets array<int>"
+_ORDERED = "node long, copies long, n_shingles long, keys binary, prefix_buckets array<int>, indexed_length long"
 _COUNT = np.dtype([("hash", "u8"), ("sets", "u4"), ("anchor", "u4")])
 _TOTAL = np.dtype([("frequency", "u1"), ("bucket", "i4")])
 
@@ -76,7 +78,7 @@ def order_rare_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     meet on that shingle. It follows from the shingle's anchor, the least hash of a set that holds it, so the many
     shingles that near copies share lead to the same few buckets and a set travels to each of them once.
     """
-    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    shingles = sets.agg(F.sum(F.greatest("n_shingles", F.lit(LEAST_LOAD)))).first()[0] or 0
     blocks, buckets = (pieces_for(sets, shingles, size) for size in (SHINGLES_PER_BLOCK, SHINGLES_PER_BUCKET))
     block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block")
     totals = (
@@ -131,7 +133,10 @@ def _order(members: pa.Table, answers: pa.Table, threshold: Fraction) -> pa.Tabl
     in_several = totals["frequency"] > 0
     keys = (hashes | totals["frequency"].astype(np.uint64) << HASH_BITS)[in_several]
     buckets, offsets = totals["bucket"][in_several], offsets_of(in_several)[offsets]
-    prefix_lengths = np.diff(offsets) - share_of(members["n_shingles"].to_numpy(), threshold) + 1
+    prefix_lengths, indexed_lengths = (
+        np.diff(offsets) - share_of(members["n_shingles"].to_numpy(), share) + 1
+        for share in (threshold, overlap_with_larger(threshold))
+    )
     rows, ordered, prefixes = np.flatnonzero(prefix_lengths > 0), [], []
     for row in rows:
         order = offsets[row] + np.argsort(keys[offsets[row] : offsets[row + 1]])
@@ -142,4 +147,5 @@ def _order(members: pa.Table, answers: pa.Table, threshold: Fraction) -> pa.Tabl
         .take(rows)
         .append_column("keys", pa.array(ordered, pa.binary()))
         .append_column("prefix_buckets", pa.array(prefixes, pa.list_(pa.int32())))
+        .append_column("indexed_length", pa.array(indexed_lengths[rows]))
     )

@@ -62,7 +62,6 @@ reached(doc_id, other_id) AS (
 )
 SELECT doc_id, size AS n_shingles,
        (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links,
        least(doc_id, (SELECT min(other_id) FROM links WHERE links.doc_id = sizes.doc_id AND same)) AS set_id
 FROM sizes
 """
