@@ -10,7 +10,6 @@ same, and lines are never joined.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import compress, pairwise
 
 import numpy as np
@@ -22,7 +21,17 @@ from pyspark.sql import functions as F
 from cartlake.llm.arrays import offsets_of, run_numbers, run_sums
 from cartlake.llm.perfect_hash import PerfectHash
 from cartlake.llm.storage import pieces_for, read_folder, stored, write_table
-from cartlake.llm.tasks import IDENTITY, annotate, each_chunk, map_chunks, row_identity, unused_name, utf8, whole_text
+from cartlake.llm.tasks import (
+    IDENTITY,
+    annotate,
+    each_chunk,
+    kept_on_worker,
+    map_chunks,
+    row_identity,
+    unused_name,
+    utf8,
+    whole_text,
+)
 
 KEYS_PER_SHARD = 1 << 20
 BYTES_PER_KEY = 21
@@ -191,7 +200,7 @@ def _keys_of(rows: pa.Table) -> np.ndarray:
     return np.column_stack([rows["high"].to_numpy(), rows["low"].to_numpy()]).view(np.uint64)
 
 
-@lru_cache(maxsize=1)
+@kept_on_worker
 def _load_index(folder: str) -> dict[int, _Shard]:
     """Read once per worker."""
     return {row["shard"]: _Shard.load(row) for row in read_folder(folder)}

@@ -6,7 +6,7 @@ the model file. The model must be BPE with byte fallback, and leave the text as
 """
 
 import codecs
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.arrays import offsets_of, ranges
 from cartlake.llm.piece_lattice import PieceLattice
 from cartlake.llm.pretokens import SPACE_MARK, CachedEncoder
-from cartlake.llm.tasks import annotate, each_chunk, utf8
+from cartlake.llm.tasks import annotate, each_chunk, kept_on_worker, utf8
 from cartlake.llm.vocabularies import PieceTokenizer, TokenizerFile
 
 # Every batch pays for one search of the whole vocabulary, so batches are larger than usual.
@@ -127,7 +127,7 @@ def _broadcast(rows: DataFrame, model_path: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(TokenizerFile.read(model_path))
 
 
-@lru_cache(maxsize=1)
+@kept_on_worker
 def _codec(file: TokenizerFile) -> PieceCodec:
     return PieceCodec(PieceTokenizer(file.content))
 

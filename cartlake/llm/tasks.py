@@ -1,8 +1,9 @@
 """Running array code over documents inside Spark tasks, a bounded chunk of text at a time."""
 
+import gc
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +18,15 @@ from cartlake.llm.arrays import offsets_of
 
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
+# Spark would send texts in batches of 64 MB, of which the JVM and the worker each hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 IDENTITY = "identity struct<doc_id: long, text_hash: long>"
 
 # Takes the chunks of one partition, and gives for each batch of results its columns in the order of the schema.
 type Task = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 
+_worker_caches = []
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -38,6 +43,12 @@ def each_chunk(function: Callable[[pa.RecordBatch], Sequence]) -> Task:
     return partial(map, function)
 
 
+def kept_on_worker(function: Callable) -> Callable:
+    """Keep the function's last result from task to task, until the worker turns to another kind of task."""
+    _worker_caches.append(lru_cache(maxsize=1)(function))
+    return _worker_caches[-1]
+
+
 def annotate(
     docs: DataFrame, task: Task, schema: str, inputs: Sequence[Column] = (), chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -45,7 +56,7 @@ def annotate(
 
     Only ``inputs``, by default the text, go to Python. All other columns stay in the JVM and can be pruned.
     """
-    _share_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     result_type = StructType.fromDDL(schema)
     run = partial(_run, task, to_arrow_schema(result_type), chunk_bytes)
 
@@ -61,7 +72,7 @@ def annotate(
 
 def map_chunks(rows: DataFrame, task: Task, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The rows, any number of them, that ``task`` makes of each partition. The first column must be the text."""
-    _share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(partial(_run, task, to_arrow_schema(StructType.fromDDL(schema)), chunk_bytes), schema)
 
 
@@ -81,10 +92,20 @@ def row_identity() -> Column:
 def _run(
     task: Task, schema: pa.Schema, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    _turn_to(str(schema))
     for columns in task(_chunks(batches, chunk_bytes)):
         yield pa.record_batch(list(columns), schema=schema)
 
 
+@lru_cache(maxsize=1)
+def _turn_to(kind_of_task: str) -> None:
+    """Workers outlive jobs, so without this one operator's caches would burden all later ones."""
+    for cache in _worker_caches:
+        cache.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, by the size of their first column. A row is never split."""
     for batch in batches:
@@ -96,11 +117,13 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
             yield batch.slice(start, stop - start)
 
 
-def _share_package(spark: SparkSession) -> None:
-    """Let the workers of a single-machine session import this package from where it lies.
+def _prepare(spark: SparkSession) -> None:
+    """Limit Arrow batches unless the session has a limit of its own, and let local workers import this package.
 
-    On a cluster it is installed on the executors or sent with ``--py-files``.
+    On a cluster the package is installed on the executors or sent with ``--py-files``.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context, root = spark.sparkContext, str(Path(__file__).parents[2])
     known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in known:

@@ -14,7 +14,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate, chain
 
 import numpy as np
@@ -27,7 +27,7 @@ from cartlake import files
 from cartlake.llm.arrays import offsets_of, pack
 from cartlake.llm.pretokens import CachedEncoder
 from cartlake.llm.storage import file_system, qualified, read_folder
-from cartlake.llm.tasks import map_chunks, utf8, whole_text
+from cartlake.llm.tasks import kept_on_worker, map_chunks, utf8, whole_text
 from cartlake.llm.vocabularies import JsonTokenizer, PieceTokenizer, TokenizerFile
 from cartlake.operators.skew import shuffle_partitions
 
@@ -226,7 +226,7 @@ def _file_name(kind: str, shard: int) -> str:
     return f"{kind}-{shard:06d}.arrows"
 
 
-@lru_cache(maxsize=1)
+@kept_on_worker
 def _worker_state(file: TokenizerFile, end_id: int) -> tuple[JsonTokenizer | PieceTokenizer, CachedEncoder, np.dtype]:
     tokenizer = file.open()
     dtype = np.dtype("<u2" if max(tokenizer.size, end_id + 1) <= 1 << 16 else "<u4")
