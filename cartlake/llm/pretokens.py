@@ -14,6 +14,8 @@ from cartlake.llm.arrays import PADDING, HashTable, hash_spans, offsets_of, rang
 
 # What SentencePiece writes for a space.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# Whatever a tokenizer may take for white space.
+SPACES = frozenset([*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}", SPACE_MARK])
 
 CACHED_PRETOKENS = 1 << 21
 CACHED_IDS = 1 << 23
@@ -24,9 +26,9 @@ type Encode = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
 def _space_endings() -> np.ndarray:
-    """By its last two bytes, whether a text ends in something that a tokenizer may take for white space."""
+    """By its last two bytes, whether a text ends in one of the `SPACES`."""
     endings = np.zeros((256, 256), bool)
-    for space in [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}", SPACE_MARK]:
+    for space in SPACES:
         *lead, last = space.encode()
         endings[lead[-1] if lead else slice(None), last] = True
     return endings

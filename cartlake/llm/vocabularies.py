@@ -3,19 +3,20 @@
 import hashlib
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, chain
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cartlake.llm.pretokens import SPACE_MARK, Pretokens, cut
+from cartlake.llm.pretokens import SPACE_MARK, SPACES, Pretokens, cut
 
-# The tokenizers library holds a kilobyte or so for every input of a call.
-_INPUTS_PER_CALL = 512
+# The tokenizers library is fastest on inputs of a sentence or two: twice as fast as on single words.
+_PRETOKENS_PER_INPUT = 48
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -61,9 +62,23 @@ class JsonTokenizer:
         return cut(texts, self.stops_at_spaces)
 
     def encode(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        calls = batched((pretoken.decode(errors="replace") for pretoken in pretokens), _INPUTS_PER_CALL)
-        encoded = (self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False) for inputs in calls)
-        return _in_a_row(one.ids for one in chain.from_iterable(encoded))
+        spelled = [pretoken.decode(errors="replace") for pretoken in pretokens]
+        if not self.stops_at_spaces:
+            return _in_a_row(map(self._ids_of, spelled))
+        ids, _ = _in_a_row(map(self._ids_of, _strung_together(spelled)))
+        ends = np.cumsum([len(pretoken.encode()) for pretoken in spelled])
+        return ids, np.diff(np.searchsorted(np.cumsum(self._bytes_per_token[ids]), ends, side="right"), prepend=0)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _bytes_per_token(self) -> np.ndarray:
+        """A byte-level vocabulary spells every byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def _is_plain_byte_level(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -72,7 +87,7 @@ class JsonTokenizer:
         return (
             self._tokenizer.normalizer is None
             and settings.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
-            and not any(" " in token.content or token.rstrip for token in added)
+            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
         )
 
 
@@ -99,6 +114,17 @@ class PieceTokenizer:
         return _in_a_row(ids or lone_space for ids in encoded)
 
 
+def _strung_together(pretokens: list[str]) -> Iterator[str]:
+    """Join neighbours wherever `cut` would part them again."""
+    run: list[str] = []
+    for pretoken in pretokens:
+        if run and (len(run) == _PRETOKENS_PER_INPUT or pretoken[0] != " " or run[-1][-1] in SPACES):
+            yield "".join(run)
+            run = []
+        run.append(pretoken)
+    yield "".join(run)
+
+
 def _in_a_row(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     lists = list(encoded)
     return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
