@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if passes and size == 0:
             break
         hubs = HotKeys.find(edges, ["src"], at_most=size)
-        merge = materialize(_random_merge(edges, hubs, seed=len(passes)))
+        merge = materialize(_merge_pass(edges, hubs, seed=len(passes)))
         passes.append((merge, size))
         edges = _renamed(_renamed(edges.where(F.col("src") < F.col("dst")), "src", merge, hubs), "dst", merge, hubs)
 
@@ -71,11 +71,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return salted_join(roots, components, ["into"]).select("node", "component", "size")
 
 
-def _random_merge(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
-    """``node, into``: two hops towards the least hash, which needs about half the passes that one hop does."""
+def _merge_pass(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """``node, into``: two hops towards the least id or hash, which needs about half the passes that one hop does."""
     candidates = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("into"))
-    least_hashed = F.min("into") if seed < PASSES_BY_ID else F.min_by("into", F.xxhash64("into", F.lit(seed)))
-    hop = candidates.groupBy("node").agg(least_hashed.alias("into"))
+    least = F.min("into") if seed < PASSES_BY_ID else F.min_by("into", F.xxhash64("into", F.lit(seed)))
+    hop = candidates.groupBy("node").agg(least.alias("into"))
     return _renamed(hop, "into", hop, hubs)
 
 
