@@ -1,8 +1,9 @@
 """Toxic passages as maximal scoring segments of word log-odds.
 
 1. Spark counts in how many toxic and clean documents each word occurs. A word's weight is its log-odds under a
-   mixture of two Dirichlet priors: either it is as frequent in both classes, or it has a share of its own. Chance
-   differences between rare words thus weigh next to nothing.
+   mixture of two Dirichlet priors: either it is as toxic as its stem, or it has a share of its own. A stem in turn
+   is as frequent in both classes, or has its own share. Chance differences between rare words thus weigh next to
+   nothing, while the many rare forms of one insult pool their evidence and lend it to forms not seen yet.
 2. A linear scan finds all maximal scoring segments of a text, however long the text and however short the passage.
 3. In clean text of ``n`` words, about ``K * n * exp(-lambda * s)`` segments reach a score of ``s`` (Karlin and
    Altschul, 1990). Both numbers are fitted on the clean examples. They give each segment its significance, whose
@@ -27,9 +28,12 @@ from cartlake.llm.segments import maximal_segments
 from cartlake.llm.storage import stored
 from cartlake.llm.tasks import annotate, each_chunk, map_chunks, whole_text
 from cartlake.llm.words import BY_PUNCTUATION, Words
+from cartlake.operators.skew import HotKeys
 
 # Before any data, this share of the words is taken to tell the classes apart.
 TELLING_WORDS = 0.002
+# A word's stem is this many of its first letters, which needs no knowledge of its language.
+STEM_LETTERS = 5
 # What every word costs, so that a passage ends where the toxic words thin out to about one in two hundred.
 COST_PER_WORD = 0.02
 # Segments above this score are the tail from which the extreme-value law is fitted.
@@ -39,6 +43,7 @@ SCALE = 10_000
 # Before any data, the intercept and slope of the curve from evidence to chance.
 PRIOR_CURVE = np.array([-3.0, 2.0])
 
+_COUNTS = "term long, stem long, clean long, toxic long"
 _PASSAGES = "array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 # The Unicode blocks of Latin-1, general and CJK punctuation.
 _TYPOGRAPHIC_MARKS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -48,13 +53,14 @@ _ALL_EXAMPLES, _WITHOUT_OWN = 0, 1
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``rows`` gives each telling word its row of ``weights``. Row 0 is that of all other words."""
+    """``rows`` gives each telling word or stem its row of ``weights``. Other words get their stem's, or else row 0."""
 
     rows: HashTable
     weights: np.ndarray
 
     def segments(self, words: Words, column: int | np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        return maximal_segments(self.weights[self.rows.get(words.hashes), column], words.offsets)
+        own, inherited = self.rows.get(words.hashes), self.rows.get(words.stem_hashes(STEM_LETTERS))
+        return maximal_segments(self.weights[np.where(own > 0, own, inherited), column], words.offsets)
 
 
 @dataclass(frozen=True)
@@ -96,8 +102,8 @@ def train_toxicity(
     """Learn from the documents for which ``labels`` has ``doc_id, toxic`` (0 or 1).
 
     At most ``max_examples`` labels are used, chosen by a hash of the id, and the lexicon keeps the ``max_words``
-    weightiest words at most. These two bound all that is broadcast or collected. Copies and close copies count as
-    one example, since they say nothing new about a word.
+    weightiest words and stems at most. These two bound all that is broadcast or collected. Copies and close copies
+    count as one example, since they say nothing new about a word.
 
     Labels with a null id or value are ignored, and an id that is labelled both ways is toxic. Without examples of
     both classes the model finds nothing toxic.
@@ -151,52 +157,79 @@ def _families(chunk: pa.RecordBatch) -> list:
 
 def _learn_lexicon(examples: DataFrame, max_words: int) -> Lexicon:
     counts = stored(
-        map_chunks(examples, each_chunk(_count_words), "word long, clean long, toxic long", chunk_bytes=4 << 20)
-        .groupBy("word")
+        map_chunks(examples, each_chunk(_count_terms), _COUNTS, chunk_bytes=2 << 20)
+        .groupBy("term", "stem")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
-    clean, toxic = F.col("clean"), F.col("toxic")
-    all_clean, all_toxic = counts.agg(F.sum(clean), F.sum(toxic)).first()
-    if not all_clean or not all_toxic:
-        counts, all_clean, all_toxic = counts.limit(0), 1, 1
-    weight = partial(_log_odds, toxic_share=all_toxic / (all_clean + all_toxic))
-    weights = F.array(weight(clean, toxic), weight(clean - 1, toxic), weight(clean, toxic - 1))
-    # Lighter words would hardly outweigh the cost that every word has anyway.
-    weightiest = F.greatest(F.array_max("weights"), -F.array_min("weights"))
-    telling = (
-        counts.where(clean + toxic > 1)
-        .select("word", weights.alias("weights"))
-        .where(weightiest > 2 * COST_PER_WORD)
-        .orderBy(weightiest.desc(), "word")
-        .limit(max_words)
-        .toArrow()
-    )
-    table = np.append(np.zeros(3), pc.list_flatten(telling["weights"]).to_numpy()).reshape(-1, 3)
-    rows = HashTable.of(telling["word"].to_numpy().view(np.uint64), np.arange(1, len(table), dtype=np.int32), room=4)
+    # Lighter terms would hardly outweigh the cost that every word has anyway.
+    weightiest = F.array_max(F.zip_with("weights", "inherited", lambda own, inherited: F.abs(own - inherited)))
+    weighed = _weigh_terms(counts).select("term", "weights", weightiest.alias("weightiest"))
+    telling = weighed.where(F.col("weightiest") > 2 * COST_PER_WORD).orderBy(F.desc("weightiest"), "term")
+    kept = telling.limit(max_words).toArrow()
+    table = np.append(np.zeros(3), pc.list_flatten(kept["weights"]).to_numpy()).reshape(-1, 3)
+    rows = HashTable.of(kept["term"].to_numpy().view(np.uint64), np.arange(1, len(table), dtype=np.int32), room=4)
     return Lexicon(rows, np.round((table - COST_PER_WORD) * SCALE).astype(np.int32))
 
 
-def _count_words(chunk: pa.RecordBatch) -> list:
+def _count_terms(chunk: pa.RecordBatch) -> list:
+    """The clean and the toxic texts that hold each word and each stem. A stem is listed as its own stem."""
     words = _words(chunk)
-    distinct, numbers = np.unique(words.hashes, return_inverse=True)
-    held = np.sort(numbers * len(chunk) + run_numbers(words.offsets))
+    stems = words.stem_hashes(STEM_LETTERS)
+    terms, numbers = np.unique(np.append(words.hashes, stems), return_inverse=True)
+    stem_of = np.empty_like(terms)
+    stem_of[numbers] = np.tile(stems, 2)
+    held = np.sort(numbers * len(chunk) + np.tile(run_numbers(words.offsets), 2))
     numbers, rows = np.divmod(held[np.diff(held, prepend=-1) > 0], len(chunk))
-    counts = np.bincount(2 * numbers + chunk["toxic"].to_numpy()[rows], minlength=2 * len(distinct))
-    return [distinct.view(np.int64), counts[::2], counts[1::2]]
+    counts = np.bincount(2 * numbers + chunk["toxic"].to_numpy()[rows], minlength=2 * len(terms))
+    return [terms.view(np.int64), stem_of.view(np.int64), counts[::2], counts[1::2]]
+
+
+def _weigh_terms(counts: DataFrame) -> DataFrame:
+    """``term, weights``, and as ``inherited`` the weights that the term gets if the lexicon leaves it out.
+
+    A stem is judged by the texts without its commonest word, so that one insult casts no suspicion on the harmless
+    words that begin like it.
+    """
+    clean, toxic, is_stem = F.col("clean"), F.col("toxic"), F.col("term") == F.col("stem")
+    all_clean, all_toxic, word_count = counts.where(~is_stem).agg(F.sum(clean), F.sum(toxic), F.count("*")).first()
+    if not all_clean or not all_toxic:
+        counts, all_clean, all_toxic = counts.limit(0), 1, 1
+    usual = all_toxic / (all_clean + all_toxic)
+    neutral = F.array_repeat(F.lit(usual), 3)
+
+    def without_commonest(count: Column) -> Column:
+        return F.max(F.when(is_stem, count)) - F.max_by(count, F.struct(~is_stem, clean + toxic, "term"))
+
+    def log_odds(shares: str) -> Column:
+        return F.transform(shares, lambda share: F.log(share / (1 - share)) - math.log(usual / (1 - usual)))
+
+    stems = counts.groupBy("stem").agg(without_commonest(clean).alias("clean"), without_commonest(toxic).alias("toxic"))
+    stems = stored(stems.where(clean + toxic > 1).select("stem", _toxic_shares(neutral).alias("priors")))
+    words = counts.where(~is_stem & (clean + toxic > 1))
+    words = HotKeys.find(words, ["stem"], at_most=word_count).join(words, stems, ["stem"], "left")
+    words = words.withColumn("priors", F.coalesce("priors", neutral))
+    terms = words.select("term", _toxic_shares(F.col("priors")).alias("shares"), "priors")
+    terms = terms.union(stems.select("stem", "priors", neutral))
+    return terms.select("term", log_odds("shares").alias("weights"), log_odds("priors").alias("inherited"))
+
+
+def _toxic_shares(priors: Column) -> Column:
+    """`_toxic_share` from all examples, without one clean and without one toxic one."""
+    clean, toxic = F.col("clean"), F.col("toxic")
+    counts = [(clean, toxic), (F.greatest(clean - 1, F.lit(0)), toxic), (clean, F.greatest(toxic - 1, F.lit(0)))]
+    return F.array(*(_toxic_share(*pair, priors[column]) for column, pair in enumerate(counts)))
 
 
-def _log_odds(clean: Column, toxic: Column, toxic_share: float) -> Column:
-    """The log-odds that the next document with this word is toxic, less those of any word.
+def _toxic_share(clean: Column, toxic: Column, prior: Column) -> Column:
+    """The chance that the next document with this term is toxic.
 
-    A telling word has a Dirichlet prior of one document, split by ``toxic_share``. How likely it is to be telling
+    A telling term has a Dirichlet prior of one document, split by ``prior``. How likely it is to be telling
     follows from the likelihood ratio of its counts, less the usual half logarithm for the share that was fitted.
     """
-    clean, toxic = F.greatest(clean, F.lit(0)), F.greatest(toxic, F.lit(0))
-    own = (toxic + toxic_share) / (clean + toxic + 1)
-    likelihood = toxic * F.log(own / toxic_share) + clean * F.log((1 - own) / (1 - toxic_share))
+    own = (toxic + prior) / (clean + toxic + 1)
+    likelihood = toxic * F.log(own / prior) + clean * F.log((1 - own) / (1 - prior))
     odds = likelihood - F.log1p(clean + toxic) / 2 + math.log(TELLING_WORDS)
-    expected = toxic_share + (own - toxic_share) / (1 + F.exp(-odds))
-    return F.log(expected / (1 - expected)) - math.log(toxic_share / (1 - toxic_share))
+    return prior + (own - prior) / (1 + F.exp(-odds))
 
 
 def _calibrate(examples: DataFrame, lexicon: Lexicon) -> ToxicityModel:

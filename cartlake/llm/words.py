@@ -8,6 +8,8 @@ from cartlake.llm.arrays import GOLDEN, PADDING, hash_spans, mix, offsets_of
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+# How many bytes a code point takes in UTF-8, by its first byte.
+_WIDTHS = np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
 
 def _folding(separators: bytes) -> bytes:
@@ -37,6 +39,13 @@ class Words:
         sums, inverse_powers = self._polynomial
         return mix((sums[stop] - sums[first]) * inverse_powers[first])
 
+    def stem_hashes(self, letters: int) -> np.ndarray:
+        """A hash of each word's first ``letters`` code points, which differs from that of a word spelled so."""
+        values, ends = np.frombuffer(self.data, np.uint8), self.starts
+        for _ in range(letters):
+            ends = np.minimum(ends + _WIDTHS[values[ends]], self.ends)
+        return mix(hash_spans(self.data, self.starts, ends))
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First and stop of all runs of ``width`` words, and each text's offsets into them.
 

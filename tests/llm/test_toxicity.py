@@ -51,6 +51,16 @@ def test_every_toxic_passage_of_a_long_text_is_found(spark, model):
     assert predicted == 1 and [text[passage["start"] : passage["end"]] for passage in found] == passages
 
 
+def test_the_forms_of_an_insult_speak_for_unseen_ones_but_a_single_word_does_not(spark, model):
+    def with_new_forms(number: int) -> str:
+        return example(number).replace("zorble", f"zörble{number}").replace("blërt", f"zörbling{number}")
+
+    docs = documents(spark, [(number, with_new_forms(number)) for number in range(300)])
+    inflected = train_toxicity(docs, labels_of(spark, [(number, int(number % 5 == 0)) for number in range(300)]))
+    assert [row[3] for row in scores(spark, inflected, [(1, f"Zörbled zörblers {prose(1, 80, 600)}")])] == [1]
+    assert [row[3] for row in scores(spark, model, [(1, f"quaffed quaffing quaffs {prose(1, 80, 600)}")])] == [0]
+
+
 def test_odd_rows_get_a_low_score_and_a_score_depends_on_the_text_alone(spark, model):
     scored = scores(spark, model, [*ODD_ROWS, (1, example(5)), (None, example(5))])
     assert len(scored) == len(ODD_ROWS) + 2
