@@ -2,7 +2,11 @@
 
 The pre-tokens of a batch that its worker has not met yet are concatenated and indexed by a suffix array. Binary
 search gives every piece's occurrences, and these edges are sorted by position and relaxed. The library only reads
-the model file. The model must be BPE with byte fallback, and leave the text as it is; any other is refused.
+the model file and, if the model asks for it, normalises the text.
+
+BPE and unigram models are taken, with or without byte fallback, unless their pieces reach across words. Where two
+unigram paths score alike, the library lets the rounding of its sum over all earlier text decide. Here a word is
+always cut the same way, so it may get the other of the two.
 """
 
 import codecs
@@ -16,16 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import offsets_of, ranges
-from cartlake.llm.piece_lattice import PieceLattice
-from cartlake.llm.pretokens import SPACE_MARK, CachedEncoder
+from cartlake.llm.piece_lattice import MergeLattice, PieceLattice, UnigramLattice
+from cartlake.llm.pretokens import SPACE_MARK, CachedEncoder, Pretokens, cut
 from cartlake.llm.tasks import annotate, each_chunk, kept_on_worker, utf8
 from cartlake.llm.vocabularies import PieceTokenizer, TokenizerFile
 
 # Every batch pays for one search of the whole vocabulary, so batches are larger than usual.
 BATCH_BYTES = 1 << 20
 
-# What the library decodes the unknown id to.
-_UNKNOWN = " \N{DOUBLE QUESTION MARK} "
 # Encoded both ways when a model is opened; other kinds of model cut these words differently.
 _PROBE = "Unquestionably  internationalization's thermodynamically überschwänglich 12345 \N{NAZAR AMULET}\n"
 # A surrogate is in no text and in no piece, so it keeps pre-tokens apart.
@@ -39,9 +41,11 @@ codecs.register_error("replace_each_byte", lambda error: ("\N{REPLACEMENT CHARAC
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``ids``, ``n_tokens`` and ``round_trip``, whether decoding the ids gives the text back.
 
-    That fails only for a text with the model's own space mark in it, which decodes to a space. No begin or end id
-    is added. A null or empty text has no ids. Every row is encoded on its own and in full, whatever its id. Other
-    columns pass through unless a result has their name, and no rows give no rows.
+    That fails for a text that the model normalises, that has a character for which it has neither piece nor bytes,
+    or that holds its space mark, which decodes to a space. No begin or end id is added.
+
+    A null or empty text has no ids. Every row is encoded on its own and in full, whatever its id. Other columns pass
+    through unless a result has their name, and no rows give no rows.
     """
     task = each_chunk(partial(_encode, _broadcast(docs, model_path)))
     return annotate(docs, task, "ids array<int>, n_tokens long, round_trip boolean", chunk_bytes=BATCH_BYTES)
@@ -63,9 +67,10 @@ class PieceCodec:
 
     def __init__(self, tokenizer: PieceTokenizer) -> None:
         self._tokenizer, model = tokenizer, tokenizer.processor
-        self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        if not tokenizer.stops_at_spaces or model.unk_id() in self._byte_ids:
-            raise ValueError("The model must have byte fallback, keep the text as it is, and split it at spaces.")
+        if tokenizer.joins_words or SPACE_MARK not in tokenizer.pieces:
+            raise ValueError("The model must split the text before spaces, and have a piece for the space.")
+        byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self._byte_ids = byte_ids[byte_ids != model.unk_id()]
         special = (model.is_control, model.is_unknown, model.is_byte)
         self._ids = {
             piece: number for number, piece in enumerate(tokenizer.pieces) if not any(test(number) for test in special)
@@ -73,7 +78,7 @@ class PieceCodec:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offsets into them."""
-        return self._encoder(*self._tokenizer.cut(texts))
+        return self._encoder(*self._cut(texts))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The bytes of each text. The first piece that gives any loses the space that encoding put before it."""
@@ -81,30 +86,48 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < size), ids, self._tokenizer.processor.unk_id())
         audible = np.append(np.flatnonzero(~silent[ids]), len(ids))
         firsts = audible[np.searchsorted(audible, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += size
+        ids[ranges(offsets[:-1], np.minimum(firsts + 1, offsets[1:]) - offsets[:-1])] += size
         parts = pa.LargeListArray.from_arrays(offsets, surfaces.take(ids))
         return pc.binary_join(parts, pa.scalar(b"", pa.large_binary())).to_pylist()
 
+    def _cut(self, texts: list[bytes]) -> tuple[Pretokens, np.ndarray]:
+        if self._tokenizer.keeps_text:
+            return self._tokenizer.cut(texts)
+        normalised = (self._tokenizer.processor.normalize(text.decode(errors="replace_each_byte")) for text in texts)
+        return cut([text.replace(SPACE_MARK, " ").encode() for text in normalised])
+
     @cached_property
     def _surfaces(self) -> tuple[pa.Array, np.ndarray]:
-        """What each id decodes to, followed by what it decodes to at the start of a text; and which give nothing."""
+        """What each id decodes to, followed by what it decodes to at the start of a text; and which leave it there.
+
+        By its settings, a model drops no space at the start of a text, or the first, or all.
+        """
+        model, space = self._tokenizer.processor, self._ids[SPACE_MARK]
+        dropped = 2 - len(model.decode([space, space]))
         inside = [b""] * self._tokenizer.size
-        inside[self._tokenizer.processor.unk_id()] = _UNKNOWN.encode()
+        inside[model.unk_id()] = model.decode([model.unk_id()]).encode()
         for byte, number in enumerate(self._byte_ids):
             inside[number] = bytes([byte])
         opening = inside.copy()
         for piece, number in self._ids.items():
             inside[number] = piece.replace(SPACE_MARK, " ").encode()
-            opening[number] = inside[number].removeprefix(b" ")
-        return pa.array(inside + opening, pa.large_binary()), np.array([not surface for surface in inside])
+            opening[number] = inside[number].removeprefix(b" " if dropped else b"")
+        silent = np.array([not surface for surface in inside])
+        silent[space] = dropped > 1
+        return pa.array(inside + opening, pa.large_binary()), silent
 
     @cached_property
     def _encoder(self) -> CachedEncoder:
+        """Tried on the pieces that no merge leads to as well, which shows symbols that the model treats apart."""
         model = self._tokenizer.processor
-        lattice = PieceLattice({piece: model.get_score(number) for piece, number in self._ids.items()}, self._ids)
+        ids = {piece: number for piece, number in self._ids.items() if not model.is_unused(number)}
+        scores = {piece: model.get_score(number) for piece, number in ids.items()}
+        lattice = (UnigramLattice if self._tokenizer.is_unigram() else MergeLattice)(scores, ids)
         encoder = CachedEncoder(partial(self._encode_new, lattice), np.int32)
-        if encoder(*self._tokenizer.cut([_PROBE.encode()]))[0].tolist() != model.encode(_PROBE):
-            raise ValueError("The model is not plain BPE.")
+        probe = " ".join([_PROBE, *(piece for piece in self._ids if piece not in lattice.pieces)])
+        # Sorted, because unigram paths that tie hold the same pieces in another order.
+        if sorted(encoder(*self._cut([probe.encode()]))[0].tolist()) != sorted(model.encode(probe)):
+            raise ValueError("The model is neither plain BPE nor plain unigram.")
         return encoder
 
     def _encode_new(self, lattice: PieceLattice, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,14 +137,20 @@ class PieceCodec:
         positions, pieces = lattice.encode(code_points)
 
         is_separator = code_points[positions] == _SEPARATOR
-        in_bytes = np.flatnonzero((pieces < 0) & ~is_separator)
-        characters, counts = code_points[positions[in_bytes]], 1 - is_separator
-        counts[in_bytes] = np.searchsorted(_UTF8_STEPS, characters, side="right")
+        is_unknown, counts = (pieces < 0) & ~is_separator, 1 - is_separator
+        stand_ins, counts[is_unknown] = self._stand_ins(code_points, positions[is_unknown])
         offsets, ids = offsets_of(counts), np.repeat(pieces, counts)
-        fallback = np.frombuffer(characters.tobytes().decode("utf-32-le").encode(), np.uint8)
-        ids[ranges(offsets[in_bytes], counts[in_bytes])] = self._byte_ids[fallback]
+        ids[ids < 0] = stand_ins
         return ids, np.diff(offsets[:-1][is_separator], prepend=0)
 
+    def _stand_ins(self, code_points: np.ndarray, unknown: np.ndarray) -> tuple[np.ndarray | int, np.ndarray]:
+        """The ids for characters without a piece, and how many each gets: its bytes, or else one unknown id a run."""
+        if not len(self._byte_ids):
+            return self._tokenizer.processor.unk_id(), np.diff(unknown, prepend=-2) > 1
+        characters = code_points[unknown]
+        in_bytes = np.frombuffer(characters.tobytes().decode("utf-32-le").encode(), np.uint8)
+        return self._byte_ids[in_bytes], np.searchsorted(_UTF8_STEPS, characters, side="right")
+
 
 def _broadcast(rows: DataFrame, model_path: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(TokenizerFile.read(model_path))

@@ -1,13 +1,15 @@
-"""Byte-pair encoding as a path through the lattice of all pieces that occur in a text.
+"""A text's encoding as a path through the lattice of all pieces that occur in it.
 
-Adding up scores along the path, as a unigram model does, would not give a BPE model's pieces. But a row of pieces is
-the encoding of its text exactly if every two neighbours, encoded on their own, stay those two pieces: the first merge
-across any border would also happen between the two alone. So an edge is relaxed if it fits the last piece of the
-encoding before it, and exactly one edge into each position does.
+A unigram model takes the path with the highest sum of scores. That would not give a BPE model's pieces. But a row of
+pieces is the BPE encoding of its text exactly if every two neighbours, encoded on their own, stay those two pieces: the
+first merge across any border would also happen between the two alone. So there an edge is relaxed if it fits the last
+piece of the encoding before it, and exactly one edge into each position does.
 """
 
+from abc import ABC, abstractmethod
 from functools import cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,24 +19,47 @@ from cartlake.llm.suffix_array import Patterns
 # Edges that end this far into a stretch or less are relaxed side by side; the few beyond go one by one.
 SIDE_BY_SIDE_DEPTH = 128
 CACHED_PAIRS = 1 << 20
+# In a unigram model, a character without a piece scores this much less than the worst piece.
+UNKNOWN_PENALTY = 10
 
 _NEVER = np.iinfo(np.int32).max
 _FITS, _CLASHES = 1, 2
 
 
-class PieceLattice:
-    """``scores`` has the mergeable pieces, with the higher score merging first, and ``ids`` their ids."""
+class _Edges(NamedTuple):
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
 
-    def __init__(self, scores: dict[str, float], ids: dict[str, int]) -> None:
-        self._merges = _Merges(scores, ids)
-        symbol_of = {character: symbol for symbol, character in enumerate(sorted(set("".join(scores))), 1)}
+    def take(self, chosen: np.ndarray) -> "_Edges":
+        return _Edges(*(values[chosen] for values in self))
+
+    def by_position(self) -> "_Edges":
+        return self.take(np.lexsort([self.starts, self.ends]))
+
+    def by_depth(self, is_break: np.ndarray) -> tuple[list["_Edges"], "_Edges"]:
+        """The edges that end equally far into their stretches, nearest first; and all that end further in, in order."""
+        positions = np.arange(len(is_break))
+        depths = positions[1:] - np.maximum.accumulate(positions * is_break)[:-1]
+        levels = np.minimum(depths, SIDE_BY_SIDE_DEPTH + 1).astype(np.uint8)[self.ends - 1]
+        order = np.argsort(levels, kind="stable")
+        *shallow, deep = np.split(order, np.searchsorted(levels[order], np.arange(SIDE_BY_SIDE_DEPTH) + 1, "right"))
+        return list(map(self.take, filter(len, shallow))), self.take(deep).by_position()
+
+
+class PieceLattice(ABC):
+    """Finds the edges of the pieces that ``ids`` lists. Each kind of model has its own rule for relaxing them."""
+
+    def __init__(self, ids: dict[str, int]) -> None:
+        self.pieces = ids.keys()
+        symbol_of = {character: symbol for symbol, character in enumerate(sorted(set("".join(ids))), 1)}
         self._symbols = np.zeros(0x110000, np.uint16)
         self._symbols[list(map(ord, symbol_of))] = list(symbol_of.values())
-        self._patterns = Patterns([[symbol_of[character] for character in piece] for piece in self._merges.reachable])
-        self._ids = np.array([ids[piece] for piece in self._merges.reachable], np.int32)
+        self._patterns = Patterns([[symbol_of[character] for character in piece] for piece in ids])
+        self._ids = np.array(list(ids.values()), np.int32)
         # The last entry serves the id -1, a character without a piece.
         self._lengths = np.ones(max(ids.values()) + 2, np.int32)
-        self._lengths[self._ids] = list(map(len, self._merges.reachable))
+        self._lengths[self._ids] = list(map(len, ids))
 
     def encode(self, code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position and id of every piece of the encoding, in order. A character without a piece has the id -1."""
@@ -43,28 +68,11 @@ class PieceLattice:
         ends, size = starts + self._lengths[pieces], len(code_points) + 1
         # Positions that no edge passes over cut the text into stretches that are encoded independently.
         is_break = np.cumsum(np.bincount(starts + 1, minlength=size) - np.bincount(ends, minlength=size)) == 0
-        positions = np.arange(size)
-        depths = positions[1:] - np.maximum.accumulate(positions * is_break)[:-1]
-        levels = np.minimum(depths, SIDE_BY_SIDE_DEPTH + 1).astype(np.uint8)[ends - 1]
-
-        last = np.full(size, -1, np.int32)
-        opening = is_break[starts]
-        last[ends[opening]] = pieces[opening]
-        inner = np.flatnonzero(last[ends] < 0)
-        inner = inner[np.argsort(levels[inner], kind="stable")]
-        *shallow, deep = np.split(inner, np.searchsorted(levels[inner], np.arange(SIDE_BY_SIDE_DEPTH) + 1, "right"))
-        for edges in filter(len, shallow):
-            fitting = edges[self._merges.fit(last[starts[edges]], pieces[edges])]
-            last[ends[fitting]] = pieces[fitting]
-        deep = deep[np.argsort(ends[deep])]
-        self._relax_in_turn(last, starts[deep], ends[deep], pieces[deep])
-        return self._walk_back(last, is_break)
+        return self._walk_back(self._relax(_Edges(starts, ends, pieces), is_break), is_break)
 
-    def _relax_in_turn(self, last: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> None:
-        fits, best = cache(lambda left, right: self._merges.fit(np.array([left]), np.array([right]))[0]), last.data
-        for start, end, piece in zip(starts.data, ends.data, pieces.data):
-            if best[end] < 0 and fits(best[start], piece):
-                best[end] = piece
+    @abstractmethod
+    def _relax(self, edges: _Edges, is_break: np.ndarray) -> np.ndarray:
+        """For every position, the last piece of the encoding of its stretch up to there."""
 
     def _walk_back(self, last: np.ndarray, is_break: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         on_path, reached = is_break.copy(), np.flatnonzero(is_break)[1:]
@@ -76,6 +84,52 @@ class PieceLattice:
         return bounds[:-1], last[bounds[1:]]
 
 
+class UnigramLattice(PieceLattice):
+    """``scores`` has the pieces' log-probabilities. Of equally good paths, that with the longer last piece wins."""
+
+    def __init__(self, scores: dict[str, float], ids: dict[str, int]) -> None:
+        super().__init__(ids)
+        self._scores = np.full(len(self._lengths), min(scores.values()) - UNKNOWN_PENALTY)
+        self._scores[self._ids] = [scores[piece] for piece in ids]
+
+    def _relax(self, edges: _Edges, is_break: np.ndarray) -> np.ndarray:
+        unknown = np.delete(np.arange(len(is_break) - 1), edges.starts[edges.ends - edges.starts == 1])
+        edges = _Edges(*map(np.append, edges, (unknown, unknown + 1, np.full(len(unknown), -1, np.int32))))
+        last, best = np.full(len(is_break), -1, np.int32), np.full(len(is_break), -np.inf)
+        shallow, deep = edges.by_depth(is_break)
+        for starts, ends, pieces in shallow:
+            sums = np.where(is_break[starts], 0, best[starts]) + self._scores[pieces]
+            order = np.lexsort([starts, -sums, ends])
+            winners = order[np.diff(ends[order], prepend=0) > 0]
+            last[ends[winners]], best[ends[winners]] = pieces[winners], sums[winners]
+        for start, end, piece in zip(*(values.data for values in deep)):
+            total = (0 if is_break[start] else best[start]) + self._scores[piece]
+            if total > best[end]:
+                last[end], best[end] = piece, total
+        return last
+
+
+class MergeLattice(PieceLattice):
+    """``scores`` has the mergeable pieces, with the higher score merging first, and ``ids`` their ids."""
+
+    def __init__(self, scores: dict[str, float], ids: dict[str, int]) -> None:
+        self._merges = _Merges(scores, ids)
+        super().__init__({piece: ids[piece] for piece in self._merges.reachable})
+
+    def _relax(self, edges: _Edges, is_break: np.ndarray) -> np.ndarray:
+        last, opening = np.full(len(is_break), -1, np.int32), edges.take(is_break[edges.starts])
+        last[opening.ends] = opening.pieces
+        shallow, deep = edges.take(last[edges.ends] < 0).by_depth(is_break)
+        for starts, ends, pieces in shallow:
+            fitting = self._merges.fit(last[starts], pieces)
+            last[ends[fitting]] = pieces[fitting]
+        fits, best = cache(lambda left, right: self._merges.fit(np.array([left]), np.array([right]))[0]), last.data
+        for start, end, piece in zip(*(values.data for values in deep)):
+            if best[end] < 0 and fits(best[start], piece):
+                best[end] = piece
+        return last
+
+
 class _Merges:
     """How each piece comes about from its characters, from which follows whether two pieces fit side by side."""
 

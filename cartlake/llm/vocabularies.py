@@ -99,8 +99,16 @@ class PieceTokenizer:
         self.size = self.processor.get_piece_size()
         self.pieces = self.processor.id_to_piece(list(range(self.size)))
         probe = " \N{FULLWIDTH LATIN CAPITAL LETTER A}  \N{LATIN SMALL LIGATURE FI}\tB\n "
-        keeps_text = self.processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
-        self.stops_at_spaces = keeps_text and not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.pieces)
+        self.keeps_text = self.processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
+        self.joins_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.pieces)
+        self.stops_at_spaces = self.keeps_text and not self.joins_words
+
+    def is_unigram(self) -> bool:
+        """The library does not name a model's kind, but it ranks several encodings only for this one."""
+        try:
+            return bool(self.processor.nbest_encode_as_ids("a", 2))
+        except RuntimeError:
+            return False
 
     def cut(self, texts: list[bytes]) -> tuple[Pretokens, np.ndarray]:
         """The model puts a space before every text. Here that is done first, so each pre-token starts with one."""
