@@ -46,18 +46,18 @@ def without_retries(events: DataFrame) -> DataFrame:
     """One event per id, with its ``line_count`` and the number of ``copies`` it stands for.
 
     Copies can differ, so the least by content is kept, nulls last, which does not depend on row order. Events
-    without an id cannot be told from their retries and are all kept, without being shuffled.
+    without an id cannot be told from their retries and are all kept. Each is a group of its own, so they spread
+    over all tasks and the events are read once.
     """
     content = ["event_time", "event_type", "user_id", "product_id", "quantity", "total", "line_count"]
-    rows = events.withColumn("line_count", F.array_size("items"))
+    alone = F.when(lacks_id(), F.monotonically_increasing_id())
     nulls_last = [part for name in content for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
-    identified = (
-        rows.where(~lacks_id())
-        .groupBy("id")
+    return (
+        events.withColumns({"line_count": F.array_size("items"), "alone": alone})
+        .groupBy("id", "alone")
         .agg(F.min(F.struct(*nulls_last)).alias("kept"), F.count("*").alias("copies"))
         .select("id", *(F.col("kept")[name].alias(name) for name in content), "copies")
     )
-    return identified.unionByName(rows.where(lacks_id()).select("id", *content, F.lit(1).alias("copies")))
 
 
 def lake_profile(events: DataFrame) -> DataFrame:

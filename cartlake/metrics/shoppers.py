@@ -49,31 +49,32 @@ def user_sessions(events: DataFrame, gap: timedelta = sessions.SESSION_GAP) -> D
 def ordered_funnel(events: DataFrame) -> DataFrame:
     """Per day, the users who viewed, who then added to the cart, and who then bought, all on that day.
 
-    A user went through all three steps if any of their adds lies between their first view and last purchase.
+    A user went through all three steps if any of their adds lies between their first view and last purchase. One
+    pass over the events leaves a row with these two times per user and day, and a row per time of an add.
     """
-    steps = having(events, "user_id").withColumn("day", day_start("event_time"))
-    time = F.col("event_time")
-    viewers = materialize(
-        steps.groupBy("user_id", "day")
+    time, added = F.col("event_time"), F.col("added")
+    steps = materialize(
+        having(events, "user_id")
+        .groupBy("user_id", day_start("event_time").alias("day"), F.when(is_stage("adds"), time).alias("added"))
         .agg(
             F.min(F.when(is_stage("views"), time)).alias("first_view"),
-            F.max(F.when(is_stage("adds"), time)).alias("last_add"),
             F.max(F.when(is_stage("buys"), time)).alias("last_buy"),
         )
-        .where(F.col("first_view").isNotNull())
     )
-    adds = materialize(filter_stage(steps, "adds").select("user_id", "day", "event_time"))
-    buyers = (
-        salted_join(adds, viewers.where(F.col("last_buy") >= F.col("first_view")), ["user_id", "day"])
-        .where(time.between(F.col("first_view"), F.col("last_buy")))
+    viewers, adds = having(steps, "first_view").drop("added"), having(steps, "added").select("user_id", "day", "added")
+    adders = (
+        salted_join(adds, viewers, ["user_id", "day"])
+        .where(added >= F.col("first_view"))
+        .groupBy("user_id", "day")
+        .agg(F.bool_or(added <= F.col("last_buy")).alias("bought"))
         .groupBy("day")
-        .agg(F.count_distinct("user_id").alias("buyers"))
+        .agg(F.count("*").alias("adders"), F.count_if("bought").alias("buyers"))
     )
     return (
         viewers.groupBy("day")
-        .agg(F.count("*").alias("viewers"), F.count_if(F.col("last_add") >= F.col("first_view")).alias("adders"))
-        .join(buyers, "day", "left")
-        .fillna(0, ["buyers"])
+        .agg(F.count("*").alias("viewers"))
+        .join(adders, "day", "left")
+        .fillna(0, ["adders", "buyers"])
         .withColumns({"day": day_label("day"), "view_to_buy": F.col("buyers") / F.col("viewers")})
     )
 

@@ -33,6 +33,11 @@ def test_each_message_is_parsed_once(plan_of):
     assert plan_of("panel_top_products_by_revenue").count("from_json") == 1
 
 
+def test_removing_retries_reads_and_shuffles_the_lake_once(plan_of):
+    plan = plan_of("dedup_events")
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
 def test_a_panels_filters_reach_the_scan(plan_of):
     pushed = re.search(r"PushedFilters: \[(.*?)]", plan_of("panel_revenue_per_day"))[1]
     assert "EqualTo(measurement,revenue_per_day)" in pushed and "LessThan(point_time" in pushed
