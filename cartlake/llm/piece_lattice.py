@@ -7,6 +7,7 @@ piece of the encoding before it, and exactly one edge into each position does.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -37,14 +38,14 @@ class _Edges(NamedTuple):
     def by_position(self) -> "_Edges":
         return self.take(np.lexsort([self.starts, self.ends]))
 
-    def by_depth(self, is_break: np.ndarray) -> tuple[list["_Edges"], "_Edges"]:
-        """The edges that end equally far into their stretches, nearest first; and all that end further in, in order."""
+    def by_depth(self, is_break: np.ndarray) -> tuple[Iterator["_Edges"], "_Edges"]:
+        """The edges that end equally far into their stretches, nearest first; and the deepest ones, by position."""
         positions = np.arange(len(is_break))
         depths = positions[1:] - np.maximum.accumulate(positions * is_break)[:-1]
         levels = np.minimum(depths, SIDE_BY_SIDE_DEPTH + 1).astype(np.uint8)[self.ends - 1]
         order = np.argsort(levels, kind="stable")
         *shallow, deep = np.split(order, np.searchsorted(levels[order], np.arange(SIDE_BY_SIDE_DEPTH) + 1, "right"))
-        return list(map(self.take, filter(len, shallow))), self.take(deep).by_position()
+        return map(self.take, filter(len, shallow)), self.take(deep).by_position()
 
 
 class PieceLattice(ABC):
