@@ -4,30 +4,39 @@ Products are related if shoppers go straight from one to the other. That is one
 co-occurrence would pair everything a user ever touched, and it needs no user-by-product score matrix.
 
 A bestseller is weakly related to the whole catalogue, so following all its edges for every user is out of reach.
-Each user follows only the edges that are strong enough to matter to them, in three passes (Cao and Wang, 2004):
+So the lists are found in passes, after the threshold algorithm of Fagin, Lotem and Naor (2001):
 
-1. The strongest edges give a lower bound for the score of the user's last listed product.
-2. That bound tells how weak an edge may be left out, so that all those left out together cannot lift a product that
-   no other edge reaches into the list.
-3. The few products that could still make the list are scored in full.
+1. Only strong edges are followed. Each weak or missing edge of a product is taken to be as strong as the best of its
+   weak ones, its *allowance*. That gives every product a ceiling that its score cannot exceed.
+2. The products with the highest ceilings make the user's shortlist. Those that can still win are scored in full.
+3. A list is final if its last score reaches the shortlist's lowest ceiling. The few other users get another pass, with
+   more edges and a longer shortlist. Once every edge is followed, the ceilings are the scores.
 """
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.event_types import Kind, is_kind, is_purchase
 from cartlake.metrics.products import product_moves
 from cartlake.operators.events import having
 from cartlake.operators.ranking import best_first, top_k, with_position
-from cartlake.operators.skew import HotKeys, salted_join
+from cartlake.operators.skew import HotKeys, partitions_for, salted_join
 from cartlake.scratch import materialize
 
 # Scores are integers of this many to the unit. They add up to the same in any order, so lists never vary.
 _SCALE = 1 << 34
-# An edge of level n has an affinity of at most 4 ** -n. The first pass follows those above a sixteenth.
-_FIRST_LEVELS, _ALL_LEVELS = 2, 18
+# At depth n, the strong edges are those with an affinity above 1 / n. No product has more than n of them.
+_FIRST_DEPTH, _GROWTH = 256, 4
+_SHORTLISTED_PER_PLACE = 4
+# Up to this length Spark cuts a ranking before the shuffle. From there on, passes grow in depth alone.
+_LONG_SHORTLIST = 1000
 _POSITIONS_PER_ROW = 1000
+_SOURCES_PER_TASK = 25_000
 _PAIR = ["user_id", "product_id"]
+_EDGE = ["affinity", "popularity", "product_id"]
 
 
 def recommend(events: DataFrame, k: int = 10) -> DataFrame:
@@ -41,53 +50,110 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     bestsellers, regulars = HotKeys.find(known, ["product_id"]), HotKeys.find(known, ["user_id"])
     share = F.floor(F.col("count") / known.agg(F.count("*")).scalar() * _SCALE)
     popularity = materialize(known.groupBy("product_id").count().select("product_id", share.alias("popularity")))
+    ranked = materialize(with_position(popularity, best_first("popularity", "product_id")))
     edges = materialize(bestsellers.join(_affinities(touches, bestsellers), popularity, ["product_id"]))
-    popular = materialize(_by_popularity(known, popularity, k))
-    sources, order = known.withColumnRenamed("product_id", "src"), best_first("score", "product_id")
-
-    def least_scores(reach: DataFrame) -> DataFrame:
-        """Of the popular products, and of those that the edges within ``user_id, src, levels`` lead to."""
-        wanted = reach.select("user_id", "src", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)).alias("level"))
-        followed = bestsellers.join(wanted, edges, ["src"], also_on=["level"]).drop("src", "level")
-        return (
-            followed.unionByName(popular, allowMissingColumns=True)
-            .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+
+    sources, lists = known.withColumnRenamed("product_id", "src"), []
+    depth, length = _FIRST_DEPTH, _SHORTLISTED_PER_PLACE * k
+    while True:
+        is_strong = F.col("affinity") > _SCALE // depth
+        strong, weak = edges.where(is_strong), edges.where(~is_strong)
+        if lists:
+            strong = bestsellers.join(strong, sources.select("src").distinct(), ["src"], "left_semi")
+        allowances = weak.groupBy("src").agg(F.max("affinity").alias("allowance"))
+        sources = materialize(bestsellers.join(sources, allowances, ["src"], "left").fillna(0, "allowance"))
+        shortlists = _shortlists(sources, _bundles(strong, depth), ranked, length, bestsellers, regulars)
+        contenders = materialize(reduce(DataFrame.union, (_contenders(some, k) for some in shortlists)))
+        best = materialize(_best(_scored(contenders, sources, weak, regulars), k, length))
+        lists.append(best.where("is_final"))
+        undecided = best.where(~F.col("is_final") & (F.col("position") == 1)).select("user_id")
+        if undecided.isEmpty():
+            break
+        sources = regulars.join(sources.drop("allowance"), undecided, ["user_id"], "left_semi")
+        depth, length = depth * _GROWTH, max(length, min(length * _GROWTH, _LONG_SHORTLIST))
+    score = (F.col("score") / _SCALE).alias("score")
+    return reduce(DataFrame.union, lists).select("user_id", "position", "product_id", score)
+
+
+def _bundles(strong: DataFrame, depth: int) -> DataFrame:
+    """The edges of each ``src`` as parallel arrays, a few hundred to a row, which travel far lighter than rows."""
+    part = F.pmod(F.xxhash64("product_id"), F.lit(depth // _FIRST_DEPTH))
+    bundles = strong.groupBy("src", part).agg(F.sort_array(F.collect_list(F.struct(*_EDGE))).alias("edges"))
+    return bundles.select("src", *(F.col("edges")[name].alias(name) for name in _EDGE))
+
+
+def _shortlists(
+    sources: DataFrame, bundles: DataFrame, ranked: DataFrame, length: int, bestsellers: HotKeys, regulars: HotKeys
+) -> list[DataFrame]:
+    """Tables of ``user_id, product_id, score, ceiling``: each user's ``length`` new products with the highest ceilings.
+
+    The score leaves the weak edges out. The ceiling is a product's lead plus the allowances of all the user's sources.
+    Bundles are unpacked only in their user's task, where their edges are summed and ranked without another shuffle.
+    Those of the ``regulars`` are spread by product instead.
+    """
+
+    def single(**columns: str) -> list[Column]:
+        return [F.array(columns.get(name, F.lit(0).cast("bigint"))).alias(name) for name in _EDGE]
+
+    def offers(some: DataFrame) -> DataFrame:
+        followed = bestsellers.join(some, bundles, ["src"]).drop("src")
+        popular = _by_popularity(some, ranked, length)
+        popular = popular.select("user_id", *single(product_id="product_id", popularity="popularity"))
+        known = some.select("user_id", F.lit(True).alias("is_known"), *single(product_id="src"))
+        return followed.unionByName(popular, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
+
+    def totals(some: DataFrame) -> DataFrame:
+        return some.groupBy("user_id").agg(F.sum("allowance").alias("allowances"))
+
+    def leaders(offered: DataFrame, users: DataFrame) -> DataFrame:
+        score = F.max("popularity") + F.sum("affinity")
+        lead = score - F.coalesce(F.sum("allowance"), F.lit(0))
+        reached = (
+            offered.select("user_id", "allowance", "is_known", F.inline(F.arrays_zip(*_EDGE)))
             .groupBy(*_PAIR)
-            .agg(F.sum("affinity").alias("affinity"), *(F.max(name).alias(name) for name in ("popularity", "is_known")))
+            .agg(score.alias("score"), lead.alias("lead"), F.max("is_known").alias("is_known"))
             .where(F.col("is_known").isNull())
-            .select(*_PAIR, "popularity", (F.col("popularity") + F.coalesce("affinity", F.lit(0))).alias("score"))
         )
+        leading = top_k(reached, length, best_first("lead", "product_id"), ["user_id"]).join(users, "user_id")
+        return leading.select(*_PAIR, "score", (F.col("lead") + F.col("allowances")).alias("ceiling"))
+
+    hot, ordinary = regulars.split(sources, ["user_id"])
+    # A fixed count, because adaptive execution goes by the size of the bundles before they are unpacked.
+    tasks = max(partitions_for(sources, 1), math.ceil(sources.count() / _SOURCES_PER_TASK))
+    shortlists = leaders(*(rows.repartition(tasks, "user_id") for rows in (offers(ordinary), totals(ordinary))))
+    return [shortlists, leaders(offers(hot), totals(hot))] if regulars else [shortlists]
 
-    def bars(scores: DataFrame) -> DataFrame:
-        return top_k(scores, k, order, ["user_id"]).groupBy("user_id").agg(F.min("score").alias("bar"))
-
-    depths = materialize(_depths(bars(least_scores(sources.withColumn("levels", F.lit(_FIRST_LEVELS)))), popular))
-    scores = materialize(least_scores(regulars.join(sources, depths, ["user_id"])))
-    limits = bars(scores).join(depths, "user_id")
-    contenders = regulars.join(scores, limits, ["user_id"]).where(F.col("score") + F.col("left_out") >= F.col("bar"))
-    settled, unsettled = contenders.where(F.col("left_out") == 0), contenders.where(F.col("left_out") > 0)
-    rescored = (
-        regulars.join(sources, unsettled.select(*_PAIR, "popularity"), ["user_id"])
-        .join(edges.select("src", "product_id", "affinity"), ["src", "product_id"], "left")
-        .groupBy(*_PAIR)
-        .agg((F.max("popularity") + F.coalesce(F.sum("affinity"), F.lit(0))).alias("score"))
-    )
-    best = top_k(rescored.union(settled.select(*_PAIR, "score")), k, order, ["user_id"])
-    return best.select("user_id", "position", "product_id", (F.col("score") / _SCALE).alias("score"))
-
-
-def _depths(bars: DataFrame, popular: DataFrame) -> DataFrame:
-    """``user_id, levels, left_out``: how deep to follow edges, and the most that all deeper ones can add to a score.
-
-    A product outside the user's popular ones needs a ``margin`` of affinity to reach the bar. Half of it at most is
-    left out, which also keeps the contenders few.
+
+def _contenders(shortlists: DataFrame, k: int) -> DataFrame:
+    """Leave out the products whose ceiling ``k`` others beat even without their weak edges."""
+    user = Window.partitionBy("user_id").orderBy(*best_first("score", "product_id"))
+    bar = F.nth_value(_rank("score"), k).over(user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return shortlists.withColumn("bar", bar).where(F.isnull("bar") | (_rank("ceiling") <= F.col("bar"))).drop("bar")
+
+
+def _scored(contenders: DataFrame, sources: DataFrame, weak: DataFrame, regulars: HotKeys) -> DataFrame:
+    """The contenders, with their weak edges looked up and added to the ``score``."""
+    lookups = regulars.join(sources.where(F.col("allowance") > 0), contenders.select(*_PAIR), ["user_id"])
+    found = lookups.join(weak, ["src", "product_id"]).select(*_PAIR, F.col("affinity").alias("score"))
+    parts = contenders.unionByName(found, allowMissingColumns=True)
+    return parts.groupBy(*_PAIR).agg(F.sum("score").alias("score"), F.max("ceiling").alias("ceiling"))
+
+
+def _best(scored: DataFrame, k: int, length: int) -> DataFrame:
+    """Each user's ``k`` best contenders, with their ``position`` and whether the list ``is_final``.
+
+    Every product outside a shortlist ranks behind its lowest ceiling. So none of them can win if ``k`` scores reach
+    that ceiling, or if fewer than ``length`` products were contenders.
     """
-    users = popular.groupBy("user_id", "touched").agg(F.min("popularity").alias("least_popular"))
-    margin = F.col("bar") - F.col("least_popular")
-    levels = F.greatest(F.ceil(F.log(4.0, F.try_divide(2.0 * _SCALE * F.col("touched"), margin))), F.lit(1))
-    levels = F.when(margin > 0, F.least(levels, F.lit(_ALL_LEVELS))).otherwise(_ALL_LEVELS).cast("int")
-    left_out = F.when(levels < _ALL_LEVELS, F.col("touched") * _SCALE / F.pow(F.lit(4), levels)).otherwise(0)
-    return bars.join(users, "user_id").select("user_id", levels.alias("levels"), left_out.alias("left_out"))
+    user = Window.partitionBy("user_id")
+    rows = scored.withColumn("is_safe", _rank("score") <= F.max(_rank("ceiling")).over(user))
+    rows = rows.withColumn("is_final", (F.count_if("is_safe").over(user) >= k) | (F.count("*").over(user) < length))
+    return top_k(rows.select(*_PAIR, "score", "is_final"), k, best_first("score", "product_id"), ["user_id"])
+
+
+def _rank(name: str) -> Column:
+    """Smaller for the product that comes first when ranked by the named column."""
+    return F.struct((-F.col(name)).alias("value"), "product_id")
 
 
 def _touches(events: DataFrame) -> DataFrame:
@@ -97,24 +163,20 @@ def _touches(events: DataFrame) -> DataFrame:
 
 
 def _affinities(touches: DataFrame, bestsellers: HotKeys) -> DataFrame:
-    """``src, product_id, affinity, level``: the share of the moves to or from ``src`` that involve the product."""
+    """``src, product_id, affinity``: the share of the moves to or from ``src`` that involve the product."""
     ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("product_id")) for a, b in (("src", "dst"), ("dst", "src"))]
     moves = product_moves(touches).select(F.inline(F.array(*ways)), "weight")
     moves = materialize(moves.groupBy("src", "product_id").agg(F.sum("weight").alias("weight")))
     totals = moves.groupBy("src").agg(F.sum("weight").alias("total"))
     affinity = F.ceil(F.col("weight") / F.col("total") * _SCALE)
-    # From the number of binary digits, because a logarithm could round across the border of a level.
-    level = F.greatest((_SCALE.bit_length() - 1 - F.length(F.bin(affinity))) / 2, F.lit(0)).cast("int")
-    shares = bestsellers.join(moves, totals, ["src"])
-    return shares.select("src", "product_id", affinity.alias("affinity"), level.alias("level"))
+    return bestsellers.join(moves, totals, ["src"]).select("src", "product_id", affinity.alias("affinity"))
 
 
-def _by_popularity(known: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+def _by_popularity(known: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     """For a user who has ``touched`` n products, the n + k most popular; no other can win on popularity alone."""
     users, needed = known.groupBy("user_id").agg(F.count("*").alias("touched")), F.col("touched") + k
     # In two steps, so that an account that knows the whole catalogue does not make one array of that size.
     runs = users.withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_POSITIONS_PER_ROW))))
     run = F.sequence("first", F.least(F.col("first") + (_POSITIONS_PER_ROW - 1), needed))
-    wanted = runs.select("user_id", "touched", F.explode(run).alias("position"))
-    ranked = with_position(popularity, best_first("popularity", "product_id"))
+    wanted = runs.select("user_id", F.explode(run).alias("position"))
     return salted_join(wanted, ranked, ["position"]).drop("position")

@@ -16,6 +16,7 @@ from cartlake.models import demand, prices, propensity, recommendations, segment
 from cartlake.plans import models
 from cartlake.plans.data_folder import TRAINING_END, DataFolder
 from cartlake.plans.statements import with_definitions
+from cartlake.scratch import materialize
 from tests.comparison import rows_of, run_sql
 from tests.shop import PURCHASE, VIEW, event, events_frame
 
@@ -53,6 +54,26 @@ def checked_lists(spark, data_dir: str, known: dict) -> dict:
     return {user: {product for _, product, _ in entries} for user, entries in lists.items()}
 
 
+def browsing(spark, paths: list[list[int]]):
+    """One user per path, who views its products a second apart."""
+    views = [
+        event(VIEW, (datetime(2024, 1, 1) + timedelta(seconds=step)).isoformat(), user, product_id=product)
+        for user, path in enumerate(paths)
+        for step, product in enumerate(path)
+    ]
+    return events_frame(spark, views)
+
+
+def counting(function, counts: list[int]):
+    """The function, noting the number of rows in each table that it is given."""
+
+    def counted(rows, *others):
+        counts.append(rows.count())
+        return function(rows, *others)
+
+    return counted
+
+
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     hits = outcomes.sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (len(outcomes) - hits))
@@ -125,6 +146,26 @@ def test_recommendations_equal_an_uncut_ranking_when_products_have_hundreds_of_n
         assert lists[user] == pytest.approx({product: scores[product] for product in lists[user]}, abs=1e-8)
 
 
+def test_recommendations_do_not_pair_every_user_with_every_neighbour_of_a_bestseller(spark, monkeypatch):
+    users, stored = 400, []
+    monkeypatch.setattr(recommendations, "materialize", counting(materialize, stored))
+    lists = recommendations.recommend(browsing(spark, [[1000, user] for user in range(users)]), k=3)
+    others = {user: [product for product in range(4) if product != user][:3] for user in range(users)}
+    expected = [(user, *entry) for user in range(users) for entry in enumerate(others[user], 1)]
+    assert sorted(rows_of(lists.drop("score"))) == expected
+    assert sum(stored) < 50 * users
+
+
+def test_recommendations_that_hang_on_weak_edges_are_settled_by_a_further_pass(spark):
+    # Products 1 to 20 tie as neighbours of 500. Only a weak edge from the bestseller 600 sets the last two apart.
+    paths = [[500, 600], *([500, product] for product in range(1, 21)), *([product] for product in range(1, 19))]
+    paths += [[600, product] for product in range(19, 319)]
+    lists = recommendations.recommend(browsing(spark, paths), k=3).where("user_id = 0").drop("user_id")
+    tied = 2 / sum(map(len, paths)) + 1 / 21
+    ahead = pytest.approx(tied + 1 / 301)
+    assert sorted(rows_of(lists)) == [(1, 19, ahead), (2, 20, ahead), (3, 1, pytest.approx(tied))]
+
+
 def test_propensity_ranks_better_than_activity_and_is_calibrated(spark, large_sample_dir):
     users = models.purchase_propensity(spark, large_sample_dir).toArrow().to_pandas()
     assert area_under_curve(users.probability, users.bought) > area_under_curve(users.earlier_events, users.bought)
