@@ -17,6 +17,8 @@ from cartlake.scratch import LoopState, materialize
 # Orders that average outside this range per unit are taken for mistakes. Its middle is the prior price.
 PLAUSIBLE_PRICES = (10, 100)
 MAX_ITERATIONS = 1000
+# Orders of up to this many lines are multiplied out into pairs. The pairs of longer ones would far outnumber the lines.
+MAX_PAIRED_LINES = 8
 
 type _Multiply = Callable[[DataFrame, str], DataFrame]
 
@@ -28,7 +30,8 @@ def unit_prices(events: DataFrame, plausible: tuple[int, int] = PLAUSIBLE_PRICES
     starts from the mean price per unit of each product's orders.
     """
     prior, quantity = sum(plausible) / 2, F.col("quantity").cast("double")
-    lines = materialize(_training_lines(events, plausible, prior))
+    orders = materialize(_training_orders(events, plausible, prior))
+    lines = orders.select("order_lines", "order_units", "surplus", F.inline("items"))
     start = materialize(
         lines.groupBy("product_id").agg(
             F.sum("quantity").alias("units"),
@@ -38,14 +41,15 @@ def unit_prices(events: DataFrame, plausible: tuple[int, int] = PLAUSIBLE_PRICES
             (F.sum(quantity * F.col("surplus") / F.col("order_units")) / (1 + F.sum(quantity))).alias("offset"),
         )
     )
-    loss_at_prior = lines.where("opens_order").agg(F.sum(F.pow("surplus", 2))).first()[0] or 0.0
-    with _normal_matrix(lines) as with_image:
-        solved = _conjugate_gradients(with_image, start, loss_at_prior, tolerance)
-    return solved.select("product_id", "units", (prior + F.col("offset")).alias("unit_price"))
+    loss_at_prior = orders.agg(F.sum(F.pow("surplus", 2))).first()[0] or 0.0
+    with _normal_matrix(orders) as with_image:
+        solved = _conjugate_gradients(with_image, start.drop("units"), loss_at_prior, tolerance)
+    estimates = solved.select("product_id", (prior + F.col("offset")).alias("unit_price"))
+    return start.select("product_id", "units").join(estimates, "product_id")
 
 
-def _training_lines(events: DataFrame, plausible: tuple[int, int], prior: float) -> DataFrame:
-    """The lines of sound orders, each with its order's ``surplus`` over what it would cost at the prior price."""
+def _training_orders(events: DataFrame, plausible: tuple[int, int], prior: float) -> DataFrame:
+    """The sound orders, each with its ``surplus`` over what it would cost at the prior price."""
     lowest, highest = plausible
     sound = F.forall("items", lambda line: line.product_id.isNotNull() & (line.quantity > 0))
     units = F.aggregate("items", F.lit(0).cast("bigint"), lambda so_far, line: so_far + line.quantity)
@@ -59,8 +63,6 @@ def _training_lines(events: DataFrame, plausible: tuple[int, int], prior: float)
             (F.col("total") - prior * units).alias("surplus"),
             "items",
         )
-        .select("*", F.posexplode("items").alias("index", "line"))
-        .select("order", "order_lines", "order_units", "surplus", (F.col("index") == 0).alias("opens_order"), "line.*")
     )
 
 
@@ -69,43 +71,63 @@ def _conjugate_gradients(with_image: _Multiply, start: DataFrame, loss_at_prior:
 
     The matrix is at least its ``least_curvature`` diagonal, which comes from the penalty and the one-line orders.
     So the loss can fall by no more than the sum of ``residual² / least_curvature``, and that decides when to stop.
-    In the arrangement of Chronopoulos and Gear (1989), one aggregate gives all the scalars of a step.
+    Only four vectors pass from step to step. The next ``fit`` is predicted, so one aggregate gives all the scalars.
     """
-    offset, residual, scaled, image = map(F.col, ("offset", "residual", "scaled", "image"))
-    at_rest = dict.fromkeys(["direction", "direction_image"], F.lit(0.0))
-    state = with_image(start, "offset").withColumns({"residual": F.col("target") - image} | at_rest)
-    stored, previous_fit, step = LoopState(), float("inf"), 1.0
+    offset, residual, direction, image, diagonal = map(F.col, ("offset", "residual", "direction", "image", "diagonal"))
+    stored = LoopState()
+    state = stored.advance(with_image(start, "offset").withColumn("residual", F.col("target") - image))
+    gained = state.agg(F.sum(offset * (F.col("target") + residual))).first()[0] or 0.0
+    state = state.drop("target").withColumn("direction", residual / diagonal)
     for _ in range(MAX_ITERATIONS):
-        state = stored.advance(with_image(state.withColumn("scaled", residual / F.col("diagonal")), "scaled"))
-        gained, penalty, excess, fit, curvature = state.agg(
-            F.sum(offset * (F.col("target") + residual)),
+        state = stored.advance(with_image(state, "direction"))
+        penalty, excess, fit, slope, curvature, overlap, image_fit = state.agg(
             F.sum(offset * offset),
             F.sum(residual * residual / F.col("least_curvature")),
-            F.sum(residual * scaled),
-            F.sum(image * scaled),
+            F.sum(residual * residual / diagonal),
+            F.sum(residual * direction),
+            F.sum(image * direction),
+            F.sum(image * residual / diagonal),
+            F.sum(image * image / diagonal),
         ).first()
         # The margin keeps floating point from making the loss look larger than it is.
-        loss = max(loss_at_prior * (1 - 1e-9) - (gained or 0), penalty or 0)
+        loss = max(loss_at_prior * (1 - 1e-9) - gained, penalty or 0)
         if not excess or excess <= tolerance * (loss - excess):
             return state
-        turn = fit / previous_fit
-        step, previous_fit = fit / (curvature - turn * fit / step), fit
-        direction, direction_image = scaled + turn * F.col("direction"), image + turn * F.col("direction_image")
-        moved = {"offset": offset + step * direction, "residual": residual - step * direction_image}
-        state = state.withColumns({"direction": direction, "direction_image": direction_image} | moved)
+        step = fit / curvature
+        gained += step * (2 * slope - step * curvature)
+        turn = max(1 - step * (2 * overlap - step * image_fit) / fit, 0.0)
+        state = state.withColumns({"offset": offset + step * direction, "residual": residual - step * image})
+        state = state.withColumn("direction", residual / diagonal + turn * direction)
     raise ArithmeticError(f"The prices did not converge in {MAX_ITERATIONS} iterations.")
 
 
 @contextmanager
-def _normal_matrix(lines: DataFrame) -> Iterator[_Multiply]:
-    """A function that multiplies one column of a per-product table by ``X'X + I``, into the column ``image``."""
-    entries = lines.select("order", "product_id", "quantity")
-    with repeated_join(entries, "product_id") as lines_of_products, repeated_join(entries, "order") as lines_of_orders:
+def _normal_matrix(orders: DataFrame) -> Iterator[_Multiply]:
+    """A function that multiplies one column of a per-product table by ``X'X + I``, into the column ``image``.
+
+    Short orders are summed once into a weight per pair of products. However many they are, a task then shuffles one
+    sum per product at most. Long orders take two hops, from their products to the order and back.
+    """
+    is_short, quantity = F.col("order_lines") <= MAX_PAIRED_LINES, F.col("quantity").cast("double")
+    pairs = (
+        orders.where(is_short)
+        .select("items", F.explode("items").alias("source"))
+        .select("source", F.inline("items"))
+        .groupBy(F.col("source.product_id").alias("src"), F.col("product_id").alias("dst"))
+        .agg(F.sum(quantity * F.col("source.quantity")).alias("weight"))
+    )
+    lines = orders.where(~is_short).select("order", F.inline("items"))
+    lines = lines.select(F.col("product_id").alias("src"), F.col("order").alias("dst"), quantity.alias("weight"))
+    links = materialize(pairs.withColumn("to_order", F.lit(False)).union(lines.withColumn("to_order", F.lit(True))))
+    back = links.where("to_order").select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    with repeated_join(links, "src") as from_products, repeated_join(back, "src") as from_orders:
 
         def with_image(state: DataFrame, name: str) -> DataFrame:
-            weighted_sum = F.sum(F.col("quantity") * F.col("image")).alias("image")
-            per_order = lines_of_products(state.select("product_id", F.col(name).alias("image"))).groupBy("order")
-            per_product = lines_of_orders(per_order.agg(weighted_sum)).groupBy("product_id").agg(weighted_sum)
+            term, total = (F.col("weight") * F.col("image")).alias("image"), F.sum("image").alias("image")
+            sent = from_products(state.select(F.col("product_id").alias("src"), F.col(name).alias("image")))
+            per_order = sent.where("to_order").select(F.col("dst").alias("src"), term).groupBy("src").agg(total)
+            terms = sent.where(~F.col("to_order")).select("dst", term).union(from_orders(per_order).select("dst", term))
+            per_product = terms.groupBy(F.col("dst").alias("product_id")).agg(total)
             return state.drop("image").join(per_product, "product_id").withColumn("image", F.col("image") + F.col(name))
 
         yield with_image

@@ -24,6 +24,8 @@ LANE = "_lane"
 MAX_BROADCAST_KEYS = 1_000_000
 SAMPLED_ROWS_PER_LANE = 100
 TILE_ROWS = 512
+# In every step of a loop, each task sends its own sum for every key it reaches. So fewer, larger tasks shuffle less.
+LANES_PER_LOOP_TASK = 20
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
     row_count = rows.count()
     hot_keys = HotKeys.find(rows, [key], at_most=row_count)
     on = hot_keys.join_columns([key])
-    partitions = partitions_for(rows, lanes_for(row_count))
+    partitions = partitions_for(rows, math.ceil(lanes_for(row_count) / LANES_PER_LOOP_TASK))
     laid_out = hot_keys.spread(rows, [key]).repartition(partitions, *on).sortWithinPartitions(*on)
 
     def join(partners: DataFrame) -> DataFrame:

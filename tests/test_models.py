@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import instant
 from cartlake.models import demand, prices, propensity, recommendations, segments
+from cartlake.operators.skew import repeated_join
 from cartlake.plans import models
 from cartlake.plans.data_folder import TRAINING_END, DataFolder
 from cartlake.plans.statements import with_definitions
@@ -250,6 +251,16 @@ def test_prices_with_a_bestseller_in_every_order(spark, tiny_lanes):
     assert_nearly_best_prices(estimates, [(order["items"], order["total"]) for order in orders])
 
 
+def test_a_step_of_the_prices_joins_each_pair_once_and_pairs_no_long_order(spark, monkeypatch):
+    orders = [event(PURCHASE, "2024-01-01", items=[(1, 1), (2 + n % 3, 2)], total=str(90 + n % 50)) for n in range(600)]
+    orders.append(event(PURCHASE, "2024-01-01", items=[(product, 1) for product in range(1, 41)], total="2000"))
+    joined = []
+    monkeypatch.setattr(prices, "repeated_join", counting(repeated_join, joined))
+    estimates = rows_of(prices.unit_prices(events_frame(spark, orders)))
+    assert_nearly_best_prices(estimates, [(order["items"], order["total"]) for order in orders])
+    assert 0 < sum(joined) < 100
+
+
 def test_the_price_from_a_single_order_lies_between_it_and_the_prior(spark):
     order = event(PURCHASE, "2024-01-01", items=[(1, 1), (1, 1)], total="40")
     assert rows_of(prices.unit_prices(events_frame(spark, [order]))) == [(1, 2, pytest.approx(27))]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import skew
 from cartlake.operators.ranking import latest, with_position, with_quantile_scores
 from cartlake.operators.running import max_before, sum_before, with_nearest_time, with_running
-from cartlake.operators.skew import LANE, HotKeys, salted_join, tiled_join
+from cartlake.operators.skew import LANE, HotKeys, repeated_join, salted_join, tiled_join
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -114,3 +114,13 @@ def test_the_latest_row_is_kept_whole_even_where_it_is_null(spark, order):
     versions = [(None, 1, 0, "old", 2), (None, 2, 0, None, 3)]
     rows = spark.createDataFrame(versions, "key int, turn int, tie int, text string, seen bigint")
     assert rows_of(latest(rows, ["key"], order, counters=["seen"])) == [(None, 2, 0, None, 5)]
+
+
+def test_a_repeated_join_puts_many_lanes_in_a_task(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.cartlake.rowsPerLane", "8")
+    configure("spark.sql.shuffle.partitions", str(10 * cores))
+    keys = spark.range(80 * cores)
+    with repeated_join(keys, "id") as join:
+        joined = join(keys.withColumn("value", F.lit(1)))
+        assert joined.count() == 80 * cores and joined.rdd.getNumPartitions() == cores
