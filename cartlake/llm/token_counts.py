@@ -1,4 +1,4 @@
-"""Exact token counts without a shuffle, and without tokenizing most of the text.
+"""Exact token counts without shuffling the texts, and without tokenizing most of them.
 
 A document's count is the sum of the counts of its pre-tokens. These come from two tiers: a compact broadcast table
 of the frequent ones, and a cache on each worker for the rest, behind which the tokenizer's own library works.
@@ -6,7 +6,7 @@ of the frequent ones, and a cache on each worker for the rest, behind which the
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import HashTable, run_sums
-from cartlake.llm.pretokens import PretokenCache
+from cartlake.llm.pretokens import PretokenCache, cut
 from cartlake.llm.tasks import annotate, each_chunk, kept_on_worker, map_chunks, utf8, whole_text
 from cartlake.llm.vocabularies import JsonTokenizer, PieceTokenizer, TokenizerFile
+from cartlake.scratch import materialize, scope
 
-# What is frequent is judged from the first chunks of the first partitions. That choice affects speed alone.
-NOMINATING_PARTITIONS = 4
-NOMINATING_CHUNKS = 12
+# A task tallies this many chunks at a time, which bounds its memory.
+CHUNKS_PER_TALLY = 12
 LONGEST_TABLED = 32
 
-_NOMINEE = np.dtype([("hash", "u8"), ("occurrences", "u4"), ("tokens", "u1")])
-
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 4096, table_size: int = 1 << 16) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit``, whether there are more tokens than ``limit``.
@@ -44,26 +42,38 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 4096, table_
 
 
 def _frequent_lengths(docs: DataFrame, file: Broadcast, most: int) -> HashTable:
-    """A few tasks each nominate their ``most`` frequent pre-tokens, which bounds what is collected.
+    """The token counts of the ``most`` frequent short pre-tokens of all the texts. Only those are collected.
 
     Like the cache, the table holds a count plus one, since 0 stands for a miss.
     """
 
-    def nominate(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        if texts := [text for chunk in islice(chunks, NOMINATING_CHUNKS) for text in utf8(chunk)]:
-            tokenizer, _ = _worker_state(file.value)
-            pretokens, _ = tokenizer.cut(texts)
+    def tally(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        tokenizer, _ = _worker_state(file.value)
+        for some in batched(chunks, CHUNKS_PER_TALLY):
+            pretokens, _ = tokenizer.cut([text for chunk in some for text in utf8(chunk)])
             short = pretokens[pretokens.ends - pretokens.starts <= LONGEST_TABLED]
-            hashes, first, counts = np.unique(short.hashes, return_index=True, return_counts=True)
-            best = np.argsort(-counts)[:most]
-            _, tokens = tokenizer.encode(short[first[best]].spelled())
-            yield [[np.rec.fromarrays([hashes[best], counts[best], tokens], _NOMINEE)[tokens < 255].tobytes()]]
-
-    lists = map_chunks(docs.select(whole_text()), nominate, "nominees binary").take(NOMINATING_PARTITIONS)
-    nominees = np.frombuffer(b"".join(row.nominees for row in lists), _NOMINEE)
-    hashes, first, places = np.unique(nominees["hash"], return_index=True, return_inverse=True)
-    best = np.argsort(-np.bincount(places, nominees["occurrences"]))[:most]
-    return HashTable.of(hashes[best], nominees["tokens"][first[best]] + 1, room=2)
+            _, first, counts = np.unique(short.hashes, return_index=True, return_counts=True)
+            yield [short[first].spelled(), counts]
+
+    def measure(chunk: pa.RecordBatch) -> list:
+        (tokenizer, _), spelled = _worker_state(file.value), chunk["pretoken"].to_pylist()
+        return [cut(spelled, at_spaces=False)[0].hashes.view(np.int64), tokenizer.encode(spelled)[1]]
+
+    tallies = map_chunks(docs.select(whole_text()), tally, "pretoken binary, occurrences long")
+    with scope(docs.sparkSession):
+        totals = materialize(tallies.groupBy("pretoken").agg(F.sum("occurrences").alias("occurrences")))
+        measured = map_chunks(_most_frequent(totals, most), each_chunk(measure), "hash long, tokens long")
+        table = measured.where(F.col("tokens") < 255).toArrow()
+    lengths = table["tokens"].to_numpy().astype(np.uint8) + 1
+    return HashTable.of(table["hash"].to_numpy().view(np.uint64), lengths, room=2)
+
+
+def _most_frequent(totals: DataFrame, most: int) -> DataFrame:
+    """The count of the last place is found first, or else every partition would send ``most`` rows to one task."""
+    levels = totals.groupBy("occurrences").count().orderBy(F.desc("occurrences")).take(most)
+    places = accumulate(level["count"] for level in levels)
+    least = next((level.occurrences for level, place in zip(levels, places) if place >= most), 0)
+    return totals.where(F.col("occurrences") >= least).orderBy(F.desc("occurrences"), "pretoken").limit(most)
 
 
 def _count(file: Broadcast, table: Broadcast, chunk: pa.RecordBatch) -> list:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ from cartlake.llm.arrays import offsets_of
 from cartlake.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from cartlake.llm.pretokens import SPACE_MARK, CachedEncoder
 from cartlake.llm.queries import BYTE_TOKENIZER, PIECE_MODEL
-from cartlake.llm.token_counts import count_tokens
+from cartlake.llm.token_counts import _frequent_lengths, count_tokens
 from cartlake.llm.token_files import Layout, TokenSequences, read_documents, write_token_files
 from cartlake.llm.vocabularies import TokenizerFile, tokenizer_path
 from tests.comparison import assert_same_rows, rows_of
@@ -104,6 +105,15 @@ def test_counts_are_those_of_the_library(spark, name, table_size):
     assert_same_rows(shown, [(*row, row[2] > 100, "theirs") for row in expected])
 
 
+@pytest.mark.parametrize("partitions", [1, 20])
+def test_a_word_that_is_frequent_only_late_in_the_corpus_is_tabled(spark, partitions):
+    early, late = F.repeat(F.lit("commencement "), 40_000), F.repeat(F.lit("zqx "), 200_000)
+    docs = spark.range(0, 20, 1, partitions).select(F.when(F.col("id") < 16, early).otherwise(late).alias("text"))
+    file = spark.sparkContext.broadcast(TokenizerFile.read(tokenizer_path(PIECE_MODEL)))
+    words, _ = opened(PIECE_MODEL).cut([b"commencement zqx"])
+    assert _frequent_lengths(docs, file, 1).get(words.hashes).tolist() == [0, len(library(PIECE_MODEL)("zqx")) + 1]
+
+
 def test_documents_are_encoded_and_decoded(spark):
     model = tokenizer_path(PIECE_MODEL)
     encoded = encode_pieces(documents(spark, ROWS), model)
